@@ -1,6 +1,6 @@
 """Ways to fix an intermediate result in the shared folder, where it outlives any executor."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pantrylake.session import scratch_path, shared_folder
@@ -12,15 +12,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, into a Parquet table, and read it with `reader` or the rows' own session.
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a Parquet table.
 
     A checkpoint inherits the size estimate of its plan, which compounds from one iteration to the
     next. A table has a measured size, so loops use this and Spark broadcasts only what is small.
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

@@ -40,5 +40,5 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in the application's own part of the shared folder."""
+    return f"{shared_folder(spark)}/pantrylake-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"

@@ -53,12 +53,17 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
+def read_whole_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table of a dataset as it is stored, with any columns beyond the declared ones."""
+    path = table_path(data_dir, table)
+    rows = read_parquet(spark, path, schemas.INPUT_TABLES[table])
+    return spread(rows, path) if table == "products" else rows
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a dataset, with its declared columns and types."""
-    schema, path = schemas.INPUT_TABLES[table], table_path(data_dir, table)
-    rows = read_parquet(spark, path, schema)
-    rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()])
-    return spread(rows, path) if table == "products" else rows
+    declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in schemas.INPUT_TABLES[table].items()]
+    return read_whole_table(spark, data_dir, table).selectExpr(*declared)
 
 
 def read_product_dump(spark: SparkSession, path: str) -> DataFrame:

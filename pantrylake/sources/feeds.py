@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pantrylake import schemas
 from pantrylake.sources.datasets import require_path, table_path
-from pantrylake.sources.recipe_csv import split_into_lines
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BYTES_PER_BATCH = 64 * 2**30
@@ -22,12 +21,6 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, files_per_batch: i
     return _reader(spark, files_per_batch).schema(schemas.ddl(schemas.INPUT_TABLES[table])).parquet(pattern)
 
 
-def read_recipe_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The CSV files that arrive in a folder, as a stream of (file_name, line_no, line_text)."""
-    require_path(spark, folder)
-    return split_into_lines(_reader(spark, files_per_batch).text(folder, wholetext=True, pathGlobFilter="*.csv"))
-
-
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     if files_per_batch is None:
         return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)

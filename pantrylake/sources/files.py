@@ -1,30 +1,56 @@
-"""Questions about files, answered by whichever Hadoop file system a path belongs to."""
+"""Questions about files, and small marker files, on whichever Hadoop file system a path belongs to."""
 
 from pyspark.sql import SparkSession
 
 
-def find(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The paths that match a glob pattern, each with its modification time in milliseconds."""
-    _, statuses = _glob(spark, pattern)
-    return {status.getPath().toString(): status.getModificationTime() for status in statuses}
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches the path or glob pattern."""
-    return len(_glob(spark, pattern)[1]) > 0
+    return len(_glob(spark, pattern)) > 0
 
 
 def is_small(spark: SparkSession, pattern: str, max_files: int, max_bytes: int) -> bool:
     """Whether all that matches the pattern, folders' contents included, stays within both limits."""
-    system, statuses = _glob(spark, pattern)
+    statuses = _glob(spark, pattern)
     if len(statuses) > max_files:
         return False
+    system, _ = _locate(spark, pattern)
     summaries = [system.getContentSummary(status.getPath()) for status in statuses]
     file_count = sum(summary.getFileCount() for summary in summaries)
     return file_count <= max_files and sum(summary.getLength() for summary in summaries) <= max_bytes
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file with a short text. It is an error if the file exists."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a file made by `write_note`; empty if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def _glob(spark: SparkSession, pattern: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system, system.globStatus(path) or []
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or []

@@ -92,22 +92,25 @@ class KeyedTable(_BatchedTable):
         self.snapshot_every = snapshot_every
 
     def load(self, rows: DataFrame) -> None:
-        """Make these rows the table's whole content. Their keys may repeat or be null."""
-        self._write(_flagged(rows), "snapshot", self.next_batch_no())
+        """Start a new table with these rows, as its batch 0. Their keys may repeat or be null."""
+        self._write(_flagged(rows), "snapshot", 0)
 
-    def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
-        """Replace the rows of every key in `changes`. A row whose `IS_DELETED` is true leaves its key without rows."""
+    def merge(self, changes: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Replace the rows of every key in `changes`, and return the changes as stored.
+
+        A row whose `IS_DELETED` is true leaves its key without rows.
+        """
         batch_no = self.next_batch_no() if batch_no is None else batch_no
         if self.exists(batch_no):
             earlier = self._live_folders(batch_no)
             if len(earlier) > self.snapshot_every:
                 self._write(self.read_with_deleted(batch_no), "snapshot", earlier[-1].batch_no)
-        self._write(_flagged(changes), "batch", batch_no)
+        return self._scan(self._write(_flagged(changes), "batch", batch_no))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_no: int | None = None) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Merge `rows` as the new content of the distinct `keys`, deleting the keys that have none."""
         emptied = lookup_join(keys, rows.select(self.key).distinct(), self.key, "left_anti")
-        self.merge(stack([rows, emptied.withColumn(IS_DELETED, F.lit(True))]), batch_no)
+        return self.merge(stack([rows, emptied.withColumn(IS_DELETED, F.lit(True))]), batch_no)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the batch with that number."""

@@ -1,6 +1,8 @@
 """The layered store: the table `layer.name` is the Parquet folder `<root>/layer/name`."""
 
+import json
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,9 @@ from pantrylake.sources import files
 # Spark writes this file last, so a folder without it is the remains of an interrupted write.
 SUCCESS_MARKER = "_SUCCESS"
 
+# Names this version of a table and the versions of the tables that it was built from.
+_STAMP = "_BUILD.json"
+
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _TABLE_NAME = re.compile(r"([a-z][a-z0-9_]*)\.([a-z][a-z0-9_]*)")
 
@@ -39,18 +44,29 @@ class Store:
             raise ValueError(f"{table!r} is not a table name of the form layer.name")
         return "/".join([self.root, *parts.groups()])
 
-    def written_at(self, table: str) -> int | None:
-        """When the table's last write finished, in milliseconds; None if it is missing or incomplete."""
-        return max(files.find(self.spark, f"{self.path(table)}/{SUCCESS_MARKER}").values(), default=None)
+    def exists(self, table: str) -> bool:
+        """Whether the table has been published and its last write finished."""
+        return files.exists(self.spark, f"{self.path(table)}/{SUCCESS_MARKER}")
+
+    def publish(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), built_from: Sequence[str] = ()
+    ) -> DataFrame:
+        """Create or replace the table, and its layer if that is missing, and return the stored rows.
 
-    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create or replace the table, and its layer if that is missing, and return the stored rows."""
+        `built_from` names the stored tables that the rows derive from, for `is_built_from`.
+        """
+        stamp = {"version": uuid.uuid4().hex, "built_from": self._versions(built_from)}
         write_folder(rows, self.path(table), partition_by)
+        files.write_note(self.spark, f"{self.path(table)}/{_STAMP}", json.dumps(stamp))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
+    def is_built_from(self, table: str, inputs: Sequence[str]) -> bool:
+        """Whether the table was published from these tables, and none of them has been replaced since."""
+        return self._stamp(table).get("built_from") == self._versions(inputs)
+
     def require(self, *tables: str) -> None:
         """Fail with a `MissingTableError` that names every one of the tables that cannot be read."""
-        missing = [table for table in tables if self.written_at(table) is None]
+        missing = [table for table in tables if not self.exists(table)]
         if missing:
             raise MissingTableError(f"missing or incomplete in {self.root}: {', '.join(missing)}")
 
@@ -76,3 +92,9 @@ class Store:
         else:
             self.spark.catalog.createTable(entry, path=self.path(table), source="parquet")
         return entry
+
+    def _stamp(self, table: str) -> dict:
+        return json.loads(files.read_note(self.spark, f"{self.path(table)}/{_STAMP}") or "{}")
+
+    def _versions(self, tables: Sequence[str]) -> dict[str, str | None]:
+        return {table: self._stamp(table).get("version") for table in tables}

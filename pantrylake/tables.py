@@ -5,15 +5,18 @@ RAW_RECIPES = "raw_layer.recipes"
 CURRENT_PRODUCTS = "raw_layer.current_products"
 CURRENT_RECIPES = "raw_layer.current_recipes"
 DELIVERED_RECIPES = "raw_layer.delivered_recipes"
+DELIVERED_FILES = "raw_layer.delivered_recipe_files"
 PRODUCTS_BY_COUNTRY = "raw_layer.products_by_country"
 
 BARCODES = "staging_layer.barcodes"
 RECIPE_INGREDIENTS = "staging_layer.recipe_ingredients"
 PRODUCT_INGREDIENTS = "staging_layer.product_ingredient_mapping"
+COMMUNITY_INGREDIENTS = "staging_layer.community_recipe_ingredients"
 CURRENT_RECIPE_INGREDIENTS = "staging_layer.current_recipe_ingredients"
 STAGED_EDITS = "staging_layer.edits"
 EDITED_BARCODES = "staging_layer.edited_barcodes"
-NEW_BARCODE_EVENTS = "staging_layer.new_barcode_events"
+DAILY_INGREDIENTS = "staging_layer.daily_ingredient_counts"
+BARCODE_EVENTS = "staging_layer.unknown_barcode_events"
 
 LOGICAL_PRODUCTS = "analytical_layer.logical_products"
 PRODUCT_BARCODES = "analytical_layer.product_barcode_mapping"
@@ -29,6 +32,8 @@ EDIT_RECIPE_MATCHES = "analytical_layer.edit_recipe_matches"
 TRENDING_INGREDIENTS = "analytical_layer.trending_ingredients"
 UNKNOWN_BARCODES = "analytical_layer.unknown_barcodes"
 
+REPORT_LINES = "reports.catalog_report_lines"
+
 DROPPED_PRODUCTS = "quarantine.dropped_products"
 BAD_DELIVERED_LINES = "quarantine.delivered_recipe_lines"
 BAD_MERGED_LINES = "quarantine.merged_recipe_lines"
