@@ -46,12 +46,11 @@ def words(text: ColumnOrName) -> Column:
 def fold(text: ColumnOrName) -> Column:
     """Lower-cased letters and digits only, without accents: 'Café  Olé!' gives 'cafeole'.
 
-    Spark has no Unicode decomposition, so that one step is an Arrow kernel. It is defined here, in
-    the function, so that it travels with the query and executors need no copy of this package.
+    Spark has no Unicode decomposition, so that one step is an Arrow kernel.
     """
+    decomposed = F.arrow_udf(_decompose, StringType())(lower_case(text))
+    return F.regexp_replace(decomposed, f"[^{_LETTERS_AND_DIGITS}]+", "")
 
-    @F.arrow_udf(StringType())
-    def decompose(texts: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(texts, "NFD")
 
-    return F.regexp_replace(decompose(lower_case(text)), f"[^{_LETTERS_AND_DIGITS}]+", "")
+def _decompose(texts: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(texts, "NFD")
