@@ -16,17 +16,12 @@ from pantrylake.catalog import (
     reports,
     staging,
 )
-from pantrylake.catalog.staging import KEY
+from pantrylake.catalog.staging import KEY, read_staged
 from pantrylake.operators import numbering
 from pantrylake.sources.datasets import read_table
 from pantrylake.sources.store import Store
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows of the dataset's products, without record ids."""
-    return staging.staged_rows(read_table(spark, data_dir, "products"))
-
-
 def drop_unidentified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code, brand and names of the records that have a code and a name list."""
     return staging.drop_unidentified(read_table(spark, data_dir, "products")).select("code", "brands", "product_name")

@@ -4,13 +4,14 @@ Every step works row by row and keeps the columns it was given, so the same code
 the change feed, and a query reads only the columns that it goes on to use.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylake.functions.measures import or_zero
 from pantrylake.functions.names import logical_key, main_names
 from pantrylake.functions.text import is_blank, normalize
 from pantrylake.operators.numbering import assign_dense_ids
+from pantrylake.sources.datasets import read_table
 
 KEY = "logical_product_key"
 
@@ -81,6 +82,11 @@ def staged_rows(products: DataFrame) -> DataFrame:
     )
 
 
+def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows of a dataset's products, without record ids."""
+    return staged_rows(read_table(spark, data_dir, "products"))
+
+
 def keyed(staged: DataFrame) -> DataFrame:
     """The staged rows that belong to a logical product."""
     return staged.where(F.col(KEY).isNotNull())

@@ -6,8 +6,7 @@ Queries that list products for every recipe read the curated `recipes`; the othe
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylake.catalog.logical import group_products
-from pantrylake.catalog.queries import read_staged
-from pantrylake.catalog.staging import with_record_ids
+from pantrylake.catalog.staging import read_staged, with_record_ids
 from pantrylake.ingredients import (
     combinations,
     defects,

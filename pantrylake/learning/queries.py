@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantrylake.catalog.queries import read_staged
+from pantrylake.catalog.staging import read_staged
 from pantrylake.learning import (
     discovery,
     food_groups,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylake import tables
-from pantrylake.catalog.queries import read_staged
+from pantrylake.catalog.staging import read_staged
 from pantrylake.nutrition import facts, spread
 from pantrylake.sources.store import Store
 

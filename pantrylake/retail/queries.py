@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pantrylake.catalog.queries import read_staged
-from pantrylake.catalog.staging import KEY
+from pantrylake.catalog.staging import KEY, read_staged
 from pantrylake.retail.listings import compare_prices, link_listings
 from pantrylake.sources.datasets import read_table
 
