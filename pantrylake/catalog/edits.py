@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from pantrylake.catalog.staging import KEY, staged_rows
 from pantrylake.functions.measures import or_zero
-from pantrylake.functions.names import logical_key, main_names
-from pantrylake.functions.text import normalize
+from pantrylake.functions.names import key_of, main_names
 from pantrylake.operators.ranking import latest_per_key
 from pantrylake.operators.sliced_window import SlicedWindow, over_earlier, over_later
 
@@ -36,7 +35,7 @@ def identity_history(edits: DataFrame) -> DataFrame:
     test barcode with a large share of all edits is not sorted by one task.
     """
     first_name = F.get(main_names("product_name"), 0)
-    key = F.when(is_upsert(), logical_key(normalize("brands"), normalize(first_name)))
+    key = F.when(is_upsert(), key_of("brands", first_name))
     states = edits.select(
         F.col("code").alias("barcode"), *EDIT_ORDER, (~is_upsert()).alias("is_deleted"), key.alias(KEY)
     ).distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylake.functions.measures import or_zero
-from pantrylake.functions.names import logical_key, main_names
+from pantrylake.functions.names import MAIN_LANGUAGE, logical_key, main_names
 from pantrylake.functions.text import is_blank, normalize
 from pantrylake.operators.numbering import assign_dense_ids
 from pantrylake.sources.datasets import read_table
@@ -40,8 +40,11 @@ def drop_unidentified(products: DataFrame) -> DataFrame:
 
 def extract_main_names(products: DataFrame) -> DataFrame:
     """A row for each main name of a record, as `main_product_name` and `name_no`. No main name, no row."""
-    named = products.select("*", F.posexplode(main_names("product_name")).alias("name_no", "main_product_name"))
-    return named.withColumn("name_no", F.col("name_no") + 1)
+    entries = products.select("*", F.posexplode("product_name").alias("_place", "_entry"))
+    mains_so_far = F.array_size(main_names(F.slice("product_name", 1, F.col("_place") + 1)))
+    mains = entries.where(F.col("_entry.lang") == MAIN_LANGUAGE)
+    named = mains.withColumns({"name_no": mains_so_far, "main_product_name": F.col("_entry.text")})
+    return named.drop("_place", "_entry")
 
 
 def normalize_identity(rows: DataFrame) -> DataFrame:
@@ -65,8 +68,9 @@ def flag_groupable(rows: DataFrame) -> DataFrame:
 
 
 def build_logical_key(rows: DataFrame) -> DataFrame:
-    """Add the key of the row's logical product, from its normalized brand and name."""
-    return rows.withColumn(KEY, logical_key("normalized_brand", "normalized_product_name"))
+    """Add the key of the row's logical product; null unless the row is groupable and its name not null."""
+    has_key = F.col("is_groupable") & F.isnotnull("main_product_name")
+    return rows.withColumn(KEY, logical_key(has_key, "normalized_brand", "normalized_product_name"))
 
 
 def staged_rows(products: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pantrylake.functions import ColumnOrName, as_column
-from pantrylake.functions.text import is_blank
+from pantrylake.functions import ColumnOrName
+from pantrylake.functions.text import is_blank, normalize
 
 MAIN_LANGUAGE = "main"
 KEY_SEPARATOR = "_"
@@ -20,13 +20,18 @@ def main_names(names: ColumnOrName) -> Column:
     return entries_in(names, MAIN_LANGUAGE)["text"]
 
 
-def logical_key(normalized_brand: ColumnOrName, normalized_name: ColumnOrName) -> Column:
-    """'brand_name', or null without a brand or with a null name.
+def logical_key(has_key: Column, normalized_brand: ColumnOrName, normalized_name: ColumnOrName) -> Column:
+    """'brand_name' where the condition holds, else null.
 
-    An empty name is a name, and the separator is not escaped: ('a_b', 'c') and ('a', 'b_c') share a key.
+    The separator is not escaped, so ('a_b', 'c') and ('a', 'b_c') share a key. The joined text is never
+    null itself, which lets Spark reduce a filter on the key to the condition, without normalizing.
     """
-    brand = as_column(normalized_brand)
-    return F.when(brand != "", F.concat(brand, F.lit(KEY_SEPARATOR), normalized_name))
+    return F.when(has_key, F.concat_ws(KEY_SEPARATOR, normalized_brand, normalized_name))
+
+
+def key_of(brand: ColumnOrName, name: ColumnOrName) -> Column:
+    """The key for a brand and name as written; null if the brand is blank or the name null. An empty name counts."""
+    return logical_key(~is_blank(brand) & F.isnotnull(name), normalize(brand), normalize(name))
 
 
 def usable_entries(names: ColumnOrName) -> Column:

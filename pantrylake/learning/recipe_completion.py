@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pantrylake.functions.measures import whole_quotient
 from pantrylake.ingredients.flatten import INGREDIENT, recipe_sets
 from pantrylake.operators.itemsets import frequent_pairs
-from pantrylake.operators.joins import lookup_join, stack
+from pantrylake.operators.joins import deal_out, lookup_join, stack
 from pantrylake.operators.lineage import materialize, materialize_counted, materialize_table
 from pantrylake.operators.numbering import assign_dense_ids
 from pantrylake.operators.ranking import top_per_group
@@ -59,7 +59,7 @@ def suggest_ingredients(sets: DataFrame, k: int = 10) -> DataFrame:
     evidence = stack(
         [
             favoured.select("recipe_id", F.col("companion").alias("item"), "gain"),
-            sizes.select("recipe_id", commonest.alias("item"), F.lit(0.0).alias("gain")),
+            deal_out(sizes).select("recipe_id", commonest.alias("item"), F.lit(0.0).alias("gain")),
             held.select("recipe_id", "item", F.lit(True).alias("is_held")),
         ]
     )

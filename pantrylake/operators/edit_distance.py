@@ -70,8 +70,10 @@ def _by_length(texts: DataFrame) -> DataFrame:
 
 def _verified(members: DataFrame, wanted: Column, bucket_size: int) -> DataFrame:
     pairs = candidate_pairs(members, _split, F.length("open") > MAX_EDITS, bucket_size)
+    # The open parts are short, and rule out most pairs before the whole texts are compared.
+    may_be_close = F.levenshtein("open_a", "open_b", MAX_EDITS) >= 0
     distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
-    return pairs.where(wanted & (distance >= 0)).withColumn("distance", distance)
+    return pairs.where(wanted & may_be_close & (distance >= 0)).withColumn("distance", distance)
 
 
 def _split(members: DataFrame) -> DataFrame:

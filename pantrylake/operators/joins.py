@@ -40,6 +40,11 @@ def tiled_join(dealt: DataFrame, copied: DataFrame, on: str) -> DataFrame:
     return copied.join(dealt.hint("merge"), [on, _TILE]).drop(_TILE)
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """The rows shared evenly between all cores, for a step that multiplies them. Spark sizes tasks by input alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def with_suffix(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
     """The rows with a suffix on every column name but those in `keep`, as one side of a self-join."""
     return rows.toDF(*[name if name in keep else name + suffix for name in rows.columns])

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from pantrylake.catalog.staging import KEY, keyed
 from pantrylake.functions.barcodes import barcode_number
-from pantrylake.functions.names import logical_key
-from pantrylake.functions.text import normalize
+from pantrylake.functions.names import key_of
 from pantrylake.operators.joins import lookup_join
 from pantrylake.operators.ranking import latest_per_key
 
@@ -25,9 +24,7 @@ def link_listings(listings: DataFrame, staged: DataFrame) -> DataFrame:
         .agg(F.min(KEY).alias("barcode_key"), F.count("*").alias("barcode_keys"))
     )
     by_name = rows.select(F.col(KEY).alias("name_key"), F.lit(True).alias("name_is_known")).distinct()
-    offers = listings.distinct().withColumns(
-        {"number": barcode_number("barcode"), "name_key": logical_key(normalize("brand"), normalize("title"))}
-    )
+    offers = listings.distinct().withColumns({"number": barcode_number("barcode"), "name_key": key_of("brand", "title")})
     offers = lookup_join(lookup_join(offers, by_barcode, "number", "left"), by_name, "name_key", "left")
     has_barcode, has_name = F.col("barcode_key").isNotNull(), F.col("name_is_known").isNotNull()
     return offers.select(

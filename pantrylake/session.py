@@ -11,15 +11,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sketches are kept for some hundred groups at a time; beyond this number Spark would sort their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str = "pantrylake", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults; master, memory and partition counts come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    """The running session, or a new one with the library's defaults and the given settings.
+
+    Master, memory and partition counts are left to spark-submit.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,8 +8,8 @@ from pantrylake import schemas
 from pantrylake.errors import InputError
 from pantrylake.sources import files
 
-# Spark's default input split. An input of more than one split per core keeps a cluster busy as it is.
-_BYTES_PER_SPLIT = 128 * 2**20
+# Less Parquet than this is not worth a task of its own.
+_MIN_BYTES_PER_TASK = 512 * 2**10
 
 
 def require_path(spark: SparkSession, path: str) -> None:
@@ -34,18 +34,7 @@ def read_parquet(spark: SparkSession, path: str, required: Iterable[str]) -> Dat
     require_path(spark, path)
     rows = spark.read.parquet(path)
     require_columns(rows.columns, required, path)
-    return rows
-
-
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Rows read from the path, dealt out to all cores if the input has too few files to occupy them.
-
-    Parquet splits no finer than a row group, so a single small file would otherwise be cleaned,
-    exploded and written by one task. A large input is never shuffled for this.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if files.is_small(spark, path, cores // 2, cores * _BYTES_PER_SPLIT) else rows
+    return _spread(rows, path)
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -55,9 +44,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_whole_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a dataset as it is stored, with any columns beyond the declared ones."""
-    path = table_path(data_dir, table)
-    rows = read_parquet(spark, path, schemas.INPUT_TABLES[table])
-    return spread(rows, path) if table == "products" else rows
+    return read_parquet(spark, table_path(data_dir, table), schemas.INPUT_TABLES[table])
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -68,4 +55,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_product_dump(spark: SparkSession, path: str) -> DataFrame:
     """The eight columns of a product dump that the model needs, with their values and types untouched."""
-    return spread(read_parquet(spark, path, schemas.RAW_PRODUCTS).select(*schemas.RAW_PRODUCTS), path)
+    return read_parquet(spark, path, schemas.RAW_PRODUCTS).select(*schemas.RAW_PRODUCTS)
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows out to the cores if the input has too few row groups to occupy them.
+
+    Parquet splits no finer than a row group, so a file with a single one would be cleaned, exploded
+    and written by one task. An input that splits well, as every large one does, is not shuffled.
+    """
+    spark = rows.sparkSession
+    file_count, size = files.extent(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+    if tasks > file_count and tasks > 2 * sum(files.row_group_count(spark, file) for file in rows.inputFiles()):
+        return rows.repartition(tasks)
+    return rows

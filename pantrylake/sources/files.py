@@ -13,15 +13,20 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
-def is_small(spark: SparkSession, pattern: str, max_files: int, max_bytes: int) -> bool:
-    """Whether all that matches the pattern, folders' contents included, stays within both limits."""
-    statuses = _glob(spark, pattern)
-    if len(statuses) > max_files:
-        return False
-    system, _ = _locate(spark, pattern)
-    summaries = [system.getContentSummary(status.getPath()) for status in statuses]
-    file_count = sum(summary.getFileCount() for summary in summaries)
-    return file_count <= max_files and sum(summary.getLength() for summary in summaries) <= max_bytes
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below the path, and their bytes. A glob pattern has none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return 0, 0
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """How many row groups a Parquet file has, which is how many tasks can share in reading it."""
+    system, location = _locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(system.getConf(), location).getBlocks().size()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

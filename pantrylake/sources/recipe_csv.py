@@ -4,44 +4,52 @@ A field that holds a comma, a double quote or a line break is wrapped in double
 ones doubled. A backslash is an ordinary character.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylake import schemas
+from pantrylake.errors import InputError
+from pantrylake.functions.measures import or_zero
 from pantrylake.sources.datasets import require_columns, require_path
+from pantrylake.sources.text_files import quote_count, read_csv_records
 
 # With Spark's default escape, a backslash, an ingredient list would silently end at its first comma.
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
+# Spark reads a file whose records may span lines in one task. Larger files are cut into records first.
+WHOLE_FILE_BYTES = 2**30
+
 OK = "ok"
 
+_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _FIELD = r'(?:"[^"]*+")++|[^,"]*+'
 
 
-def read_recipe_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+def read_recipe_csv(
+    spark: SparkSession, path: str, infer_types: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """All columns of the CSV files at the path, in the order of their header.
 
     The four recipe columns must be there. Further ones are read as text, unless `infer_types`
-    spends a pass on guessing every type. A malformed record, or a file with another header, fails
-    the job that reads it. Records may span lines, so each file is read by one task.
+    spends a pass on guessing every type. A file that ends inside quotes is refused at once. Any
+    other malformed record, or a file with another header, fails the job that reads it.
     """
     require_path(spark, path)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
+    text = _inspect_files(spark, path)
+    if text.unpaired_quote_in:
+        raise InputError(f"{text.unpaired_quote_in} has an unpaired double quote; it may have been cut short")
+    reader = spark.read.options(**CSV_DIALECT, **_STRICT, multiLine=True)
     found = reader.csv(path, inferSchema=infer_types)
     require_columns(found.columns, schemas.RECIPES, path)
     declared = {} if infer_types else schemas.RECIPES
     schema = {name: declared.get(name.lower(), kind) for name, kind in found.dtypes}
+    if text.largest_file > whole_file_bytes or text.has_dos_line_breaks:
+        return _read_in_splits(spark, path, schema)
     return reader.csv(path, schema=schemas.ddl(schema), enforceSchema=False)
 
 
-def split_into_lines(whole_files: DataFrame) -> DataFrame:
-    """(file_name, line_no, line_text) from a batch or streaming read of text files with `wholetext`."""
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    numbered = whole_files.select("_metadata.file_name", F.posexplode(lines).alias("position", "line_text"))
-    return numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "line_text")
-
-
 def parse_recipe_lines(lines: DataFrame) -> DataFrame:
     """Every delivered line after its file's header, with a `status` and, if that is 'ok', the recipe columns.
 
@@ -80,6 +88,27 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).select("file_name", "line_no", "line_text", "status")
 
 
+def _inspect_files(spark: SparkSession, path: str) -> Row:
+    """What Spark's reader would get wrong: it accepts a quote left open, and shortens a quoted CR LF to LF."""
+    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_size", "value")
+    per_file = lines.groupBy("file_path", "file_size").agg(
+        F.sum(quote_count("value") % 2).alias("open_lines"), F.bool_or(F.endswith("value", F.lit("\r"))).alias("is_dos")
+    )
+    return per_file.agg(
+        F.min(F.when(F.col("open_lines") % 2 == 1, F.col("file_path"))).alias("unpaired_quote_in"),
+        F.bool_or(F.col("is_dos") & (F.col("open_lines") > 0)).alias("has_dos_line_breaks"),
+        or_zero(F.max("file_size")).alias("largest_file"),
+    ).first()
+
+
+def _read_in_splits(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
+    header = ",".join(schema).lower()
+    is_that_header = F.lower(F.replace("record", F.lit('"'), F.lit(""))) == header
+    is_recipe = F.when(F.col("line_no") > 1, True).when(~is_that_header, F.raise_error(f"a header is not {header}"))
+    records = read_csv_records(spark, path).where(is_recipe)
+    return records.select(F.from_csv("record", schemas.ddl(schema), CSV_DIALECT | _STRICT).alias("row")).select("row.*")
+
+
 def _field_content(position: int) -> Column:
     field = F.get("fields", position)
     unwrapped = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pantrylake import tables
 from pantrylake.catalog.edits import EDIT_ORDER, is_upsert, latest_edits
 from pantrylake.catalog.logical import group_products, score_variants
-from pantrylake.catalog.staging import KEY, build_logical_key, normalize_identity
-from pantrylake.functions.names import main_names
+from pantrylake.catalog.staging import KEY
+from pantrylake.functions.names import key_of, main_names
+from pantrylake.functions.text import normalize
 from pantrylake.operators.joins import lookup_join
 from pantrylake.sources.incremental import IS_DELETED, KeyedTable
 from pantrylake.sources.store import Store
@@ -40,11 +41,12 @@ class LogicalProductTracking(StreamingJob):
 
     def apply(self, latest: DataFrame, batch_no: int) -> None:
         """Store the new staged rows of the batch's barcodes, then the products that those changes touch."""
-        staged = (
-            latest.withColumn("main_product_name", F.explode_outer("names"))
-            .transform(normalize_identity)
-            .transform(build_logical_key)
-            .select("code", KEY, "brands", "normalized_product_name", "nutriscore")
+        staged = latest.withColumn("name", F.explode_outer("names")).select(
+            "code",
+            key_of("brands", "name").alias(KEY),
+            "brands",
+            normalize("name").alias("normalized_product_name"),
+            "nutriscore",
         )
         changes = self.barcodes.merge(staged.withColumn(IS_DELETED, F.col(KEY).isNull()), batch_no)
 

@@ -15,7 +15,6 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No result may depend on the session's time zone, so the tests run in one with summer time.
     "spark.sql.session.timeZone": "America/St_Johns",
 }
@@ -34,6 +33,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """A dataset of about 80,000 products, more than a sketch can hold exactly."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """A small dataset that consists of awkward values and hot keys."""

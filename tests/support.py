@@ -1,17 +1,20 @@
 """Writing small datasets, running the SQL definitions on them, and comparing results."""
 
-import inspect
+import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from itertools import count
 from pathlib import Path
-from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pantrylake.schemas import INPUT_TABLES
 
@@ -27,12 +30,19 @@ ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
 def add_file(data_dir: Path | str, table: str, rows: Iterable[dict]) -> None:
     """Add a Parquet file with the rows to a table of a dataset. Columns that a row lacks are null."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A stream may be watching the folder, so the file is written under a hidden name first.
+    hidden, name = folder / ".arriving", f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+    hidden.rename(folder / name)
 
 
 def write_dataset(data_dir: Path, **tables: Iterable[dict]) -> str:
@@ -48,13 +58,21 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for table in INPUT_TABLES:
             path = Path(data_dir, f"{table}.parquet")
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of the rows. It is passed as Arrow, so that reading it starts no Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
-def queries_of(module: ModuleType) -> list[Callable[[SparkSession, str], DataFrame]]:
-    """The public functions that a `queries` module defines."""
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -90,6 +108,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_writing(table: str, after: int = 0) -> Iterator[None]:
+    """Within the block, let so many writes to a stored table pass and raise `Stopped` in place of the next."""
+    write, writes = DataFrameWriter.parquet, count()
+
+    def write_or_stop(writer: DataFrameWriter, path: str, **options) -> None:
+        if f"/{table.replace('.', '/')}/" in f"{path}/" and next(writes) >= after:
+            raise Stopped(table)
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write_or_stop):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if type(value) is not float]
     return exact, [f"{value + 0.0:.6e}" if type(value) is float else "" for value in row]
