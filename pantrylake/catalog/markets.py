@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.catalog.staging import KEY
-from pantrylake.functions import ColumnOrName, as_column
+from pantrylake.functions import ColumnOrName
+from pantrylake.functions.measures import or_zero
 from pantrylake.functions.names import preferred_entry, usable_entries
 from pantrylake.functions.tags import distinct_tags, strip_prefix
 from pantrylake.functions.text import trim_spaces
-from pantrylake.operators.joins import lookup_join
+from pantrylake.operators.joins import stack
 
 # A sketch keeps 2^14 hashes, which gives a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -55,27 +56,36 @@ def estimated_sizes(staged: DataFrame) -> DataFrame:
     """Rows, and estimated numbers of barcodes, products, brands and ingredients, per country and, under null, overall.
 
     Theta sketches keep the smallest hashes seen, so they ignore order and repeats, are exact up to
-    their size and are all that gets shuffled.
+    their size and are all that gets shuffled. The overall sketches are unions of the countries'.
     """
-
-    def distinct(value: ColumnOrName) -> Column:
-        value = as_column(value)
-        # A sketch skips empty text, so it is given hashes.
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS))
-
-    rows = staged.withColumn("country", F.explode(F.array_append(distinct_tags("countries_tags"), None)))
+    rows = staged.withColumn("country", F.explode_outer(distinct_tags("countries_tags")))
     records = rows.groupBy("country").agg(
         F.count("*").alias("staged_rows"),
-        distinct("barcode").alias("barcodes"),
-        distinct(KEY).alias("product_count"),
-        distinct(F.when(F.col("is_groupable"), F.col("normalized_brand"))).alias("brand_count"),
+        F.count_if(F.col("country").eqNullSafe(F.array_min("countries_tags"))).alias("rows_counted_here"),
+        _sketch("barcode").alias("barcodes"),
+        _sketch(KEY).alias("product_count"),
+        _sketch(F.when(F.col("is_groupable"), F.col("normalized_brand"))).alias("brand_count"),
     )
     ingredients = (
-        rows.select("country", F.explode_outer("ingredients_original_tags").alias("tag"))
+        rows.select("country", F.explode("ingredients_original_tags").alias("tag"))
+        .select("country", strip_prefix("tag").alias("ingredient"))
         .groupBy("country")
-        .agg(distinct(F.nullif(strip_prefix("tag"), F.lit(""))).alias("ingredient_count"))
+        .agg(_sketch(F.nullif("ingredient", F.lit(""))).alias("ingredient_count"))
     )
-    return lookup_join(records, ingredients, "country", match_nulls=True)
+    # Sketches count for their country and overall. The blank row gives an empty catalogue its overall row.
+    sketches = stack([records, ingredients, staged.sparkSession.range(1).select()])
+    levels = sketches.withColumn("country", F.explode(F.array_distinct(F.array("country", F.lit(None)))))
+    counted_rows = F.when(F.isnull("country"), F.col("rows_counted_here")).otherwise(F.col("staged_rows"))
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name)
+        for name in ("barcodes", "product_count", "brand_count", "ingredient_count")
+    ]
+    return levels.groupBy("country").agg(or_zero(F.sum(counted_rows)).alias("staged_rows"), *estimates)
+
+
+def _sketch(text: ColumnOrName) -> Column:
+    """A sketch skips empty text, so every text gets a character in front."""
+    return F.theta_sketch_agg(F.concat(F.lit("="), text), SKETCH_BITS)
 
 
 def _subtotal_and_tags(column: str) -> Column:

@@ -233,10 +233,12 @@ ranked AS (
 SELECT code AS barcode, wanted_lang, trim(chosen.text) AS display_name, chosen.lang AS source_lang FROM ranked"""
 
 EXACT_CATALOG_CARDINALITIES = f"""{WITH_CATALOG}
-SELECT country, count(*) AS staged_rows, count(DISTINCT barcode) AS barcodes,
-       count(DISTINCT logical_product_key) AS product_count, count(DISTINCT nullif(normalized_brand, '')) AS brand_count,
+SELECT country, count(DISTINCT row_no) AS staged_rows, count(DISTINCT barcode) AS barcodes,
+       count(DISTINCT logical_product_key) AS product_count,
+       count(DISTINCT nullif(normalized_brand, '')) AS brand_count,
        coalesce(list_unique(flatten(list(ingredient_set))), 0) AS ingredient_count
-FROM staged, unnest(list_concat(list_distinct(countries_tags), [NULL])) AS countries(country) GROUP BY country"""
+FROM staged LEFT JOIN unnest(list_distinct(countries_tags)) AS countries(country) ON true
+GROUP BY ROLLUP (country) HAVING country IS NOT NULL OR grouping(country) = 1"""
 
 FOOD_GROUP_COUNTRY_CUBE = f"""{WITH_CATALOG},
 tagged AS (

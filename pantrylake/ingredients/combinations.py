@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.ingredients.flatten import row_baskets
-from pantrylake.operators.itemsets import basket_total, frequent_itemsets, frequent_pairs
+from pantrylake.operators.itemsets import frequent_itemsets, frequent_pairs
 from pantrylake.operators.lineage import materialize
 
 
@@ -18,7 +18,7 @@ def pair_affinity(staged: DataFrame, min_baskets: int = 10) -> DataFrame:
     return (
         frequent_pairs(baskets, min_baskets)
         .withColumnsRenamed({"item_a": "ingredient_a", "item_b": "ingredient_b"})
-        .withColumn("lift", F.col("together") * float(basket_total(baskets)) / by_chance)
+        .withColumn("lift", F.col("together") * float(baskets.count()) / by_chance)
     )
 
 
@@ -26,8 +26,8 @@ def frequent_sets(
     staged: DataFrame, min_support: Fraction = Fraction(1, 100), min_baskets: int = 20, max_size: int = 4
 ) -> DataFrame:
     """Sets of up to `max_size` ingredients that both a least share and a least number of the baskets hold."""
-    baskets = materialize(row_baskets(staged))
-    total = basket_total(baskets)
+    baskets = materialize(row_baskets(staged).withColumn("basket_id", F.monotonically_increasing_id()))
+    total = baskets.count()
     return frequent_itemsets(baskets, max(min_baskets, ceil(min_support * total)), max_size).select(
         F.col("items").alias("ingredients"),
         F.array_size("items").alias("set_size"),

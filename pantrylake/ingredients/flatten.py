@@ -53,6 +53,7 @@ def product_sets(staged: DataFrame) -> DataFrame:
 
 
 def row_baskets(staged: DataFrame) -> DataFrame:
-    """The different non-empty ingredient sets of single rows, as sorted `items` with the `copies` of each."""
-    sets = staged.groupBy(F.sort_array(ingredient_set("ingredients_original_tags")).alias("items"))
-    return sets.agg(F.count("*").alias("copies")).where(F.array_size("items") > 0)
+    """The non-empty ingredient set of each staged row, as sorted `items`."""
+    tags = "ingredients_original_tags"
+    listing = staged.where(F.exists(tags, lambda tag: strip_prefix(tag) != ""))
+    return listing.select(F.sort_array(ingredient_set(tags)).alias("items"))

@@ -93,20 +93,26 @@ def recipe_coverage(recipes: DataFrame, staged: DataFrame) -> DataFrame:
 def top_products_per_recipe(recipes: DataFrame, staged: DataFrame, k: int = 10) -> DataFrame:
     """Each recipe's `k` logical products with the highest Jaccard similarity of ingredients.
 
-    Every product that shares an ingredient with a recipe is scored, which suits a curated
-    collection of fixed size. For an open-ended collection see `pantrylake.learning.discovery`.
+    Every product that shares an ingredient with a recipe is scored, in the task that holds the
+    product. That suits a curated collection, whose fixed vocabulary also bounds each product's list.
+    For an open-ended collection see `pantrylake.learning.discovery`.
     """
     wanted = recipe_sets(recipes)
-    wanted = lookup_join(wanted, wanted.groupBy("recipe_id").agg(F.count("*").alias("recipe_size")), "recipe_id")
-    held = product_sets(staged)
+    sizes = wanted.groupBy("recipe_id").agg(F.count("*").alias("recipe_size"))
+    wanted = materialize_table(lookup_join(wanted, sizes, "recipe_id"))
+    vocabulary = wanted.select(INGREDIENT, F.col(INGREDIENT).alias("wanted")).distinct()
+    products = (
+        lookup_join(product_sets(staged), vocabulary, INGREDIENT, "left")
+        .groupBy(KEY)
+        .agg(F.count("*").alias("product_size"), F.collect_list("wanted").alias("wanted"))
+    )
     overlaps = (
-        lookup_join(held, materialize_table(wanted), INGREDIENT)
-        .groupBy("recipe_id", "recipe_size", KEY)
+        lookup_join(products.select(KEY, "product_size", F.explode("wanted").alias(INGREDIENT)), wanted, INGREDIENT)
+        .groupBy(KEY, "product_size", "recipe_id", "recipe_size")
         .agg(F.count("*").alias("shared"))
     )
     either = F.col("recipe_size") + F.col("product_size") - F.col("shared")
-    scored = lookup_join(overlaps, held.groupBy(KEY).agg(F.count("*").alias("product_size")), KEY)
-    scored = scored.withColumn("similarity", F.col("shared") / either)
+    scored = overlaps.withColumn("similarity", F.col("shared") / either)
     best = top_per_group(scored, ["recipe_id"], [F.desc("similarity"), KEY], k)
     return best.select("recipe_id", "place", KEY, "shared", "similarity")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pantrylake.catalog.staging import KEY
 from pantrylake.functions.text import words
 from pantrylake.ingredients.flatten import INGREDIENT
-from pantrylake.operators.joins import lookup_join
+from pantrylake.operators.joins import deal_out, lookup_join
 from pantrylake.operators.lineage import materialize, materialize_table
 from pantrylake.operators.ranking import top_per_group
 
@@ -21,23 +21,33 @@ _RANKING_DECIMALS = 6
 def search_names(ingredients: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """For each of the distinct ingredients, the `k` logical products whose name has the best BM25 score.
 
-    Only words that some ingredient uses are indexed, so the rest never reach a shuffle.
+    Names of one length with the same sought words tie for every ingredient, so only the `k` smallest
+    keys among them are scored, however many names a common word is in.
     """
     terms = materialize_table(ingredients.withColumn("word", F.explode(F.array_distinct(words(INGREDIENT)))))
-    names = materialize(products.select(KEY, words("canonical_product_name").alias("words")))
-    name_count, mean_length = names.agg(F.count("*"), F.avg(F.array_size("words"))).first()
+    names = materialize(_sought_words(products, terms))
+    name_count, mean_length = names.agg(F.count("*"), F.avg("length")).first()
 
-    uses = names.select(KEY, F.array_size("words").alias("length"), F.explode("words").alias("word"))
-    postings = lookup_join(uses, terms.select("word"), "word", "left_semi").groupBy(KEY, "length", "word").count()
+    word = F.explode(F.array_distinct("words")).alias("word")
     rarity = F.log(1 + (name_count - F.count("*") + 0.5) / (F.count("*") + 0.5))
-    weighted_terms = lookup_join(terms, postings.groupBy("word").agg(rarity.alias("rarity")), "word")
+    weighted_terms = materialize_table(terms.join(names.select(word).groupBy("word").agg(rarity.alias("rarity")), "word"))
 
-    repeats = F.col("count")
+    contenders = deal_out(top_per_group(names, ["length", "words"], [KEY], k), by=[KEY])
+    repeats = F.array_size("words") - F.array_size(F.array_remove("words", F.col("word")))
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / F.lit(mean_length))
+    postings = contenders.select("*", word).select(KEY, "word", (repeats / (repeats + damping)).alias("presence"))
     scores = (
         lookup_join(postings, weighted_terms, "word")
         .groupBy(INGREDIENT, KEY)
-        .agg(F.sum(F.col("rarity") * repeats * (SATURATION + 1) / (repeats + damping)).alias("score"))
+        .agg(F.sum(F.col("rarity") * F.col("presence") * (SATURATION + 1)).alias("score"))
     )
     best = top_per_group(scores, [INGREDIENT], [F.round("score", _RANKING_DECIMALS).desc(), KEY], k)
     return best.select(INGREDIENT, "place", KEY, "score")
+
+
+def _sought_words(products: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each product's name as its `length` in words and those of its `words` that some ingredient has, sorted."""
+    names = products.select(KEY, words("canonical_product_name").alias("words"))
+    uses = names.select(KEY, F.array_size("words").alias("length"), F.explode_outer("words").alias("word"))
+    marked = lookup_join(uses, terms.select("word", F.col("word").alias("sought")).distinct(), "word", "left")
+    return marked.groupBy(KEY, "length").agg(F.sort_array(F.collect_list("sought")).alias("words"))

@@ -24,23 +24,33 @@ def synonym_table(taxonomy: DataFrame) -> DataFrame:
 
 
 def match_through_synonyms(recipes: DataFrame, staged: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """For each recipe ingredient, the staged rows that name it, and those that name anything meaning the same."""
-    synonyms = materialize_table(synonym_table(taxonomy))
+    """For each recipe ingredient, the staged rows that name it, and those that name anything meaning the same.
 
-    def resolve(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, synonyms, INGREDIENT, "left").withColumn("resolved", F.coalesce("resolved", INGREDIENT))
-
-    baskets = materialize(row_baskets(staged).withColumn("basket", F.monotonically_increasing_id()))
-    held = baskets.select("basket", "copies", F.explode("items").alias(INGREDIENT))
-    direct = held.groupBy(INGREDIENT).agg(F.sum("copies").alias("direct_rows"))
-    meant = resolve(held).drop(INGREDIENT).distinct().groupBy("resolved").agg(F.sum("copies").alias("resolved_rows"))
-    counted = lookup_join(resolve(recipe_vocabulary(recipes)).join(direct, INGREDIENT, "left"), meant, "resolved", "left")
-    return counted.fillna(0, ["direct_rows", "resolved_rows"])
+    The latter are the rows that name the resolved tag, and those that name only synonyms of it. Just
+    that second kind, a small share of the rows, is shuffled to count each row once.
+    """
+    synonyms, baskets = materialize_table(synonym_table(taxonomy)), materialize(row_baskets(staged))
+    held = baskets.select("items", F.explode("items").alias(INGREDIENT))
+    direct = held.groupBy(INGREDIENT).agg(F.count("*").alias("direct_rows"))
+    by_synonym = (
+        lookup_join(held, synonyms, INGREDIENT)
+        .where(~F.array_contains("items", F.col("resolved")))
+        .groupBy("resolved", "items")
+        .agg((F.count("*") / F.count_distinct(INGREDIENT)).cast("long").alias("rows"))
+    )
+    meant = by_synonym.drop("items").union(direct).groupBy("resolved").agg(F.sum("rows").alias("resolved_rows"))
+    asked = (
+        recipe_vocabulary(recipes)
+        .join(synonyms, INGREDIENT, "left")
+        .withColumn("resolved", F.coalesce("resolved", INGREDIENT))
+        .join(direct, INGREDIENT, "left")
+    )
+    return asked.join(meant, "resolved", "left").select(*asked.columns, "resolved_rows").fillna(0)
 
 
 def match_through_hierarchy(recipes: DataFrame, staged: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """For each recipe ingredient, the logical products that have it, and those that have it or a narrower kind."""
-    wanted = recipe_vocabulary(recipes)
+    wanted = materialize(recipe_vocabulary(recipes))
     narrower = shortest_paths(_without_prefixes(taxonomy, "parents")).toDF("covered", INGREDIENT, "distance")
     covers = materialize_table(
         narrower.join(wanted, INGREDIENT)

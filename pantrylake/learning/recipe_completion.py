@@ -75,7 +75,7 @@ def _gains(held: DataFrame, recipe_count: int) -> DataFrame:
     """(item, companion, gain). An item's gains sum to less than a dish's size, which bounds their number."""
     dish = F.pmod(F.xxhash64("recipe_id", "item"), F.ceil(F.col("size") / DISH_SIZE))
     dishes = held.groupBy("recipe_id", dish).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    pairs = frequent_pairs(materialize(dishes.select("items", F.lit(1).alias("copies"))), MIN_RECIPES)
+    pairs = frequent_pairs(materialize(dishes.select("items")), MIN_RECIPES)
     excess = F.col("together") - F.col("baskets_a") * (F.col("baskets_b") / max(recipe_count, 1))
     directions = [
         F.struct(

@@ -8,11 +8,15 @@ from pantrylake.catalog.staging import KEY
 from pantrylake.functions.tags import distinct_tags, first_tag
 from pantrylake.nutrition.facts import nutrient_amounts
 from pantrylake.operators.joins import lookup_join
-from pantrylake.operators.lineage import materialize_table
+from pantrylake.operators.lineage import materialize, materialize_table
 from pantrylake.operators.quantiles import median, quantile, rank_values
+from pantrylake.session import unless_set
 
 TYPICAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+# By default a task that meets more than 128 groups stops sketching and sorts its whole input first.
+_ROOM_FOR_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 
 def product_spread(staged: DataFrame) -> DataFrame:
     """Exact minimum, median and maximum of each nutrient that at least two rows of a logical product give."""
@@ -52,8 +56,10 @@ def typical_ranges(staged: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimated 5th, 50th and 95th percentile of every nutrient in every food group, from mergeable sketches."""
     amounts = nutrient_amounts(staged, distinct_tags("food_groups_tags").alias("food_groups"))
     estimates = F.percentile_approx("amount", list(TYPICAL_RANGE.values()), int(1 / rank_error))
-    return (
+    ranges = (
         amounts.withColumn("food_group", F.explode("food_groups"))
         .groupBy("food_group", "nutrient")
         .agg(F.count("*").alias("amounts"), *[estimates[at].alias(name) for at, name in enumerate(TYPICAL_RANGE)])
     )
+    with unless_set(staged.sparkSession, _ROOM_FOR_SKETCHES):
+        return materialize(ranges)

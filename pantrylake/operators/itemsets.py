@@ -1,33 +1,25 @@
 """Counting the items that occur together in baskets.
 
-A basket table has `items`, a sorted list without repeats, and `copies`, the number of equal baskets
-that the row stands for. Combinations are exploded one at a time and summed in the task that made
-them, so a staple item adds to many counters but makes no large group.
+A basket table has `items`, a sorted list without repeats, and is read more than once. Combinations
+are exploded one at a time and summed in the task that made them, so a staple item adds to many
+counters but makes no large group.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylake.functions.measures import or_zero
-from pantrylake.operators.joins import lookup_join, stack, with_suffix
+from pantrylake.operators.joins import deal_out, lookup_join, stack, with_suffix
 from pantrylake.operators.lineage import materialize, materialize_counted
 
 
-def basket_total(baskets: DataFrame) -> int:
-    """How many baskets the table stands for."""
-    return baskets.agg(or_zero(F.sum("copies"))).first()[0]
-
-
 def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """(item_a, item_b, together, baskets_a, baskets_b) for items together in at least `min_baskets`, smaller first.
-
-    `baskets` is read more than once.
-    """
-    singles, _ = _count_frequent(_first_items(baskets), ["item_1"], min_baskets)
+    """(item_a, item_b, together, baskets_a, baskets_b) for items together in at least `min_baskets`, smaller first."""
+    first_items = _first_items(baskets.withColumn("copies", F.lit(1)))
+    singles, _ = _count_frequent(first_items, ["item_1"], min_baskets)
     pairs = (
-        _extend(_first_items(baskets), singles, ["item_1"])
+        _extend(first_items, singles, ["item_1"])
         .groupBy(F.col("item_1").alias("item_a"), F.col("item_2").alias("item_b"))
-        .agg(F.sum("copies").alias("together"))
+        .agg(F.count("*").alias("together"))
         .where(F.col("together") >= min_baskets)
     )
     for side in ("_a", "_b"):
@@ -38,13 +30,13 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """(items, baskets) for every set of up to `max_size` items that at least `min_baskets` baskets hold.
 
-    Sets grow one item at a time, and only from frequent ones. MLlib's FP-growth has no size limit:
-    one much-copied basket of 40 items would make it list 2^40 sets. `baskets` is read more than once.
+    The baskets need a distinct `basket_id`. Sets grow one item at a time, and only from frequent ones.
+    MLlib's FP-growth has no size limit: one much-copied basket of 40 items would make it list 2^40 sets.
     """
     chosen = ["item_1"]
-    frequent, found = _count_frequent(_first_items(baskets), chosen, min_baskets)
+    frequent, found = _count_frequent(_first_items(baskets.withColumn("copies", F.lit(1))), chosen, min_baskets)
     levels = [frequent.select(F.array(*chosen).alias("items"), "baskets")]
-    combinations = _first_items(materialize(_restricted(baskets, frequent)))
+    combinations = _first_items(materialize(deal_out(_restricted(baskets, frequent))))
     while found and len(chosen) < max_size:
         combinations = _extend(combinations, frequent, chosen)
         chosen = [*chosen, f"item_{len(chosen) + 1}"]
@@ -65,7 +57,8 @@ def _first_items(baskets: DataFrame) -> DataFrame:
 def _extend(combinations: DataFrame, frequent: DataFrame, chosen: list[str]) -> DataFrame:
     """The frequent ones among the combinations, each with every later item of its basket."""
     kept = lookup_join(combinations, frequent.select(*chosen), chosen, "left_semi")
-    return kept.withColumn("last", F.explode(_later_places())).withColumn(f"item_{len(chosen) + 1}", F.get("items", "last"))
+    advanced = kept.withColumn("last", F.explode(_later_places()))
+    return advanced.withColumn(f"item_{len(chosen) + 1}", F.get("items", "last"))
 
 
 def _later_places() -> Column:
@@ -74,13 +67,12 @@ def _later_places() -> Column:
 
 
 def _restricted(baskets: DataFrame, singles: DataFrame) -> DataFrame:
-    """The baskets without their infrequent items, which makes them short and many of them equal."""
-    entries = baskets.withColumn("basket", F.unhex(F.sha2(F.to_json("items"), 256)))
-    entries = entries.select("basket", "copies", F.explode("items").alias("item_1"))
+    """The baskets without their infrequent items. That makes many equal, so each comes once, with its `copies`."""
+    entries = baskets.select("basket_id", F.explode("items").alias("item_1"))
     return (
         lookup_join(entries, singles.select("item_1"), "item_1", "left_semi")
-        .groupBy("basket", "copies")
+        .groupBy("basket_id")
         .agg(F.sort_array(F.collect_list("item_1")).alias("items"))
         .groupBy("items")
-        .agg(F.sum("copies").alias("copies"))
+        .agg(F.count("*").alias("copies"))
     )

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pantrylake.session import SHUFFLE_PARTITIONS
+
 TILES = "_tiles"
 _TILE = "_tile"
 
@@ -40,9 +42,13 @@ def tiled_join(dealt: DataFrame, copied: DataFrame, on: str) -> DataFrame:
     return copied.join(dealt.hint("merge"), [on, _TILE]).drop(_TILE)
 
 
-def deal_out(rows: DataFrame) -> DataFrame:
-    """The rows shared evenly between all cores, for a step that multiplies them. Spark sizes tasks by input alone."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def deal_out(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows shared between all cores, for a step that multiplies them. Spark sizes tasks by their input alone.
+
+    If `by` names columns that identify a row, a later aggregate that includes them needs no shuffle.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, "1"))), *by)
 
 
 def with_suffix(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -10,13 +10,14 @@ from fractions import Fraction
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylake.functions.measures import whole_quotient
 from pantrylake.operators.buckets import BUCKET, IS_PROBE, candidate_pairs
 from pantrylake.operators.joins import TILES, lookup_join, tiled_join, with_suffix
 from pantrylake.operators.lineage import materialize, materialize_table
+from pantrylake.operators.numbering import assign_dense_ids
 
 BUCKET_SIZE = 256
 _MAX_DEPTH = 4
@@ -75,19 +76,32 @@ def similar_sets(items: DataFrame, threshold: float, min_size: int, bucket_size:
 
 
 def _classified(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:
-    """Each owner's size, its items that other owners have too, rarest first, and the class that those two give.
+    """Each owner's size, its items that other owners have too, and the class that those two give.
 
-    Owners with too few such items to resemble anything are left out.
+    Items become their rank by rarity. Owners that cannot resemble anything are left out.
     """
-    frequencies = items.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    ranked_item = F.when(F.col("frequency").isNotNull(), F.struct("frequency", "item"))
+    shared = items.groupBy("item").count().where(F.col("count") > 1)
+    ranks = materialize_table(assign_dense_ids(shared, "rank", order=["count", "item"]).drop("count"))
+    ranked = lookup_join(items, ranks, "item").drop("item")
     sets = (
-        lookup_join(items, materialize_table(frequencies), "item", "left")
-        .groupBy("owner")
-        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(ranked_item))["item"].alias("items"))
-        .where((F.col("size") >= min_size) & (_spare_items(least) >= 0))
+        lookup_join(ranked, _comparable_sizes(items, least, min_size), "owner")
+        .groupBy("owner", "size")
+        .agg(F.sort_array(F.collect_list("rank")).alias("items"))
+        .where(_spare_items(least) >= 0)
     )
-    return sets.withColumn("set_class", F.unhex(F.sha2(F.to_json(F.struct("size", "items")), 256)))
+    return sets.withColumn("set_class", F.unhex(F.sha2(F.struct("size", "items").cast("string"), 256)))
+
+
+def _comparable_sizes(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:
+    """(owner, size) without the giants that dwarf every other set, so that such a set is never put together.
+
+    N items make at most sqrt(2N) different sizes, so comparing each with the next needs no partitioning.
+    """
+    sizes = materialize(items.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
+    next_smaller = F.when(F.col("count") > 1, F.col("size")).otherwise(F.lag("size").over(Window.orderBy("size")))
+    matchable = F.when(next_smaller >= _at_least(least, F.col("size")), F.col("size")).alias("size")
+    largest = sizes.groupBy("size").count().select(matchable).agg(F.max("size")).first()[0]
+    return sizes.where(F.col("size") <= (largest or 0))
 
 
 def _candidates(classes: DataFrame, least: Fraction, min_size: int, bucket_size: int) -> DataFrame:

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pantrylake.operators.joins import lookup_join
+
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The incoming rows whose version columns exceed those of all stored rows of their key; null is lowest.
 
     `incoming` has one row per key. The added column `replaces` says whether the key has stored rows.
-    Of the stored table only key and version are read, and reduced to one row per key before the join.
+    Of the stored table only key and version are read, and for a small batch they are not shuffled.
     """
-    newest = stored.groupBy(key).agg(F.max(F.struct(*version)).alias("_newest"))
+    concerned = lookup_join(stored, incoming.select(key), key, "left_semi")
+    newest = concerned.groupBy(key).agg(F.max(F.struct(*version)).alias("_newest"))
     compared = incoming.join(newest, key, "left").withColumn("replaces", F.col("_newest").isNotNull())
     return compared.where(~F.col("replaces") | (F.struct(*version) > F.col("_newest"))).drop("_newest")

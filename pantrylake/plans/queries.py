@@ -1,6 +1,7 @@
 """The batch jobs, run on a dataset folder. Each returns a DataFrame that is read from what it stored.
 
 With `store_root` a job works on that store and goes on from what is there; without, on a new one.
+Layers that a job reads and that the store does not have yet are first built from the dataset.
 """
 
 import uuid
@@ -20,7 +21,7 @@ def load_products(spark: SparkSession, data_dir: str, store_root: str | None = N
 
 
 def load_audit(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Load products and curated recipes into the raw layer, and count what was stored."""
+    """Count the rows of the two raw tables."""
     return extract.load_audit(_loaded_store(spark, data_dir, store_root))
 
 
@@ -32,15 +33,18 @@ def publish_table(spark: SparkSession, data_dir: str, store_root: str | None = N
 
 
 def transform_layers(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Load the raw layer, build the three staging and three analytical tables from it, and report their sizes."""
+    """Replace the three staging and three analytical tables from the raw layer, and report their sizes."""
     return transform.run_transform(_loaded_store(spark, data_dir, store_root))
 
 
+def transform_audit(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Count the rows of the staging and analytical tables as they stand, and the duplicate groups."""
+    return transform.transform_audit(_built_store(spark, data_dir, store_root))
+
+
 def analysis_reports(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Build the layers, and return the lines of the nine reports over them."""
-    store = _loaded_store(spark, data_dir, store_root)
-    transform.run_transform(store)
-    return analysis.report_lines(analysis.run_analysis(store))
+    """The lines of the nine reports on duplicates, missing data, scores and ingredients, from the stored tables."""
+    return analysis.report_lines(analysis.run_analysis(_built_store(spark, data_dir, store_root)))
 
 
 def split_dump_by_country(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -79,6 +83,14 @@ def upsert_recipes(spark: SparkSession, data_dir: str, store_root: str | None =
 
 def _loaded_store(spark: SparkSession, data_dir: str, store_root: str | None) -> Store:
     store = Store(spark, store_root)
-    products = read_product_dump(spark, table_path(data_dir, "products"))
-    extract.publish_raw_layer(store, products, read_table(spark, data_dir, "recipes"))
+    if not all(map(store.exists, extract.RAW_TABLES)):
+        products = read_product_dump(spark, table_path(data_dir, "products"))
+        extract.publish_raw_layer(store, products, read_table(spark, data_dir, "recipes"))
+    return store
+
+
+def _built_store(spark: SparkSession, data_dir: str, store_root: str | None) -> Store:
+    store = _loaded_store(spark, data_dir, store_root)
+    if not any(map(store.exists, transform.DERIVED_TABLES)):
+        transform.run_transform(store)
     return store

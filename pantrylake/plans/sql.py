@@ -25,6 +25,8 @@ UNION ALL SELECT 'analytical_layer.ingredient_tag_match', count(*)
           FROM curated JOIN occurrences USING (normalized_ingredient)
 UNION ALL SELECT 'duplicate_groups', count(*) FILTER (barcode_count > 1) FROM logical"""
 
+TRANSFORM_AUDIT = TRANSFORM_LAYERS
+
 ANALYSIS_REPORTS = f"""{WITH_CATALOG},
 summary AS ({CATALOG_SUMMARY}),
 lines(report, line_no, label, detail, row_count, variants, percentage) AS (

@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 from pantrylake.errors import MissingTableError
 from pantrylake.operators.joins import lookup_join, stack
 from pantrylake.sources import files
-from pantrylake.sources.store import SUCCESS_MARKER, Store, write_folder
+from pantrylake.sources.store import Store
 
 IS_DELETED = "is_deleted"
 SNAPSHOT_EVERY = 16
 
-_FOLDER = re.compile(rf"(.*/(batch|snapshot)-(\d+))/{SUCCESS_MARKER}")
+# Spark writes this file last, so a folder without it is the remains of an interrupted write.
+_MARKER = "_SUCCESS"
+_FOLDER = re.compile(rf"(.*/(batch|snapshot)-(\d+))/{_MARKER}")
 
 
 class _Folder(NamedTuple):
@@ -45,7 +47,7 @@ class _BatchedTable:
         return max((folder.batch_no + 1 for folder in self._folders()), default=0)
 
     def _folders(self, before: int | None = None) -> list[_Folder]:
-        markers = filter(None, map(_FOLDER.fullmatch, files.find(self.spark, f"{self.path}/*/{SUCCESS_MARKER}")))
+        markers = filter(None, map(_FOLDER.fullmatch, files.find(self.spark, f"{self.path}/*/{_MARKER}")))
         folders = sorted(_Folder(int(marker[3]), marker[2] == "snapshot", marker[1]) for marker in markers)
         return [folder for folder in folders if before is None or folder.batch_no < before]
 
@@ -57,7 +59,7 @@ class _BatchedTable:
 
     def _write(self, rows: DataFrame, kind: str, batch_no: int) -> str:
         path = f"{self.path}/{kind}-{batch_no:09d}"
-        write_folder(rows, path)
+        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._schema = rows.schema
         return path
 

@@ -6,26 +6,19 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pantrylake.errors import MissingTableError
 from pantrylake.session import scratch_path
 from pantrylake.sources import files
 
-# Spark writes this file last, so a folder without it is the remains of an interrupted write.
-SUCCESS_MARKER = "_SUCCESS"
-
-# Names this version of a table and the versions of the tables that it was built from.
+# Gives a table's schema, its version and the versions of the tables it was built from. It is written
+# last, so a folder without it is the remains of an interrupted write.
 _STAMP = "_BUILD.json"
 
-_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _TABLE_NAME = re.compile(r"([a-z][a-z0-9_]*)\.([a-z][a-z0-9_]*)")
 
 
-def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows as the whole content of one of the store's folders, and mark it complete."""
-    rows.write.mode("overwrite").options(**_WRITE_OPTIONS).parquet(path, partitionBy=list(partition_by) or None)
-
-
 class Store:
     """Named tables under one root folder, on any file system that Spark can reach. No metastore is needed.
 
@@ -44,10 +37,6 @@ class Store:
             raise ValueError(f"{table!r} is not a table name of the form layer.name")
         return "/".join([self.root, *parts.groups()])
 
-    def exists(self, table: str) -> bool:
-        """Whether the table has been published and its last write finished."""
-        return files.exists(self.spark, f"{self.path(table)}/{SUCCESS_MARKER}")
-
     def publish(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), built_from: Sequence[str] = ()
     ) -> DataFrame:
@@ -55,10 +44,16 @@ class Store:
 
         `built_from` names the stored tables that the rows derive from, for `is_built_from`.
         """
-        stamp = {"version": uuid.uuid4().hex, "built_from": self._versions(built_from)}
-        write_folder(rows, self.path(table), partition_by)
-        files.write_note(self.spark, f"{self.path(table)}/{_STAMP}", json.dumps(stamp))
-        return self.spark.read.schema(rows.schema).parquet(self.path(table))
+        path = self.path(table)
+        stamp = {"version": uuid.uuid4().hex, "built_from": self._versions(built_from), "schema": rows.schema.jsonValue()}
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(path, partitionBy=list(partition_by) or None)
+        files.write_note(self.spark, f"{path}/{_STAMP}", json.dumps(stamp))
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def exists(self, table: str) -> bool:
+        """Whether the table has been published and its last write finished."""
+        return bool(self._stamp(table))
 
     def is_built_from(self, table: str, inputs: Sequence[str]) -> bool:
         """Whether the table was published from these tables, and none of them has been replaced since."""
@@ -73,7 +68,7 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """The rows of a published table."""
         self.require(table)
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.schema(StructType.fromJson(self._stamp(table)["schema"])).parquet(self.path(table))
 
     def register(self, table: str, schema: str | None = None) -> str:
         """Enter a published table in the session's catalog, for SQL users, and return its name there.

@@ -1,6 +1,6 @@
 """The ingredients of edited products: which recipes they fit, and which are on the rise."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,7 +9,6 @@ from pantrylake.catalog.reports import REPORT_LENGTH
 from pantrylake.functions.measures import utc_day
 from pantrylake.functions.tags import ingredient_set
 from pantrylake.ingredients.flatten import INGREDIENT, ingredient_occurrences, recipe_sets
-from pantrylake.operators.joins import lookup_join
 from pantrylake.operators.lineage import materialize_table
 from pantrylake.operators.ranking import top_per_group
 from pantrylake.sources.incremental import AppendTable, KeyedTable
@@ -48,7 +47,7 @@ class TrendingIngredients(StreamingJob):
     """Keeps the `k` most frequent ingredients of every window of `days` days that starts at a UTC midnight.
 
     Occurrences are counted per day, and only those counts are spread over the windows. A batch ranks
-    anew just the windows that hold one of its days, however long ago these were.
+    anew just the windows from its first day to its last, however long ago these were.
     """
 
     table = tables.TRENDING_INGREDIENTS
@@ -71,15 +70,15 @@ class TrendingIngredients(StreamingJob):
     def apply(self, occurrences: DataFrame, batch_no: int) -> None:
         """Store the batch's daily counts, then the rankings of the windows that they fall in."""
         added = self.daily_counts.append(occurrences.groupBy("day", INGREDIENT).count(), batch_no)
-        touched = added.select("day").distinct().select(self._window_starts()).distinct()
-        counts = self.daily_counts.read().select(self._window_starts(), INGREDIENT, "count")
+        reach = self.days - 1
+        first_start, last_start = map(F.lit, added.agg(F.date_sub(F.min("day"), reach), F.max("day")).first())
         frequencies = (
-            lookup_join(counts, touched, "window_start", "left_semi")
+            self.daily_counts.read()
+            .where(F.col("day").between(first_start, F.date_add(last_start, reach)))
+            .withColumn("window_start", F.explode(F.array(*[F.date_sub("day", back) for back in range(self.days)])))
+            .where(F.col("window_start").between(first_start, last_start))
             .groupBy("window_start", INGREDIENT)
             .agg(F.sum("count").alias("frequency"))
         )
         best = top_per_group(frequencies, ["window_start"], [F.desc("frequency"), INGREDIENT], self.k)
         self.rankings.merge(best.select("window_start", "place", INGREDIENT, "frequency"), batch_no)
-
-    def _window_starts(self) -> Column:
-        return F.explode(F.array(*[F.date_sub("day", back) for back in range(self.days)])).alias("window_start")

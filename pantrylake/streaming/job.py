@@ -5,12 +5,13 @@ must still count exactly once, so state is kept for good. It is small, an id for
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pantrylake.session import SHUFFLE_PARTITIONS, unless_set
 from pantrylake.sources.store import Store
 
 # State outgrows the heap, so it lives in RocksDB, and a batch uploads only its changes to the checkpoint.
@@ -39,9 +40,14 @@ class StreamingJob(ABC):
         """The table as of the last finished batch."""
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
-        """Start the job with the arguments of `DataStreamWriter.trigger`, such as `processingTime='5 minutes'`."""
+        """Start the job with the arguments of `DataStreamWriter.trigger`, such as `processingTime='5 minutes'`.
+
+        The first start fixes the number of state partitions: the session's shuffle partitions, or else its cores.
+        """
+        spark = self.store.spark
         writer = self.writer().option("checkpointLocation", f"{self.store.root}/checkpoints/{self.table}")
-        with _unless_set(self.store.spark, STATE_SETTINGS):
+        # A query copies the session's settings as it starts, so they need to hold for that moment only.
+        with unless_set(spark, STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -57,16 +63,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold for that moment only."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

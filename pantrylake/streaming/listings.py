@@ -7,20 +7,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from pantrylake import tables
 from pantrylake.catalog.edits import is_upsert
 from pantrylake.functions.barcodes import barcode_number
-from pantrylake.functions.measures import is_within_hours
 from pantrylake.operators.as_of import with_next_event
 from pantrylake.operators.joins import lookup_join, stack
 from pantrylake.sources.incremental import AppendTable, KeyedTable
 from pantrylake.sources.store import Store
 from pantrylake.streaming.job import StreamingJob
 
+_SIGHTING = ("listing_id", "store", "barcode")
+
 
 class UnknownBarcodeWatch(StreamingJob):
     """Lists the sightings of barcodes that the dump lacks, each with the first upsert in the hours that follow.
 
     An outer join of the two streams would need watermarks, which drop late rows and withhold the
     last sightings, and it would pair all sightings of a barcode with all its edits. So both feeds
-    go into one log of events, and a batch answers again for the barcodes that it has news of.
+    go into one log of events, and a batch answers again for the barcodes and weeks that it has news of.
     """
 
     table = tables.UNKNOWN_BARCODES
@@ -32,13 +33,14 @@ class UnknownBarcodeWatch(StreamingJob):
         self.listings = listings
         self.edits = edits
         self.known = products.select(barcode_number("code").alias("number")).distinct()
-        self.within_hours = within_hours
+        # Hours of elapsed time; a day-time interval would follow the session's clock changes.
+        self.wait = F.make_interval(hours=F.lit(within_hours))
         self.events = AppendTable(store, tables.BARCODE_EVENTS)
         self.sightings = KeyedTable(store, self.table, "listing_id")
 
     def writer(self) -> DataStreamWriter:
-        seen = self.listings.select(barcode_number("barcode").alias("number"), "listing_id", "store", "barcode", "seen_at")
-        added = self.edits.where(is_upsert()).select(barcode_number("code").alias("number"), "edited_at")
+        seen = self.listings.select(barcode_number("barcode").alias("number"), *_SIGHTING, F.col("seen_at").alias("time"))
+        added = self.edits.where(is_upsert()).select(barcode_number("code"), "edited_at").toDF("number", "time")
         return stack([seen, added]).dropna(subset="number").writeStream.foreachBatch(self.apply)
 
     def result(self) -> DataFrame:
@@ -47,9 +49,14 @@ class UnknownBarcodeWatch(StreamingJob):
     def apply(self, events: DataFrame, batch_no: int) -> None:
         """Log the batch's events and store the answers that they may change. A redelivery only repeats an answer."""
         logged = self.events.append(lookup_join(events, self.known, "number", "left_anti"), batch_no)
-        history = lookup_join(self.events.read(), logged.select("number").distinct(), "number", "left_semi")
-        sightings = history.dropna(subset="listing_id").drop("edited_at").distinct()
-        answered = with_next_event(sightings, history.dropna(subset="edited_at"), "number", "seen_at", "edited_at")
-        added_at = F.when(is_within_hours("seen_at", "edited_at", self.within_hours), F.col("edited_at"))
-        answers = answered.select("listing_id", "store", "barcode", "seen_at", added_at.alias("added_at"))
-        self.sightings.merge(answers, batch_no)
+        time, is_sighting = F.col("time"), F.isnotnull("listing_id")
+        span = logged.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
+
+        nearby = self.events.read().where(time.between(first - self.wait, last + self.wait))
+        history = lookup_join(nearby, logged.select("number").distinct(), "number", "left_semi")
+        sightings = history.where(is_sighting & (time <= last)).distinct().withColumnRenamed("time", "seen_at")
+        upserts = history.where(~is_sighting).withColumnRenamed("time", "edited_at")
+        answered = with_next_event(sightings, upserts, "number", "seen_at", "edited_at")
+        added_at = F.when(F.col("edited_at") <= F.col("seen_at") + self.wait, F.col("edited_at"))
+        self.sightings.merge(answered.select(*_SIGHTING, "seen_at", added_at.alias("added_at")), batch_no)

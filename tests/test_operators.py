@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -187,14 +187,9 @@ def test_similar_sets_are_all_found_among_copies_and_near_copies(spark, draw, th
 
 
 def test_frequent_itemsets_stop_at_their_size_despite_a_much_copied_long_basket(spark, draw):
-    baskets = Counter(tuple(sorted(draw.sample(range(12), draw.randint(1, 6)))) for _ in range(200))
-    baskets[tuple(range(10, 40))] = 100
-    counts = defaultdict(int)
-    for items, copies in baskets.items():
-        for size in (1, 2, 3):
-            for subset in combinations(items, size):
-                counts[subset] += copies
-    found = frequent_itemsets(table_of(spark, baskets.items(), "items array<int>, copies bigint"), 8, max_size=3)
+    baskets = [sorted(draw.sample(range(12), draw.randint(1, 6))) for _ in range(200)] + [list(range(10, 40))] * 100
+    counts = Counter(subset for items in baskets for size in (1, 2, 3) for subset in combinations(items, size))
+    found = frequent_itemsets(table_of(spark, enumerate(baskets), "basket_id int, items array<int>"), 8, max_size=3)
     assert_same_rows(found, [(list(subset), count) for subset, count in counts.items() if count >= 8])
 
 
