@@ -55,7 +55,7 @@ def spelling_variants(staged: DataFrame) -> DataFrame:
 
 def similar_names(staged: DataFrame, min_length: int = 8) -> DataFrame:
     """Every pair of one brand's product names that are one or two edits apart. Shorter names are alike by chance."""
-    names = keyed(staged).select(F.col("normalized_brand").alias("group"), F.col("normalized_product_name").alias("text"))
+    names = keyed(staged).select("normalized_brand", "normalized_product_name").toDF("group", "text")
     names = materialize(names.distinct()).where(F.length("text") >= min_length)
     return close_pairs_within(names).toDF("normalized_brand", "name_a", "name_b", "distance")
 
@@ -68,7 +68,8 @@ def brand_families(staged: DataFrame) -> DataFrame:
     """
     brands = F.array_remove(F.transform(F.split("brands", ","), normalize), "")
     lists = staged.groupBy("brands").agg(F.count("*").alias("rows"))
-    mentions = materialize(lists.select("rows", F.get(brands, 0).alias("lead"), F.posexplode(brands).alias("at", "brand")))
+    lead = F.get(brands, 0).alias("lead")
+    mentions = materialize(lists.select("rows", lead, F.posexplode(brands).alias("at", "brand")))
     nodes = mentions.groupBy("brand").agg(F.sum(F.when(F.col("at") == 0, F.col("rows")).otherwise(0)).alias("rows"))
     members = with_component(nodes, "brand", mentions.select("lead", "brand"), "family")
     families = members.groupBy("family").agg(F.count("*").alias("family_brands"), F.sum("rows").alias("family_rows"))

@@ -176,7 +176,7 @@ WITH judged AS (
     SELECT code, count(*) AS records,
            CASE WHEN NOT regexp_full_match(code, '[0-9]+') THEN 'not_digits'
                 WHEN length(code) NOT IN (8, 12, 13, 14) THEN 'bad_length'
-                WHEN list_sum([code[-place]::INT * (3 - place % 2 * 2) FOR place IN range(1, length(code) + 1)]) % 10 > 0
+                WHEN list_sum([code[-back]::INT * (3 - back % 2 * 2) FOR back IN range(1, length(code) + 1)]) % 10 > 0
                 THEN 'bad_check_digit' ELSE 'valid' END AS status,
            if(status = 'valid', lpad(code, 14, '0'), NULL) AS standard_code
     FROM products WHERE code IS NOT NULL GROUP BY code)
@@ -211,7 +211,8 @@ SELECT *, {edit_distance("name_a", "name_b")} AS distance FROM pairs WHERE dista
 
 BRAND_FAMILIES = f"""{WITH_CATALOG},
 mentions AS (
-    SELECT row_no, lower(trim(piece)) AS brand FROM staged, unnest(split(brands, ',')) AS pieces(piece) WHERE brand <> ''),
+    SELECT row_no, lower(trim(piece)) AS brand
+    FROM staged, unnest(split(brands, ',')) AS pieces(piece) WHERE brand <> ''),
 links AS (SELECT DISTINCT a.brand, b.brand AS neighbour FROM mentions a JOIN mentions b USING (row_no)),
 reached(brand, origin) AS (
     SELECT brand, min(neighbour) FROM links GROUP BY brand

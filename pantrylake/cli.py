@@ -1,4 +1,4 @@
-"""The command line: the three phases of a rebuild, together or one by one, and any query by name."""
+"""The command line: the three phases of a rebuild, together or one by one, and every other job by name."""
 
 import argparse
 import inspect
@@ -12,9 +12,11 @@ from pantrylake.errors import PantryError
 from pantrylake.plans.analysis import run_analysis
 from pantrylake.plans.extract import run_extract
 from pantrylake.plans.rebuild import rebuild_catalog
+from pantrylake.plans.recipe_updates import ingest_deliveries
 from pantrylake.plans.transform import run_transform
 from pantrylake.session import build_session
 from pantrylake.sources.store import Store
+from pantrylake.sources.text_files import read_lines
 
 QUERY_PACKAGES = ("plans", "catalog", "ingredients", "nutrition", "retail", "streaming", "learning")
 
@@ -64,6 +66,12 @@ def _analyze(options: argparse.Namespace) -> None:
         _show(report, options)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    """Load the new CSV files of a delivery folder line by line, and count all stored lines by status."""
+    store = Store(build_session(), options.store)
+    _show(ingest_deliveries(store, read_lines(store.spark, options.deliveries)).groupBy("status").count(), options)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one query on a dataset folder, and print or write its result."""
     query = all_queries()[options.query]
@@ -98,13 +106,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    rebuild, extract, transform, analyze, run, _ = map(add, (_rebuild, _extract, _transform, _analyze, _run, _list))
+    rebuild, extract, transform, analyze = add(_rebuild), add(_extract), add(_transform), add(_analyze)
+    ingest, run = add(_ingest), add(_run)
+    add(_list)
     for command in (rebuild, extract):
         command.add_argument("--products", required=True, help="the product dump: a Parquet file or folder")
         command.add_argument("--recipes", required=True, help="the recipes: a CSV file or a folder of them")
-    for command in (rebuild, extract, transform, analyze, run):
+    for command in (rebuild, extract, transform, analyze, ingest, run):
         command.add_argument("--store", required=command is not run, help="the folder of the stored tables")
     transform.add_argument("--resume", action="store_true", help="keep the tables that a stopped run has finished")
+    ingest.add_argument("--deliveries", required=True, help="the folder in which recipe CSV files arrive")
     run.add_argument("query", choices=all_queries(), metavar="QUERY", help="one of the names that `list` prints")
     run.add_argument("--data", required=True, help="the dataset: a folder with one <table>.parquet per input table")
     run.add_argument("--output", help="a new folder for the whole result, as Parquet")

@@ -1,6 +1,6 @@
 """Faults in the way recipes write their ingredient tags."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.functions.tags import DEFAULT_PREFIX, recipe_tags
@@ -13,12 +13,12 @@ def tag_defects(recipes: DataFrame) -> DataFrame:
     tag before, so rows need no identity of their own.
     """
     lists = recipes.select(F.col("id").alias("recipe_id"), F.sort_array(recipe_tags("ingredients")).alias("tags"))
-    marked = F.transform(
-        "tags",
-        lambda tag, place: F.struct(tag.alias("ingredient_tag"), tag.eqNullSafe(F.get("tags", place - 1)).alias("again")),
-    )
+
+    def with_repeat_flag(tag: Column, place: Column) -> Column:
+        return F.struct(tag.alias("ingredient_tag"), tag.eqNullSafe(F.get("tags", place - 1)).alias("again"))
+
     counted = (
-        lists.select("recipe_id", F.inline(marked))
+        lists.select("recipe_id", F.inline(F.transform("tags", with_repeat_flag)))
         .groupBy("recipe_id", "ingredient_tag")
         .agg(F.count("*").alias("occurrences"), F.bool_or("again").alias("is_repeated"))
     )

@@ -133,7 +133,8 @@ def suggest_tags(recipes: DataFrame, staged: DataFrame) -> DataFrame:
     known = materialize(ingredient_frequencies(ingredient_occurrences(staged)))
     unmatched = materialize(_unmatched(recipe_ingredients(recipes), known))
     close = close_pairs_between(known.select(INGREDIENT).where(F.col(INGREDIENT) != ""), unmatched)
-    weighed = lookup_join(close.toDF("suggestion", INGREDIENT, "distance"), known.toDF("suggestion", "frequency"), "suggestion")
+    close = close.toDF("suggestion", INGREDIENT, "distance")
+    weighed = lookup_join(close, known.toDF("suggestion", "frequency"), "suggestion")
     best = top_per_group(weighed, [INGREDIENT], ["distance", F.desc("frequency"), "suggestion"], 1)
     return unmatched.join(best, INGREDIENT, "left").select(INGREDIENT, "suggestion", "distance", "frequency")
 

@@ -30,7 +30,8 @@ def search_names(ingredients: DataFrame, products: DataFrame, k: int = 5) -> Dat
 
     word = F.explode(F.array_distinct("words")).alias("word")
     rarity = F.log(1 + (name_count - F.count("*") + 0.5) / (F.count("*") + 0.5))
-    weighted_terms = materialize_table(terms.join(names.select(word).groupBy("word").agg(rarity.alias("rarity")), "word"))
+    rarities = names.select(word).groupBy("word").agg(rarity.alias("rarity"))
+    weighted_terms = materialize_table(terms.join(rarities, "word"))
 
     contenders = deal_out(top_per_group(names, ["length", "words"], [KEY], k), by=[KEY])
     repeats = F.array_size("words") - F.array_size(F.array_remove("words", F.col("word")))

@@ -21,7 +21,8 @@ SELECT recipe_id, recipe_name, recipe_url, normalized_ingredient, barcode, norma
 FROM curated JOIN occurrences USING (normalized_ingredient)"""
 
 TOP_INGREDIENTS = f"""{WITH_CATALOG}
-SELECT normalized_ingredient, count(*) AS frequency FROM occurrences GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 20"""
+SELECT normalized_ingredient, count(*) AS frequency FROM occurrences
+GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 20"""
 
 UNMATCHED_INGREDIENTS = f"""{WITH_CATALOG}
 SELECT normalized_ingredient FROM community EXCEPT SELECT normalized_ingredient FROM occurrences ORDER BY 1"""
@@ -49,12 +50,12 @@ needed AS (
 scored AS (
     SELECT recipe_id, logical_product_key, count(*) AS shared, shared / (recipe_size + size - shared) AS similarity
     FROM needed JOIN held USING (normalized_ingredient) GROUP BY recipe_id, logical_product_key, recipe_size, size)
-SELECT recipe_id, row_number() OVER (PARTITION BY recipe_id ORDER BY similarity DESC, logical_product_key)::INT AS place,
-       logical_product_key, shared, similarity
-FROM scored QUALIFY place <= 10"""
+SELECT recipe_id, (row_number() OVER best_first)::INT AS place, logical_product_key, shared, similarity FROM scored
+WINDOW best_first AS (PARTITION BY recipe_id ORDER BY similarity DESC, logical_product_key) QUALIFY place <= 10"""
 
 BEST_SCORED_PRODUCTS_PER_INGREDIENT = f"""{_WITH_SETS}
-SELECT normalized_ingredient, (row_number() OVER best_first)::INT AS place, logical_product_key, worst_score, barcode_count
+SELECT normalized_ingredient, (row_number() OVER best_first)::INT AS place, logical_product_key, worst_score,
+       barcode_count
 FROM wanted JOIN held USING (normalized_ingredient) WHERE worst_score IS NOT NULL
 WINDOW best_first AS (PARTITION BY normalized_ingredient ORDER BY worst_score, barcode_count DESC, logical_product_key)
 QUALIFY place <= 5"""

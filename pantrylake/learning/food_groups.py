@@ -18,16 +18,16 @@ from pantrylake.operators.lineage import materialize
 MODEL_GROUPS = 64
 TERM_BUCKETS = 2**16
 
+# Most buckets are empty for most groups, so a whole count added to each would drown the real counts.
+SMOOTHING = 0.1
+
 
 def classify_food_groups(staged: DataFrame) -> DataFrame:
     """(barcode, split, food_group, predicted) for every staged row. Without training rows, no prediction."""
     food_group = first_tag("food_groups_tags")
-    described = with_main_amounts(staged).withColumn("ingredients", ingredient_set("ingredients_original_tags"))
-    described = described.select(
-        "barcode",
-        split_of(food_group, "barcode").alias("split"),
-        food_group.alias("food_group"),
-        F.concat(text_terms("product_name.text", "ingredients"), nutrient_terms()).alias("terms"),
+    terms = F.concat(text_terms("product_name.text", ingredient_set("ingredients_original_tags")), nutrient_terms())
+    described = with_main_amounts(staged).select(
+        "barcode", split_of(food_group, "barcode").alias("split"), food_group.alias("food_group"), terms.alias("terms")
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True)
     rows = materialize(hashing.transform(described).drop("terms"))
@@ -38,6 +38,6 @@ def classify_food_groups(staged: DataFrame) -> DataFrame:
         return rows.drop("features").withColumn("predicted", F.lit(None).cast("string"))
     groups = F.lit([row["food_group"] for row in commonest])
     labelled = training.withColumn("label", F.array_position(groups, F.col("food_group")) - 1).where("label >= 0")
-    scored = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(labelled).transform(rows)
+    scored = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(labelled).transform(rows)
     predicted = F.get(groups, F.col("prediction").cast("int"))
     return scored.select("barcode", "split", "food_group", predicted.alias("predicted"))

@@ -26,7 +26,8 @@ def predict_scores(staged: DataFrame) -> DataFrame:
     """(barcode, split, nutriscore, predicted) for the rows with any main amount. Without training rows, no estimate."""
     measured = with_main_amounts(staged).dropna(how="all", subset=list(MAIN_NUTRIENTS))
     levels = [nutrient_level(name).alias(name) for name in MAIN_NUTRIENTS]
-    rows = materialize(measured.select("barcode", split_of("nutriscore", "barcode").alias("split"), "nutriscore", *levels))
+    split = split_of("nutriscore", "barcode").alias("split")
+    rows = materialize(measured.select("barcode", split, "nutriscore", *levels))
     if rows.where(is_training_row()).isEmpty():
         scored = rows.withColumn("prediction", F.lit(None).cast("double"))
     else:

@@ -49,7 +49,7 @@ def embed_ingredients(staged: DataFrame, recipes: DataFrame) -> DataFrame:
 
 
 def substitutes_for_unmatched(staged: DataFrame, recipes: DataFrame, k: int = 3) -> DataFrame:
-    """(ingredient, place, substitute, similarity): `k` product ingredients for each recipe ingredient without a match."""
+    """(ingredient, place, substitute, similarity): `k` product ingredients for each unmatched recipe ingredient."""
     ingredients = materialize(embed_ingredients(staged, recipes))
     unmatched = ingredients.where(F.col("records") == 0).drop("records")
     stocked = ingredients.where(F.col("records") >= MIN_RECORDS).drop("records")

@@ -48,7 +48,8 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
 
 def _undirected(edges: DataFrame) -> DataFrame:
     one, other = (edges[name] for name in edges.columns)
-    return edges.where(one != other).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    links = edges.where(one != other).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return links.distinct()
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -59,31 +60,32 @@ def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 def _merge_neighbours(edges: DataFrame, pass_no: int, edges_per_merge: int) -> DataFrame:
     """(node, label), where the label is the lowest-hashed node that some task found connected to it."""
 
-    def merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches)
-        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
-        hashes = pd.util.hash_array(ends.dictionary.to_numpy(zero_copy_only=False), hash_key=f"{pass_no:016d}")
-        hashes = hashes.view(np.int64)
-        by_hash = np.argsort(hashes)
-        one, other = np.argsort(by_hash)[ends.indices.to_numpy()].reshape(2, -1)
-        root = np.arange(len(by_hash))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root[root] != root).any():
-                root = root[root]
-        nodes = ends.dictionary.take(by_hash)
-        return pa.record_batch({"node": nodes, "label": nodes.take(root), "label_hash": hashes[by_hash][root]})
-
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             for start in range(0, batch.num_rows, edges_per_merge):
                 held.append(batch.slice(start, edges_per_merge))
                 if sum(part.num_rows for part in held) >= edges_per_merge:
-                    yield merge(held)
+                    yield _merge_edges(pa.Table.from_batches(held), pass_no)
                     held = []
         if held:
-            yield merge(held)
+            yield _merge_edges(pa.Table.from_batches(held), pass_no)
 
     choices = edges.mapInArrow(merge_partition, "node string, label string, label_hash bigint")
     return choices.groupBy("node").agg(F.min_by("label", "label_hash").alias("label"))
+
+
+def _merge_edges(edges: pa.Table, pass_no: int) -> pa.RecordBatch:
+    """Union-find on arrays. Nodes are numbered in the order of their hashes, and each root is its tree's lowest."""
+    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+    names = ends.dictionary.to_numpy(zero_copy_only=False)
+    hashes = pd.util.hash_array(names, hash_key=f"{pass_no:016d}", categorize=False).view(np.int64)
+    by_hash = np.argsort(hashes)
+    one, other = np.argsort(by_hash)[ends.indices.to_numpy()].reshape(2, -1)
+    root = np.arange(len(by_hash))
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root[root] != root).any():
+            root = root[root]
+    nodes = ends.dictionary.take(by_hash)
+    return pa.record_batch({"node": nodes, "label": nodes.take(root), "label_hash": hashes[by_hash][root]})

@@ -23,6 +23,9 @@ def lookup_join(
     same key. Comparing the key's hash as well gives the join shuffles of its own, so both hold.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(types[key] != lookup_types[key] for key in keys):
+        raise TypeError(f"both sides need the same types for {', '.join(keys)}, or equal keys would hash differently")
     twins = {key: f"_lookup_{key}" for key in keys}
     equal = [
         F.col(key).eqNullSafe(F.col(twin)) if match_nulls else F.col(key) == F.col(twin) for key, twin in twins.items()
@@ -48,7 +51,8 @@ def deal_out(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     If `by` names columns that identify a row, a later aggregate that includes them needs no shuffle.
     """
     spark = rows.sparkSession
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, "1"))), *by)
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, "1")))
+    return rows.repartition(partitions, *by)
 
 
 def with_suffix(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:

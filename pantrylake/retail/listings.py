@@ -24,7 +24,8 @@ def link_listings(listings: DataFrame, staged: DataFrame) -> DataFrame:
         .agg(F.min(KEY).alias("barcode_key"), F.count("*").alias("barcode_keys"))
     )
     by_name = rows.select(F.col(KEY).alias("name_key"), F.lit(True).alias("name_is_known")).distinct()
-    offers = listings.distinct().withColumns({"number": barcode_number("barcode"), "name_key": key_of("brand", "title")})
+    identities = {"number": barcode_number("barcode"), "name_key": key_of("brand", "title")}
+    offers = listings.distinct().withColumns(identities)
     offers = lookup_join(lookup_join(offers, by_barcode, "number", "left"), by_name, "name_key", "left")
     has_barcode, has_name = F.col("barcode_key").isNotNull(), F.col("name_is_known").isNotNull()
     return offers.select(

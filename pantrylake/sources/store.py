@@ -44,8 +44,8 @@ class Store:
 
         `built_from` names the stored tables that the rows derive from, for `is_built_from`.
         """
-        path = self.path(table)
-        stamp = {"version": uuid.uuid4().hex, "built_from": self._versions(built_from), "schema": rows.schema.jsonValue()}
+        path, inputs = self.path(table), self._versions(built_from)
+        stamp = {"version": uuid.uuid4().hex, "built_from": inputs, "schema": rows.schema.jsonValue()}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(path, partitionBy=list(partition_by) or None)
         files.write_note(self.spark, f"{path}/{_STAMP}", json.dumps(stamp))

@@ -11,7 +11,8 @@ _IN_FILE_ORDER = SlicedWindow(["file_path"], ["file_block_start", "position"])
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line_text) for a file or a folder of files. Lines count from 1 and lose their line end."""
-    return _numbered_lines(spark, path).select("file_name", F.col("line_no").cast("int"), _chomp("value").alias("line_text"))
+    lines = _numbered_lines(spark, path)
+    return lines.select("file_name", F.col("line_no").cast("int"), _chomp("value").alias("line_text"))
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +43,8 @@ def quote_count(text: str) -> Column:
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     require_path(spark, path)
     origin = [f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")]
-    lines = spark.read.text(path, lineSep="\n").select(*origin, F.monotonically_increasing_id().alias("position"), "value")
+    position = F.monotonically_increasing_id().alias("position")
+    lines = spark.read.text(path, lineSep="\n").select(*origin, position, "value")
     counted = _IN_FILE_ORDER.add(
         _IN_FILE_ORDER.slice(lines),
         lines_before=over_earlier("sum", F.lit(1)),

@@ -39,7 +39,7 @@ class UnknownBarcodeWatch(StreamingJob):
         self.sightings = KeyedTable(store, self.table, "listing_id")
 
     def writer(self) -> DataStreamWriter:
-        seen = self.listings.select(barcode_number("barcode").alias("number"), *_SIGHTING, F.col("seen_at").alias("time"))
+        seen = self.listings.select(barcode_number("barcode"), "seen_at", *_SIGHTING).toDF("number", "time", *_SIGHTING)
         added = self.edits.where(is_upsert()).select(barcode_number("code"), "edited_at").toDF("number", "time")
         return stack([seen, added]).dropna(subset="number").writeStream.foreachBatch(self.apply)
 

@@ -11,7 +11,8 @@ from tests.odd_rows import odd_tables
 from tests.support import write_dataset
 
 SETTINGS = {
-    "spark.master": "local[4]",
+    # As on a cluster, a failed task is tried again.
+    "spark.master": "local[4,2]",
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",

@@ -4,7 +4,7 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
-from datetime import datetime
+from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -123,8 +123,10 @@ def stop_before_writing(table: str, after: int = 0) -> Iterator[None]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if type(value) is not float]
-    return exact, [f"{value + 0.0:.6e}" if type(value) is float else "" for value in row]
+    """Exact values first, so that noise in the last digits of a double does not change the order."""
+    values = [value.astimezone(UTC) if isinstance(value, datetime) else value for value in row]
+    exact = ["" if isinstance(value, float) else repr(value) for value in values]
+    return exact, [f"{value + 0.0:.6e}" for value in values if isinstance(value, float)]
 
 
 def _is_close(one: object, other: object) -> bool:

@@ -37,11 +37,12 @@ def test_quantiles_are_amounts_within_one_percent_of_their_rank(spark, data_dir)
         amounts = exact[food_group, nutrient]
         assert count == len(amounts)
         for share, estimate in zip((0.05, 0.5, 0.95), estimates):
-            assert estimate in amounts[max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)]
+            first, last = max(math.floor((share - 0.01) * count), 1), math.ceil((share + 0.01) * count)
+            assert estimate in amounts[first - 1 : last]
 
 
 def test_heavy_ingredients_are_all_reported_and_no_light_ones(spark, data_dir):
-    counting = "SELECT normalized_ingredient, count(*) FROM occurrences WHERE normalized_ingredient IS NOT NULL GROUP BY 1"
+    counting = "SELECT normalized_ingredient AS name, count(*) FROM occurrences WHERE name IS NOT NULL GROUP BY name"
     exact = dict(rows_of(run_sql(f"{WITH_CATALOG} {counting}", data_dir)))
     total = sum(exact.values())
     reported = rows_of(approx_heavy_ingredients(spark, data_dir))
@@ -53,7 +54,8 @@ def test_heavy_ingredients_are_all_reported_and_no_light_ones(spark, data_dir):
 
 def test_sample_takes_fifty_of_each_stratum_with_weights_that_add_up(spark, sample_dir):
     sizes = {row[1]: row[4] for row in rows_of(run_sql(LOGICAL_PRODUCTS, sample_dir)) if row[4] > 1}
-    strata = {key: ["pair", "small", "medium", "large"][(size > 2) + (size > 5) + (size > 20)] for key, size in sizes.items()}
+    names = ["pair", "small", "medium", "large"]
+    strata = {key: names[(size > 2) + (size > 5) + (size > 20)] for key, size in sizes.items()}
     stratum_sizes = Counter(strata.values())
     sample = rows_of(catalog.sample_groups_for_review(spark, sample_dir))
     assert Counter(row[1] for row in set(sample)) == {name: min(size, 50) for name, size in stratum_sizes.items()}

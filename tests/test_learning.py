@@ -64,7 +64,8 @@ def test_no_rows_in_no_rows_out(spark, empty_dir, query):
 def test_score_estimates_beat_the_mean(spark, sample_dir):
     rows = frame_of(queries.predict_nutriscore(spark, sample_dir))
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    assert (test.predicted - test.nutriscore).abs().mean() < 0.4 * (test.nutriscore - train.nutriscore.mean()).abs().mean()
+    error_of_the_mean = (test.nutriscore - train.nutriscore.mean()).abs().mean()
+    assert (test.nutriscore - test.predicted).abs().mean() < 0.4 * error_of_the_mean
 
 
 def test_every_measured_row_gets_a_finite_score_that_test_scores_do_not_affect(spark, odd_dir):
@@ -73,14 +74,14 @@ def test_every_measured_row_gets_a_finite_score_that_test_scores_do_not_affect(s
     measured = [row[0] for row in rows_of(run_sql(NUTRIENT_FACTS, odd_dir)) if set(row[2:]) != {None}]
     assert sorted(barcode for barcode, score in rows_of(predicted) if math.isfinite(score)) == sorted(measured)
 
-    tampered = staged.withColumn("nutriscore", F.when(F.col("barcode").rlike("[01]$"), 99).otherwise(F.col("nutriscore")))
+    tampered = staged.withColumn("nutriscore", F.expr("if(barcode RLIKE '[01]$', 99, nutriscore)"))
     assert_same_rows(predict_scores(tampered.repartition(3)).select(predicted.columns), predicted)
     assert {row[3] for row in rows_of(predict_scores(tampered.where("nutriscore = 99")))} == {None}
 
 
 def test_food_groups_are_mostly_right(spark, sample_dir):
     test = frame_of(queries.classify_food_group(spark, sample_dir).where("split = 'test'"))
-    assert (test.predicted == test.food_group).mean() > 0.78
+    assert (test.predicted == test.food_group).mean() > 0.9
 
 
 def test_every_row_gets_a_training_group_that_test_groups_do_not_affect(spark, odd_dir):
@@ -113,7 +114,8 @@ def test_matcher_beats_the_key(spark, sample_dir):
     judged = queries.learn_product_matcher(spark, sample_dir).where("split = 'test'")
     answers = dict(rows_of(judged.select("review_id", "predicted")))
     assert answers.keys() == {review[0] for review in reviews}
-    assert f1_score([answers[review[0]] for review in reviews], [review[3] for review in reviews]) > max(key_score, 0.88)
+    score = f1_score([answers[review[0]] for review in reviews], [review[3] for review in reviews])
+    assert score > max(key_score, 0.88)
 
 
 def test_matcher_ignores_the_order_of_codes_and_test_verdicts(spark, odd_dir):
@@ -135,7 +137,8 @@ def test_resolved_products_beat_the_key(spark, sample_dir):
 
 def test_resolution_puts_every_barcode_in_one_product(spark, odd_dir):
     rows = frame_of(queries.resolve_products_with_matcher(spark, odd_dir))
-    assert sorted(zip(rows.barcode)) == sorted(select("SELECT DISTINCT code FROM products WHERE code IS NOT NULL", odd_dir))
+    codes = select("SELECT DISTINCT code FROM products WHERE code IS NOT NULL", odd_dir)
+    assert sorted(zip(rows.barcode)) == sorted(codes)
     assert rows.product_code.equals(rows.groupby("product_code").barcode.transform("min"))
     assert rows.barcode_count.equals(rows.groupby("product_code").barcode.transform("count"))
 

@@ -3,10 +3,11 @@
 import random
 import statistics
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -75,6 +76,19 @@ def test_unordered_dense_ids_have_no_gaps_and_stay_with_their_rows(spark):
     assert_same_rows(numbered.repartition(3), numbered)
 
 
+def test_dense_ids_survive_tasks_that_fail_and_return_their_rows_in_another_order(spark):
+    def fail_once(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    rows = spark.range(0, 400, numPartitions=4).mapInArrow(fail_once, "id bigint")
+    numbered = assign_dense_ids(rows, "row_no", first=0)
+    assert [sorted(column) for column in zip(*rows_of(numbered))] == [list(range(400))] * 2
+    assert rows_of(numbered) == rows_of(numbered.select("*"))
+
+
 def test_lookup_join_splits_a_hot_key_even_between_two_aggregates_by_that_key(spark):
     rows = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 3 = 0, id, -1) AS key", "xxhash64(id) AS load")
     joined = lookup_join(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("load"), F.sum("count"))
@@ -93,6 +107,11 @@ def test_lookup_join_matches_null_keys_only_on_request(spark):
     assert_same_rows(lookup_join(rows, lookup, "key", "left", match_nulls=True), [(None, "x"), (1, None)])
 
 
+def test_lookup_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types for id"):
+        lookup_join(spark.range(3), table_of(spark, [(1,)], "id int"), "id")
+
+
 def test_tiled_join_equals_a_plain_join(spark):
     one = spark.range(60).selectExpr("id % 3 AS key", "id AS one", f"1 + 2 * (id % 3) AS {TILES}")
     other = one.withColumnRenamed("one", "other")
@@ -106,7 +125,8 @@ def test_top_per_group_is_cut_down_before_the_shuffle(spark):
 
 
 def test_sliced_window_equals_a_plain_window_and_cuts_up_a_hot_group(spark, draw):
-    values = [(draw.choice([1, 1, 1, None, draw.randrange(30)]), at, draw.choice([None, at * 7 % 50])) for at in range(700)]
+    teams = [draw.choice([1, 1, 1, None, draw.randrange(30)]) for _ in range(700)]
+    values = [(team, at, draw.choice([None, at * 7 % 50])) for at, team in enumerate(teams)]
     rows = table_of(spark, values, "team int, at int, value int")
     window = SlicedWindow(["team"], ["at"])
     sliced = window.slice(rows)
@@ -118,7 +138,10 @@ def test_sliced_window_equals_a_plain_window_and_cuts_up_a_hot_group(spark, draw
         "lowest": F.min("value").over(later),
     }
     found = window.add(
-        sliced, total=over_earlier("sum", "value"), highest=over_earlier("max", "value"), lowest=over_later("min", "value")
+        sliced,
+        total=over_earlier("sum", "value"),
+        highest=over_earlier("max", "value"),
+        lowest=over_later("min", "value"),
     )
     assert_same_rows(found.drop(SLICE), rows.withColumns(expected))
     assert sliced.where("team = 1").select(SLICE).distinct().count() >= 4
@@ -137,15 +160,16 @@ def test_next_event_is_the_earliest_from_the_moment_on(spark, draw):
     found = with_next_event(
         table_of(spark, asked, "key int, at int"), table_of(spark, events, "key int, due int"), "key", "at", "due"
     )
-    expected = [(key, at, min((due for own, due in events if own == key and due >= at), default=None)) for key, at in asked]
-    assert_same_rows(found, expected)
+    upcoming = {(key, at): [due for own, due in events if own == key and due >= at] for key, at in asked}
+    assert_same_rows(found, [(*moment, min(upcoming[moment], default=None)) for moment in asked])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_self_loop(spark, draw):
     chain = draw.sample([f"c{number:03d}" for number in range(200)], 200)
     spokes = [f"s{number:03d}" for number in range(100)]
     edges = [*zip(chain, chain[1:]), *[("zhub", spoke) for spoke in spokes], ("loop", "loop"), ("x", None)]
-    found = connected_components(table_of(spark, draw.sample(edges, len(edges)), "a string, b string"), edges_per_merge=16)
+    draw.shuffle(edges)
+    found = connected_components(table_of(spark, edges, "a string, b string"), edges_per_merge=16)
     assert_same_rows(found, [*[(node, "c000") for node in chain], *[(node, "s000") for node in [*spokes, "zhub"]]])
 
 
@@ -168,7 +192,7 @@ def test_close_pairs_within_groups_are_all_found(spark, draw):
 
 def test_close_pairs_between_tables_are_all_found(spark, draw):
     known, sought = misspellings(draw, 100), misspellings(draw, 60)
-    expected = [(one, other, distance) for one in known for other in sought if (distance := edit_distance(one, other)) <= 2]
+    expected = [(*pair, distance) for pair in product(known, sought) if (distance := edit_distance(*pair)) <= 2]
     found = close_pairs_between(*[table_of(spark, zip(side), "text string") for side in (known, sought)], bucket_size=3)
     assert_same_rows(found, expected)
 
@@ -198,7 +222,7 @@ def test_latent_space_brings_together_terms_that_share_company(spark, draw):
     documents = table_of(spark, [(draw.sample(draw.choice(topics), 6),) for _ in range(400)], "terms array<string>")
     space = learn_space(documents.select(term_buckets("terms").alias("buckets")), dimensions=3, passes=4)
     probes = table_of(spark, [(["soup1"],), (["soup2"],), (["cake1"],), ([],)], "terms array<string>")
-    soup, other_soup, cake, nothing = (np.array(row[0]) for row in rows_of(probes.select(space.embed(term_buckets("terms")))))
+    soup, other_soup, cake, nothing = np.array(rows_of(probes.select(space.embed(term_buckets("terms")))))[:, 0]
     assert soup @ other_soup > 0.95
     assert abs(soup @ cake) < 0.2
     assert not nothing.any()

@@ -15,6 +15,7 @@ from pantrylake.plans.extract import publish_raw_layer, run_extract
 from pantrylake.plans.rebuild import rebuild_catalog
 from pantrylake.plans.transform import run_transform
 from pantrylake.sources.datasets import read_table, table_path
+from pantrylake.sources.incremental import AppendTable
 from pantrylake.sources.store import Store
 from tests.support import Stopped, assert_same_rows, rows_of, stop_before_writing, table_of, write_dataset
 
@@ -171,6 +172,13 @@ def test_command_line_runs_the_phases_one_by_one(store, inputs, capsys):
     assert all(name in printed for name in [*TABLE_SIZES, *REPORTS, "18.18"])
 
 
+def test_command_line_ingests_a_delivery_folder_once(store, inputs):
+    for _ in range(2):
+        assert main(["ingest", "--deliveries", inputs[1], "--store", store.root]) == 0
+    stored = AppendTable(store, tables.DELIVERED_RECIPES).read()
+    assert_same_rows(stored.select("id", "ingredients"), enumerate(INGREDIENT_TEXTS, 1))
+
+
 def test_command_line_lists_queries_and_writes_a_result(spark, inputs, tmp_path, capsys):
     assert main(["list"]) == 0
     assert capsys.readouterr().out.count("\n  ") == len(all_queries())

@@ -32,10 +32,10 @@ def failing_rows(spark):
 @both_csv_readers
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "dos"])
 def test_csv_round_trip_keeps_every_character(spark, tmp_path, whole_file_bytes, line_end):
-    draw = random.Random(1)
+    draw, characters = random.Random(1), ['"', '""', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "#", "é", "ab"]
 
     def text():
-        return "".join(draw.choices(['"', '""', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "#", "é", "ab"], k=draw.randint(0, 6)))
+        return "".join(draw.choices(characters, k=draw.randint(0, 6)))
 
     recipes = [(draw.choice([None, 7, -(2**63)]), text() or None, text() or None, text() or None) for _ in range(600)]
     for name, rows in {"one.csv": recipes[:500], "two.csv": recipes[500:], "none.csv": []}.items():

@@ -74,9 +74,10 @@ def test_upserts_leave_no_stale_ingredient_rows_and_can_be_repeated(store, odd,
         merged = recipe_updates.upsert_recipes(store, initial, delivered)
         assert_same_rows(merged, run_sql(sql.UPSERT_RECIPES, odd_dir))
 
-    assert_same_rows(KeyedTable(store, tables.CURRENT_RECIPE_INGREDIENTS, "recipe_id").read(), recipe_ingredients(merged))
-    bad_lines = run_sql(f"SELECT file_name, line_no, status FROM ({sql.INGEST_RECIPE_FILES}) WHERE status <> 'ok'", odd_dir)
-    assert_same_rows(AppendTable(store, tables.BAD_MERGED_LINES).read().drop("line_text"), bad_lines)
+    ingredient_rows = KeyedTable(store, tables.CURRENT_RECIPE_INGREDIENTS, "recipe_id").read()
+    assert_same_rows(ingredient_rows, recipe_ingredients(merged))
+    bad_lines = f"SELECT file_name, line_no, status FROM ({sql.INGEST_RECIPE_FILES}) WHERE status <> 'ok'"
+    assert_same_rows(AppendTable(store, tables.BAD_MERGED_LINES).read().drop("line_text"), run_sql(bad_lines, odd_dir))
 
 
 @pytest.mark.parametrize("country", ["en:côte d'or", "007", None])
