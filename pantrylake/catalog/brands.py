@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.catalog.staging import KEY, keyed
-from pantrylake.functions.text import fold, normalize
+from pantrylake.functions.text import fold, normalize, trim_spaces
 from pantrylake.operators.components import with_component
 from pantrylake.operators.edit_distance import close_pairs_within
 from pantrylake.operators.joins import lookup_join
@@ -55,8 +55,8 @@ def spelling_variants(staged: DataFrame) -> DataFrame:
 
 def similar_names(staged: DataFrame, min_length: int = 8) -> DataFrame:
     """Every pair of one brand's product names that are one or two edits apart. Shorter names are alike by chance."""
-    names = keyed(staged).select("normalized_brand", "normalized_product_name").toDF("group", "text")
-    names = materialize(names.distinct()).where(F.length("text") >= min_length)
+    names = keyed(staged).where(F.length(trim_spaces("main_product_name")) >= min_length)
+    names = names.select("normalized_brand", "normalized_product_name").distinct()
     return close_pairs_within(names).toDF("normalized_brand", "name_a", "name_b", "distance")
 
 

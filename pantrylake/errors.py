@@ -13,6 +13,10 @@ class MissingTableError(PantryError):
     """A stored table was never written, or its last write did not finish."""
 
 
+class ForeignFolderError(PantryError):
+    """A table cannot be written because its place holds files that the library did not put there."""
+
+
 class InconsistentStoreError(PantryError):
     """The store holds tables of different builds side by side."""
 

@@ -13,11 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.operators.buckets import BUCKET, IS_PROBE, candidate_pairs
+from pantrylake.operators.joins import lookup_join, with_suffix
+from pantrylake.operators.lineage import materialize
 
 MAX_EDITS = 2
 BUCKET_SIZE = 64
 _BLOCKS = 6
 
+# Open parts up to this length are quick enough to compare in every bucket that a pair shares.
+_QUICK_LENGTH = 64
+
 # A layout gives the block boundaries at which the agreed head ends, the agreed middle starts and ends and the
 # agreed tail starts, and how far an edit before the middle has moved it. Adjacent open blocks have no middle.
 _LAYOUT_FIELDS = "head int, middle_from int, middle_to int, tail int, moved int"
@@ -32,26 +37,37 @@ _LAYOUTS = [(first, first, first, first + 2, 0) for first in range(_BLOCKS - 1)]
 def close_pairs_within(texts: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """(group, text_a, text_b, distance) for different close texts of one group, the smaller text first.
 
-    `texts` holds distinct (group, text) rows and is read several times.
+    `texts` holds distinct rows of two columns, a group and a text.
     """
-    members = _filed(texts).unionByName(_probing(texts, range(MAX_EDITS + 1)))
-    one, other = F.col("text_a"), F.col("text_b")
-    first_of_two = (F.col("growth_b") > 0) | (one < other)
-    pairs = _verified(members, first_of_two & (F.col("group_a") == F.col("group_b")), bucket_size)
-    return pairs.select(
-        F.col("group_a").alias("group"),
-        F.least(one, other).alias("text_a"),
-        F.greatest(one, other).alias("text_b"),
-        "distance",
-    ).distinct()
+    texts = _identified(texts.toDF("group", "text"))
+    first_of_two = (F.col("growth_b") > 0) | (F.col("id_a") < F.col("id_b"))
+    pairs = _close_pairs(texts, texts, range(MAX_EDITS + 1), first_of_two, bucket_size)
+    smaller, larger = F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b")
+    return pairs.select(F.col("group_a").alias("group"), smaller, larger, "distance")
 
 
 def close_pairs_between(known: DataFrame, sought: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """(known, sought, distance) for the close pairs of two one-column tables, which are read several times."""
-    known, sought = (side.toDF("text").withColumn("group", F.lit(0)) for side in (known, sought))
-    members = _filed(known).unionByName(_probing(sought, range(-MAX_EDITS, MAX_EDITS + 1)))
-    pairs = _verified(members, F.lit(True), bucket_size)
-    return pairs.select(F.col("text_a").alias("known"), F.col("text_b").alias("sought"), "distance").distinct()
+    """(known, sought, distance) for the close pairs of two tables with one column of distinct texts each."""
+    known, sought = (_identified(side.toDF("text").withColumn("group", F.lit(0))) for side in (known, sought))
+    pairs = _close_pairs(known, sought, range(-MAX_EDITS, MAX_EDITS + 1), F.lit(True), bucket_size)
+    return pairs.select(F.col("text_a").alias("known"), F.col("text_b").alias("sought"), "distance")
+
+
+def _identified(texts: DataFrame) -> DataFrame:
+    return materialize(texts.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _close_pairs(
+    filed: DataFrame, probing: DataFrame, growths: Sequence[int], wanted: Column, bucket_size: int
+) -> DataFrame:
+    """Buckets hold only ids and open parts. Whole texts are compared once per pair that those cannot rule out."""
+    members = _filed(filed).unionByName(_probing(probing, growths))
+    pairs = candidate_pairs(members, _split, F.length("open") > MAX_EDITS, bucket_size)
+    may_be_close = (F.length("open_a") > _QUICK_LENGTH) | (F.levenshtein("open_a", "open_b", MAX_EDITS) >= 0)
+    pairs = pairs.where(wanted & may_be_close).select("id_a", "id_b").distinct()
+    pairs = lookup_join(lookup_join(pairs, with_suffix(filed, "_a"), "id_a"), with_suffix(probing, "_b"), "id_b")
+    distance = F.when(F.col("group_a") == F.col("group_b"), F.levenshtein("text_a", "text_b", MAX_EDITS))
+    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
 def _filed(texts: DataFrame) -> DataFrame:
@@ -65,15 +81,7 @@ def _probing(texts: DataFrame, growths: Sequence[int]) -> DataFrame:
 
 def _by_length(texts: DataFrame) -> DataFrame:
     bucket = F.xxhash64("group", F.length("text") - F.col("growth"))
-    return texts.select(bucket.alias(BUCKET), IS_PROBE, "group", "text", "growth", F.col("text").alias("open"))
-
-
-def _verified(members: DataFrame, wanted: Column, bucket_size: int) -> DataFrame:
-    pairs = candidate_pairs(members, _split, F.length("open") > MAX_EDITS, bucket_size)
-    # The open parts are short, and rule out most pairs before the whole texts are compared.
-    may_be_close = F.levenshtein("open_a", "open_b", MAX_EDITS) >= 0
-    distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
-    return pairs.where(wanted & may_be_close & (distance >= 0)).withColumn("distance", distance)
+    return texts.select(bucket.alias(BUCKET), IS_PROBE, "id", "growth", F.col("text").alias("open"))
 
 
 def _split(members: DataFrame) -> DataFrame:

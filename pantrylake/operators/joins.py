@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pantrylake.session import SHUFFLE_PARTITIONS
 
 TILES = "_tiles"
-_TILE = "_tile"
+TILE = "_tile"
 
 
 def lookup_join(
@@ -40,9 +40,17 @@ def tiled_join(dealt: DataFrame, copied: DataFrame, on: str) -> DataFrame:
     Both sides carry the key's number of tiles. Rows of `dealt` go to one tile each and rows of
     `copied` to all, so a key with little input but a huge output is still shared between tasks.
     """
-    dealt = dealt.withColumn(_TILE, F.pmod(F.xxhash64(*dealt.columns), F.col(TILES))).drop(TILES)
-    copied = copied.withColumn(_TILE, F.explode(F.sequence(F.lit(0), F.col(TILES).cast("long") - 1))).drop(TILES)
-    return copied.join(dealt.hint("merge"), [on, _TILE]).drop(_TILE)
+    return in_every_tile(copied).join(in_one_tile(dealt).hint("merge"), [on, TILE]).drop(TILE)
+
+
+def in_one_tile(rows: DataFrame) -> DataFrame:
+    """The rows with a `TILE`, picked by their hash, in place of their number of `TILES`."""
+    return rows.withColumn(TILE, F.pmod(F.xxhash64(*rows.columns), F.col(TILES))).drop(TILES)
+
+
+def in_every_tile(rows: DataFrame) -> DataFrame:
+    """A copy of each row for every `TILE` of its number of `TILES`."""
+    return rows.withColumn(TILE, F.explode(F.sequence(F.lit(0), F.col(TILES).cast("long") - 1))).drop(TILES)
 
 
 def deal_out(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

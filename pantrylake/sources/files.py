@@ -1,5 +1,7 @@
 """Questions about files, and small marker files, on whichever Hadoop file system a path belongs to."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +24,9 @@ def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def row_group_count(spark: SparkSession, path: str) -> int:
-    """How many row groups a Parquet file has, which is how many tasks can share in reading it."""
-    system, location = _locate(spark, path)
+def row_group_count(spark: SparkSession, url: str) -> int:
+    """How many row groups the Parquet file at a URL has, which is how many tasks can share in reading it."""
+    system, location = _locate(spark, unquote(url))
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     return reader.readFooter(system.getConf(), location).getBlocks().size()
 

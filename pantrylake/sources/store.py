@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pantrylake.errors import MissingTableError
+from pantrylake.errors import ForeignFolderError, MissingTableError
 from pantrylake.session import scratch_path
 from pantrylake.sources import files
 
@@ -42,8 +42,10 @@ class Store:
     ) -> DataFrame:
         """Create or replace the table, and its layer if that is missing, and return the stored rows.
 
-        `built_from` names the stored tables that the rows derive from, for `is_built_from`.
+        `built_from` names the stored tables that the rows derive from, for `is_built_from`. A folder in
+        the table's place that no earlier `publish` made is left alone, with a `ForeignFolderError`.
         """
+        self._claim(table)
         path, inputs = self.path(table), self._versions(built_from)
         stamp = {"version": uuid.uuid4().hex, "built_from": inputs, "schema": rows.schema.jsonValue()}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -88,6 +90,14 @@ class Store:
             self.spark.catalog.createTable(entry, path=self.path(table), source="parquet")
         return entry
 
+    def _claim(self, table: str) -> None:
+        """The claim lies beside the table's folder, so that it outlasts an interrupted replacement."""
+        path, claim = self.path(table), f"{self.root}/_tables/{table}"
+        if not files.exists(self.spark, claim):
+            if files.exists(self.spark, path):
+                raise ForeignFolderError(f"{path} exists, but is not a table of this store")
+            files.write_note(self.spark, claim, "")
+
     def _stamp(self, table: str) -> dict:
         return json.loads(files.read_note(self.spark, f"{self.path(table)}/{_STAMP}") or "{}")
 

@@ -148,7 +148,7 @@ def test_sliced_window_equals_a_plain_window_and_cuts_up_a_hot_group(spark, draw
 
 
 def test_order_statistics_are_exact(spark, draw):
-    groups = {team: sorted(float(draw.randrange(-50, 50)) for _ in range(size)) for team, size in enumerate([1, 2, 5, 600])}
+    groups = {size: sorted(float(draw.randrange(-50, 50)) for _ in range(size)) for size in (1, 2, 5, 600)}
     rows = table_of(spark, [(team, value) for team in groups for value in groups[team]], "team int, value double")
     found = rank_values(rows, ["team"], "value").groupBy("team").agg(median("value"), quantile("value", 0.25))
     expected = [(team, statistics.median(values), values[(len(values) - 1) // 4]) for team, values in groups.items()]

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pantrylake import schemas
-from pantrylake.errors import InputError, MissingTableError
+from pantrylake.errors import ForeignFolderError, InputError, MissingTableError
 from pantrylake.session import SHARED_FOLDER_SETTING, scratch_path, shared_folder
 from pantrylake.sources.datasets import read_parquet, read_product_dump, read_table, table_path
 from pantrylake.sources.incremental import IS_DELETED, AppendTable, KeyedTable
@@ -88,9 +88,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_only_an_input_with_few_row_groups_is_shuffled_on_reading(spark, tmp_path):
     rows = spark.range(0, 400_000, numPartitions=1).select(F.xxhash64("id").alias("id"))
-    rows.write.parquet(str(tmp_path / "single"))
+    rows.write.parquet(str(tmp_path / "just one"))
     rows.write.option("parquet.block.size", 200_000).parquet(str(tmp_path / "many"))
-    for name, is_shuffled in {"single": True, "many": False}.items():
+    for name, is_shuffled in {"just one": True, "many": False}.items():
         read = read_parquet(spark, str(tmp_path / name), ["id"])
         assert read.sameSemantics(spark.read.parquet(str(tmp_path / name))) != is_shuffled
 
@@ -101,6 +101,13 @@ def test_publishing_replaces_a_table(spark, store):
     assert_same_rows(store.read("layer.numbers"), [(0,), (1,)])
 
 
+def test_publishing_never_replaces_files_that_the_store_did_not_write(spark, store):
+    spark.range(3).write.parquet(store.path("layer.numbers"))
+    with pytest.raises(ForeignFolderError):
+        store.publish("layer.numbers", spark.range(2))
+    assert spark.read.parquet(store.path("layer.numbers")).count() == 3
+
+
 def test_registered_table_answers_sql_and_follows_a_replacement(spark, store):
     for size in (3, 2):
         store.publish("shelf.numbers", spark.range(size))

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pantrylake import schemas, tables
+from pantrylake.catalog import queries as catalog
 from pantrylake.ingredients.flatten import recipe_ingredients
+from pantrylake.nutrition import queries as nutrition
 from pantrylake.plans import countries, product_updates, recipe_updates, sql
 from pantrylake.sources.datasets import read_product_dump, read_table
 from pantrylake.sources.incremental import AppendTable, KeyedTable
@@ -93,3 +95,25 @@ def test_splitting_again_leaves_no_stale_country(store, odd):
     countries.split_by_country(store, odd("products").withColumn("countries_tags", F.lit(["en:northia"])))
     folders = [str(path) for path in Path(store.path(tables.PRODUCTS_BY_COUNTRY)).iterdir() if path.is_dir()]
     assert folders == [countries.country_path(store, "en:northia")]
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (catalog.golden_product_records, tables.GOLDEN_RECORDS),
+        (catalog.food_group_country_cube, tables.COUNTRY_CUBE),
+        (catalog.barcode_identity_history, tables.IDENTITY_HISTORY),
+        (nutrition.nutrient_facts, tables.NUTRIENT_FACTS),
+    ],
+)
+def test_publishing_query_replaces_its_table(spark, store, odd_dir, query, table):
+    store.publish(table, spark.range(1))
+    assert_same_rows(query(spark, odd_dir, store.root), store.read(table))
+
+
+def test_dropped_records_are_quarantined_whole_with_their_outcome(spark, store, odd_dir):
+    losses = catalog.staging_losses(spark, odd_dir, store.root)
+    quarantined = store.read(tables.DROPPED_PRODUCTS)
+    assert quarantined.columns == [*schemas.PRODUCTS, "outcome"]
+    dropped = rows_of(losses.where("staged_rows = 0").select("outcome", "records"))
+    assert_same_rows(quarantined.groupBy("outcome").count(), dropped)
