@@ -1,15 +1,17 @@
 """Logical products whose ingredient sets are alike, by exact Jaccard similarity."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylake.catalog.logical import group_products, worst_score
 from pantrylake.catalog.staging import KEY
 from pantrylake.ingredients.flatten import product_sets
-from pantrylake.operators.joins import lookup_join, stack
+from pantrylake.operators.joins import lookup_join
 from pantrylake.operators.lineage import materialize
 from pantrylake.operators.ranking import top_per_group
-from pantrylake.operators.set_similarity import similar_sets
+from pantrylake.operators.set_similarity import BUCKET_SIZE, similar_sets
 
 # Shorter ingredient lists coincide by chance.
 MIN_INGREDIENTS = 5
@@ -21,26 +23,36 @@ def near_duplicates(staged: DataFrame, threshold: float = 0.8) -> DataFrame:
     return pairs.toDF("key_a", "key_b", "similarity")
 
 
-def healthier_alternatives(staged: DataFrame, threshold: float = 0.6, k: int = 3) -> DataFrame:
+def healthier_alternatives(
+    staged: DataFrame, threshold: float = 0.6, k: int = 3, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """For each scored product, the `k` most similar products with a strictly better nutrition score.
 
     Products with the same ingredients and score have the same alternatives, and only their `k`
     smallest keys can be anyone's alternative. So the ranking is done once per class and score, and
-    never meets the full list of copies.
+    never meets the full list of copies. `bucket_size` affects only the cost.
     """
     scores = materialize(group_products(staged, worst_score()).select(KEY, "worst_score").dropna())
-    similar = similar_sets(lookup_join(product_sets(staged), scores, KEY, "left_semi"), threshold, MIN_INGREDIENTS)
-    products = lookup_join(similar.members.toDF(KEY, "set_class"), scores, KEY)
+    sets = lookup_join(product_sets(staged), scores, KEY, "left_semi")
+    similar = similar_sets(sets, threshold, MIN_INGREDIENTS, bucket_size, shortlist=partial(_unbeaten, scores, k))
+    products = materialize(lookup_join(similar.members.toDF(KEY, "set_class"), scores, KEY))
     standing = ["set_class", "worst_score"]
 
-    mirrored = similar.pairs.where(F.col("class_a") != F.col("class_b")).toDF("other_class", "set_class", "similarity")
-    neighbours = stack([similar.pairs.toDF("set_class", "other_class", "similarity"), mirrored])
     offers = top_per_group(products, standing, [KEY], k).select(KEY, *standing)
     options = lookup_join(
-        lookup_join(materialize(neighbours), products.select(*standing).distinct(), "set_class"),
+        lookup_join(similar.neighbours(), products.select(*standing).distinct(), "set_class"),
         offers.toDF("alternative_key", "other_class", "other_score"),
         "other_class",
     ).where(F.col("other_score") < F.col("worst_score"))
     best = top_per_group(options, standing, [F.desc("similarity"), "alternative_key"], k)
     gain = F.try_subtract("worst_score", "other_score")
     return lookup_join(products, best, standing).select(KEY, "alternative_key", "similarity", gain.alias("score_gain"))
+
+
+def _unbeaten(scores: DataFrame, k: int, ties: DataFrame) -> DataFrame:
+    """Of equally similar products, those that are not behind `k` others with a smaller key and no worse a score."""
+    scored = lookup_join(ties, scores.toDF("owner", "worst_score"), "owner")
+    few = top_per_group(scored, ["tie", "worst_score"], ["owner"], k)
+    smaller_keys = Window.partitionBy("tie").orderBy("owner").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.filter(F.collect_list("worst_score").over(smaller_keys), lambda score: score <= F.col("worst_score"))
+    return few.withColumn("ahead", F.array_size(ahead)).where(F.col("ahead") < k)

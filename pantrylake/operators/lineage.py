@@ -23,8 +23,11 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """As `materialize_table`, counting the rows that meet the SQL condition while they are written."""
+def materialize_counted(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """As `materialize_table`, followed by the number of rows that meet each SQL condition, or of all rows.
+
+    The rows are counted while they are written, which saves a job.
+    """
     seen = Observation()
-    table = materialize_table(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
-    return table, seen.get["rows"]
+    counts = F.array(*[F.count_if(F.expr(condition)) for condition in conditions or ["true"]])
+    return materialize_table(rows.observe(seen, counts.alias("counts"))), *seen.get["counts"]

@@ -1,12 +1,14 @@
 """Exact self-join of sets by Jaccard similarity.
 
 With the items of every set ordered rarest first, two similar sets meet their first common item early
-in both. Sets are filed under each item that could be that one, and a crowded bucket is split by the
-second common item, then the third and the fourth. Before any of this, sets that no other set can
-tell apart are folded into one class, so a mass of copies costs as much as a single set.
+in both (prefix filtering; Xiao, Wang, Lin and Yu, 2008). Sets are filed under each item that could be
+that one, and a crowded bucket is split by the second common item, then the third and the fourth.
+Before any of this, sets that no other set can tell apart are folded into one class, so a mass of
+copies costs as much as a single set.
 """
 
 from fractions import Fraction
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylake.functions.measures import whole_quotient
-from pantrylake.operators.buckets import BUCKET, IS_PROBE, candidate_pairs
+from pantrylake.operators.buckets import BUCKET, IS_PROBE, Transform, candidate_pairs
 from pantrylake.operators.joins import TILES, lookup_join, tiled_join, with_suffix
 from pantrylake.operators.lineage import materialize, materialize_table
 from pantrylake.operators.numbering import assign_dense_ids
@@ -33,12 +35,19 @@ class SimilarSets(NamedTuple):
     members: DataFrame
     pairs: DataFrame
 
+    def neighbours(self) -> DataFrame:
+        """(set_class, other_class, similarity): the pairs as seen from each of their classes."""
+        seen_from = self.pairs.withColumn("set_class", F.explode(F.array_distinct(F.array("class_a", "class_b"))))
+        other = F.when(F.col("set_class") == F.col("class_a"), F.col("class_b")).otherwise(F.col("class_a"))
+        return seen_from.select("set_class", other.alias("other_class"), "similarity")
+
     def owner_pairs(self, owners_per_tile: int = BUCKET_SIZE) -> DataFrame:
         """(owner_a, owner_b, similarity), the smaller owner first. A large class's pairs are written by many tasks."""
-        tiles = self.members.groupBy("set_class").agg(F.ceil(F.count("*") / owners_per_tile).alias(TILES))
+        members = materialize(self.members)
+        tiles = members.groupBy("set_class").agg(F.ceil(F.count("*") / owners_per_tile).alias(TILES))
         tiles = tiles.withColumnRenamed("set_class", "class_b")
-        halves = lookup_join(self.pairs, tiles, "class_b").join(self.members.toDF("owner_a", "class_a"), "class_a")
-        partners = lookup_join(self.members.toDF("owner_b", "class_b"), tiles, "class_b")
+        halves = lookup_join(self.pairs, tiles, "class_b").join(members.toDF("owner_a", "class_a"), "class_a")
+        partners = lookup_join(members.toDF("owner_b", "class_b"), tiles, "class_b")
         one, other = F.col("owner_a"), F.col("owner_b")
         return (
             tiled_join(partners, halves, "class_b")
@@ -47,36 +56,46 @@ class SimilarSets(NamedTuple):
         )
 
 
-def similar_sets(items: DataFrame, threshold: float, min_size: int, bucket_size: int = BUCKET_SIZE) -> SimilarSets:
+def similar_sets(
+    items: DataFrame,
+    threshold: float,
+    min_size: int,
+    bucket_size: int = BUCKET_SIZE,
+    shortlist: Transform | None = None,
+) -> SimilarSets:
     """All pairs of sets with at least `min_size` items whose similarity reaches the threshold.
 
     `items` holds distinct rows of two columns: a set's owner and one of its items.
+
+    A mass of near copies has quadratically many pairs. A caller that only ranks each set's partners
+    avoids them with `shortlist`. It is given rows with an `owner` and a `tie`, where the owners of one
+    tie can stand in for each other as partners, and returns the rows that its ranking may prefer.
     """
     if not 0 < threshold <= 1 or min_size < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and min_size at least 1")
     least = Fraction(threshold).limit_denominator(10_000)
-    members = materialize(_classified(materialize(items.toDF("owner", "item")), least, min_size))
+    sets = materialize(_fingerprinted(materialize(items.toDF("owner", "item")), least, min_size))
     classes = materialize(
-        members.groupBy("set_class", "items", "size")
+        sets.groupBy("fingerprint", "items", "size")
         .agg(F.count("*").alias("owners"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-
-    candidates = _candidates(classes, least, min_size, bucket_size)
-    candidates = candidates.union(classes.where(F.col("owners") > 1).select("id", "id"))
-    for side in ("_a", "_b"):
-        candidates = lookup_join(candidates, with_suffix(classes, side), f"id{side}")
-    common = F.array_size(F.array_intersect("items_a", "items_b"))
-    pairs = candidates.withColumn("common", common).select(
-        F.col("set_class_a").alias("class_a"),
-        F.col("set_class_b").alias("class_b"),
-        (F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))).alias("similarity"),
+    members = lookup_join(sets, classes.select("fingerprint", "id"), "fingerprint").select("owner", "id")
+
+    sharing_a_bucket = candidate_pairs(
+        _first_buckets(classes, least),
+        split=lambda crowd: _by_next_item(lookup_join(crowd, classes.select("id", "items"), "id")),
+        can_split=F.col("depth") < min(_MAX_DEPTH, ceil(_share_of_smaller(least) * min_size)),
+        bucket_size=bucket_size,
+        leaders=partial(_leaders, classes, members, shortlist) if shortlist else None,
     )
-    return SimilarSets(members.select("owner", "set_class"), pairs.where(F.col("similarity") >= threshold))
+    candidates = sharing_a_bucket.where(_may_be_similar(least)).select("id_a", "id_b").distinct()
+    pairs = _measured(candidates.union(classes.where(F.col("owners") > 1).select("id", "id")), classes)
+    return SimilarSets(members.toDF("owner", "set_class"), pairs.where(F.col("similarity") >= threshold))
 
 
-def _classified(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:
-    """Each owner's size, its items that other owners have too, and the class that those two give.
+def _fingerprinted(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:
+    """Each owner's size, its items that other owners have too, and the fingerprint of those two.
 
     Items become their rank by rarity. Owners that cannot resemble anything are left out.
     """
@@ -89,7 +108,7 @@ def _classified(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("rank")).alias("items"))
         .where(_spare_items(least) >= 0)
     )
-    return sets.withColumn("set_class", F.unhex(F.sha2(F.struct("size", "items").cast("string"), 256)))
+    return sets.withColumn("fingerprint", F.unhex(F.sha2(F.struct("size", "items").cast("string"), 256)))
 
 
 def _comparable_sizes(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:
@@ -104,9 +123,8 @@ def _comparable_sizes(items: DataFrame, least: Fraction, min_size: int) -> DataF
     return sizes.where(F.col("size") <= (largest or 0))
 
 
-def _candidates(classes: DataFrame, least: Fraction, min_size: int, bucket_size: int) -> DataFrame:
-    """Distinct (id_a, id_b) that include every similar pair of classes. The smaller set is the filed one."""
-    share_of_smaller = 2 * least / (1 + least)
+def _first_buckets(classes: DataFrame, least: Fraction) -> DataFrame:
+    """Each class filed as the smaller set of a pair, and probing as the larger, with a 64-bit sketch of its items."""
     size = F.col("size")
     one_bit_per_item = F.aggregate(
         "items",
@@ -115,24 +133,13 @@ def _candidates(classes: DataFrame, least: Fraction, min_size: int, bucket_size:
     )
     sketched = classes.select("id", "size", "items", one_bit_per_item.alias("bits"))
     filed = sketched.withColumns(
-        {BUCKET: _size_band(size), IS_PROBE: F.lit(False), "spare": _spare_items(share_of_smaller)}
+        {BUCKET: _size_band(size), IS_PROBE: F.lit(False), "spare": _spare_items(_share_of_smaller(least))}
     )
     partner_bands = F.sequence(_size_band(_at_least(least, size)), _size_band(size))
     probing = sketched.withColumns({IS_PROBE: F.lit(True), "spare": _spare_items(least)})
     probing = probing.withColumn(BUCKET, F.explode(partner_bands))
     unopened = filed.unionByName(probing).withColumns({"depth": F.lit(0), "position": F.lit(-1)})
-
-    pairs = candidate_pairs(
-        _by_next_item(unopened.where(F.col("spare") >= 0)),
-        lambda crowded: _by_next_item(lookup_join(crowded, classes.select("id", "items"), "id")),
-        F.col("depth") < min(_MAX_DEPTH, ceil(share_of_smaller * min_size)),
-        bucket_size,
-    )
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
-    surely_different = F.greatest(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))), size_b - size_a)
-    may_differ = size_a + size_b - 2 * _at_least(least / (1 + least), size_a + size_b)
-    return pairs.where(in_order & (surely_different <= may_differ)).select("id_a", "id_b").distinct()
+    return _by_next_item(unopened.where(F.col("spare") >= 0))
 
 
 def _by_next_item(members: DataFrame) -> DataFrame:
@@ -145,6 +152,38 @@ def _by_next_item(members: DataFrame) -> DataFrame:
     ).drop("items")
 
 
+def _leaders(classes: DataFrame, members: DataFrame, shortlist: Transform, crowd: DataFrame) -> DataFrame:
+    """A bucket names a pair's first common items, so sets of one size that agree in all later items tie in it."""
+    later_items = F.slice("items", F.col("position") + 2, F.array_size("items"))
+    tie = F.xxhash64(BUCKET, IS_PROBE, "size", later_items)
+    tied = lookup_join(crowd, classes.select("id", "items"), "id").withColumn("tie", tie).drop("items")
+    return shortlist(lookup_join(members, tied, "id")).select(*crowd.columns).distinct()
+
+
+def _may_be_similar(least: Fraction) -> Column:
+    """Whether a pair has its smaller set first, and neither sizes nor sketches show too many differences."""
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+    surely_different = F.greatest(F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))), size_b - size_a)
+    may_differ = size_a + size_b - 2 * _at_least(least / (1 + least), size_a + size_b)
+    return in_order & (surely_different <= may_differ)
+
+
+def _measured(candidates: DataFrame, classes: DataFrame) -> DataFrame:
+    for side in ("_a", "_b"):
+        candidates = lookup_join(candidates, with_suffix(classes, side), f"id{side}")
+    return candidates.withColumn("common", F.array_size(F.array_intersect("items_a", "items_b"))).select(
+        F.col("id_a").alias("class_a"),
+        F.col("id_b").alias("class_b"),
+        (F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))).alias("similarity"),
+    )
+
+
+def _share_of_smaller(least: Fraction) -> Fraction:
+    """The least share of the smaller set's items that a similar set holds."""
+    return 2 * least / (1 + least)
+
+
 def _at_least(share: Fraction, count: Column) -> Column:
     """The smallest whole number that is not below a share of the count, free of floating-point error."""
     return whole_quotient(count * share.numerator + (share.denominator - 1), share.denominator)
@@ -156,5 +195,5 @@ def _spare_items(share: Fraction) -> Column:
 
 
 def _size_band(size: Column) -> Column:
-    """Sets of very different sizes are never similar, so a giant set stays out of ordinary sets' buckets."""
+    """Sets of very different sizes are never similar, so a long set stays out of ordinary sets' buckets."""
     return F.floor(F.log2(size) / 2)
