@@ -59,9 +59,11 @@ def estimated_sizes(staged: DataFrame) -> DataFrame:
     their size and are all that gets shuffled. The overall sketches are unions of the countries'.
     """
     rows = staged.withColumn("country", F.explode_outer(distinct_tags("countries_tags")))
+    # For the overall count a row counts only in the first of its countries by name.
+    is_first_country = F.col("country").eqNullSafe(F.array_min("countries_tags"))
     records = rows.groupBy("country").agg(
         F.count("*").alias("staged_rows"),
-        F.count_if(F.col("country").eqNullSafe(F.array_min("countries_tags"))).alias("rows_counted_here"),
+        F.count_if(is_first_country).alias("overall_rows"),
         _sketch("barcode").alias("barcodes"),
         _sketch(KEY).alias("product_count"),
         _sketch(F.when(F.col("is_groupable"), F.col("normalized_brand"))).alias("brand_count"),
@@ -75,7 +77,7 @@ def estimated_sizes(staged: DataFrame) -> DataFrame:
     # Sketches count for their country and overall. The blank row gives an empty catalogue its overall row.
     sketches = stack([records, ingredients, staged.sparkSession.range(1).select()])
     levels = sketches.withColumn("country", F.explode(F.array_distinct(F.array("country", F.lit(None)))))
-    counted_rows = F.when(F.isnull("country"), F.col("rows_counted_here")).otherwise(F.col("staged_rows"))
+    counted_rows = F.when(F.isnull("country"), F.col("overall_rows")).otherwise(F.col("staged_rows"))
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name)
         for name in ("barcodes", "product_count", "brand_count", "ingredient_count")

@@ -22,18 +22,14 @@ from pantrylake.ingredients.flatten import (
     recipe_vocabulary,
 )
 from pantrylake.operators.edit_distance import close_pairs_between
-from pantrylake.operators.joins import lookup_join
+from pantrylake.operators.joins import fan_out_join, lookup_join
 from pantrylake.operators.lineage import materialize, materialize_table
 from pantrylake.operators.ranking import top_per_group
 
 
 def ingredient_matches(recipe_rows: DataFrame, product_rows: DataFrame) -> DataFrame:
-    """Every pair of a recipe occurrence and a product occurrence of one ingredient: m times n rows.
-
-    Spark broadcasts the recipe side if it measures small, as curated recipes do, and otherwise
-    splits the partitions of staples on both sides.
-    """
-    return product_rows.join(recipe_rows, INGREDIENT).select(
+    """Every pair of a recipe occurrence and a product occurrence of one ingredient: m times n rows."""
+    return fan_out_join(product_rows, recipe_rows, INGREDIENT).select(
         "recipe_id",
         "recipe_name",
         "recipe_url",
@@ -107,7 +103,7 @@ def top_products_per_recipe(recipes: DataFrame, staged: DataFrame, k: int = 10)
         .agg(F.count("*").alias("product_size"), F.collect_list("wanted").alias("wanted"))
     )
     overlaps = (
-        lookup_join(products.select(KEY, "product_size", F.explode("wanted").alias(INGREDIENT)), wanted, INGREDIENT)
+        fan_out_join(products.select(KEY, "product_size", F.explode("wanted").alias(INGREDIENT)), wanted, INGREDIENT)
         .groupBy(KEY, "product_size", "recipe_id", "recipe_size")
         .agg(F.count("*").alias("shared"))
     )

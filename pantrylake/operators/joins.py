@@ -6,8 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pantrylake.operators.lineage import materialize_table
 from pantrylake.session import SHUFFLE_PARTITIONS
 
+BROADCAST_BYTES = 32 * 2**20
+PAIRS_PER_TILE = 10_000_000
+
 TILES = "_tiles"
 TILE = "_tile"
 
@@ -34,6 +38,28 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(twins), [*equal, same_hash], how).drop(*twins.values())
 
 
+def fan_out_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    on: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    pairs_per_tile: int = PAIRS_PER_TILE,
+) -> DataFrame:
+    """Many-to-many join whose output may dwarf its input. Both sides may be read more than once.
+
+    The partners are measured, and broadcast if they are small. Otherwise a key is tiled by the number
+    of its pairs, since Spark splits hot keys only by the size of their input.
+    """
+    size = partners.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= broadcast_bytes:
+        return rows.join(F.broadcast(partners), on)
+    counts = rows.groupBy(on).count().toDF(on, "rows").join(partners.groupBy(on).count(), on)
+    tiles = F.least("rows", F.ceil(F.col("rows") * (F.col("count") / pairs_per_tile))).alias(TILES)
+    tiling = materialize_table(counts.select(on, tiles))
+    joined = tiled_join(lookup_join(rows, tiling, on), lookup_join(partners, tiling, on), on)
+    return joined.select(on, *rows.drop(on).columns, *partners.drop(on).columns)
+
+
 def tiled_join(dealt: DataFrame, copied: DataFrame, on: str) -> DataFrame:
     """Many-to-many join in which each key's output is produced in `TILES` separate pieces.
 
@@ -44,7 +70,7 @@ def tiled_join(dealt: DataFrame, copied: DataFrame, on: str) -> DataFrame:
 
 
 def in_one_tile(rows: DataFrame) -> DataFrame:
-    """The rows with a `TILE`, picked by their hash, in place of their number of `TILES`."""
+    """The rows with a `TILE`, picked by their hash, in place of their number of `TILES`. Equal rows share one."""
     return rows.withColumn(TILE, F.pmod(F.xxhash64(*rows.columns), F.col(TILES))).drop(TILES)
 
 

@@ -9,7 +9,8 @@ from pantrylake.catalog.reports import REPORT_LENGTH
 from pantrylake.functions.measures import utc_day
 from pantrylake.functions.tags import ingredient_set
 from pantrylake.ingredients.flatten import INGREDIENT, ingredient_occurrences, recipe_sets
-from pantrylake.operators.lineage import materialize_table
+from pantrylake.operators.joins import fan_out_join
+from pantrylake.operators.lineage import materialize
 from pantrylake.operators.ranking import top_per_group
 from pantrylake.sources.incremental import AppendTable, KeyedTable
 from pantrylake.sources.store import Store
@@ -25,8 +26,7 @@ class RecipeMatching(StreamingJob):
     def __init__(self, store: Store, edits: DataFrame, recipes: DataFrame):
         super().__init__(store)
         self.edits = edits
-        # As a table the recipes have a measured size, by which Spark decides whether to broadcast them.
-        self.recipe_sets = materialize_table(recipe_sets(recipes))
+        self.recipe_sets = materialize(recipe_sets(recipes))
         self.matches = AppendTable(store, self.table)
 
     def writer(self) -> DataStreamWriter:
@@ -38,8 +38,9 @@ class RecipeMatching(StreamingJob):
 
     def apply(self, edits: DataFrame, batch_no: int) -> None:
         """An edit lies wholly in one batch, so its matches are counted there and need no state."""
-        held = edits.withColumn(INGREDIENT, F.explode(ingredient_set("ingredients_original_tags")))
-        pairs = held.join(self.recipe_sets, INGREDIENT).groupBy("edit_id", "recipe_id", "barcode")
+        ingredient = F.explode(ingredient_set("ingredients_original_tags")).alias(INGREDIENT)
+        held = edits.select("edit_id", "barcode", ingredient)
+        pairs = fan_out_join(held, self.recipe_sets, INGREDIENT).groupBy("edit_id", "recipe_id", "barcode")
         self.matches.append(pairs.agg(F.count("*").alias("shared")), batch_no)
 
 

@@ -16,7 +16,7 @@ from pantrylake.operators.as_of import with_next_event
 from pantrylake.operators.components import connected_components
 from pantrylake.operators.edit_distance import close_pairs_between, close_pairs_within
 from pantrylake.operators.itemsets import frequent_itemsets
-from pantrylake.operators.joins import TILES, lookup_join, tiled_join
+from pantrylake.operators.joins import fan_out_join, lookup_join
 from pantrylake.operators.latent_space import learn_space, term_buckets
 from pantrylake.operators.numbering import assign_dense_ids
 from pantrylake.operators.quantiles import median, quantile, rank_values
@@ -112,10 +112,13 @@ def test_lookup_join_refuses_keys_of_different_types(spark):
         lookup_join(spark.range(3), table_of(spark, [(1,)], "id int"), "id")
 
 
-def test_tiled_join_equals_a_plain_join(spark):
-    one = spark.range(60).selectExpr("id % 3 AS key", "id AS one", f"1 + 2 * (id % 3) AS {TILES}")
-    other = one.withColumnRenamed("one", "other")
-    assert_same_rows(tiled_join(one, other, "key"), other.join(one, "key").drop(TILES))
+@pytest.mark.parametrize(("broadcast_bytes", "strategy"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_fan_out_join_equals_a_plain_join_on_both_sides_of_its_size_limit(spark, broadcast_bytes, strategy):
+    rows = spark.range(90).selectExpr("id", "nullif(greatest(id % 10, 6), 9) AS key")
+    partners = rows.withColumnRenamed("id", "partner")
+    joined = fan_out_join(rows, partners, "key", broadcast_bytes, pairs_per_tile=500)
+    assert_same_rows(joined, rows.join(partners, "key"))
+    assert strategy in plan_of(joined)
 
 
 def test_top_per_group_is_cut_down_before_the_shuffle(spark):
