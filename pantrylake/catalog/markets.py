@@ -12,6 +12,7 @@ from pantrylake.functions.names import preferred_entry, usable_entries
 from pantrylake.functions.tags import distinct_tags, strip_prefix
 from pantrylake.functions.text import trim_spaces
 from pantrylake.operators.joins import stack
+from pantrylake.operators.sketches import MERGE_GROUP, with_merge_group
 
 # A sketch keeps 2^14 hashes, which gives a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -58,10 +59,10 @@ def estimated_sizes(staged: DataFrame) -> DataFrame:
     Theta sketches keep the smallest hashes seen, so they ignore order and repeats, are exact up to
     their size and are all that gets shuffled. The overall sketches are unions of the countries'.
     """
-    rows = staged.withColumn("country", F.explode_outer(distinct_tags("countries_tags")))
+    rows = with_merge_group(staged).withColumn("country", F.explode_outer(distinct_tags("countries_tags")))
     # For the overall count a row counts only in the first of its countries by name.
     is_first_country = F.col("country").eqNullSafe(F.array_min("countries_tags"))
-    records = rows.groupBy("country").agg(
+    records = rows.groupBy("country", MERGE_GROUP).agg(
         F.count("*").alias("staged_rows"),
         F.count_if(is_first_country).alias("overall_rows"),
         _sketch("barcode").alias("barcodes"),
@@ -69,9 +70,9 @@ def estimated_sizes(staged: DataFrame) -> DataFrame:
         _sketch(F.when(F.col("is_groupable"), F.col("normalized_brand"))).alias("brand_count"),
     )
     ingredients = (
-        rows.select("country", F.explode("ingredients_original_tags").alias("tag"))
-        .select("country", strip_prefix("tag").alias("ingredient"))
-        .groupBy("country")
+        rows.withColumn("tag", F.explode("ingredients_original_tags"))
+        .withColumn("ingredient", strip_prefix("tag"))
+        .groupBy("country", MERGE_GROUP)
         .agg(_sketch(F.nullif("ingredient", F.lit(""))).alias("ingredient_count"))
     )
     # Sketches count for their country and overall. The blank row gives an empty catalogue its overall row.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.ingredients.flatten import INGREDIENT
+from pantrylake.operators.sketches import MERGE_GROUP, with_merge_group
 
 
 def heavy_ingredients(occurrences: DataFrame, share: float = 0.001) -> DataFrame:
@@ -16,7 +17,12 @@ def heavy_ingredients(occurrences: DataFrame, share: float = 0.001) -> DataFrame
     cut at three quarters of the share keeps both promises.
     """
     counters, most_reported = ceil(16 / share), ceil(2 / share)
-    sketch = F.call_function("approx_top_k", F.col(INGREDIENT), F.lit(most_reported), F.lit(counters))
-    summary = occurrences.dropna(subset=INGREDIENT).agg(sketch.alias("leaders"), F.count("*").alias("total"))
-    leaders = summary.select(F.inline("leaders").alias(INGREDIENT, "frequency"), "total")
+    sketch = F.call_function("approx_top_k_accumulate", F.col(INGREDIENT), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    named = with_merge_group(occurrences.dropna(subset=INGREDIENT))
+    partial = named.groupBy(MERGE_GROUP).agg(sketch.alias("sketch"), F.count("*").alias("total"))
+    # Without a grouping column, a task that gets no sketch would still emit a result, and combining nothing fails.
+    summary = partial.groupBy(F.lit(True)).agg(merged.alias("sketch"), F.sum("total").alias("total"))
+    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
+    leaders = summary.select(F.inline(estimates).alias(INGREDIENT, "frequency"), "total")
     return leaders.where(F.col("frequency") >= 0.75 * share * F.col("total"))

@@ -38,6 +38,8 @@ def classify_food_groups(staged: DataFrame) -> DataFrame:
         return rows.drop("features").withColumn("predicted", F.lit(None).cast("string"))
     groups = F.lit([row["food_group"] for row in commonest])
     labelled = training.withColumn("label", F.array_position(groups, F.col("food_group")) - 1).where("label >= 0")
+    # Every task sends a whole table of counts to be summed, so there should be no more tasks than cores.
+    labelled = labelled.coalesce(staged.sparkSession.sparkContext.defaultParallelism)
     scored = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(labelled).transform(rows)
     predicted = F.get(groups, F.col("prediction").cast("int"))
     return scored.select("barcode", "split", "food_group", predicted.alias("predicted"))

@@ -1,5 +1,7 @@
 """How nutrient amounts are distributed within logical products and within food groups."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +54,10 @@ def outliers(staged: DataFrame, fence: float = 3.0) -> DataFrame:
     return judged.where((amount < q1 - fence * (q3 - q1)) | (amount > q3 + fence * (q3 - q1)))
 
 
-def typical_ranges(staged: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def typical_ranges(staged: DataFrame, rank_error: float = 0.0025) -> DataFrame:
     """Estimated 5th, 50th and 95th percentile of every nutrient in every food group, from mergeable sketches."""
     amounts = nutrient_amounts(staged, distinct_tags("food_groups_tags").alias("food_groups"))
-    estimates = F.percentile_approx("amount", list(TYPICAL_RANGE.values()), int(1 / rank_error))
+    estimates = F.percentile_approx("amount", list(TYPICAL_RANGE.values()), ceil(1 / rank_error))
     ranges = (
         amounts.withColumn("food_group", F.explode("food_groups"))
         .groupBy("food_group", "nutrient")

@@ -7,31 +7,40 @@ import pytest
 
 from pantrylake.catalog import queries as catalog
 from pantrylake.catalog.key_audit import sample_groups
+from pantrylake.catalog.markets import estimated_sizes
 from pantrylake.catalog.sql import EXACT_CATALOG_CARDINALITIES, LOGICAL_PRODUCTS
+from pantrylake.catalog.staging import read_staged
 from pantrylake.functions.sql import WITH_CATALOG
-from pantrylake.ingredients.queries import approx_heavy_ingredients
-from pantrylake.nutrition.queries import approx_nutrient_quantiles
+from pantrylake.ingredients.flatten import ingredient_occurrences
+from pantrylake.ingredients.heavy_hitters import heavy_ingredients
+from pantrylake.nutrition.spread import typical_ranges
 from pantrylake.nutrition.sql import SORTED_AMOUNTS_BY_FOOD_GROUP
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
-@pytest.fixture(params=["odd_dir", "large_dir"])
+@pytest.fixture(params=["odd_dir", "large_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def test_cardinalities_are_within_five_percent(spark, data_dir):
+@pytest.fixture
+def staged(spark, data_dir):
+    """The staged rows in enough tasks to fill several merge groups."""
+    return read_staged(spark, data_dir).repartition(24)
+
+
+def test_cardinalities_are_within_five_percent(staged, data_dir):
     exact = {country: counts for country, *counts in rows_of(run_sql(EXACT_CATALOG_CARDINALITIES, data_dir))}
-    estimated = rows_of(catalog.approx_catalog_cardinalities(spark, data_dir))
+    estimated = rows_of(estimated_sizes(staged))
     assert Counter(row[0] for row in estimated) == Counter(exact.keys())
     for country, staged_rows, *estimates in estimated:
         assert staged_rows == exact[country][0]
         assert estimates == pytest.approx(exact[country][1:], rel=0.05)
 
 
-def test_quantiles_are_amounts_within_one_percent_of_their_rank(spark, data_dir):
+def test_quantiles_are_amounts_within_one_percent_of_their_rank(staged, data_dir):
     exact = {row[:2]: row[2] for row in rows_of(run_sql(SORTED_AMOUNTS_BY_FOOD_GROUP, data_dir))}
-    estimated = rows_of(approx_nutrient_quantiles(spark, data_dir))
+    estimated = rows_of(typical_ranges(staged))
     assert Counter(row[:2] for row in estimated) == Counter(exact.keys())
     for food_group, nutrient, count, *estimates in estimated:
         amounts = exact[food_group, nutrient]
@@ -41,11 +50,11 @@ def test_quantiles_are_amounts_within_one_percent_of_their_rank(spark, data_dir)
             assert estimate in amounts[first - 1 : last]
 
 
-def test_heavy_ingredients_are_all_reported_and_no_light_ones(spark, data_dir):
+def test_heavy_ingredients_are_all_reported_and_no_light_ones(staged, data_dir):
     counting = "SELECT normalized_ingredient AS name, count(*) FROM occurrences WHERE name IS NOT NULL GROUP BY name"
     exact = dict(rows_of(run_sql(f"{WITH_CATALOG} {counting}", data_dir)))
     total = sum(exact.values())
-    reported = rows_of(approx_heavy_ingredients(spark, data_dir))
+    reported = rows_of(heavy_ingredients(ingredient_occurrences(staged)))
     assert {row[0] for row in reported} >= {name for name, count in exact.items() if count >= 0.001 * total}
     for name, frequency, reported_total in reported:
         assert reported_total == total

@@ -1,4 +1,4 @@
-"""The row-level rules on single values, above all where Spark's defaults would answer differently."""
+"""The row-level rules on single made-up values, above all where Spark's defaults would answer differently."""
 
 import sys
 import unicodedata

@@ -54,6 +54,7 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def misspellings(draw: random.Random, count: int) -> list[str]:
+    """Different texts made up for the test: a few stems, each corrupted by up to three edits."""
     texts = set()
     while len(texts) < count:
         text = draw.choice(["", "abab", "aaaaaaaaaa", "the same long stem, é\U0001f95b, and more"])
