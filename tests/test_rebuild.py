@@ -11,7 +11,7 @@ from pantrylake.cli import all_queries, main
 from pantrylake.errors import InconsistentStoreError, InputError, MissingTableError, PhaseError
 from pantrylake.plans.analysis import run_analysis
 from pantrylake.plans.audit import product_row_counts
-from pantrylake.plans.extract import publish_raw_layer, run_extract
+from pantrylake.plans.extract import load_audit, publish_raw_layer, run_extract
 from pantrylake.plans.rebuild import rebuild_catalog
 from pantrylake.plans.transform import run_transform
 from pantrylake.sources.datasets import read_table, table_path
@@ -157,6 +157,14 @@ def test_rebuild_stops_at_a_failed_phase_and_names_it(spark, store, inputs, tmp_
     assert not Path(store.root).exists()
 
 
+def test_a_malformed_record_leaves_the_raw_layer_as_it_was(store, inputs, tmp_path):
+    sizes = rows_of(run_extract(store, *inputs))
+    (tmp_path / "bad.csv").write_text("id,name,url,ingredients\n1,too few\n")
+    with pytest.raises(InputError, match="cannot be read as recipe CSV"):
+        run_extract(store, inputs[0], str(tmp_path / "bad.csv"))
+    assert_same_rows(load_audit(store), sizes)
+
+
 def test_empty_name_rate_counts_rows_that_bypassed_staging(spark):
     rows = table_of(spark, [([],), (["a"],), (["b"],), (None,)], "product_name array<string>")
     assert rows_of(empty_name_rate(rows)) == [(1, 25.0)]
