@@ -14,6 +14,7 @@ SETTINGS = {
     # As on a cluster, a failed task is tried again.
     "spark.master": "local[4,2]",
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     # No result may depend on the session's time zone, so the tests run in one with summer time.
