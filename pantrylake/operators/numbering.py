@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.functions import ColumnOrName
-from pantrylake.operators.lineage import materialize
+from pantrylake.operators.lineage import materialize_table
 
 # monotonically_increasing_id holds the position within the partition in its low bits and the partition above.
 _POSITION_BITS = 33
@@ -18,13 +18,13 @@ def assign_dense_ids(rows: DataFrame, name: str, order: Sequence[ColumnOrName] =
     """The rows with a leading bigint column that counts from `first` without gaps.
 
     With `order` the numbers follow it, at the price of one range shuffle; without, nothing is
-    shuffled. Every row's place in its partition is fixed in a checkpoint before the partitions are
-    counted, so a retried task cannot renumber anything. Only one count per partition is collected
-    and broadcast.
+    shuffled. Every row's place in its partition is fixed in a Parquet table before the partitions are
+    counted, so a retried task cannot renumber anything and the count reads a single column. Only one
+    count per partition is collected and broadcast.
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize_table(rows.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_partition", F.shiftright("_place", _POSITION_BITS))
 
     sizes = dict(sorted(placed.groupBy("_partition").count().collect()))

@@ -31,6 +31,13 @@ def row_group_count(spark: SparkSession, url: str) -> int:
     return reader.readFooter(system.getConf(), location).getBlocks().size()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full path with the file system's scheme."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a file with a short text. It is an error if the file exists."""
     system, location = _locate(spark, path)
