@@ -3,7 +3,7 @@
 In each pass every task merges the nodes that its own edges connect, the tasks' choices are reconciled
 by an aggregate, and the edges are rewritten to the merged nodes. Nodes merge towards the lowest of
 a fresh set of hashes, so even a long chain shrinks by a constant factor per pass. The edges of a
-hub may lie in any number of tasks.
+hub may lie in any number of tasks. Once the edges that are left fit one merge, that ends the work.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +24,20 @@ EDGES_PER_MERGE = 1_000_000
 def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
     """(node, component) for every node that has a neighbour; a component is named by its smallest node.
 
-    `edges` has two text columns and is read as undirected. `edges_per_merge` bounds how many edges
-    a task holds in memory at a time, and does not affect the result.
+    `edges` has two columns of one type, text or whole numbers, and is read as undirected.
+    `edges_per_merge` bounds how many edges a task holds in memory at a time, and does not affect the result.
     """
     edges, remaining = materialize_counted(_undirected(edges))
     passes = []
-    while remaining or not passes:
-        labels = materialize_table(_merge_neighbours(edges, len(passes), edges_per_merge))
+    while remaining > edges_per_merge:
+        choices = _merge_neighbours(edges, len(passes), edges_per_merge)
+        labels = materialize_table(choices.groupBy("node").agg(F.min_by("label", "priority").alias("label")))
         passes.append(labels)
         edges, remaining = materialize_counted(_undirected(_relabel(_relabel(edges, labels, "a"), labels, "b")))
 
-    labels = passes.pop()
+    labels = materialize_table(_merge_neighbours(edges.coalesce(1), None, edges_per_merge).drop("priority"))
+    if not passes:
+        return labels.withColumnRenamed("label", "component")
     for earlier in reversed(passes):
         labels = materialize_table(_relabel(earlier, labels, "label"))
     names = labels.groupBy("label").agg(F.min("node").alias("component"))
@@ -57,8 +61,8 @@ def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return found.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def _merge_neighbours(edges: DataFrame, pass_no: int, edges_per_merge: int) -> DataFrame:
-    """(node, label), where the label is the lowest-hashed node that some task found connected to it."""
+def _merge_neighbours(edges: DataFrame, pass_no: int | None, edges_per_merge: int) -> DataFrame:
+    """(node, label, priority): each task's first node connected to a node, by hash or, without a pass, by value."""
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -71,21 +75,24 @@ def _merge_neighbours(edges: DataFrame, pass_no: int, edges_per_merge: int) -> D
         if held:
             yield _merge_edges(pa.Table.from_batches(held), pass_no)
 
-    choices = edges.mapInArrow(merge_partition, "node string, label string, label_hash bigint")
-    return choices.groupBy("node").agg(F.min_by("label", "label_hash").alias("label"))
+    kind = edges.dtypes[0][1]
+    return edges.mapInArrow(merge_partition, f"node {kind}, label {kind}, priority bigint")
 
 
-def _merge_edges(edges: pa.Table, pass_no: int) -> pa.RecordBatch:
-    """Union-find on arrays. Nodes are numbered in the order of their hashes, and each root is its tree's lowest."""
+def _merge_edges(edges: pa.Table, pass_no: int | None) -> pa.RecordBatch:
+    """Union-find on arrays. Nodes are numbered in the order of their priority, and each root is its tree's lowest."""
     ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-    names = ends.dictionary.to_numpy(zero_copy_only=False)
-    hashes = pd.util.hash_array(names, hash_key=f"{pass_no:016d}", categorize=False).view(np.int64)
-    by_hash = np.argsort(hashes)
-    one, other = np.argsort(by_hash)[ends.indices.to_numpy()].reshape(2, -1)
-    root = np.arange(len(by_hash))
+    if pass_no is None:
+        priorities = pc.rank(ends.dictionary).to_numpy().view(np.int64)
+    else:
+        names = ends.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        priorities = pd.util.hash_array(names, hash_key=f"{pass_no:016d}", categorize=False).view(np.int64)
+    in_order = np.argsort(priorities)
+    one, other = np.argsort(in_order)[ends.indices.to_numpy()].reshape(2, -1)
+    root = np.arange(len(in_order))
     while (root[one] != root[other]).any():
         np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
         while (root[root] != root).any():
             root = root[root]
-    nodes = ends.dictionary.take(by_hash)
-    return pa.record_batch({"node": nodes, "label": nodes.take(root), "label_hash": hashes[by_hash][root]})
+    nodes = ends.dictionary.take(in_order)
+    return pa.record_batch({"node": nodes, "label": nodes.take(root), "priority": priorities[in_order][root]})

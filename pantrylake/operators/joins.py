@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pantrylake.operators.lineage import materialize_table
@@ -38,6 +38,17 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(twins), [*equal, same_hash], how).drop(*twins.values())
 
 
+def measured(lookup: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The lookup as a table, marked for broadcast only if its rows measured at most so many bytes as they were written.
+
+    Spark judges a table by its files and is cautious. This is for joins whose other side is costly to shuffle.
+    """
+    seen = Observation()
+    row = F.struct(*[lookup[name].alias(str(place)) for place, name in enumerate(lookup.columns)])
+    table = materialize_table(lookup.observe(seen, F.sum(F.octet_length(F.to_json(row))).alias("bytes")))
+    return F.broadcast(table) if (seen.get["bytes"] or 0) <= broadcast_bytes else table
+
+
 def fan_out_join(
     rows: DataFrame,
     partners: DataFrame,
