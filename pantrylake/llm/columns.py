@@ -15,6 +15,9 @@ from pantrylake.llm.arrays import bytes_of, slices
 
 DIGEST_BYTES = 16
 
+# What a row costs a batch besides its text, so that short texts do not come in unbounded numbers.
+_ROW_BYTES = 64
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as every operator reads it: null is empty, and a byte that is not UTF-8 is U+FFFD."""
@@ -62,7 +65,8 @@ def in_batches(prepare: Callable[[], Callable[..., pa.Array]], kind: str, batch_
         function = None
         for batch in batches:
             function = function or prepare()
-            for rows in slices(bytes_of(batch.field(0))[1], batch_bytes):
+            costs = bytes_of(batch.field(0))[1] + _ROW_BYTES * np.arange(len(batch) + 1)
+            for rows in slices(costs, batch_bytes):
                 yield function(*batch[rows].flatten()).cast(arrow_type)
 
     return compute(F.struct(*inputs))

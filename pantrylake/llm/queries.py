@@ -5,13 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pantrylake.llm import decontamination, personal_data, quality, secret_scan, sharding, warc
+from pantrylake.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    personal_data,
+    pieces,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    token_counts,
+    warc,
+)
 from pantrylake.llm.columns import whole_text
 from pantrylake.llm.tables import read_corpus_table
 from pantrylake.operators.lineage import materialize_table
 from pantrylake.session import scratch_path
 
 SHARDS = 8
+TOKEN_LIMIT = 1024
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +65,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summarize_findings(found, list(secret_scan.PATTERNS), "n_random")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
+    cut = pieces.cut_into_pieces(read_corpus_table(spark, data_dir, "documents"), packing.CAPACITY)
+    return packing.pack_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it has more than 1,024 tokens."""
+    counted = token_counts.count_tokens(read_corpus_table(spark, data_dir, "documents"))
+    return counted.select("doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every page after writing web archives, with repeated payloads as revisits, and reading them."""
     folder = scratch_path(spark, "warc")
@@ -60,6 +85,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of equal and nearly equal texts that every document belongs to, named by its smallest id."""
+    classes = near_duplicates.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts, whether it is too short or repetitive, and the verdict of all quality rules."""
     assessed = quality.assess_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -77,6 +108,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 200-byte strings that occur twice, and a digest of what is left."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        _n_bytes(),
+        (_n_bytes() - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def _n_bytes() -> Column:
+    return F.octet_length(whole_text()).cast("long").alias("n_bytes")
+
+
 def _summarize_findings(found: DataFrame, kinds: Sequence[str], others: str) -> DataFrame:
     def listed(findings: str) -> Column:
         return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")

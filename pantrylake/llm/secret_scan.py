@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pantrylake.llm.columns import in_batches, where_matching, whole_text, with_text
 from pantrylake.llm.spans import ARROW_FINDINGS, BATCH_BYTES, FINDINGS, Finding, mask
-from pantrylake.llm.vocabularies import broadcast_vocabulary
+from pantrylake.llm.vocabularies import read_vocabulary
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_CHARS_PER_TOKEN = 2.0
@@ -77,7 +77,7 @@ def mask_secrets(
 def _scan(
     docs: DataFrame, vocabulary: str, limit: float, function: Callable[..., object], kind: str, arrow_kind: pa.DataType
 ) -> Column:
-    shared = broadcast_vocabulary(docs.sparkSession, vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, shared.value.splitlines())}

@@ -1,22 +1,19 @@
-"""Getting a tokenizer's vocabulary file to the executors, which need not see the disk that it is on."""
+"""Tokenizer files. They are read where the application starts and then broadcast, so executors need no copy."""
 
 import os
 from pathlib import Path
 
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
-
 from pantrylake.errors import InputError
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_BYTES = 64 * 2**20
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+def read_vocabulary(path: str) -> str:
     """The text of a vocabulary file of at most 64 MiB. A relative path starts at $TOKENIZER_DIR, if that is set."""
     file = Path(os.environ.get(FOLDER_VARIABLE, ""), path)
     if not file.is_file():
         raise InputError(f"{file} does not exist; give the vocabulary's full path or set {FOLDER_VARIABLE}")
     if file.stat().st_size > MAX_BYTES:
         raise InputError(f"{file} is too large to be a vocabulary")
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return file.read_text(encoding="utf-8")
