@@ -111,12 +111,12 @@ def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 products that are recorded under the most barcodes."""
-    return reports.top_duplicate_groups(logical.group_products(read_staged(spark, data_dir)))
+    return reports.top_duplicate_groups(logical.group_products(read_staged(spark, data_dir))).drop("place")
 
 
 def nutriscore_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 duplicate groups whose records give the most different nutrition scores."""
-    return reports.nutriscore_variants(read_staged(spark, data_dir))
+    return reports.nutriscore_variants(read_staged(spark, data_dir)).drop("place")
 
 
 def group_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pantrylake.catalog.logical import duplicate_groups, group_products, score_v
 from pantrylake.catalog.staging import KEY
 from pantrylake.functions.measures import percentage
 from pantrylake.functions.text import is_blank
+from pantrylake.operators.ranking import top_rows
 
 REPORT_LENGTH = 20
 
@@ -36,24 +37,29 @@ def empty_name_rate(staged: DataFrame) -> DataFrame:
     return staged.agg(*_empty_names())
 
 
+def barcode_rates(staged: DataFrame) -> DataFrame:
+    """The number of staged rows and all three rates side by side, taken in a single pass."""
+    return staged.agg(F.count("*").alias("barcode_rows"), *_missing_brands(), *_quality_errors(), *_empty_names())
+
+
 def catalog_summary(staged: DataFrame, products: DataFrame) -> DataFrame:
-    """The five one-line reports side by side, with the count and all three rates taken in a single pass."""
-    rates = staged.agg(F.count("*").alias("barcode_rows"), *_missing_brands(), *_quality_errors(), *_empty_names())
+    """The five one-line reports side by side."""
+    rates = barcode_rates(staged)
     duplicates = duplicate_group_count(products).scalar().alias("duplicate_groups")
     return rates.select("barcode_rows", duplicates, *rates.columns[1:])
 
 
 def top_duplicate_groups(products: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
-    """The `k` largest duplicate groups, in order; ties go to the smaller key."""
-    largest = duplicate_groups(products).orderBy(F.desc("barcode_count"), KEY).limit(k)
-    return largest.select("canonical_brand", "canonical_product_name", "barcode_count")
+    """The `k` largest duplicate groups, in order and with their `place`; ties go to the smaller key."""
+    largest = top_rows(duplicate_groups(products), [F.desc("barcode_count"), KEY], k)
+    return largest.select("canonical_brand", "canonical_product_name", "barcode_count", "place")
 
 
 def nutriscore_variants(staged: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
-    """The `k` duplicate groups with the most different scores, in order; then the larger, then the smaller key."""
+    """The `k` duplicate groups with the most different scores, with their `place`; then the larger, then by key."""
     groups = duplicate_groups(group_products(staged, score_variants()))
     report = groups.select(KEY, "barcode_count", "nutriscore_variants")
-    return report.orderBy(F.desc("nutriscore_variants"), F.desc("barcode_count"), KEY).limit(k)
+    return top_rows(report, [F.desc("nutriscore_variants"), F.desc("barcode_count"), KEY], k)
 
 
 def _missing_brands() -> list[Column]:

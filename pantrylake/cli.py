@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 
 from pantrylake.errors import PantryError
 from pantrylake.plans.analysis import run_analysis
+from pantrylake.plans.dump_changes import compare_dumps
 from pantrylake.plans.extract import run_extract
 from pantrylake.plans.rebuild import rebuild_catalog
 from pantrylake.plans.recipe_updates import ingest_deliveries
+from pantrylake.plans.sql_access import register_layers
 from pantrylake.plans.transform import run_transform
 from pantrylake.session import build_session
 from pantrylake.sources.store import Store
@@ -46,12 +48,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _rebuild(options: argparse.Namespace) -> None:
     """Run extract, transform and analysis in turn."""
-    _show(rebuild_catalog(build_session(), options.products, options.recipes, options.store), options)
+    figures = rebuild_catalog(build_session(), options.products, options.recipes, options.store, options.infer_types)
+    _show(figures, options)
 
 
 def _extract(options: argparse.Namespace) -> None:
     """Load the product dump and the recipe CSV into the raw layer."""
-    _show(run_extract(Store(build_session(), options.store), options.products, options.recipes), options)
+    store = Store(build_session(), options.store)
+    _show(run_extract(store, options.products, options.recipes, options.infer_types), options)
 
 
 def _transform(options: argparse.Namespace) -> None:
@@ -60,10 +64,22 @@ def _transform(options: argparse.Namespace) -> None:
 
 
 def _analyze(options: argparse.Namespace) -> None:
-    """Print the nine reports over the stored tables."""
+    """Print the nine reports over the stored tables, or write each in full to a folder of its name."""
     for name, report in run_analysis(Store(build_session(), options.store)).items():
         print(name)
-        _show(report, options)
+        _deliver(report, options, name)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Answer a SQL query over the eight tables of a built store, such as analytical_layer.logical_products."""
+    store = Store(build_session(), options.store)
+    register_layers(store)
+    _deliver(store.spark.sql(options.statement), options)
+
+
+def _compare(options: argparse.Namespace) -> None:
+    """List the barcodes that were added, removed or changed between two product dumps."""
+    _deliver(compare_dumps(build_session(), options.older, options.newer), options)
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -78,10 +94,7 @@ def _run(options: argparse.Namespace) -> None:
     if options.store and "store_root" not in inspect.signature(query).parameters:
         raise PantryError(f"{options.query} stores no tables; use --output to keep its result")
     result = query(build_session(), options.data, **({"store_root": options.store} if options.store else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result, options)
+    _deliver(result, options)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -92,6 +105,13 @@ def _list(_: argparse.Namespace) -> None:
             print(f"  {name}: {inspect.getdoc(query)}")
 
 
+def _deliver(rows: DataFrame, options: argparse.Namespace, subfolder: str = "") -> None:
+    if options.output:
+        rows.write.parquet(f"{options.output}/{subfolder}")
+    else:
+        _show(rows, options)
+
+
 def _show(rows: DataFrame, options: argparse.Namespace) -> None:
     rows.show(options.rows, truncate=False)
 
@@ -107,16 +127,21 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     rebuild, extract, transform, analyze = add(_rebuild), add(_extract), add(_transform), add(_analyze)
-    ingest, run = add(_ingest), add(_run)
+    sql, compare, ingest, run = add(_sql), add(_compare), add(_ingest), add(_run)
     add(_list)
     for command in (rebuild, extract):
         command.add_argument("--products", required=True, help="the product dump: a Parquet file or folder")
         command.add_argument("--recipes", required=True, help="the recipes: a CSV file or a folder of them")
-    for command in (rebuild, extract, transform, analyze, ingest, run):
+        command.add_argument("--infer-types", action="store_true", help="type further recipe columns by their values")
+    for command in (analyze, sql, compare, run):
+        command.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    for command in (rebuild, extract, transform, analyze, sql, ingest, run):
         command.add_argument("--store", required=command is not run, help="the folder of the stored tables")
     transform.add_argument("--resume", action="store_true", help="keep the tables that a stopped run has finished")
+    sql.add_argument("statement", help="the query, in Spark SQL")
+    for dump in ("older", "newer"):
+        compare.add_argument(dump, help=f"the {dump} dump: a Parquet file or folder")
     ingest.add_argument("--deliveries", required=True, help="the folder in which recipe CSV files arrive")
     run.add_argument("query", choices=all_queries(), metavar="QUERY", help="one of the names that `list` prints")
     run.add_argument("--data", required=True, help="the dataset: a folder with one <table>.parquet per input table")
-    run.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

@@ -17,6 +17,10 @@ class ForeignFolderError(PantryError):
     """A table cannot be written because its place holds files that the library did not put there."""
 
 
+class NameTakenError(PantryError):
+    """A table cannot be entered in the catalog because someone else's table or view has its name."""
+
+
 class InconsistentStoreError(PantryError):
     """The store holds tables of different builds side by side."""
 

@@ -24,7 +24,7 @@ from pantrylake.ingredients.flatten import (
 from pantrylake.operators.edit_distance import close_pairs_between
 from pantrylake.operators.joins import fan_out_join, lookup_join
 from pantrylake.operators.lineage import materialize, materialize_table
-from pantrylake.operators.ranking import top_per_group
+from pantrylake.operators.ranking import top_per_group, top_rows
 
 
 def ingredient_matches(recipe_rows: DataFrame, product_rows: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def ingredient_matches(recipe_rows: DataFrame, product_rows: DataFrame) -> DataF
 
 
 def top_ingredients(product_rows: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
-    """The `k` ingredients with the most occurrences, in order; ties go to the smaller text, null last."""
-    return ingredient_frequencies(product_rows).orderBy(F.desc("frequency"), F.asc_nulls_last(INGREDIENT)).limit(k)
+    """The `k` ingredients with the most occurrences, in order and with their `place`; ties go by text, null last."""
+    return top_rows(ingredient_frequencies(product_rows), [F.desc("frequency"), F.asc_nulls_last(INGREDIENT)], k)
 
 
 def unmatched_ingredients(recipe_rows: DataFrame, product_rows: DataFrame) -> DataFrame:

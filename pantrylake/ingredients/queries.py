@@ -39,7 +39,7 @@ def ingredient_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent product ingredients."""
-    return matching.top_ingredients(flatten.ingredient_occurrences(read_staged(spark, data_dir)))
+    return matching.top_ingredients(flatten.ingredient_occurrences(read_staged(spark, data_dir))).drop("place")
 
 
 def unmatched_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,3 +23,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     others = [name for name in rows.columns if name not in key]
     latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("_latest"))
     return latest.select(*key, "_latest.*")
+
+
+def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """The first `k` rows of all, in order and with their `place` from 1. Only those `k` meet in one task."""
+    return rows.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))

@@ -1,8 +1,6 @@
 """The third phase of a rebuild: nine reports over the stored tables, which it only reads."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake import tables
@@ -34,30 +32,18 @@ FULL_LISTS = {"unmatched_ingredients": ("label",)}
 
 def run_analysis(store: Store, k: int = reports.REPORT_LENGTH) -> dict[str, DataFrame]:
     """Every report under its name and with its own columns. The top lists have `k` entries at most."""
-    require_one_build(store)
-    barcodes, products = store.read(tables.BARCODES), store.read(tables.LOGICAL_PRODUCTS)
-    recipe_rows, product_rows = store.read(tables.RECIPE_INGREDIENTS), store.read(tables.PRODUCT_INGREDIENTS)
-    return {
-        "barcode_rows": reports.barcode_row_count(barcodes),
-        "duplicate_groups": reports.duplicate_group_count(products),
-        "missing_brands": reports.missing_brand_rate(barcodes),
-        "quality_errors": reports.quality_error_rate(barcodes),
-        "empty_names": reports.empty_name_rate(barcodes),
-        "top_duplicate_groups": reports.top_duplicate_groups(products, k),
-        "nutriscore_variants": reports.nutriscore_variants(barcodes, k),
-        "top_ingredients": top_ingredients(product_rows, k),
-        "unmatched_ingredients": unmatched_ingredients(recipe_rows, product_rows),
-    }
+    return {name: report.drop("place") for name, report in _reports(store, k).items()}
 
 
-def report_lines(results: Mapping[str, DataFrame]) -> DataFrame:
-    """The results of `run_analysis` as one table, with each report's lines numbered in its own order."""
-    lines = []
-    for name, columns in (ONE_LINE_REPORTS | TOP_LISTS | FULL_LISTS).items():
-        rows = results[name].toDF(*columns)
-        numbered = assign_dense_ids(rows, "line_no") if name in FULL_LISTS else _number_short_report(rows)
-        lines.append(numbered.withColumn("report", F.lit(name)))
-    return stack(lines).select(*LINE_COLUMNS)
+def report_lines(store: Store, k: int = reports.REPORT_LENGTH) -> DataFrame:
+    """The reports of `run_analysis` as one table, with the lines of each numbered by its own sort keys."""
+    results = _reports(store, k)
+    lines = {
+        **{name: results[name].toDF(*own).withColumn("line_no", F.lit(1)) for name, own in ONE_LINE_REPORTS.items()},
+        **{name: results[name].toDF(*own, "line_no") for name, own in TOP_LISTS.items()},
+        **{name: assign_dense_ids(results[name].toDF(*own), "line_no", order=own) for name, own in FULL_LISTS.items()},
+    }
+    return stack(rows.withColumn("report", F.lit(name)) for name, rows in lines.items()).select(*LINE_COLUMNS)
 
 
 def report_figures(lines: DataFrame) -> DataFrame:
@@ -68,7 +54,20 @@ def report_figures(lines: DataFrame) -> DataFrame:
     return figures.groupBy("metric").agg(or_zero(F.sum("figure")).alias("row_count"))
 
 
-def _number_short_report(rows: DataFrame) -> DataFrame:
-    """A report of one line, or of the top few, fits a single window."""
-    placed = rows.withColumn("line_no", F.monotonically_increasing_id())
-    return placed.withColumn("line_no", F.row_number().over(Window.orderBy("line_no")).cast("long"))
+def _reports(store: Store, k: int) -> dict[str, DataFrame]:
+    require_one_build(store)
+    barcodes, products = store.read(tables.BARCODES), store.read(tables.LOGICAL_PRODUCTS)
+    recipe_rows, product_rows = store.read(tables.RECIPE_INGREDIENTS), store.read(tables.PRODUCT_INGREDIENTS)
+    # Four reports are cut from this one row, so that they cost one pass between them.
+    rates = store.spark.createDataFrame(reports.barcode_rates(barcodes).toArrow())
+    return {
+        "barcode_rows": rates.select("barcode_rows"),
+        "duplicate_groups": reports.duplicate_group_count(products),
+        "missing_brands": rates.select("missing_brands_rows", "missing_percentage"),
+        "quality_errors": rates.select("rows_with_quality_errors", "percentage_quality_errors"),
+        "empty_names": rates.select("empty_product_name_rows", "empty_product_name_percent"),
+        "top_duplicate_groups": reports.top_duplicate_groups(products, k),
+        "nutriscore_variants": reports.nutriscore_variants(barcodes, k),
+        "top_ingredients": top_ingredients(product_rows, k),
+        "unmatched_ingredients": unmatched_ingredients(recipe_rows, product_rows),
+    }

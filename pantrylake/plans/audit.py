@@ -1,6 +1,6 @@
 """Counts over the stored tables, which show what a run has built and whether the tables fit together."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,11 @@ def row_count(metric: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.lit(metric).alias("metric"), F.count("*").alias("row_count"))
 
 
-def table_sizes(store: Store, names: Iterable[str]) -> DataFrame:
-    """One row per stored table, under its qualified name."""
-    return stack(row_count(name, store.read(name)) for name in names)
+def table_sizes(store: Store, names: Sequence[str]) -> DataFrame:
+    """One row per stored table, under its qualified name. All tables are counted in one stage."""
+    empty = store.spark.tvf.explode(F.lit(list(names))).toDF("metric")
+    rows = [store.read(name).select(F.lit(name).alias("metric"), F.lit(1).alias("row")) for name in names]
+    return stack([empty, *rows]).groupBy("metric").agg(F.count("row").alias("row_count"))
 
 
 def product_row_counts(store: Store) -> DataFrame:

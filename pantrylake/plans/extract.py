@@ -1,11 +1,8 @@
 """The first phase of a rebuild: the product dump and the recipe CSV become the raw layer, row for row."""
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from pantrylake import tables
-from pantrylake.errors import InputError
 from pantrylake.plans.audit import table_sizes
 from pantrylake.sources.datasets import read_product_dump
 from pantrylake.sources.recipe_csv import read_recipe_csv
@@ -19,18 +16,18 @@ def load_products(store: Store, path: str) -> DataFrame:
     return store.publish(tables.RAW_PRODUCTS, read_product_dump(store.spark, path))
 
 
-def load_recipes(store: Store, path: str) -> DataFrame:
+def load_recipes(store: Store, path: str, infer_types: bool = False) -> DataFrame:
     """Replace the raw recipes by the records of a CSV file or folder, and return the stored rows."""
-    return store.publish(tables.RAW_RECIPES, _sound_recipes(store.spark, path))
+    return store.publish(tables.RAW_RECIPES, read_recipe_csv(store.spark, path, infer_types))
 
 
-def run_extract(store: Store, products_path: str, recipes_path: str) -> DataFrame:
-    """Load both inputs and return `load_audit`.
+def run_extract(store: Store, products_path: str, recipes_path: str, infer_types: bool = False) -> DataFrame:
+    """Load both inputs and return `load_audit`. With `infer_types`, further recipe columns are typed by their values.
 
     A missing file, a missing column or a malformed record raises an `InputError` before either table is touched.
     """
     products = read_product_dump(store.spark, products_path)
-    recipes = _sound_recipes(store.spark, recipes_path)
+    recipes = read_recipe_csv(store.spark, recipes_path, infer_types)
     publish_raw_layer(store, products, recipes)
     return load_audit(store)
 
@@ -44,13 +41,3 @@ def publish_raw_layer(store: Store, products: DataFrame, recipes: DataFrame) ->
 def load_audit(store: Store) -> DataFrame:
     """How many rows each raw table holds."""
     return table_sizes(store, RAW_TABLES)
-
-
-def _sound_recipes(spark: SparkSession, path: str) -> DataFrame:
-    """Every record is parsed once beforehand, so that a bad delivery cannot cost the table it was to replace."""
-    recipes = read_recipe_csv(spark, path)
-    try:
-        recipes.write.format("noop").mode("append").save()
-    except (PySparkException, Py4JJavaError) as error:
-        raise InputError(f"{path} cannot be read as recipe CSV: {error}") from error
-    return recipes

@@ -4,13 +4,11 @@ With `store_root` a job works on that store and goes on from what is there; with
 Layers that a job reads and that the store does not have yet are first built from the dataset.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylake import tables
 from pantrylake.ingredients.flatten import recipe_ingredients
-from pantrylake.plans import analysis, countries, extract, product_updates, recipe_updates, transform
+from pantrylake.plans import analysis, countries, extract, product_updates, recipe_updates, sql_access, transform
 from pantrylake.sources.datasets import read_product_dump, read_table, read_whole_table, table_path
 from pantrylake.sources.store import Store
 
@@ -26,10 +24,10 @@ def load_audit(spark: SparkSession, data_dir: str, store_root: str | None = None
 
 
 def publish_table(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Publish the community recipes' ingredient rows under a new catalog schema, and read them by their SQL name."""
+    """Publish the community recipes' ingredient rows, and read them by their SQL name."""
     store = Store(spark, store_root)
     store.publish(tables.COMMUNITY_INGREDIENTS, recipe_ingredients(read_table(spark, data_dir, "community_recipes")))
-    return spark.table(store.register(tables.COMMUNITY_INGREDIENTS, schema=f"staging_layer_{uuid.uuid4().hex}"))
+    return spark.table(store.register(tables.COMMUNITY_INGREDIENTS))
 
 
 def transform_layers(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -44,7 +42,12 @@ def transform_audit(spark: SparkSession, data_dir: str, store_root: str | None =
 
 def analysis_reports(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The lines of the nine reports on duplicates, missing data, scores and ingredients, from the stored tables."""
-    return analysis.report_lines(analysis.run_analysis(_built_store(spark, data_dir, store_root)))
+    return analysis.report_lines(_built_store(spark, data_dir, store_root))
+
+
+def query_layers_by_name(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Open the eight tables to SQL by name, and ask how far logical products condense each recipe's matches."""
+    return sql_access.recipe_reach(_built_store(spark, data_dir, store_root))
 
 
 def split_dump_by_country(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:

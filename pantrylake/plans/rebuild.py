@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from pantrylake import tables
 from pantrylake.errors import PhaseError
 from pantrylake.operators.joins import stack
-from pantrylake.plans.analysis import report_figures, report_lines, run_analysis
+from pantrylake.plans.analysis import report_figures, report_lines
 from pantrylake.plans.extract import run_extract
 from pantrylake.plans.transform import run_transform
 from pantrylake.sources.store import Store
 
 
 def rebuild_catalog(
-    spark: SparkSession, products_path: str, recipes_path: str, store_root: str | None = None
+    spark: SparkSession, products_path: str, recipes_path: str, store_root: str | None = None, infer_types: bool = False
 ) -> DataFrame:
     """Run extract, transform and analysis in turn, and return their figures as (phase, metric, row_count).
 
@@ -21,9 +21,9 @@ def rebuild_catalog(
     """
     store = Store(spark, store_root)
     phases = {
-        "extract": lambda: run_extract(store, products_path, recipes_path),
+        "extract": lambda: run_extract(store, products_path, recipes_path, infer_types),
         "transform": lambda: run_transform(store),
-        "analysis": lambda: report_figures(store.publish(tables.REPORT_LINES, report_lines(run_analysis(store)))),
+        "analysis": lambda: report_figures(store.publish(tables.REPORT_LINES, report_lines(store))),
     }
     figures = []
     for phase, run in phases.items():

@@ -48,6 +48,19 @@ lines(report, line_no, label, detail, row_count, variants, percentage) AS (
                     EXCEPT SELECT normalized_ingredient FROM occurrences))
 FROM lines"""
 
+QUERY_LAYERS_BY_NAME = f"""{WITH_CATALOG},
+matched AS (
+    SELECT recipe_id, record_no, logical_product_key, nutriscore, count(*) AS matches
+    FROM curated JOIN (SELECT row_no AS record_no, logical_product_key, nutriscore, unnest(ingredient_list) AS item
+                       FROM staged) ON item = normalized_ingredient
+    GROUP BY ALL)
+SELECT id AS recipe_id, (SELECT count(*) FROM curated WHERE curated.recipe_id = id) AS ingredient_rows,
+       coalesce(sum(matches), 0)::BIGINT AS match_rows, count(record_no) AS matched_records,
+       count(DISTINCT logical_product_key) AS product_count,
+       count(DISTINCT logical_product_key) FILTER (barcode_count > 1) AS duplicate_groups, avg(nutriscore) AS mean_score
+FROM (SELECT DISTINCT id FROM recipes WHERE id IS NOT NULL) LEFT JOIN matched ON matched.recipe_id = id
+LEFT JOIN logical USING (logical_product_key) GROUP BY id"""
+
 SPLIT_DUMP_BY_COUNTRY = """
 SELECT country, count(*) AS records, count(DISTINCT code) AS barcodes
 FROM products LEFT JOIN unnest(list_distinct([tag FOR tag IN countries_tags IF tag <> ''])) AS tags(country) ON true

@@ -36,16 +36,21 @@ def link_listings(listings: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def store_prices(linked: DataFrame) -> DataFrame:
+    """(key, store, price_cents): the latest price above 0 at which each store was seen to offer each product."""
+    priced = linked.where(F.col(KEY).isNotNull() & (F.col("price_cents") > 0))
+    sightings = priced.select(KEY, "store", "price_cents", "seen_at", "listing_id")
+    return latest_per_key(sightings, [KEY, "store"], ["seen_at", "listing_id"]).select(KEY, "store", "price_cents")
+
+
 def compare_prices(linked: DataFrame) -> DataFrame:
     """Lowest, median and highest of each product's latest price in every store, and the cheapest store.
 
     Listings are first reduced to one price per product and store, so the median sees no more values
     than there are stores.
     """
-    priced = linked.where(F.col(KEY).isNotNull() & (F.col("price_cents") > 0))
-    sightings = priced.select(KEY, "store", "price_cents", "seen_at", "listing_id")
     return (
-        latest_per_key(sightings, [KEY, "store"], ["seen_at", "listing_id"])
+        store_prices(linked)
         .groupBy(KEY)
         .agg(
             F.count("*").alias("stores"),

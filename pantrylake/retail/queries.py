@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pantrylake.catalog.staging import KEY, read_staged
+from pantrylake.retail.baskets import shopping_baskets
 from pantrylake.retail.listings import compare_prices, link_listings
 from pantrylake.sources.datasets import read_table
 
@@ -17,5 +18,11 @@ def store_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_prices(_linked(spark, data_dir))
 
 
+def recipe_shopping_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every community recipe as a shopping list at the store that covers most of it at the lowest price."""
+    recipes = read_table(spark, data_dir, "community_recipes")
+    return shopping_baskets(recipes, read_staged(spark, data_dir), _linked(spark, data_dir))
+
+
 def _linked(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_listings(read_table(spark, data_dir, "store_listings"), read_staged(spark, data_dir))

@@ -4,50 +4,53 @@ A field that holds a comma, a double quote or a line break is wrapped in double
 ones doubled. A backslash is an ordinary character.
 """
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pantrylake import schemas
 from pantrylake.errors import InputError
-from pantrylake.functions.measures import or_zero
-from pantrylake.sources.datasets import require_columns, require_path
-from pantrylake.sources.text_files import quote_count, read_csv_records
+from pantrylake.operators.lineage import materialize_table
+from pantrylake.sources.csv_types import narrowest_type, parse_field
+from pantrylake.sources.datasets import require_columns
+from pantrylake.sources.text_files import read_csv_records
 
-# With Spark's default escape, a backslash, an ingredient list would silently end at its first comma.
+# The same grammar as options of Spark's CSV writer.
 CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
-# Spark reads a file whose records may span lines in one task. Larger files are cut into records first.
-WHOLE_FILE_BYTES = 2**30
-
 OK = "ok"
 
-_STRICT = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
 _FIELD = r'(?:"[^"]*+")++|[^,"]*+'
 
 
-def read_recipe_csv(
-    spark: SparkSession, path: str, infer_types: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_recipe_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """All columns of the CSV files at the path, in the order of their header.
 
-    The four recipe columns must be there. Further ones are read as text, unless `infer_types`
-    spends a pass on guessing every type. A file that ends inside quotes is refused at once. Any
-    other malformed record, or a file with another header, fails the job that reads it.
+    The four recipe columns must be there. Further ones are text, or with `infer_types` of the
+    `narrowest_type` that fits all their values. Every record is checked before anything is returned: bad
+    quoting, a wrong number of fields, an id that is no number, or another header raises an `InputError`.
+    Spark's own reader would repair some of these, and reads a file with line breaks in fields in one task.
     """
-    require_path(spark, path)
-    text = _inspect_files(spark, path)
-    if text.unpaired_quote_in:
-        raise InputError(f"{text.unpaired_quote_in} has an unpaired double quote; it may have been cut short")
-    reader = spark.read.options(**CSV_DIALECT, **_STRICT, multiLine=True)
-    found = reader.csv(path, inferSchema=infer_types)
-    require_columns(found.columns, schemas.RECIPES, path)
-    declared = {} if infer_types else schemas.RECIPES
-    schema = {name: declared.get(name.lower(), kind) for name, kind in found.dtypes}
-    if text.largest_file > whole_file_bytes or text.has_dos_line_breaks:
-        return _read_in_splits(spark, path, schema)
-    return reader.csv(path, schema=schemas.ddl(schema), enforceSchema=False)
+    seen = Observation()
+    records = read_csv_records(spark, path).withColumn("fields", _fields("record"))
+    records = records.withColumns({"is_whole": _is_whole("record"), "fields": F.transform("fields", _content)})
+    first_header = F.min_by("fields", F.when(F.col("is_header"), F.col("file_name"))).alias("header")
+    records = materialize_table(records.drop("record").observe(seen, first_header))
+
+    header = [name or f"_c{place}" for place, name in enumerate(seen.get["header"] or [])]
+    require_columns(header, schemas.RECIPES, path)
+    fields = {name.lower(): F.get("fields", place) for place, name in enumerate(header)}
+    if len(fields) < len(header):
+        raise InputError(f"{path} names a column twice")
+
+    unknown = [name for name in fields if infer_types and name not in schemas.RECIPES]
+    guesses = [narrowest_type(F.when(~F.col("is_header"), fields[name])) for name in unknown]
+    fault, *inferred = records.agg(_first_fault(fields), *guesses).first()
+    if fault:
+        raise InputError(f"{path} cannot be read as recipe CSV: {fault.what} in line {fault.line_no} of {fault.file_name}")
+    kinds = {**schemas.RECIPES, **dict(zip(unknown, inferred))}
+    values = [parse_field(field, kinds.get(name, "string")) for name, field in fields.items()]
+    return records.where(~F.col("is_header")).select(*values).toDF(*header)
 
 
 def parse_recipe_lines(lines: DataFrame) -> DataFrame:
@@ -56,25 +59,18 @@ def parse_recipe_lines(lines: DataFrame) -> DataFrame:
     The status is the first fault found: 'blank', 'bad_quoting', 'wrong_field_count' or 'bad_id'.
     Spark's CSV reader repairs broken quoting where it can, so it could not tell these apart.
     """
-    terminated = F.concat("line_text", F.lit(","))
-    fields = F.col("fields")
-    consumed = F.length(F.array_join(fields, ",")) == F.length("line_text")
-    id_text = _field_content(0)
+    id_text, name, url, ingredients = (_content(F.get("fields", place)) for place in range(len(schemas.RECIPES)))
     recipe_id = F.when(id_text.rlike(r"\A[0-9]+\z"), id_text.try_cast("bigint"))
     status = (
         F.when(F.coalesce("line_text", F.lit("")) == "", "blank")
-        .when(~consumed, "bad_quoting")
-        .when(F.array_size(fields) != len(schemas.RECIPES), "wrong_field_count")
+        .when(~_is_whole("line_text"), "bad_quoting")
+        .when(F.array_size("fields") != len(schemas.RECIPES), "wrong_field_count")
         .when(recipe_id.isNull(), "bad_id")
         .otherwise(OK)
     )
-    judged = (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("fields", F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1))
-        .withColumn("status", status)
-    )
-    values = {"id": recipe_id, "name": _field_content(1), "url": _field_content(2), "ingredients": _field_content(3)}
-    recipe = [F.when(F.col("status") == OK, value).alias(name) for name, value in values.items()]
+    judged = lines.where(F.col("line_no") > 1).withColumn("fields", _fields("line_text")).withColumn("status", status)
+    values = {"id": recipe_id, "name": name, "url": url, "ingredients": ingredients}
+    recipe = [F.when(F.col("status") == OK, value).alias(column) for column, value in values.items()]
     return judged.select("file_name", "line_no", "line_text", "status", *recipe)
 
 
@@ -88,28 +84,28 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).select("file_name", "line_no", "line_text", "status")
 
 
-def _inspect_files(spark: SparkSession, path: str) -> Row:
-    """What Spark's reader would get wrong: it accepts a quote left open, and shortens a quoted CR LF to LF."""
-    lines = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "_metadata.file_size", "value")
-    per_file = lines.groupBy("file_path", "file_size").agg(
-        F.sum(quote_count("value") % 2).alias("open_lines"), F.bool_or(F.endswith("value", F.lit("\r"))).alias("is_dos")
-    )
-    return per_file.agg(
-        F.min(F.when(F.col("open_lines") % 2 == 1, F.col("file_path"))).alias("unpaired_quote_in"),
-        F.bool_or(F.col("is_dos") & (F.col("open_lines") > 0)).alias("has_dos_line_breaks"),
-        or_zero(F.max("file_size")).alias("largest_file"),
-    ).first()
+def _fields(text: str) -> Column:
+    """The fields of a record as written, as far as they follow the grammar."""
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
-def _read_in_splits(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
-    header = ",".join(schema).lower()
-    is_that_header = F.lower(F.replace("record", F.lit('"'), F.lit(""))) == header
-    is_recipe = F.when(F.col("line_no") > 1, True).when(~is_that_header, F.raise_error(f"a header is not {header}"))
-    records = read_csv_records(spark, path).where(is_recipe)
-    return records.select(F.from_csv("record", schemas.ddl(schema), CSV_DIALECT | _STRICT).alias("row")).select("row.*")
+def _is_whole(text: str) -> Column:
+    return F.octet_length(F.array_join("fields", ",")) == F.octet_length(text)
 
 
-def _field_content(position: int) -> Column:
-    field = F.get("fields", position)
+def _content(field: Column) -> Column:
     unwrapped = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), unwrapped).otherwise(field), F.lit(""))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unwrapped).otherwise(field)
+
+
+def _first_fault(fields: dict[str, Column]) -> Column:
+    """Aggregate: the place of the first record that is not as the header promises, and `what` is wrong there."""
+    names = [F.coalesce(F.lower(field), F.lit(f"_c{place}")) for place, field in enumerate(fields.values())]
+    has_number = fields["id"].rlike(r"\A[+-]?[0-9]+\z") & fields["id"].try_cast("bigint").isNotNull()
+    what = (
+        F.when(~F.col("is_whole"), "a stray or unpaired double quote")
+        .when(F.array_size("fields") != len(fields), f"more or fewer fields than {len(fields)}")
+        .when(F.col("is_header"), F.when(F.array(*names) != F.lit(list(fields)), "another header"))
+        .when(fields["id"].isNotNull() & ~has_number, "an id that is no whole number")
+    )
+    return F.min(F.when(what.isNotNull(), F.struct("file_name", "line_no", what.alias("what"))))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pantrylake.errors import ForeignFolderError, MissingTableError
+from pantrylake.errors import ForeignFolderError, MissingTableError, NameTakenError
 from pantrylake.session import scratch_path
 from pantrylake.sources import files
 
@@ -16,6 +16,7 @@ from pantrylake.sources import files
 # last, so a folder without it is the remains of an interrupted write.
 _STAMP = "_BUILD.json"
 
+_VIEW_COMMENT = "A table of a pantrylake store"
 _TABLE_NAME = re.compile(r"([a-z][a-z0-9_]*)\.([a-z][a-z0-9_]*)")
 
 
@@ -75,19 +76,19 @@ class Store:
     def register(self, table: str, schema: str | None = None) -> str:
         """Enter a published table in the session's catalog, for SQL users, and return its name there.
 
-        The catalog schema is the table's layer unless another is given. An entry that already
-        exists is refreshed, never dropped or redirected, so give each store schemas of its own.
+        The catalog schema is the table's layer unless another is given. The entry is a view of the table's
+        folder, so it follows a replacement at once, columns included. It takes the name over from any store
+        that had it; a name that something else holds is left alone, with a `NameTakenError`.
         """
         self.require(table)
         layer, name = table.split(".")
-        schema = schema or layer
-        entry = f"{schema}.{name}"
+        entry = f"{schema or layer}.{name}"
+        if self.spark.catalog.tableExists(entry) and self.spark.catalog.getTable(entry).description != _VIEW_COMMENT:
+            raise NameTakenError(f"{entry} is already in the catalog, and is not a table of a store")
         location = f"{self.root}/{layer}".replace("'", r"\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION '{location}'")
-        if self.spark.catalog.tableExists(entry):
-            self.spark.catalog.refreshTable(entry)
-        else:
-            self.spark.catalog.createTable(entry, path=self.path(table), source="parquet")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema or layer}` LOCATION '{location}'")
+        query = f"SELECT * FROM parquet.`{self.path(table).replace('`', '``')}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {entry} WITH SCHEMA EVOLUTION COMMENT '{_VIEW_COMMENT}' AS {query}")
         return entry
 
     def _claim(self, table: str) -> None:

@@ -1,57 +1,57 @@
 """Text files as numbered lines and as CSV records, read by as many tasks as the files have splits."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pantrylake.operators.sliced_window import SlicedWindow, over_earlier
+from pantrylake.functions.measures import or_zero
 from pantrylake.sources.datasets import require_path
 
-_IN_FILE_ORDER = SlicedWindow(["file_path"], ["file_block_start", "position"])
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line_text) for a file or a folder of files. Lines count from 1 and lose their line end."""
-    lines = _numbered_lines(spark, path)
+    lines = _counted_lines(spark, path, line_no=F.lit(True))
     return lines.select("file_name", F.col("line_no").cast("int"), _chomp("value").alias("line_text"))
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, record): the text of every CSV record, which may span lines, and the line on which it starts.
+    """(file_name, line_no, is_header, record): the text of every CSV record, and the line on which it starts.
 
-    Quotes inside a field are doubled, so a line ends its record exactly if an even number of quotes
-    has gone before. Only the lines of records that have several are brought together.
+    Lines end in LF or CR LF, and empty ones between records are skipped. Quotes inside a field are doubled,
+    so a line with an odd number of them opens a record of several lines, and the next such line closes it.
     """
-    lines = _numbered_lines(spark, path)
-    quotes_before = F.col("quotes_before")
-    starts, ends = quotes_before % 2 == 0, (quotes_before + quote_count("value")) % 2 == 0
-    single = lines.where(starts & ends).select("line_no", "value")
+    is_odd = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    is_filled = ~F.col("value").isin("", "\r")
+    lines = _counted_lines(spark, path, line_no=F.lit(True), odd_lines=is_odd, filled_lines=is_filled)
+    is_part = is_odd | (F.col("odd_lines") % 2 == 1)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     joined = (
-        _IN_FILE_ORDER.add(lines.where(~(starts & ends)), opened=over_earlier("max", F.when(starts, F.col("line_no"))))
-        .groupBy("file_path", F.when(starts, F.col("line_no")).otherwise(F.col("opened")).alias("first_line"))
-        .agg(F.array_join(in_order, "\n").alias("value"))
+        lines.where(is_part)
+        .groupBy("file_path", F.ceil(F.col("odd_lines") / 2).alias("record_no"), "file_name")
+        .agg(F.min("line_no"), F.min("filled_lines"), F.array_join(in_order, "\n"))
+        .drop("file_path", "record_no")
     )
-    records = single.union(joined.select("first_line", "value")).select("line_no", _chomp("value").alias("record"))
-    return records.where(F.col("record") != "")
+    records = lines.where(~is_part & is_filled).select("file_name", "line_no", "filled_lines", "value").union(joined)
+    is_header = (F.col("filled_lines") == 1).alias("is_header")
+    return records.select("file_name", "line_no", is_header, _chomp("value").alias("record"))
 
 
-def quote_count(text: str) -> Column:
-    """How many double quotes a text column holds."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))
+def _counted_lines(spark: SparkSession, path: str, **conditions: Column) -> DataFrame:
+    """Every line's `value`, and for each condition how many lines of its file meet it up to and including this one.
 
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    A window runs over one split only. What the file's earlier splits add comes from one row for each split.
+    """
     require_path(spark, path)
-    origin = [f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start")]
-    position = F.monotonically_increasing_id().alias("position")
-    lines = spark.read.text(path, lineSep="\n").select(*origin, position, "value")
-    counted = _IN_FILE_ORDER.add(
-        _IN_FILE_ORDER.slice(lines),
-        lines_before=over_earlier("sum", F.lit(1)),
-        quotes_before=over_earlier("sum", quote_count("value")),
-    )
-    return counted.withColumn("line_no", F.col("lines_before") + 1)
+    lines = spark.read.text(path, lineSep="\n").select(*[f"_metadata.{name}" for name in [*_SPLIT, "file_name"]], "value")
+    totals = lines.groupBy(_SPLIT).agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
+    before = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.withColumns({name: or_zero(F.sum(name).over(before)) for name in conditions})
+
+    placed = lines.withColumn("position", F.monotonically_increasing_id()).join(earlier, _SPLIT)
+    so_far = Window.partitionBy(_SPLIT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    return placed.withColumns({name: F.col(name) + F.count_if(met).over(so_far) for name, met in conditions.items()})
 
 
 def _chomp(text: str) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(F.endswith(text, F.lit("\r")), F.left(text, F.length(text) - 1)).otherwise(F.col(text))

@@ -193,3 +193,16 @@ def test_command_line_lists_queries_and_writes_a_result(spark, inputs, tmp_path,
     output = str(tmp_path / "result")
     assert main(["run", "top_ingredients", "--data", str(Path(inputs[0]).parent), "--output", output]) == 0
     assert_same_rows(spark.read.parquet(output), REPORTS["top_ingredients"])
+
+
+def test_command_line_answers_sql_and_writes_whole_reports(spark, store, inputs, tmp_path, capsys):
+    statement = "SELECT max(logical_product_id) * 111 FROM analytical_layer.logical_products"
+    assert main(["sql", statement, "--store", store.root]) == 1
+    assert main(["rebuild", "--products", inputs[0], "--recipes", inputs[1], "--store", store.root, "--infer-types"]) == 0
+    assert main(["sql", statement, "--store", store.root]) == 0
+    assert "|555" in capsys.readouterr().out
+    assert main(["analyze", "--store", store.root, "--output", str(tmp_path / "reports")]) == 0
+    for name, lines in REPORTS.items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / "reports" / name)), lines)
+    assert main(["compare", inputs[0], inputs[0], "--output", str(tmp_path / "changes")]) == 0
+    assert spark.read.parquet(str(tmp_path / "changes")).isEmpty()

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,28 +11,30 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pantrylake import schemas
-from pantrylake.errors import ForeignFolderError, InputError, MissingTableError
+from pantrylake.errors import ForeignFolderError, InputError, MissingTableError, NameTakenError
 from pantrylake.session import SHARED_FOLDER_SETTING, scratch_path, shared_folder
 from pantrylake.sources.datasets import read_parquet, read_product_dump, read_table, table_path
 from pantrylake.sources.incremental import IS_DELETED, AppendTable, KeyedTable
-from pantrylake.sources.recipe_csv import WHOLE_FILE_BYTES, read_recipe_csv
-from pantrylake.sources.text_files import read_lines
+from pantrylake.sources.recipe_csv import read_recipe_csv
+from pantrylake.sources.store import Store
+from pantrylake.sources.text_files import read_csv_records, read_lines
 from tests.support import assert_same_rows, rows_of, session_settings
 
 HEADER = "id,name,url,ingredients\n"
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
 JOB_FAILURES = (PySparkException, Py4JJavaError)
-
-both_csv_readers = pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "split"])
+MALFORMED_RECORDS = [
+    *["1,a,b", "1,a,b,c,d", "x,a,b,c", "1.0,a,b,c", '1,a,b,"[""en:salt', '1,"a"b"c",d,e', '1,a,u,["en:salt"]'],
+    *['1,9" pie,u,x', '1,9" pie,u,x\n3,8" pie,u,x', "1,a,b,c\r3,a,b,c"],
+]
 
 
 def failing_rows(spark):
     return spark.range(3).select(F.when(F.col("id") == 2, F.raise_error("lost")).otherwise(F.col("id")).alias("id"))
 
 
-@both_csv_readers
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["unix", "dos"])
-def test_csv_round_trip_keeps_every_character(spark, tmp_path, whole_file_bytes, line_end):
+def test_csv_round_trip_keeps_every_character(spark, tmp_path, line_end):
     draw, characters = random.Random(1), ['"', '""', ",", "\\", "\n", "\r\n", "\r", " ", "\t", "#", "é", "ab"]
 
     def text():
@@ -42,23 +45,34 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path, whole_file_bytes,
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
             csv.writer(file, lineterminator=line_end).writerows([schemas.RECIPES, *rows])
     with session_settings(spark, SMALL_SPLITS):
-        assert_same_rows(read_recipe_csv(spark, str(tmp_path), whole_file_bytes=whole_file_bytes), recipes)
+        assert_same_rows(read_recipe_csv(spark, str(tmp_path)), recipes)
 
 
-@both_csv_readers
-@pytest.mark.parametrize("record", ["1,a,b", "1,a,b,c,d", "x,a,b,c", '1,a,b,"[""en:salt', '1,"a"b"c",d,e'])
-def test_malformed_csv_record_fails_the_read(spark, tmp_path, whole_file_bytes, record):
+@pytest.mark.parametrize("record", MALFORMED_RECORDS)
+def test_malformed_csv_record_fails_the_read(spark, tmp_path, record):
     (tmp_path / "recipes.csv").write_text(f"{HEADER}2,a,b,c\n{record}\n")
-    with pytest.raises((InputError, *JOB_FAILURES)):
-        read_recipe_csv(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).collect()
+    with pytest.raises(InputError, match="line 3 of recipes.csv"):
+        read_recipe_csv(spark, str(tmp_path))
+
+
+def test_blank_lines_and_a_byte_order_mark_are_skipped(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(f'\n\r\n{HEADER}\n1,"a\n\n",b,c\n\n')
+    (tmp_path / "two.csv").write_text(f"{HEADER}2,a,b,c", encoding="utf-8-sig")
+    assert_same_rows(read_recipe_csv(spark, str(tmp_path)), [(1, "a\n\n", "b", "c"), (2, "a", "b", "c")])
+
 
+def test_one_file_with_line_breaks_in_its_fields_is_parsed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "recipes.csv").write_text(HEADER + '1,"a\nb",c,d\n2,a,b,c\n' * 2000)
+    with session_settings(spark, SMALL_SPLITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shares = rows_of(read_csv_records(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count())
+    assert max(records for _, records in shares) < 1500
 
-@both_csv_readers
-def test_csv_files_must_share_their_header(spark, tmp_path, whole_file_bytes):
+
+def test_csv_files_must_share_their_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text(f"{HEADER}1,a,b,c\n")
     (tmp_path / "two.csv").write_text("id,url,name,ingredients\n2,a,b,c\n")
-    with pytest.raises(JOB_FAILURES):
-        read_recipe_csv(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).collect()
+    with pytest.raises(InputError, match="another header in line 1 of two.csv"):
+        read_recipe_csv(spark, str(tmp_path))
 
 
 def test_csv_columns_are_found_by_name_and_further_ones_kept(spark, tmp_path):
@@ -67,6 +81,23 @@ def test_csv_columns_are_found_by_name_and_further_ones_kept(spark, tmp_path):
     assert rows_of(read_recipe_csv(spark, str(tmp_path), infer_types=True)) == [("soup", 4, 1, "x", "y")]
 
 
+def test_further_columns_get_the_narrowest_type_that_fits_all_their_values(spark, tmp_path):
+    midnight, morning = datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 3, 1, 8, 30, tzinfo=UTC)
+    columns = {
+        ("true", "", "FALSE"): (True, None, False),
+        ("0", "-12", ""): (0, -12, None),
+        ("1", "2.5", "9223372036854775808"): (1.0, 2.5, 2.0**63),
+        ("2025-03-01", "", ""): (date(2025, 3, 1), None, None),
+        ("2025-03-01", "2025-03-01 08:30", "2025-03-01T09:30:00+01:00"): (midnight, morning, morning),
+        **{texts: texts for texts in [("1", "07", "2"), ("2025-02-30", "2025-03-01", "2025-03-01"), ("1", "true", "1")]},
+    }
+    lines = [f"{HEADER.strip()},{','.join('abcdefgh')}", *[f"7,1,2,3,{','.join(row)}" for row in zip(*columns)]]
+    (tmp_path / "recipes.csv").write_text("\n".join(lines))
+    recipes = read_recipe_csv(spark, str(tmp_path), infer_types=True)
+    assert [kind for _, kind in recipes.dtypes[4:9]] == ["boolean", "bigint", "double", "date", "timestamp"]
+    assert_same_rows(recipes, [(7, "1", "2", "3", *row) for row in zip(*columns.values())])
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path, odd_dir):
     (tmp_path / "recipes.csv").write_text("id,name\n1,soup\n")
     with pytest.raises(InputError, match="lacks the columns url, ingredients"):
@@ -114,6 +145,27 @@ def test_registered_table_answers_sql_and_follows_a_replacement(spark, store):
         assert spark.sql(f"SELECT * FROM {store.register('shelf.numbers')}").count() == size
 
 
+def test_a_name_never_gives_the_columns_of_a_replaced_table_or_the_rows_of_another_store(spark, store, tmp_path):
+    store.publish("shelf.values", spark.range(2))
+    name = store.register("shelf.values")
+    assert spark.table(name).count() == 2
+    replaced = store.publish("shelf.values", spark.range(3).selectExpr("string(id) AS label", "id / 2 AS half"))
+    assert_same_rows(spark.table(name), replaced)
+
+    other = Store(spark, str(tmp_path / "other's store"))
+    other.publish("shelf.values", spark.range(5))
+    assert_same_rows(spark.table(other.register("shelf.values")), spark.range(5))
+
+
+def test_a_name_that_someone_else_holds_is_left_alone(spark, store):
+    store.publish("shelf.taken", spark.range(2))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS shelf LOCATION '{store.root}/shelf'")
+    spark.sql("CREATE VIEW shelf.taken AS SELECT 7")
+    with pytest.raises(NameTakenError):
+        store.register("shelf.taken")
+    assert rows_of(spark.table("shelf.taken")) == [(7,)]
+
+
 def test_interrupted_write_is_not_taken_for_a_table(spark, store):
     store.publish("layer.numbers", spark.range(3))
     with pytest.raises(JOB_FAILURES):
