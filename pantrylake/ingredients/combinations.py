@@ -13,10 +13,10 @@ from pantrylake.operators.lineage import materialize
 
 def pair_affinity(staged: DataFrame, min_baskets: int = 10) -> DataFrame:
     """Ingredient pairs found in at least `min_baskets` baskets, with their lift over what chance would give."""
-    baskets = materialize(row_baskets(staged))
+    baskets = _numbered_baskets(staged)
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return (
-        frequent_pairs(baskets, min_baskets)
+        frequent_pairs(baskets.select("basket_id", F.explode("items")), min_baskets)
         .withColumnsRenamed({"item_a": "ingredient_a", "item_b": "ingredient_b"})
         .withColumn("lift", F.col("together") * float(baskets.count()) / by_chance)
     )
@@ -26,7 +26,7 @@ def frequent_sets(
     staged: DataFrame, min_support: Fraction = Fraction(1, 100), min_baskets: int = 20, max_size: int = 4
 ) -> DataFrame:
     """Sets of up to `max_size` ingredients that both a least share and a least number of the baskets hold."""
-    baskets = materialize(row_baskets(staged).withColumn("basket_id", F.monotonically_increasing_id()))
+    baskets = _numbered_baskets(staged)
     total = baskets.count()
     return frequent_itemsets(baskets, max(min_baskets, ceil(min_support * total)), max_size).select(
         F.col("items").alias("ingredients"),
@@ -34,3 +34,7 @@ def frequent_sets(
         "baskets",
         F.try_divide("baskets", F.lit(total)).alias("support"),
     )
+
+
+def _numbered_baskets(staged: DataFrame) -> DataFrame:
+    return materialize(row_baskets(staged).withColumn("basket_id", F.monotonically_increasing_id()))

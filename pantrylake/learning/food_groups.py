@@ -1,45 +1,69 @@
 """Filling in the broad food group from a record's names, ingredients and nutrients.
 
-Naive Bayes needs nothing but counts, so it learns in one pass, gives the same model for any
-partitioning, and takes whatever a record lacks simply as no evidence.
+Naive Bayes needs nothing but counts, so it learns in one pass and takes whatever a record lacks simply as
+no evidence. The model is a table of the groups and terms that occur together, and is applied by a join,
+so it has room for any number of either.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.functions.tags import first_tag, ingredient_set
 from pantrylake.learning.features import is_training_row, nutrient_terms, split_of, text_terms
 from pantrylake.nutrition.facts import with_main_amounts
-from pantrylake.operators.lineage import materialize
+from pantrylake.operators.joins import deal_out, lookup_join
+from pantrylake.operators.lineage import materialize_table
 
-# The model is a table of groups by term buckets. Broad groups are few; rarer first tags are slips of the editors.
-MODEL_GROUPS = 64
-TERM_BUCKETS = 2**16
-
-# Most buckets are empty for most groups, so a whole count added to each would drown the real counts.
+# Most terms never occur with most groups, so a whole count added to each would drown the real counts.
 SMOOTHING = 0.1
 
+# Log-likelihoods are added in whole millionths, so that their sum does not depend on the order of the rows.
+_UNITS = 10**6
+
 
 def classify_food_groups(staged: DataFrame) -> DataFrame:
-    """(barcode, split, food_group, predicted) for every staged row. Without training rows, no prediction."""
+    """(barcode, split, food_group, predicted) for every staged row. Without training rows, no prediction.
+
+    A row gets the likeliest of the groups that it shares a term with, or else the commonest group.
+    """
     food_group = first_tag("food_groups_tags")
     terms = F.concat(text_terms("product_name.text", ingredient_set("ingredients_original_tags")), nutrient_terms())
-    described = with_main_amounts(staged).select(
-        "barcode", split_of(food_group, "barcode").alias("split"), food_group.alias("food_group"), terms.alias("terms")
+    rows = materialize_table(
+        with_main_amounts(staged).select(
+            F.monotonically_increasing_id().alias("row_id"),
+            "barcode",
+            split_of(food_group, "barcode").alias("split"),
+            food_group.alias("food_group"),
+            F.array_distinct(terms).alias("terms"),
+        )
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True)
-    rows = materialize(hashing.transform(described).drop("terms"))
-
     training = rows.where(is_training_row())
-    commonest = training.groupBy("food_group").count().orderBy(F.desc("count"), "food_group").take(MODEL_GROUPS)
-    if not commonest:
-        return rows.drop("features").withColumn("predicted", F.lit(None).cast("string"))
-    groups = F.lit([row["food_group"] for row in commonest])
-    labelled = training.withColumn("label", F.array_position(groups, F.col("food_group")) - 1).where("label >= 0")
-    # Every task sends a whole table of counts to be summed, so there should be no more tasks than cores.
-    labelled = labelled.coalesce(staged.sparkSession.sparkContext.defaultParallelism)
-    scored = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(labelled).transform(rows)
-    predicted = F.get(groups, F.col("prediction").cast("int"))
-    return scored.select("barcode", "split", "food_group", predicted.alias("predicted"))
+    sizes = [F.count("*").alias("rows"), F.sum(F.array_size("terms")).alias("terms")]
+    groups = materialize_table(training.groupBy("food_group").agg(*sizes))
+    commonest = groups.agg(F.min_by("food_group", F.struct(-F.col("rows"), "food_group"))).scalar()
+
+    evidence = lookup_join(rows.select("row_id", F.explode("terms").alias("term")), _model(training, groups), "term")
+    candidates = deal_out(evidence, ["row_id"]).groupBy("row_id").agg(F.collect_list("groups").alias("by_term"))
+    likeliest = (
+        candidates.select("row_id", F.array_size("by_term").alias("known"), F.inline(F.flatten("by_term")))
+        .groupBy("row_id", "food_group")
+        .agg((F.max(F.col("prior") + F.col("known") * F.col("unseen")) + F.sum("gain")).alias("score"))
+        .groupBy("row_id")
+        .agg(F.min_by("food_group", F.struct(-F.col("score"), "food_group")).alias("predicted"))
+    )
+    predicted = F.coalesce("predicted", commonest).alias("predicted")
+    return rows.join(likeliest, "row_id", "left").select("barcode", "split", "food_group", predicted)
+
+
+def _model(training: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each term's `groups`, with the log of their prior, of a term `unseen` there, and this term's `gain` on that."""
+    pairs = training.select("food_group", F.explode("terms").alias("term"))
+    counts = materialize_table(pairs.groupBy("food_group", "term").count())
+    vocabulary = counts.select("term").distinct().count()
+    odds = {
+        "prior": F.col("rows"),
+        "unseen": SMOOTHING / (F.col("terms") + SMOOTHING * vocabulary),
+        "gain": 1 + F.col("count") / SMOOTHING,
+    }
+    entry = F.struct("food_group", *[(F.log(value) * _UNITS).cast("long").alias(name) for name, value in odds.items()])
+    return lookup_join(counts, groups, "food_group").groupBy("term").agg(F.collect_list(entry).alias("groups"))

@@ -25,9 +25,6 @@ MIN_RECIPES = 2
 MIN_GAIN = 0.02
 DAMPING_RECIPES = 10
 
-# A longer list is a pile of dishes under one id. It is dealt into dishes of about this size for learning.
-DISH_SIZE = 32
-
 
 def complete_recipes(recipes: DataFrame, k: int = 10) -> DataFrame:
     """`k` suggestions for every recipe, beside the `hidden` ingredient, if any, by which they can be judged."""
@@ -72,10 +69,8 @@ def suggest_ingredients(sets: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _gains(held: DataFrame, recipe_count: int) -> DataFrame:
-    """(item, companion, gain). An item's gains sum to less than a dish's size, which bounds their number."""
-    dish = F.pmod(F.xxhash64("recipe_id", "item"), F.ceil(F.col("size") / DISH_SIZE))
-    dishes = held.groupBy("recipe_id", dish).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    pairs = frequent_pairs(materialize(dishes.select("items")), MIN_RECIPES)
+    """(item, companion, gain): how much likelier the companion is in recipes with the item, of any length."""
+    pairs = frequent_pairs(held.select("recipe_id", "item"), MIN_RECIPES)
     excess = F.col("together") - F.col("baskets_a") * (F.col("baskets_b") / max(recipe_count, 1))
     directions = [
         F.struct(

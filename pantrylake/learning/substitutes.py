@@ -1,8 +1,8 @@
-"""Ingredients that can stand in for each other: those that keep the same company and are worded alike.
+"""Ingredients that can stand in for each other: those that keep the same company.
 
 An ingredient's company is the mean of the lists that it occurs in, in a space learned from all product
-and recipe lists. Most unmatched ingredients occur only once or twice, which tells little about
-their company, so the letter trigrams of the wording make up the rest of an ingredient's vector.
+and recipe lists. The more lists there are, the more the company decides. One or two tell little, so for
+a rare ingredient, which is often a typo, the letter trigrams of its wording make up the rest.
 """
 
 import numpy as np
@@ -14,7 +14,7 @@ from pantrylake.functions.tags import ingredient_set, recipe_tags
 from pantrylake.functions.text import words
 from pantrylake.ingredients.flatten import INGREDIENT
 from pantrylake.operators.joins import stack
-from pantrylake.operators.latent_space import learn_space, term_buckets
+from pantrylake.operators.latent_space import TERM_BUCKETS, learn_space, term_buckets
 from pantrylake.operators.lineage import materialize
 from pantrylake.operators.neighbours import nearest_neighbours
 from pantrylake.operators.vectors import VECTOR, as_lists, as_matrix, unit_rows, vector_sum
@@ -22,37 +22,47 @@ from pantrylake.operators.vectors import VECTOR, as_lists, as_matrix, unit_rows,
 COMPANY_DIMENSIONS = 32
 WORDING_DIMENSIONS = 128
 
-# The share of a similarity that comes from company; the rest comes from wording.
-COMPANY_SHARE = 0.3
+# For an ingredient in this many lists, company and wording count equally.
+EVEN_LISTS = 4
 
-# A tag that fewer records list is more likely a typo than something to buy.
-MIN_RECORDS = 3
+# A tag that few records list may be a typo itself. Its similarity is damped as if by this many records against it.
+DOUBT_RECORDS = 0.5
 
 
-def embed_ingredients(staged: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Every non-empty ingredient with its unit `vector` and the number of staged rows, `records`, that list it."""
+def embed_ingredients(staged: DataFrame, recipes: DataFrame, width: int = TERM_BUCKETS) -> DataFrame:
+    """Every non-empty ingredient with its `company`, its number of `lists`, and how many of those are `records`."""
     lists = stack(
         [
             staged.select(ingredient_set("ingredients_original_tags").alias("listed"), F.lit(True).alias("is_record")),
             recipes.select(ingredient_set(recipe_tags("ingredients")).alias("listed")),
         ]
     )
-    lists = materialize(lists.withColumn("buckets", term_buckets("listed"))).where(F.array_size("listed") > 0)
-    embedded = lists.withColumn("vector", learn_space(lists, COMPANY_DIMENSIONS).embed("buckets"))
-    ingredients = (
+    lists = materialize(lists.withColumn("buckets", term_buckets("listed", width))).where(F.array_size("listed") > 0)
+    embedded = lists.withColumn("vector", learn_space(lists, COMPANY_DIMENSIONS, width).embed("buckets"))
+    counts = [F.count("*").alias("lists"), F.count("is_record").alias("records")]
+    return (
         embedded.select(F.explode("listed").alias(INGREDIENT), "is_record", "vector")
         .groupBy(INGREDIENT)
-        .agg(F.count("is_record").alias("records"), vector_sum("vector", COMPANY_DIMENSIONS).alias("company"))
+        .agg(vector_sum("vector", COMPANY_DIMENSIONS).alias("company"), *counts)
     )
-    vector = F.arrow_udf(_blend, VECTOR)("company", _trigram_hashes(INGREDIENT))
-    return ingredients.select(INGREDIENT, "records", vector.alias("vector"))
 
 
-def substitutes_for_unmatched(staged: DataFrame, recipes: DataFrame, k: int = 3) -> DataFrame:
+def substitutes_for_unmatched(staged: DataFrame, recipes: DataFrame, k: int = 3, width: int = TERM_BUCKETS) -> DataFrame:
     """(ingredient, place, substitute, similarity): `k` product ingredients for each unmatched recipe ingredient."""
-    ingredients = materialize(embed_ingredients(staged, recipes))
-    unmatched = ingredients.where(F.col("records") == 0).drop("records")
-    stocked = ingredients.where(F.col("records") >= MIN_RECORDS).drop("records")
+    return propose_substitutes(materialize(embed_ingredients(staged, recipes, width)), k)
+
+
+def propose_substitutes(ingredients: DataFrame, k: int) -> DataFrame:
+    """The result of `substitutes_for_unmatched`, from that of `embed_ingredients`."""
+
+    def blended(rows: DataFrame, company_weight: Column, wording_weight: Column) -> DataFrame:
+        parts = ["company", _trigram_hashes(INGREDIENT), company_weight, wording_weight]
+        return rows.select(INGREDIENT, F.arrow_udf(_blend, VECTOR)(*parts))
+
+    lists, records = F.col("lists"), F.col("records")
+    length, trust = F.hypot(lists, F.lit(EVEN_LISTS)), records / (records + DOUBT_RECORDS) / 2**0.5
+    unmatched = blended(ingredients.where(records == 0), lists / length, EVEN_LISTS / length)
+    stocked = blended(ingredients.where(records > 0), trust, trust)
     return nearest_neighbours(unmatched, stocked, k).toDF(INGREDIENT, "place", "substitute", "similarity")
 
 
@@ -61,10 +71,15 @@ def _trigram_hashes(text: str) -> Column:
     return F.transform(F.regexp_extract_all(spaced, F.lit("(?=(...))"), 1), lambda trigram: F.hash(trigram))
 
 
-def _blend(company: pa.Array, trigram_hashes: pa.Array) -> pa.Array:
-    """A trigram adds to the dimension that its hash names, with the hash's sign, so that collisions cancel out."""
+def _blend(company: pa.Array, trigram_hashes: pa.Array, company_weight: pa.Array, wording_weight: pa.Array) -> pa.Array:
+    """Company and wording at the lengths of their weights, and a last dimension that makes up a length of 1.
+
+    A trigram adds to the dimension that its hash names, with the hash's sign, so that collisions cancel out.
+    """
     hashes, rows = trigram_hashes.flatten().to_numpy(), trigram_hashes.value_parent_indices().to_numpy()
     wording = np.zeros((len(company), WORDING_DIMENSIONS), np.float32)
     np.add.at(wording, (rows, hashes % WORDING_DIMENSIONS), np.sign(hashes))
-    parts = [COMPANY_SHARE**0.5 * unit_rows(as_matrix(company)), (1 - COMPANY_SHARE) ** 0.5 * unit_rows(wording)]
-    return as_lists(unit_rows(np.hstack(parts)))
+    weights = np.column_stack([company_weight, wording_weight])
+    rest = np.sqrt(np.maximum(1 - (weights**2).sum(axis=1, keepdims=True), 0))
+    parts = [weights[:, :1] * unit_rows(as_matrix(company)), weights[:, 1:] * unit_rows(wording), rest]
+    return as_lists(np.hstack(parts).astype(np.float32))

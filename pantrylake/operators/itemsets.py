@@ -1,36 +1,45 @@
 """Counting the items that occur together in baskets.
 
-A basket table has `items`, a sorted list without repeats, and is read more than once. Combinations
-are exploded one at a time and summed in the task that made them, so a staple item adds to many
-counters but makes no large group.
+Inputs are read more than once. Combinations are made one at a time and summed in the task that made
+them, so a staple item adds to many counters but makes no large group.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantrylake.operators.joins import deal_out, lookup_join, stack, with_suffix
-from pantrylake.operators.lineage import materialize, materialize_counted
+from pantrylake.operators.joins import TILES, deal_out, lookup_join, stack, tiled_join, with_suffix
+from pantrylake.operators.lineage import materialize, materialize_counted, materialize_table
 
+ITEMS_PER_TILE = 256
 
-def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """(item_a, item_b, together, baskets_a, baskets_b) for items together in at least `min_baskets`, smaller first."""
-    first_items = _first_items(baskets.withColumn("copies", F.lit(1)))
-    singles, _ = _count_frequent(first_items, ["item_1"], min_baskets)
+
+def frequent_pairs(entries: DataFrame, min_baskets: int, items_per_tile: int = ITEMS_PER_TILE) -> DataFrame:
+    """(item_a, item_b, together, baskets_a, baskets_b) for items together in at least `min_baskets`, smaller first.
+
+    `entries` has distinct rows of a basket and one of its items. Rare items are dropped first, and only
+    single entries are shuffled. The pairs of a long basket are made in tiles, by many tasks.
+    """
+    entries = entries.toDF("basket", "item")
+    singles, _ = _count_frequent(entries.withColumn("copies", F.lit(1)), ["item"], min_baskets)
+    kept = materialize_table(lookup_join(entries, singles.select("item"), "item", "left_semi"))
+    tiles = kept.groupBy("basket").agg(F.ceil(F.count("*") / items_per_tile).alias(TILES))
+    kept = lookup_join(kept, materialize_table(tiles.where(F.col(TILES) > 1)), "basket", "left").fillna({TILES: 1})
     pairs = (
-        _extend(first_items, singles, ["item_1"])
-        .groupBy(F.col("item_1").alias("item_a"), F.col("item_2").alias("item_b"))
+        tiled_join(*[with_suffix(kept, side, keep=["basket", TILES]) for side in ("_a", "_b")], "basket")
+        .where(F.col("item_a") < F.col("item_b"))
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") >= min_baskets)
     )
     for side in ("_a", "_b"):
-        pairs = lookup_join(pairs, with_suffix(singles.toDF("item", "baskets"), side), f"item{side}")
+        pairs = lookup_join(pairs, with_suffix(singles, side), f"item{side}")
     return pairs
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """(items, baskets) for every set of up to `max_size` items that at least `min_baskets` baskets hold.
 
-    The baskets need a distinct `basket_id`. Sets grow one item at a time, and only from frequent ones.
+    Baskets have a distinct `basket_id` and sorted, distinct `items`. Sets grow only from frequent ones.
     MLlib's FP-growth has no size limit: one much-copied basket of 40 items would make it list 2^40 sets.
     """
     chosen = ["item_1"]

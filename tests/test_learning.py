@@ -1,6 +1,7 @@
 """The models are judged on rows that they have not learned from, and must cope with awkward and missing rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,18 +9,22 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pantrylake.catalog.staging import read_staged
+from pantrylake.catalog.staging import KEY, read_staged
 from pantrylake.cli import package_queries
 from pantrylake.functions.sql import WITH_CATALOG
 from pantrylake.ingredients.sql import MATCH_THROUGH_SYNONYMS
-from pantrylake.learning import queries
+from pantrylake.learning import queries, substitutes
+from pantrylake.learning.discovery import embed_catalog
 from pantrylake.learning.food_groups import classify_food_groups
-from pantrylake.learning.matcher import judge_reviews
+from pantrylake.learning.matcher import compare_barcodes, describe_barcodes, judge_reviews, train_matcher, with_split
 from pantrylake.learning.nutrient_clusters import PROFILE
 from pantrylake.learning.nutriscore import predict_scores
+from pantrylake.learning.recipe_completion import suggest_ingredients
+from pantrylake.learning.resolution import LINK_PROBABILITY, barcode_profiles, block_pairs, group_barcodes
 from pantrylake.nutrition.sql import NUTRIENT_FACTS
+from pantrylake.operators.neighbours import CELL_SIZE, nearest_neighbours
 from pantrylake.sources.datasets import read_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, table_of, write_dataset
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -43,6 +48,10 @@ def sets_of(statement: str, data_dir: str) -> dict[object, set]:
     return sets
 
 
+def record(code: object, name: str, **columns: object) -> dict:
+    return {"code": str(code), "product_name": [("main", name)], **columns}
+
+
 def f1_score(answers, verdicts) -> float:
     answers, verdicts = np.array(answers, bool), np.array(verdicts, bool)
     return 2 * (answers & verdicts).sum() / (answers.sum() + verdicts.sum())
@@ -95,6 +104,12 @@ def test_every_row_gets_a_training_group_that_test_groups_do_not_affect(spark, o
     assert {row[3] for row in rows_of(classify_food_groups(staged.where(is_test)))} == {None}
 
 
+def test_a_hundred_separable_groups_are_all_learned(spark, tmp_path):
+    products = [record(code, f"kind{code // 10} food", food_groups_tags=[f"g{code // 10}"]) for code in range(1000)]
+    rows = frame_of(queries.classify_food_group(spark, write_dataset(tmp_path, products=products)))
+    assert (rows.predicted == rows.food_group).all() and (rows.split == "test").sum() == 200
+
+
 def test_nutrient_clusters_are_tight_and_settled(spark, data_dir):
     rows = frame_of(queries.cluster_nutrient_profiles(spark, data_dir))
     facts = run_sql(NUTRIENT_FACTS, data_dir).to_pandas()[list(PROFILE)]
@@ -128,6 +143,53 @@ def test_matcher_ignores_the_order_of_codes_and_test_verdicts(spark, odd_dir):
     assert_same_rows(judge_reviews(tampered, products.repartition(3)).drop("same_product"), judged)
 
 
+@pytest.fixture(scope="module")
+def barcodes(spark, sample_dir):
+    return describe_barcodes(read_table(spark, sample_dir, "products"))
+
+
+@pytest.fixture(scope="module")
+def matcher(spark, sample_dir, barcodes):
+    return train_matcher(compare_barcodes(with_split(read_table(spark, sample_dir, "reviewed_pairs")), barcodes))
+
+
+def test_matcher_sees_every_record_brand_and_main_name(spark, matcher, tmp_path):
+    drink = {"brands": "Zeta, Omega", "ingredients_original_tags": ["oats", "water", "salt"], "nutriscore_score": 2}
+    fuller = {"ingredients_original_tags": ["pork"], "food_groups_tags": ["meat"], "nutriments": [("fat", 30.0)]}
+    products = [
+        record("plain", "oat drink", **drink),
+        record("copy", "oat drink", **drink),
+        record("reused", "oat drink", **drink),
+        record("reused", "smoked sausage", brands="Other", nutriscore_score=25, **fuller),
+        record("reordered", "oat drink", **drink | {"brands": "Omega,Zeta"}),
+        record("renamed", "", **drink) | {"product_name": [("main", "drink"), ("main", "oat")]},
+    ]
+    described = describe_barcodes(read_table(spark, write_dataset(tmp_path, products=products), "products"))
+    pairs = table_of(spark, [("plain", product["code"]) for product in products], "code_a string, code_b string")
+    found = dict(rows_of(compare_barcodes(pairs, described).select("code_b", matcher.probability())))
+    assert found["copy"] == found["reordered"] == found["renamed"] > found["reused"] > 0.9
+
+
+def test_no_accepted_pair_of_one_brand_and_name_ends_in_two_products(spark, sample_dir, barcodes, matcher):
+    named = barcodes.records.where("size(name_words) > 0")
+    named = named.select(F.explode("brands").alias("brand"), F.sort_array("name_words").alias("name"), "code")
+    pairs = named.toDF("brand", "name", "code_a").join(named.toDF("brand", "name", "code_b"), ["brand", "name"])
+    judged = compare_barcodes(pairs.where("code_a < code_b"), barcodes)
+    accepted = rows_of(judged.where(matcher.probability() >= LINK_PROBABILITY).select("code_a", "code_b"))
+    products = {barcode: product for barcode, product, _ in rows_of(group_barcodes(barcodes, matcher))}
+    assert len(accepted) > 5000 and all(products[one] == products[other] for one, other in accepted)
+
+
+def test_a_crowded_block_is_split_and_keeps_its_closest_pairs(spark, tmp_path):
+    lists = [[f"item{item}" for item in random.Random(code // 2).sample(range(900), 12)] for code in range(1200)]
+    products = [record(code, "unknown", brands="Acme", ingredients_original_tags=tags) for code, tags in enumerate(lists)]
+    described = describe_barcodes(read_table(spark, write_dataset(tmp_path, products=products), "products"))
+    pairs = block_pairs(described, barcode_profiles(described, most_records=1), block_size=40)
+    pairs = rows_of(pairs.selectExpr("bucket", "int(code_a)", "int(code_b)"))
+    assert max(Counter(bucket for bucket, _, _ in pairs).values()) <= 40 * 41 // 2
+    assert {(code, code + 1) for code in range(0, 1200, 2)} <= {pair[1:] for pair in pairs}
+
+
 def test_resolved_products_beat_the_key(spark, sample_dir):
     reviews, key_score = held_out_reviews(sample_dir)
     products = {row[0]: row[1] for row in rows_of(queries.resolve_products_with_matcher(spark, sample_dir))}
@@ -163,6 +225,36 @@ def test_recipes_get_unseen_suggestions_that_beat_popularity(spark, data_dir, sa
         assert sum(name in suggested[recipe] for recipe, name in hidden.items()) > by_popularity
 
 
+def test_suggestions_draw_on_all_pairs_of_very_long_recipes(spark):
+    feasts = [(recipe, f"feast{item:03d}") for recipe in range(3) for item in range(100)]
+    snacks = [(recipe, f"snack{recipe // 5}x{item}") for recipe in range(100, 300) for item in range(3)]
+    sets = table_of(spark, [*feasts, *snacks, (99, "feast000")], "recipe_id bigint, normalized_ingredient string")
+    suggested = rows_of(suggest_ingredients(sets, k=99).where("recipe_id = 99").select("suggestion"))
+    assert sorted(suggested) == [(f"feast{item:03d}",) for item in range(1, 100)]
+
+
+def test_company_finds_substitutes_that_share_no_spelling_even_if_they_are_rare(spark, tmp_path):
+    draw, stocked, wanted = random.Random(1), ["butter", "lemon", "tofu", "honey"], ["ghee", "yuzu", "paneer", "agave"]
+
+    def dish(kind: int) -> list[str]:
+        return [f"base{kind}x{item}" for item in draw.sample(range(8), 5)]
+
+    lists = [dish(kind) + [stocked[kind]] * (turn <= 5 * kind) for kind in range(4) for turn in range(30)]
+    products = [record(code, "food", ingredients_original_tags=tags) for code, tags in enumerate(lists)]
+    products += [record(name, "decoy", ingredients_original_tags=[name + end]) for name in wanted for end in "sxy"]
+    recipes = [{"id": kind, "ingredients": ",".join([*dish(kind), wanted[kind]])} for kind in range(4) for _ in range(20)]
+    data_dir = write_dataset(tmp_path, products=products, community_recipes=recipes)
+    learned = substitutes.embed_ingredients(read_staged(spark, data_dir), read_table(spark, data_dir, "community_recipes"))
+    learned = learned.where("normalized_ingredient NOT LIKE 'base%'")
+
+    def first_choices(ingredients) -> set[tuple]:
+        return {(row[0], row[2]) for row in rows_of(substitutes.propose_substitutes(ingredients, 1))}
+
+    assert first_choices(learned) == set(zip(wanted, stocked))
+    unlearned = learned.withColumn("company", F.transform("company", lambda value: value - value))
+    assert first_choices(unlearned).isdisjoint(zip(wanted, stocked))
+
+
 def test_substitutes_rediscover_the_synonyms_of_the_taxonomy(spark, sample_dir):
     proposed = {(row[0], row[2]) for row in rows_of(queries.ingredient_substitutes(spark, sample_dir))}
     matches = rows_of(run_sql(MATCH_THROUGH_SYNONYMS, sample_dir))
@@ -195,3 +287,29 @@ def test_every_described_recipe_discovers_ten_products_in_order(spark, odd_dir):
     for _, found in rows.groupby("recipe_id"):
         assert found.logical_product_key.nunique() == 10
         assert found.similarity.is_monotonic_decreasing
+
+
+@pytest.fixture(scope="module")
+def embedded(spark, large_dir):
+    return embed_catalog(read_staged(spark, large_dir), read_table(spark, large_dir, "community_recipes")).checkpoint()
+
+
+@pytest.mark.parametrize("cell_size", [CELL_SIZE, CELL_SIZE // 10])
+def test_search_finds_the_true_neighbours_of_real_embeddings(embedded, cell_size):
+    sought, offered = (embedded.select(owner, "vector").dropna() for owner in ("recipe_id", KEY))
+    found = frame_of(nearest_neighbours(sought, offered, 10, cell_size).where("query % 10 = 0"))
+    recipes, products = frame_of(sought.where("recipe_id % 10 = 0")), frame_of(offered)
+    similarities = np.stack(recipes.vector) @ np.stack(products.vector).T
+    tenth = dict(zip(recipes.recipe_id, np.partition(similarities, -10, axis=1)[:, -10]))
+    assert (found.similarity >= found["query"].map(tenth) - 2e-5).sum() >= 0.95 * 10 * len(recipes)
+
+
+def test_products_that_cooks_find_suitable_lie_closer_to_the_recipe(spark, large_dir, embedded):
+    judged = spark.read.parquet(f"{large_dir}/recipe_judgements.parquet").dropna()
+    judged = judged.join(read_staged(spark, large_dir).select(F.col("barcode").alias("code"), KEY), "code")
+    for owner in ("recipe_id", KEY):
+        judged = judged.join(embedded.select(owner, F.col("vector").alias(f"{owner}_vector")), owner)
+    rows = frame_of(judged)
+    ranks = pd.Series((np.stack(rows.recipe_id_vector) * np.stack(rows[f"{KEY}_vector"])).sum(axis=1)).rank(pct=True)
+    # The chance that a suitable product is closer than an unsuitable one.
+    assert 0.5 + ranks[rows.suits].mean() - ranks[~rows.suits].mean() > 0.75

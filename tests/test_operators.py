@@ -15,7 +15,7 @@ from pantrylake.operators import neighbours
 from pantrylake.operators.as_of import with_next_event
 from pantrylake.operators.components import connected_components
 from pantrylake.operators.edit_distance import close_pairs_between, close_pairs_within
-from pantrylake.operators.itemsets import frequent_itemsets
+from pantrylake.operators.itemsets import frequent_itemsets, frequent_pairs
 from pantrylake.operators.joins import fan_out_join, lookup_join
 from pantrylake.operators.latent_space import learn_space, term_buckets
 from pantrylake.operators.numbering import assign_dense_ids
@@ -221,6 +221,15 @@ def test_frequent_itemsets_stop_at_their_size_despite_a_much_copied_long_basket(
     assert_same_rows(found, [(list(subset), count) for subset, count in counts.items() if count >= 8])
 
 
+def test_all_pairs_of_long_baskets_are_counted_without_shuffling_a_list(spark, draw):
+    baskets = [sorted(draw.sample(range(12), draw.randint(1, 6))) for _ in range(50)] + [list(range(5, 105))] * 2
+    entries = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    singles, pairs = Counter(item for _, item in entries), Counter(p for items in baskets for p in combinations(items, 2))
+    found = frequent_pairs(table_of(spark, entries, "basket int, item int"), 2, items_per_tile=16)
+    assert_same_rows(found, [(*pair, count, *map(singles.get, pair)) for pair, count in pairs.items() if count >= 2])
+    assert "collect_list" not in plan_of(found)
+
+
 def test_latent_space_brings_together_terms_that_share_company(spark, draw):
     topics = [[f"{topic}{number}" for number in range(20)] for topic in ("soup", "cake", "tea")]
     documents = table_of(spark, [(draw.sample(draw.choice(topics), 6),) for _ in range(400)], "terms array<string>")
@@ -232,7 +241,7 @@ def test_latent_space_brings_together_terms_that_share_company(spark, draw):
     assert not nothing.any()
 
 
-@pytest.mark.parametrize(("cell_size", "least_recall"), [(200, 1.0), (20, 0.9), (4, 0.7)])
+@pytest.mark.parametrize(("cell_size", "least_recall"), [(200, 1.0), (20, 0.98), (4, 0.98), (1, 0.98)])
 def test_nearest_neighbours_against_brute_force(spark, monkeypatch, cell_size, least_recall):
     monkeypatch.setattr(neighbours, "TILE_SIZE", 40)
     generator = np.random.default_rng(3)
@@ -240,7 +249,7 @@ def test_nearest_neighbours_against_brute_force(spark, monkeypatch, cell_size, l
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
     queries, items = points[:200], np.vstack([points[200:], np.repeat(points[:1], 700, axis=0)])
     sides = [table_of(spark, enumerate(side.tolist()), "id int, vector array<float>") for side in (queries, items)]
-    found = rows_of(neighbours.nearest_neighbours(*sides, k=3, cell_size=cell_size))
+    found = rows_of(neighbours.nearest_neighbours(*sides, k=3, cell_size=cell_size, recall=least_recall))
 
     similarities = queries.astype(float) @ items.astype(float).T
     nearest = np.argsort(-similarities.round(9), axis=1, kind="stable")[:, :3]
