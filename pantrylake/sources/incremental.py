@@ -3,26 +3,40 @@
 Each batch writes a Parquet folder of its own, named by the batch's number, and readers see only
 folders that are marked complete. A batch that is interrupted therefore leaves no trace in the table,
 one that is run again replaces its own folder, and none rewrites what earlier batches stored.
+
+A table may be divided into *parts* by a whole-number expression, such as a day or a `hash_bucket`. Each
+part of a batch is a subfolder, and a reader that names its parts opens no others.
 """
 
+import json
 import re
+from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pantrylake.errors import MissingTableError
+from pantrylake.errors import InconsistentStoreError, MissingTableError
 from pantrylake.operators.joins import lookup_join, stack
 from pantrylake.sources import files
 from pantrylake.sources.store import Store
 
 IS_DELETED = "is_deleted"
 SNAPSHOT_EVERY = 16
+BUCKETS = 16
 
 # Spark writes this file last, so a folder without it is the remains of an interrupted write.
 _MARKER = "_SUCCESS"
 _FOLDER = re.compile(rf"(.*/(batch|snapshot)-(\d+))/{_MARKER}")
+_PART = "part"
+# Gives the schema of a table in parts, whose empty batches have no file, and the expression that divides it.
+_LAYOUT = "_LAYOUT.json"
+
+
+def hash_bucket(column: str, buckets: int) -> Column:
+    """Which of so many parts a row belongs to by a column's value."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
 
 
 class _Folder(NamedTuple):
@@ -32,11 +46,20 @@ class _Folder(NamedTuple):
 
 
 class _BatchedTable:
-    def __init__(self, store: Store, name: str):
+    def __init__(self, store: Store, name: str, part: Column | None = None):
         self.spark = store.spark
         self.name = name
         self.path = store.path(name)
+        self.part = part
         self._schema: StructType | None = None
+        if layout := json.loads(files.read_note(self.spark, f"{self.path}/{_LAYOUT}") or "{}"):
+            if part is not None and layout["part"] != str(part):
+                raise InconsistentStoreError(f"{name} is divided by {layout['part']}, not by {part}")
+            self._schema = StructType.fromJson(layout["schema"])
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that the rows would belong to."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any batch, or any with a number below `before`, has been stored."""
@@ -59,14 +82,24 @@ class _BatchedTable:
 
     def _write(self, rows: DataFrame, kind: str, batch_no: int) -> str:
         path = f"{self.path}/{kind}-{batch_no:09d}"
-        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        writer = rows.write
+        if self.part is not None:
+            if not files.exists(self.spark, note := f"{self.path}/{_LAYOUT}"):
+                layout = {"part": str(self.part), "schema": rows.schema.jsonValue()}
+                files.write_note(self.spark, note, json.dumps(layout))
+            writer = rows.withColumn(_PART, self.part).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.options(partitionOverwriteMode="static", **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": True})
+        writer.mode("overwrite").parquet(path)
         self._schema = rows.schema
         return path
 
-    def _scan(self, *paths: str) -> DataFrame:
+    def _scan(self, *paths: str, parts: Collection[int] | None = None) -> DataFrame:
         if self._schema is None:
             self._schema = self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        if parts is not None:
+            stored = (found for path in paths for found in files.find(self.spark, f"{path}/{_PART}=*"))
+            paths = [found for found in stored if int(found.rpartition("=")[2]) in parts]
+        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class AppendTable(_BatchedTable):
@@ -76,9 +109,9 @@ class AppendTable(_BatchedTable):
         """Store the rows as the given batch, or as the next one, and return them as stored."""
         return self._scan(self._write(rows, "batch", self.next_batch_no() if batch_no is None else batch_no))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those with a number below `before`."""
-        return self._scan(*[folder.path for folder in self._stored_folders(before)])
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of those with a number below `before`; in all parts, or in the given ones."""
+        return self._scan(*[folder.path for folder in self._stored_folders(before)], parts=parts)
 
 
 class KeyedTable(_BatchedTable):
@@ -86,10 +119,13 @@ class KeyedTable(_BatchedTable):
 
     A batch stores only its changes, and reading lays them over the last snapshot. After
     `snapshot_every` batches the result is stored as a new snapshot, which bounds the cost of reading.
+    A `part` must follow from the key.
     """
 
-    def __init__(self, store: Store, name: str, key: str, snapshot_every: int = SNAPSHOT_EVERY):
-        super().__init__(store, name)
+    def __init__(
+        self, store: Store, name: str, key: str, snapshot_every: int = SNAPSHOT_EVERY, part: Column | None = None
+    ):
+        super().__init__(store, name, part)
         self.key = key
         self.snapshot_every = snapshot_every
 
@@ -114,20 +150,21 @@ class KeyedTable(_BatchedTable):
         emptied = lookup_join(keys, rows.select(self.key).distinct(), self.key, "left_anti")
         return self.merge(stack([rows, emptied.withColumn(IS_DELETED, F.lit(True))]), batch_no)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the batch with that number."""
-        return self.read_with_deleted(before).where(~F.col(IS_DELETED)).drop(IS_DELETED)
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those before the batch with that number; in all parts, or in the given ones."""
+        return self.read_with_deleted(before, parts).where(~F.col(IS_DELETED)).drop(IS_DELETED)
 
-    def read_with_deleted(self, before: int | None = None) -> DataFrame:
+    def read_with_deleted(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
         """As `read`, with the `IS_DELETED` column and the rows that record deletions."""
-        base, *later = self._live_folders(before)
+        batches = {folder.batch_no: self._scan(folder.path, parts=parts) for folder in self._live_folders(before)}
+        (_, base), *later = batches.items()
         if not later:
-            return self._scan(base.path)
-        changes = stack(self._scan(folder.path).withColumn("_batch_no", F.lit(folder.batch_no)) for folder in later)
+            return base
+        changes = stack(rows.withColumn("_batch_no", F.lit(batch_no)) for batch_no, rows in later)
         newest = changes.groupBy(self.key).agg(F.max("_batch_no").alias("_batch_no"))
         if len(later) > 1:
             changes = lookup_join(changes, newest, [self.key, "_batch_no"], "left_semi")
-        untouched = lookup_join(self._scan(base.path), newest, self.key, "left_anti")
+        untouched = lookup_join(base, newest, self.key, "left_anti")
         return untouched.unionByName(changes.drop("_batch_no"))
 
     def _live_folders(self, before: int | None) -> list[_Folder]:

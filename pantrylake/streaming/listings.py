@@ -1,5 +1,7 @@
 """Barcodes that stores offer but the catalogue lacks, and whether the change feed soon supplies them."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,11 +11,13 @@ from pantrylake.catalog.edits import is_upsert
 from pantrylake.functions.barcodes import barcode_number
 from pantrylake.operators.as_of import with_next_event
 from pantrylake.operators.joins import lookup_join, stack
-from pantrylake.sources.incremental import AppendTable, KeyedTable
+from pantrylake.sources.incremental import BUCKETS, AppendTable, KeyedTable, hash_bucket
 from pantrylake.sources.store import Store
-from pantrylake.streaming.job import StreamingJob
+from pantrylake.streaming.job import StreamingJob, cached
 
 _SIGHTING = ("listing_id", "store", "barcode")
+_HOUR_MICROS = 3600 * 10**6
+_WEEK_MICROS = 7 * 24 * _HOUR_MICROS
 
 
 class UnknownBarcodeWatch(StreamingJob):
@@ -22,20 +26,31 @@ class UnknownBarcodeWatch(StreamingJob):
     An outer join of the two streams would need watermarks, which drop late rows and withhold the
     last sightings, and it would pair all sightings of a barcode with all its edits. So both feeds
     go into one log of events, and a batch answers again for the barcodes and weeks that it has news of.
+
+    The log is divided by week. The dump's barcodes are stored once, in `buckets`, and a batch reads only
+    the buckets and weeks that concern it. To watch against a newer dump, start on a new store.
     """
 
     table = tables.UNKNOWN_BARCODES
 
     def __init__(
-        self, store: Store, listings: DataFrame, edits: DataFrame, products: DataFrame, within_hours: int = 14 * 24
+        self,
+        store: Store,
+        listings: DataFrame,
+        edits: DataFrame,
+        products: DataFrame,
+        within_hours: int = 14 * 24,
+        buckets: int = BUCKETS,
     ):
         super().__init__(store)
         self.listings = listings
         self.edits = edits
-        self.known = products.select(barcode_number("code").alias("number")).distinct()
-        # Hours of elapsed time; a day-time interval would follow the session's clock changes.
-        self.wait = F.make_interval(hours=F.lit(within_hours))
-        self.events = AppendTable(store, tables.BARCODE_EVENTS)
+        self.known = AppendTable(store, tables.KNOWN_BARCODES, hash_bucket("number", buckets))
+        if not self.known.exists():
+            self.known.append(products.select(barcode_number("code").alias("number")).distinct())
+        # Elapsed time; a day-time interval would follow the session's clock changes.
+        self.wait = within_hours * _HOUR_MICROS
+        self.events = AppendTable(store, tables.BARCODE_EVENTS, F.floor(F.unix_micros("time") / _WEEK_MICROS))
         self.sightings = KeyedTable(store, self.table, "listing_id")
 
     def writer(self) -> DataStreamWriter:
@@ -48,15 +63,19 @@ class UnknownBarcodeWatch(StreamingJob):
 
     def apply(self, events: DataFrame, batch_no: int) -> None:
         """Log the batch's events and store the answers that they may change. A redelivery only repeats an answer."""
-        logged = self.events.append(lookup_join(events, self.known, "number", "left_anti"), batch_no)
-        time, is_sighting = F.col("time"), F.isnotnull("listing_id")
-        span = logged.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
+        with cached(events):
+            known = self.known.read(parts=self.known.parts_of(events))
+            logged = self.events.append(lookup_join(events, known, "number", "left_anti"), batch_no)
 
-        nearby = self.events.read().where(time.between(first - self.wait, last + self.wait))
+        # News may concern sightings up to one wait earlier, whose answers may lie up to one wait after those.
+        is_sighting, reach = F.isnotnull("listing_id"), ceil(self.wait / _WEEK_MICROS)
+        news = self.events.parts_of(logged)
+        asked = {week - back for week in news for back in range(reach + 1)}
+        nearby = self.events.read(parts={week + ahead for week in asked for ahead in range(reach + 1)})
         history = lookup_join(nearby, logged.select("number").distinct(), "number", "left_semi")
-        sightings = history.where(is_sighting & (time <= last)).distinct().withColumnRenamed("time", "seen_at")
+        sightings = history.where(is_sighting & self.events.part.isin(asked)).distinct()
+        sightings = sightings.withColumnRenamed("time", "seen_at")
         upserts = history.where(~is_sighting).withColumnRenamed("time", "edited_at")
         answered = with_next_event(sightings, upserts, "number", "seen_at", "edited_at")
-        added_at = F.when(F.col("edited_at") <= F.col("seen_at") + self.wait, F.col("edited_at"))
+        added_at = F.when(F.unix_micros("edited_at") <= F.unix_micros("seen_at") + self.wait, F.col("edited_at"))
         self.sightings.merge(answered.select(*_SIGHTING, "seen_at", added_at.alias("added_at")), batch_no)

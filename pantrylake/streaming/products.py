@@ -10,8 +10,8 @@ from pantrylake.catalog.logical import group_products, score_variants
 from pantrylake.catalog.staging import KEY
 from pantrylake.functions.names import key_of, main_names
 from pantrylake.functions.text import normalize
-from pantrylake.operators.joins import lookup_join
-from pantrylake.sources.incremental import IS_DELETED, KeyedTable
+from pantrylake.operators.joins import lookup_join, stack
+from pantrylake.sources.incremental import BUCKETS, IS_DELETED, KeyedTable, hash_bucket
 from pantrylake.sources.store import Store
 from pantrylake.streaming.job import StreamingJob
 
@@ -21,14 +21,18 @@ class LogicalProductTracking(StreamingJob):
 
     The stream's state holds each barcode's latest edit. A minimum cannot be taken back when a barcode
     leaves, so the products that a batch's barcodes left or joined are grouped afresh, and no others.
+
+    One table tells a barcode's keys and another a key's staged rows. Both are kept in `buckets`, a number
+    that is fixed for the life of the store, and a batch reads only the buckets of its own barcodes and keys.
     """
 
     table = tables.EDITED_PRODUCTS
 
-    def __init__(self, store: Store, edits: DataFrame):
+    def __init__(self, store: Store, edits: DataFrame, buckets: int = BUCKETS):
         super().__init__(store)
         self.edits = edits
-        self.barcodes = KeyedTable(store, tables.EDITED_BARCODES, "code")
+        self.keys = KeyedTable(store, tables.EDITED_BARCODE_KEYS, "code", part=hash_bucket("code", buckets))
+        self.members = KeyedTable(store, tables.EDITED_PRODUCT_MEMBERS, "membership", part=hash_bucket(KEY, buckets))
         self.products = KeyedTable(store, self.table, KEY)
 
     def writer(self) -> DataStreamWriter:
@@ -48,12 +52,15 @@ class LogicalProductTracking(StreamingJob):
             normalize("name").alias("normalized_product_name"),
             "nutriscore",
         )
-        changes = self.barcodes.merge(staged.withColumn(IS_DELETED, F.col(KEY).isNull()), batch_no)
-
-        touched = changes.select(KEY).dropna()
-        if self.barcodes.exists(before=batch_no):
-            former = self.barcodes.read(before=batch_no).join(changes, "code", "left_semi")
-            touched = touched.union(former.select(KEY))
-        touched = touched.distinct()
-        members = lookup_join(self.barcodes.read(), touched, KEY, "left_semi")
+        changes = self.keys.merge(staged.withColumn(IS_DELETED, F.col(KEY).isNull()), batch_no)
+        joining, codes, membership = changes.dropna(subset=KEY), changes.select("code"), F.struct(KEY, "code")
+        if not self.keys.exists(before=batch_no):
+            self.members.merge(joining.withColumn("membership", membership), batch_no)
+            self.products.merge(group_products(joining, score_variants()), batch_no)
+            return
+
+        former = self.keys.read(before=batch_no, parts=self.keys.parts_of(codes)).join(codes, "code", "left_semi")
+        moves = stack([joining, former.select("code", KEY, F.lit(True).alias(IS_DELETED))])
+        touched = self.members.merge(moves.withColumn("membership", membership), batch_no).select(KEY).distinct()
+        members = lookup_join(self.members.read(parts=self.members.parts_of(touched)), touched, KEY, "left_semi")
         self.products.replace_keys(touched, group_products(members, score_variants()), batch_no)

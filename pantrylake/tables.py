@@ -14,7 +14,9 @@ PRODUCT_INGREDIENTS = "staging_layer.product_ingredient_mapping"
 COMMUNITY_INGREDIENTS = "staging_layer.community_recipe_ingredients"
 CURRENT_RECIPE_INGREDIENTS = "staging_layer.current_recipe_ingredients"
 STAGED_EDITS = "staging_layer.edits"
-EDITED_BARCODES = "staging_layer.edited_barcodes"
+EDITED_BARCODE_KEYS = "staging_layer.edited_barcode_keys"
+EDITED_PRODUCT_MEMBERS = "staging_layer.edited_product_members"
+KNOWN_BARCODES = "staging_layer.known_barcode_numbers"
 DAILY_INGREDIENTS = "staging_layer.daily_ingredient_counts"
 BARCODE_EVENTS = "staging_layer.unknown_barcode_events"
 

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pantrylake import schemas
-from pantrylake.errors import ForeignFolderError, InputError, MissingTableError, NameTakenError
+from pantrylake.errors import ForeignFolderError, InconsistentStoreError, InputError, MissingTableError, NameTakenError
 from pantrylake.session import SHARED_FOLDER_SETTING, scratch_path, shared_folder
 from pantrylake.sources.datasets import read_parquet, read_product_dump, read_table, table_path
 from pantrylake.sources.incremental import IS_DELETED, AppendTable, KeyedTable
@@ -207,6 +207,18 @@ def test_keyed_table_follows_a_dictionary_through_merges_and_snapshots(spark, st
     assert len(list(Path(table.path).glob("snapshot-*"))) == 3
 
 
+def test_a_table_in_parts_is_read_by_part_and_refuses_another_division(spark, store):
+    def numbers(buckets: int) -> AppendTable:
+        return AppendTable(store, "layer.numbers", F.col("id") % buckets)
+
+    assert numbers(4).append(spark.range(0)).isEmpty() and numbers(4).read().columns == ["id"]
+    numbers(4).append(spark.range(7))
+    assert_same_rows(numbers(4).read(parts=numbers(4).parts_of(spark.range(9, 11))), zip([1, 2, 5, 6]))
+    assert numbers(4).read(parts=[]).isEmpty()
+    with pytest.raises(InconsistentStoreError, match="is divided by"):
+        numbers(5)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or shared_folder(spark)
     assert folder.rstrip("/") in scratch_path(spark, "table")
