@@ -8,7 +8,8 @@ from pantrylake.catalog.staging import KEY, keyed
 from pantrylake.functions.measures import or_zero
 from pantrylake.functions.tags import ingredient_set
 from pantrylake.functions.text import trim_spaces
-from pantrylake.operators.lineage import materialize
+from pantrylake.operators.joins import lookup_join
+from pantrylake.operators.lineage import materialize, materialize_table
 from pantrylake.operators.numbering import assign_dense_ids
 
 
@@ -50,8 +51,8 @@ def group_consistency(staged: DataFrame) -> DataFrame:
 def golden_records(staged: DataFrame) -> DataFrame:
     """One record per logical product: commonest spellings, latest score, all barcodes, majority ingredients.
 
-    Each row votes for its brand, name, barcode and ingredients. The votes are counted by value,
-    which spreads a huge product over all tasks, and only its different values meet in its record.
+    Each row votes for its brand, name and ingredients. The votes are counted by value, which spreads a huge
+    product over all tasks, and each task passes on only its winners. The parts are then joined, one row a key.
     """
     rows = materialize(
         keyed(staged).select(
@@ -60,7 +61,7 @@ def golden_records(staged: DataFrame) -> DataFrame:
             "last_modified",
             F.array(trim_spaces("brands")).alias("brands"),
             F.array(trim_spaces("main_product_name")).alias("names"),
-            F.array("barcode").alias("barcodes"),
+            "barcode",
             _ingredients(),
         )
     )
@@ -68,8 +69,8 @@ def golden_records(staged: DataFrame) -> DataFrame:
     recency = F.when(score.isNotNull(), F.struct("last_modified", -score.cast("long")))
     products = rows.groupBy(KEY).agg(F.max_by(score, recency).alias("nutriscore"), _listed_rows())
     products = assign_dense_ids(products, PRODUCT_ID, order=[KEY])
-    votes = (
-        rows.unpivot(KEY, ["brands", "names", "barcodes", "ingredients"], "field", "values")
+    votes = materialize_table(
+        rows.unpivot(KEY, ["brands", "names", "ingredients"], "field", "values")
         .select(KEY, "field", F.explode("values").alias("value"))
         .groupBy(KEY, "field", "value")
         .agg(F.count("*").alias("votes"))
@@ -78,21 +79,17 @@ def golden_records(staged: DataFrame) -> DataFrame:
     def commonest(field: str) -> Column:
         return F.min(F.when(F.col("field") == field, F.struct(-F.col("votes"), "value")))["value"]
 
-    def all_with(field: str, least_votes: Column) -> Column:
-        chosen = (F.col("field") == field) & (F.col("votes") >= least_votes)
-        return F.sort_array(F.collect_list(F.when(chosen, F.col("value"))))
+    spellings = votes.groupBy(KEY).agg(commonest("brands").alias("display_brand"), commonest("names").alias("display_name"))
+    mentions = lookup_join(votes.where(F.col("field") == "ingredients"), products.select(KEY, "listed_rows"), KEY)
+    majority = _listed(mentions.where(2 * F.col("votes") > F.col("listed_rows")), "value", "ingredients")
+    barcodes = _listed(rows.select(KEY, "barcode").distinct(), "barcode", "barcodes")
+    records = products.join(spellings, KEY).join(barcodes, KEY).join(majority, KEY, "left")
+    ingredients = F.coalesce("ingredients", F.array()).alias("ingredients")
+    return records.select(PRODUCT_ID, KEY, "display_brand", "display_name", "nutriscore", "barcodes", ingredients)
 
-    return (
-        votes.join(products, KEY)
-        .groupBy(PRODUCT_ID, KEY)
-        .agg(
-            commonest("brands").alias("display_brand"),
-            commonest("names").alias("display_name"),
-            F.max("nutriscore").alias("nutriscore"),
-            all_with("barcodes", F.lit(1)).alias("barcodes"),
-            all_with("ingredients", F.floor(F.col("listed_rows") / 2) + 1).alias("ingredients"),
-        )
-    )
+
+def _listed(rows: DataFrame, column: str, name: str) -> DataFrame:
+    return rows.groupBy(KEY).agg(F.sort_array(F.collect_list(column)).alias(name))
 
 
 def _ingredients() -> Column:

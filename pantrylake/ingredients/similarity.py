@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from pantrylake.catalog.logical import group_products, worst_score
 from pantrylake.catalog.staging import KEY
 from pantrylake.ingredients.flatten import product_sets
-from pantrylake.operators.joins import lookup_join
-from pantrylake.operators.lineage import materialize
+from pantrylake.operators.joins import lookup_join, stack
+from pantrylake.operators.lineage import materialize, materialize_table
 from pantrylake.operators.ranking import top_per_group
-from pantrylake.operators.set_similarity import BUCKET_SIZE, similar_sets
+from pantrylake.operators.set_similarity import BUCKET_SIZE, fold_sets, similar_sets
 
 # Shorter ingredient lists coincide by chance.
 MIN_INGREDIENTS = 5
 
+# Alternatives are first sought at this similarity, at which near copies have few candidates and yet find enough.
+CLOSE_SIMILARITY = 0.8
+
 
 def near_duplicates(staged: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every pair of logical products whose similarity reaches the threshold, the smaller key first."""
@@ -30,23 +33,30 @@ def healthier_alternatives(
 
     Products with the same ingredients and score have the same alternatives, and only their `k`
     smallest keys can be anyone's alternative. So the ranking is done once per class and score, and
-    never meets the full list of copies. `bucket_size` affects only the cost.
+    never meets the full list of copies. Close alternatives are sought first, and only products that do
+    not have `k` of those go on to the wider search. `bucket_size` affects only the cost.
     """
     scores = materialize(group_products(staged, worst_score()).select(KEY, "worst_score").dropna())
-    sets = lookup_join(product_sets(staged), scores, KEY, "left_semi")
-    similar = similar_sets(sets, threshold, MIN_INGREDIENTS, bucket_size, shortlist=partial(_unbeaten, scores, k))
-    products = materialize(lookup_join(similar.members.toDF(KEY, "set_class"), scores, KEY))
+    sets = fold_sets(lookup_join(product_sets(staged), scores, KEY, "left_semi"), threshold, MIN_INGREDIENTS)
+    products = materialize_table(lookup_join(sets.members.toDF(KEY, "set_class"), scores, KEY))
     standing = ["set_class", "worst_score"]
-
     offers = top_per_group(products, standing, [KEY], k).select(KEY, *standing)
-    options = lookup_join(
-        lookup_join(similar.neighbours(), products.select(*standing).distinct(), "set_class"),
-        offers.toDF("alternative_key", "other_class", "other_score"),
-        "other_class",
-    ).where(F.col("other_score") < F.col("worst_score"))
-    best = top_per_group(options, standing, [F.desc("similarity"), "alternative_key"], k)
-    gain = F.try_subtract("worst_score", "other_score")
-    return lookup_join(products, best, standing).select(KEY, "alternative_key", "similarity", gain.alias("score_gain"))
+    offers = offers.toDF("alternative_key", "other_class", "other_score")
+
+    best_score = products.agg(F.min("worst_score")).first()[0]
+    seeking, rankings = products.where(F.col("worst_score") > best_score).select(*standing).distinct(), []
+    for level in sorted({max(CLOSE_SIMILARITY, threshold), threshold}, reverse=True):
+        seekers = materialize_table(seeking.select("set_class").distinct()) if rankings else None
+        similar = sets.similar(level, bucket_size=bucket_size, shortlist=partial(_unbeaten, scores, k), seekers=seekers)
+        options = lookup_join(lookup_join(similar.neighbours(), seeking, "set_class"), offers, "other_class")
+        options = options.where(F.col("other_score") < F.col("worst_score"))
+        best = materialize_table(top_per_group(options, standing, [F.desc("similarity"), "alternative_key"], k))
+        served = best.where(F.col("place") == k).select(*standing)
+        rankings.append(best if level == threshold else best.join(served, standing, "left_semi"))
+        seeking = seeking.join(served, standing, "left_anti")
+
+    gain = F.try_subtract("worst_score", "other_score").alias("score_gain")
+    return lookup_join(products, stack(rankings), standing).select(KEY, "alternative_key", "similarity", gain)
 
 
 def _unbeaten(scores: DataFrame, k: int, ties: DataFrame) -> DataFrame:

@@ -56,42 +56,77 @@ class SimilarSets(NamedTuple):
         )
 
 
-def similar_sets(
-    items: DataFrame,
-    threshold: float,
-    min_size: int,
-    bucket_size: int = BUCKET_SIZE,
-    shortlist: Transform | None = None,
-) -> SimilarSets:
-    """All pairs of sets with at least `min_size` items whose similarity reaches the threshold.
+class FoldedSets(NamedTuple):
+    """`classes` of sets that no other set can tell apart, with an `id`, and their `members` as (owner, set_class)."""
 
-    `items` holds distinct rows of two columns: a set's owner and one of its items.
+    classes: DataFrame
+    members: DataFrame
+    min_size: int
+
+    def candidates(
+        self,
+        threshold: float,
+        bucket_size: int = BUCKET_SIZE,
+        shortlist: Transform | None = None,
+        seekers: DataFrame | None = None,
+    ) -> DataFrame:
+        """The pairs that `similar` looks at: those that share a bucket, once for each."""
+        least = _exact(threshold)
+        members = _first_buckets(self.classes, least)
+        return candidate_pairs(
+            members if seekers is None else _with_a_seeker(members, seekers),
+            split=lambda crowd: _by_next_item(lookup_join(crowd, self.classes.select("id", "items"), "id")),
+            can_split=F.col("depth") < min(_MAX_DEPTH, ceil(_share_of_smaller(least) * self.min_size)),
+            bucket_size=bucket_size,
+            leaders=partial(_leaders, self.classes, self.members.toDF("owner", "id"), shortlist) if shortlist else None,
+        )
+
+    def similar(self, threshold: float, **options: object) -> SimilarSets:
+        """The pairs whose similarity reaches a threshold, which is no lower than that given to `fold_sets`.
+
+        A mass of near copies has quadratically many pairs. A caller that only ranks each set's partners has
+        two ways to avoid them. `shortlist` is given rows with an `owner` and a `tie`, where the owners of one
+        tie can stand in for each other as partners, and returns the rows that the ranking may prefer.
+        `seekers` is a column of the classes that still need partners; pairs without one are left out.
+        """
+        pairs = self.candidates(threshold, **options).where(_may_be_similar(_exact(threshold)))
+        pairs = pairs.select("id_a", "id_b").distinct().union(self.classes.where("owners > 1").select("id", "id"))
+        return SimilarSets(self.members, _measured(pairs, self.classes).where(F.col("similarity") >= threshold))
+
+
+def fold_sets(items: DataFrame, threshold: float, min_size: int) -> FoldedSets:
+    """The sets with at least `min_size` items that might have a partner at the threshold, ready to be searched.
 
-    A mass of near copies has quadratically many pairs. A caller that only ranks each set's partners
-    avoids them with `shortlist`. It is given rows with an `owner` and a `tie`, where the owners of one
-    tie can stand in for each other as partners, and returns the rows that its ranking may prefer.
+    `items` holds distinct rows of two columns: a set's owner and one of its items.
     """
     if not 0 < threshold <= 1 or min_size < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and min_size at least 1")
-    least = Fraction(threshold).limit_denominator(10_000)
-    sets = materialize(_fingerprinted(materialize(items.toDF("owner", "item")), least, min_size))
+    sets = materialize(_fingerprinted(materialize(items.toDF("owner", "item")), _exact(threshold), min_size))
     classes = materialize(
         sets.groupBy("fingerprint", "items", "size")
         .agg(F.count("*").alias("owners"))
         .withColumn("id", F.monotonically_increasing_id())
     )
     members = lookup_join(sets, classes.select("fingerprint", "id"), "fingerprint").select("owner", "id")
+    return FoldedSets(classes, members.toDF("owner", "set_class"), min_size)
 
-    sharing_a_bucket = candidate_pairs(
-        _first_buckets(classes, least),
-        split=lambda crowd: _by_next_item(lookup_join(crowd, classes.select("id", "items"), "id")),
-        can_split=F.col("depth") < min(_MAX_DEPTH, ceil(_share_of_smaller(least) * min_size)),
-        bucket_size=bucket_size,
-        leaders=partial(_leaders, classes, members, shortlist) if shortlist else None,
-    )
-    candidates = sharing_a_bucket.where(_may_be_similar(least)).select("id_a", "id_b").distinct()
-    pairs = _measured(candidates.union(classes.where(F.col("owners") > 1).select("id", "id")), classes)
-    return SimilarSets(members.toDF("owner", "set_class"), pairs.where(F.col("similarity") >= threshold))
+
+def similar_sets(items: DataFrame, threshold: float, min_size: int, **options: object) -> SimilarSets:
+    """All pairs of sets whose similarity reaches the threshold; see `fold_sets` and `FoldedSets.similar`."""
+    return fold_sets(items, threshold, min_size).similar(threshold, **options)
+
+
+def _exact(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _with_a_seeker(members: DataFrame, seekers: DataFrame) -> DataFrame:
+    """Each bucket as two: one in which seekers probe for anyone, and one in which the others probe for seekers."""
+    marked = lookup_join(members, seekers.toDF("id").withColumn("seeks", F.lit(True)), "id", "left")
+    seeks = F.col("seeks").isNotNull()
+    twins = F.when(F.col(IS_PROBE), F.array(seeks)).otherwise(F.array_distinct(F.array(F.lit(True), ~seeks)))
+    doubled = marked.withColumn("twin", F.explode(twins))
+    return doubled.withColumn(BUCKET, F.xxhash64(BUCKET, "twin")).drop("seeks", "twin")
 
 
 def _fingerprinted(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:

@@ -73,7 +73,10 @@ class SlicedWindow(NamedTuple):
             totals.append(aggregate(running.value).alias(name))
             carried.append(aggregate(name).over(_frame(self.group, [SLICE], running.looks_ahead)).alias(name))
         slices = F.count("*").over(Window.partitionBy(*self.group)).alias("_slices")
-        summaries = sliced.groupBy(SLICE, *self.group).agg(*totals)
+        group = F.struct(*self.group)
+        edges = sliced.groupBy(SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+        outer = sliced.join(F.broadcast(edges), SLICE).where((group == F.col("_first")) | (group == F.col("_last")))
+        summaries = outer.groupBy(SLICE, *self.group).agg(*totals)
         return summaries.select(SLICE, *self.group, slices, *carried).where(F.col("_slices") > 1).drop("_slices")
 
 
