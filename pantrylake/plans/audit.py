@@ -9,7 +9,7 @@ from pantrylake import tables
 from pantrylake.catalog.logical import PRODUCT_ID
 from pantrylake.catalog.staging import KEY
 from pantrylake.functions.measures import or_zero
-from pantrylake.operators.joins import stack
+from pantrylake.operators.joins import lookup_join, stack
 from pantrylake.sources.store import Store
 
 
@@ -40,3 +40,14 @@ def product_row_counts(store: Store) -> DataFrame:
     counted = store.read(tables.LOGICAL_PRODUCTS).join(mapped, PRODUCT_ID, "left")
     counts = [or_zero("mapped").alias("mapped_rows"), or_zero("matched").alias("match_rows")]
     return counted.select(PRODUCT_ID, KEY, "barcode_count", *counts)
+
+
+def record_row_counts(store: Store) -> DataFrame:
+    """Every stored staged row with the logical product that it is mapped to, and its ingredient and match rows."""
+    records = store.read(tables.BARCODES).select("record_id", "barcode")
+    for name, table in {"ingredient_rows": tables.PRODUCT_INGREDIENTS, "match_rows": tables.INGREDIENT_MATCHES}.items():
+        counts = store.read(table).groupBy("record_id").agg(F.count("*").alias(name))
+        records = records.join(counts, "record_id", "left").withColumn(name, or_zero(name))
+    mapped = records.join(store.read(tables.PRODUCT_BARCODES).drop("barcode"), "record_id", "left")
+    described = lookup_join(mapped, store.read(tables.LOGICAL_PRODUCTS), PRODUCT_ID, "left")
+    return described.select("record_id", "barcode", KEY, "barcode_count", "ingredient_rows", "match_rows")

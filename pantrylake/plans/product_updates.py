@@ -32,14 +32,14 @@ def current_products(store: Store, dump: DataFrame) -> KeyedTable:
     """The stored table of product records, which starts as the dump if the store does not have it yet."""
     table = KeyedTable(store, tables.CURRENT_PRODUCTS, "code")
     if not table.exists():
-        table.load(_unedited(dump))
+        table.load(unedited(dump))
     return table
 
 
 def merge_edits(table: KeyedTable, batches: Iterable[DataFrame]) -> DataFrame:
     """Merge batches of edits into the stored records, committing each on its own, and return the records."""
     for edits in batches:
-        table.merge(_changes(table.read_with_deleted(), edits))
+        table.merge(effective_edits(table.read_with_deleted(), edits))
     return table.read()
 
 
@@ -54,8 +54,8 @@ def by_arrival(edits: DataFrame, batches: int) -> list[DataFrame]:
 
 def apply_edits(dump: DataFrame, edits: DataFrame) -> DataFrame:
     """The records that `merge_edits` would leave, worked out without storing them."""
-    records = _unedited(dump)
-    changes = materialize_table(_changes(records, edits))
+    records = unedited(dump)
+    changes = materialize_table(effective_edits(records, edits))
     untouched = lookup_join(records, changes.select("code"), "code", "left_anti")
     return untouched.unionByName(changes.where(~F.col(IS_DELETED)).drop(IS_DELETED))
 
@@ -86,11 +86,12 @@ def refresh_logical_products(table: KeyedTable, records: DataFrame) -> DataFrame
     return report
 
 
-def _unedited(dump: DataFrame) -> DataFrame:
+def unedited(dump: DataFrame) -> DataFrame:
+    """The dump's records with their `VERSION`."""
     return dump.select(*schemas.RAW_PRODUCTS, "last_modified", F.lit(None).cast("long").alias("edit_id"))
 
 
-def _changes(stored: DataFrame, edits: DataFrame) -> DataFrame:
+def effective_edits(stored: DataFrame, edits: DataFrame) -> DataFrame:
     """The latest edit of each code as a record or a deletion, unless something newer is stored."""
     latest = latest_edits(edits).select(
         *schemas.RAW_PRODUCTS, F.col("edited_at").alias("last_modified"), "edit_id", (~is_upsert()).alias(IS_DELETED)

@@ -8,7 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pantrylake import tables
 from pantrylake.ingredients.flatten import recipe_ingredients
-from pantrylake.plans import analysis, countries, extract, product_updates, recipe_updates, sql_access, transform
+from pantrylake.plans import (
+    analysis,
+    audit,
+    countries,
+    extract,
+    product_updates,
+    propagation,
+    recipe_updates,
+    sql_access,
+    transform,
+)
 from pantrylake.sources.datasets import read_product_dump, read_table, read_whole_table, table_path
 from pantrylake.sources.store import Store
 
@@ -73,6 +83,17 @@ def refresh_logical_products(spark: SparkSession, data_dir: str, store_root: str
     return product_updates.refresh_logical_products(table, records)
 
 
+def propagate_edits_through_layers(
+    spark: SparkSession, data_dir: str, store_root: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Carry the change feed through all tables of a built store, and count each staged row's rows in them."""
+    store = _built_store(spark, data_dir, store_root)
+    propagation.follow_dump(store, read_table(spark, data_dir, "products"))
+    for edits in product_updates.by_arrival(read_table(spark, data_dir, "product_edits"), batches):
+        propagation.propagate_edits(store, edits)
+    return audit.record_row_counts(store)
+
+
 def ingest_recipe_files(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Load the delivered recipe files that are new, judging every line and setting bad ones aside."""
     return recipe_updates.ingest_deliveries(Store(spark, store_root), read_table(spark, data_dir, "recipe_csv_lines"))

@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,12 +11,15 @@ from pyspark.sql.types import StructType
 from pantrylake.errors import ForeignFolderError, MissingTableError, NameTakenError
 from pantrylake.session import scratch_path
 from pantrylake.sources import files
+from pantrylake.sources.amendments import Amendment, amended_query, parquet_table, write_batch
 
 # Gives a table's schema, its version and the versions of the tables it was built from. It is written
 # last, so a folder without it is the remains of an interrupted write.
 _STAMP = "_BUILD.json"
 
-_VIEW_COMMENT = "A table of a pantrylake store"
+# Marks a store that has ever been registered. Others never consult the catalog.
+_REGISTERED = "_tables/registered"
+_VIEW_COMMENT = "A table of the pantrylake store"
 _TABLE_NAME = re.compile(r"([a-z][a-z0-9_]*)\.([a-z][a-z0-9_]*)")
 
 
@@ -30,6 +33,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "store")
+        self._amendments = f"{self.root}/amendments"
+        self._comment = f"{_VIEW_COMMENT} {uuid.uuid5(uuid.NAMESPACE_URL, self.root)}"
 
     def path(self, table: str) -> str:
         """The table's folder. Names are checked, so that no name leads outside the store."""
@@ -52,8 +57,17 @@ class Store:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(path, partitionBy=list(partition_by) or None)
         files.write_note(self.spark, f"{path}/{_STAMP}", json.dumps(stamp))
+        self._renew_entry(table)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def amend(self, amendments: Mapping[str, Amendment]) -> None:
+        """Replace the rows of some keys in published tables: in all of the tables, or after a stop in none."""
+        self.require(*amendments)
+        versions = self._versions(list(amendments))
+        write_batch(self.spark, self._amendments, {versions[table]: change for table, change in amendments.items()})
+        for table in amendments:
+            self._renew_entry(table)
+
     def exists(self, table: str) -> bool:
         """Whether the table has been published and its last write finished."""
         return bool(self._stamp(table))
@@ -69,27 +83,42 @@ class Store:
             raise MissingTableError(f"missing or incomplete in {self.root}: {', '.join(missing)}")
 
     def read(self, table: str) -> DataFrame:
-        """The rows of a published table."""
+        """The rows of a published table, as amended."""
         self.require(table)
-        return self.spark.read.schema(StructType.fromJson(self._stamp(table)["schema"])).parquet(self.path(table))
+        stamp = self._stamp(table)
+        if query := self._amended(table, stamp):
+            return self.spark.sql(query)
+        return self.spark.read.schema(StructType.fromJson(stamp["schema"])).parquet(self.path(table))
 
-    def register(self, table: str, schema: str | None = None) -> str:
-        """Enter a published table in the session's catalog, for SQL users, and return its name there.
+    def register(self, table: str) -> str:
+        """Enter a published table in the session's catalog under its own name, for SQL users, and return that.
 
-        The catalog schema is the table's layer unless another is given. The entry is a view of the table's
-        folder, so it follows a replacement at once, columns included. It takes the name over from any store
-        that had it; a name that something else holds is left alone, with a `NameTakenError`.
+        The entry is a view, and follows every replacement and amendment, columns included. It takes the name
+        over from any store that had it; a name that something else holds is left alone, with a `NameTakenError`.
         """
         self.require(table)
-        layer, name = table.split(".")
-        entry = f"{schema or layer}.{name}"
-        if self.spark.catalog.tableExists(entry) and self.spark.catalog.getTable(entry).description != _VIEW_COMMENT:
-            raise NameTakenError(f"{entry} is already in the catalog, and is not a table of a store")
+        if not self._entry_comment(table, default=_VIEW_COMMENT).startswith(_VIEW_COMMENT):
+            raise NameTakenError(f"{table} is already in the catalog, and is not a table of a store")
+        layer = table.split(".")[0]
         location = f"{self.root}/{layer}".replace("'", r"\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema or layer}` LOCATION '{location}'")
-        query = f"SELECT * FROM parquet.`{self.path(table).replace('`', '``')}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {entry} WITH SCHEMA EVOLUTION COMMENT '{_VIEW_COMMENT}' AS {query}")
-        return entry
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION '{location}'")
+        query = self._amended(table, self._stamp(table)) or f"SELECT * FROM {parquet_table(self.path(table))}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {table} WITH SCHEMA EVOLUTION COMMENT '{self._comment}' AS {query}")
+        if not files.exists(self.spark, marker := f"{self.root}/{_REGISTERED}"):
+            files.write_note(self.spark, marker, "")
+        return table
+
+    def _renew_entry(self, table: str) -> None:
+        if files.exists(self.spark, f"{self.root}/{_REGISTERED}") and self._entry_comment(table) == self._comment:
+            self.register(table)
+
+    def _entry_comment(self, table: str, default: str = "") -> str:
+        catalog = self.spark.catalog
+        return catalog.getTable(table).description or "" if catalog.tableExists(table) else default
+
+    def _amended(self, table: str, stamp: dict) -> str | None:
+        columns = [field["name"] for field in stamp["schema"]["fields"]]
+        return amended_query(self.spark, self._amendments, stamp["version"], self.path(table), columns)
 
     def _claim(self, table: str) -> None:
         """The claim lies beside the table's folder, so that it outlasts an interrupted replacement."""

@@ -2,6 +2,7 @@
 
 RAW_PRODUCTS = "raw_layer.products"
 RAW_RECIPES = "raw_layer.recipes"
+PRODUCT_VERSIONS = "raw_layer.product_versions"
 CURRENT_PRODUCTS = "raw_layer.current_products"
 CURRENT_RECIPES = "raw_layer.current_recipes"
 DELIVERED_RECIPES = "raw_layer.delivered_recipes"

@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pantrylake.schemas import INPUT_TABLES
@@ -82,9 +82,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
-    """Assert equal rows in any order, with doubles equal to nine digits, and equal column names if both have any."""
+    """Assert equal rows in any order, with doubles equal to nine digits, and equal columns and types if both have any."""
     if isinstance(expected, DataFrame | pa.Table):
-        assert actual.columns == expected.schema.names
+        schema = expected.schema if isinstance(expected, DataFrame) else from_arrow_schema(expected.schema)
+        assert actual.schema.simpleString() == schema.simpleString(), f"{actual.dtypes} instead of {schema.simpleString()}"
         expected = rows_of(expected)
     found, wanted = (sorted(rows, key=_sort_key) for rows in (rows_of(actual), expected))
     for one, other in zip(found, wanted):

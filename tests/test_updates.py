@@ -10,7 +10,10 @@ from pantrylake import schemas, tables
 from pantrylake.catalog import queries as catalog
 from pantrylake.ingredients.flatten import recipe_ingredients
 from pantrylake.nutrition import queries as nutrition
-from pantrylake.plans import countries, product_updates, recipe_updates, sql
+from pantrylake.plans import countries, product_updates, propagation, queries, recipe_updates, sql
+from pantrylake.plans.audit import record_row_counts
+from pantrylake.plans.sql_access import register_layers
+from pantrylake.plans.transform import run_transform, transform_audit
 from pantrylake.sources.datasets import read_product_dump, read_table
 from pantrylake.sources.incremental import AppendTable, KeyedTable
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_before_writing, table_of
@@ -39,6 +42,34 @@ def test_edits_merge_alike_in_any_order_and_after_a_stop(store, odd, odd_dir):
     assert_same_rows(merged, run_sql(sql.MERGE_PRODUCT_EDITS, odd_dir))
 
 
+def test_edits_reach_all_layers_together_in_any_order_and_keep_the_other_ids(spark, store, odd, odd_dir):
+    sizes = rows_of(queries.transform_layers(spark, odd_dir, store.root))
+    register_layers(store)
+    records = set(rows_of(store.read(tables.BARCODES).select("barcode", "record_id")))
+    ids = dict(rows_of(store.read(tables.LOGICAL_PRODUCTS).select("logical_product_key", "logical_product_id")))
+    propagation.follow_dump(store, odd("products"))
+    earlier, later = product_updates.by_arrival(odd("product_edits"), 2)
+    with stop_before_writing("amendments", after=4), pytest.raises(Stopped):
+        propagation.propagate_edits(store, earlier)
+    assert_same_rows(transform_audit(store), sizes)
+
+    for edits in (later, earlier):
+        propagation.propagate_edits(store, edits)
+    result = record_row_counts(store)
+    assert_same_rows(result.drop("record_id"), run_sql(sql.UNNUMBERED_PROPAGATED_RECORDS, odd_dir))
+    edited = {code for (code,) in rows_of(odd("product_edits").select("code"))}
+    assert {record for record in records if record[0] not in edited} < set(rows_of(result.select("barcode", "record_id")))
+    products = rows_of(spark.sql(f"SELECT logical_product_key, logical_product_id FROM {tables.LOGICAL_PRODUCTS}"))
+    assert all(ids.get(key, number) == number for key, number in products)
+    assert len({number for _, number in products}) == len(products) and dict(products).keys() != ids.keys()
+
+    propagation.propagate_edits(store, odd("product_edits"))
+    assert_same_rows(record_row_counts(store), result)
+    amended_sizes = rows_of(transform_audit(store))
+    assert_same_rows(run_transform(store), amended_sizes)
+    assert_same_rows(spark.table(tables.LOGICAL_PRODUCTS), store.read(tables.LOGICAL_PRODUCTS))
+
+
 def test_ids_of_removed_products_stay_reserved_and_return_with_their_key(spark, store):
     table = product_updates.current_logical_products(store, records_named(spark, "bcd"))
 
