@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,9 +17,10 @@ TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = 0
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 8 * 2**20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
+_DIVIDER = " ~ "
 _PROBE = "A line,  then\tmore:\r\n\n it 's\x0b12 3\x0c. ! end "
 
 
@@ -66,20 +68,22 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(settings)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._encode_words(_PROBE.split()).flatten().to_pylist() == self._encode_text(_PROBE)
+        self.divider = self._encode_text(_DIVIDER)
+        word_by_word = [token for word in _PROBE.split() for token in self._encode_text(word)]
+        self.by_word = len(self.divider) == 1 and word_by_word == self._encode_text(_PROBE)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
         if not self.by_word:
-            encoded = pa.array([self._encode_text(text) for text in texts.to_pylist()], self.ids.type)
+            encoded = self._encode_each(texts)
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
         if len(self.words) > _REMEMBERED_WORDS:
             self._forget()
         words, known = split_words(texts, WHITE_SPACE), len(self.words)
         coded = pa.concat_arrays([self.words, words.spellings]).dictionary_encode()
-        new = coded.dictionary[known:].cast(pa.large_string())
-        calls = (new[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(new), _WORDS_PER_CALL))
+        new = coded.dictionary[known:].cast(pa.string())
+        calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
         self.words, self.ids = coded.dictionary, pa.concat_arrays([self.ids, *map(self._encode_words, calls)])
         encoded = self.ids.take(coded.indices[known:])
         return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.offsets]
@@ -88,8 +92,16 @@ class _Encoder:
         self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
     def _encode_text(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return list_array(np.array(encoding.word_ids), pa.array(encoding.ids, pa.uint32()), len(words))
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._encode_text, texts.to_pylist()), self.ids.type)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """One text with a divider between the words is faster to encode. It will do unless a word has that token."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), _DIVIDER)[0].as_py()
+        ids = np.array(self._encode_text(joined), np.uint32)
+        is_divider = ids == self.divider[0]
+        if is_divider.sum() != len(words) - 1:
+            return self._encode_each(words)
+        return list_array(np.cumsum(is_divider)[~is_divider], pa.array(ids[~is_divider]), len(words))
