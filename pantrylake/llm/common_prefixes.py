@@ -6,7 +6,7 @@ The method is that of Beller, Gog, Ohlebusch and Schnattinger (2013), stopped at
 import numpy as np
 import pyarrow as pa
 
-from pantrylake.llm.arrays import bytes_of, list_array, merge_spans, owner_of, struct_array
+from pantrylake.llm.arrays import bytes_of, merge_spans, owner_of
 from pantrylake.llm.fm_index import END, FMIndex, suffix_array
 
 _SEPARATOR = END + 1
@@ -31,8 +31,8 @@ def common_prefixes(index: FMIndex, limit: int) -> np.ndarray:
     return lengths
 
 
-def repeated_spans(texts: pa.Array, length: int) -> pa.Array:
-    """For each text, the byte spans covered by strings of this length that start twice or more among the texts."""
+def repeated_spans(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of each run of bytes in strings of this length that start twice among the texts."""
     data, offsets = bytes_of(texts)
     symbols = (np.cumsum(np.bincount(data, minlength=1) > 0) + _SEPARATOR).astype(np.uint16)
     shard = np.append(np.insert(symbols[data], offsets[1:], _SEPARATOR), np.uint16(END))
@@ -44,4 +44,4 @@ def repeated_spans(texts: pa.Array, length: int) -> pa.Array:
     starts = starts[starts + length < offsets[owner_of(starts, offsets) + 1]]
     starts, ends = merge_spans(starts, starts + length)
     rows = owner_of(starts, offsets)
-    return list_array(rows, struct_array(start=starts - offsets[rows], end=ends - offsets[rows]), len(texts))
+    return rows, starts - offsets[rows], ends - offsets[rows]

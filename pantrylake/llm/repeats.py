@@ -14,12 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylake.llm.anchors import find_segments
-from pantrylake.llm.arrays import binary_array, bytes_of, changes, list_array, offsets_of, ranges, slices, struct_array
+from pantrylake.llm.arrays import binary_array, bytes_of, changes, offsets_of, ranges, slices
 from pantrylake.llm.columns import digest, unused_name, whole_text, with_fields
 from pantrylake.llm.common_prefixes import repeated_spans
 from pantrylake.llm.spans import BYTE_SPANS, cut_bytes
@@ -31,6 +30,7 @@ SHARD_BYTES = 2**20
 
 _PLACES = "digest binary, start int, length int, key bigint, salt int, is_shared boolean"
 _SEGMENTS = "digest binary, copies bigint, start bigint, key bigint, bytes binary"
+_SPANS = "digest binary, start bigint, end bigint"
 _BYTES_AT_A_TIME = 2**20
 
 
@@ -74,22 +74,23 @@ def _shared_segments(rows: DataFrame, window: int, anchor: int) -> DataFrame:
 
 
 def _search(segments: DataFrame, window: int, shard_bytes: int, can_split: bool) -> tuple[DataFrame, DataFrame | None]:
-    """(digest, start, end) of the repeats under keys that fit a shard, and the segments of other keys, if any."""
-    variants = materialize_table(segments.groupBy("key", "bytes").agg(F.sum("copies").alias("copies")))
+    """(digest, start, end) of the repeats that can be settled now, and the different segments of crowded keys."""
+    # A segment without copies has one origin. One with copies repeats as a whole, and stays only as a partner.
+    origin = [F.first(name).alias(name) for name in ("digest", "start")]
+    variants = materialize_table(segments.groupBy("key", "bytes").agg(F.sum("copies").alias("copies"), *origin))
+    variant, end = digest(F.col("bytes")).alias("variant"), (F.col("start") + F.length("bytes")).alias("end")
+    places = segments.where("copies = 1").select("digest", "start", end, variant)
+    copied = lookup_join(places, variants.where("copies > 1").select(variant), "variant", "left_semi").drop("variant")
+
     crowded = None
     if can_split:
         loads = variants.groupBy("key").agg(F.sum(F.length("bytes")).alias("load"))
         keys, key_count = materialize_counted(loads.where(F.col("load") > shard_bytes).select("key"))
         if key_count:
-            crowded = lookup_join(segments, keys, "key", "left_semi")
+            crowded = lookup_join(variants, keys, "key", "left_semi")
             variants = lookup_join(variants, keys, "key", "left_anti")
-
-    variant = digest(F.col("bytes")).alias("variant")
-    shards = variants.repartition("key").sortWithinPartitions("key").select("*", variant)
-    repeats = shards.mapInArrow(partial(_search_shards, window, shard_bytes), f"variant binary, spans {BYTE_SPANS}")
-    placed = lookup_join(segments.select("digest", F.col("start").alias("base"), variant), repeats, "variant")
-    spans = placed.select("digest", "base", F.inline("spans"))
-    return spans.select("digest", *[(F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end")]), crowded
+    shards = variants.repartition("key").sortWithinPartitions("key")
+    return copied.unionByName(shards.mapInArrow(partial(_search_shards, window, shard_bytes), _SPANS)), crowded
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -145,20 +146,17 @@ def _cut(batch: pa.RecordBatch, bases: np.ndarray, *places: np.ndarray) -> Itera
 
 
 def _search_shards(window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeats in the segments without copies. A key that has no such segment is not indexed."""
     for batch in _whole_keys(batches):
-        sizes = pc.binary_length(batch["bytes"]).to_numpy().astype(np.int64)
-        is_single = batch["copies"].to_numpy() == 1
-        whole = list_array(np.arange(len(batch)), struct_array(start=np.zeros_like(sizes), end=sizes), len(batch))
-        yield pa.record_batch({"variant": batch["variant"], "spans": whole}).filter(~is_single)
-
-        # A segment with copies repeats as a whole. It is indexed only for the sake of single ones under its key.
         key_nos = np.cumsum(changes(batch["key"].to_numpy())) - 1
-        is_open = (np.bincount(key_nos, is_single) > 0)[key_nos]
-        searched = batch.filter(is_open)
-        firsts = np.append(np.flatnonzero(changes(key_nos[is_open])), len(searched))
-        for keys in slices(offsets_of(sizes[is_open])[firsts], shard_bytes):
-            shard = searched[firsts[keys.start] : firsts[keys.stop]]
-            yield pa.record_batch({"variant": shard["variant"], "spans": repeated_spans(shard["bytes"], window)})
+        batch = batch.filter((np.bincount(key_nos, batch["copies"].to_numpy() == 1) > 0)[key_nos])
+        firsts = np.append(np.flatnonzero(changes(batch["key"].to_numpy())), len(batch))
+        for keys in slices(bytes_of(batch["bytes"])[1][firsts], shard_bytes):
+            shard = batch[firsts[keys.start] : firsts[keys.stop]]
+            rows, starts, ends = repeated_spans(shard["bytes"], window)
+            texts, bases = shard["digest"].take(rows), shard["start"].to_numpy()[rows]
+            spans = pa.record_batch({"digest": texts, "start": bases + starts, "end": bases + ends})
+            yield spans.filter(shard["copies"].to_numpy()[rows] == 1)
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
