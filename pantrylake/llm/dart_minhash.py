@@ -22,7 +22,7 @@ _HASH_BITS = 48
 # A dart's time is a fixed-point number. Its low bits are random, and so also identify the dart.
 _TIME_BITS = 40
 _NEVER = np.iinfo(np.uint64).max
-_SQUARES_AT_A_TIME = 2**15
+_VALUES_AT_A_TIME = 2**15
 # The Poisson distribution of mean 1, as thresholds for 64-bit hashes.
 _POISSON = np.array([int(2**64 * p) for p in accumulate(1 / math.e / math.factorial(n) for n in range(14))], np.uint64)
 
@@ -46,10 +46,7 @@ class WeightedSets(NamedTuple):
 def weighted_shingles(texts: pa.Array, width: int) -> WeightedSets:
     """Each text's runs of `width` plain words, weighted by how often they occur. A shorter text is one run."""
     words = plain_words(texts)
-    letters, word_offsets = bytes_of(words.spellings)
-    placed = mix((ranges(0, np.diff(word_offsets)) << 8 | letters).view(np.uint64))
-    hashes = np.add.reduceat(placed, word_offsets[:-1])
-    padded = np.insert(hashes, np.repeat(words.offsets[1:], width), 0)
+    padded = np.insert(_word_hashes(words.spellings), np.repeat(words.offsets[1:], width), 0)
 
     sizes = np.diff(words.offsets)
     counts = np.maximum(sizes - width + 1, sizes > 0)
@@ -77,10 +74,19 @@ def signatures(sets: WeightedSets, size: int) -> np.ndarray:
         if not len(waiting):
             return earliest.astype(np.int32)
         durations = np.ceil(hits / totals[waiting]).astype(np.int64)
-        for part in slices(offsets_of(durations * widths[waiting]), _SQUARES_AT_A_TIME):
+        for part in slices(offsets_of(durations * widths[waiting]), _VALUES_AT_A_TIME):
             _throw(units, waiting[part], period * durations[part], durations[part], earliest)
 
 
+def _word_hashes(spellings: pa.Array) -> np.ndarray:
+    """For each word, the sum of the hashes of its bytes with their places."""
+    hashes = np.empty(len(spellings), np.uint64)
+    for part in slices(bytes_of(spellings)[1], _VALUES_AT_A_TIME):
+        letters, offsets = bytes_of(spellings[part])
+        hashes[part] = np.add.reduceat(mix((ranges(0, np.diff(offsets)) << 8 | letters).view(np.uint64)), offsets[:-1])
+    return hashes
+
+
 def _throw(units: WeightedSets, rows: np.ndarray, starts: np.ndarray, durations: np.ndarray, earliest: np.ndarray):
     """Throw all darts that land on these sets' units in their spans of time, and note the earliest hits."""
     times, rows = ranges(starts, durations).view(np.uint64), np.repeat(rows, durations)

@@ -31,6 +31,7 @@ MIN_ASSIGNED_CHARS = 12
 KINDS = (*PATTERNS, "random")
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_STRETCH = 4096
 _TRIGGER = r"""[A-Za-z0-9+/_-]{16}|[:=] *["']?[A-Za-z0-9+/_.=-]{12}"""
 
 # Strings that may tokenize badly but are public by nature.
@@ -96,11 +97,16 @@ def _find(encoding: tiktoken.Encoding, max_chars_per_token: float, text: str) ->
     ]
     for match in _CANDIDATE.finditer(text):
         run = match[0].rstrip("=")
-        if not _HARMLESS.fullmatch(run) and len(run) < max_chars_per_token * len(encoding.encode_ordinary(run)):
+        if not _HARMLESS.fullmatch(run) and len(run) < max_chars_per_token * _token_count(encoding, run):
             findings.append(Finding("random", *match.span(), False))
     return sorted(findings, key=lambda found: (found.start, KINDS.index(found.kind)))
 
 
+def _token_count(encoding: tiktoken.Encoding, run: str) -> int:
+    """A long run is counted in stretches, as the encoder's pattern matcher runs out of stack on a huge one."""
+    return sum(len(encoding.encode_ordinary(run[at : at + _STRETCH])) for at in range(0, len(run), _STRETCH))
+
+
 def _mask(encoding: tiktoken.Encoding, max_chars_per_token: float, text: str) -> str | None:
     findings = _find(encoding, max_chars_per_token, text)
     return mask(text, findings) if findings else None

@@ -34,7 +34,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (3, " \t\r\n\x0b\x0c "),
         (None, None),
         (None, prose("no id", 80)),
-        (4, "\x00 Ünḯcode 😀 İΣ 中文  x\u0085y <|endoftext|>"),
+        (4, "\x00 Ünï\u0301code 😀 İΣ 中文\u00a0\u2003x\u0085y <|endoftext|>"),
         (5, prose("twice", 70)),
         (5, prose("twice", 70)),
         (5, prose("same id", 90)),

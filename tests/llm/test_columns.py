@@ -58,6 +58,6 @@ def test_scans_shuffle_nothing_and_read_each_text_once(spark, sample_dir, name):
 
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff 1").cast("string").alias("text"))
-    mended = documents(spark, ["a� 1"])
+    mended = documents(spark, ["a\ufffd 1"])
     for operator in (count_tokens, personal_data.find_personal_data, quality.assess_quality):
         assert_same_rows(operator(broken).drop("text"), operator(mended).drop("text"))

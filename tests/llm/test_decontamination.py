@@ -32,7 +32,8 @@ def test_spans_are_merged_and_cut_at_their_bytes(spark):
     benchmark = items(spark, ["red green blue grey"])
     spans = by_id(find_contamination(docs, benchmark, window_words=3), "spans")
     assert [[tuple(span.values()) for span in row] for row in spans] == [[(1, 5, 4, 25), (6, 9, 29, 43)], [], [], []]
-    assert by_id(cut_contaminated(docs, benchmark, window_words=3), "text") == ["é: ! x ", "red green", "blue grey", None]
+    cut = cut_contaminated(docs, benchmark, window_words=3)
+    assert by_id(cut, "text") == ["é: ! x ", "red green", "blue grey", None]
     assert by_id(drop_contaminated(docs, benchmark, window_words=3), "text") == ["red green", "blue grey", None]
 
 

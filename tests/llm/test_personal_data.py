@@ -23,11 +23,11 @@ DISGUISED = [
     ("email", "ann AT example.org"),
     ("email", "jоhn@exаmple.org"),
     ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
-    ("email", "an​n‍​@exam­ple [dot] org"),
+    ("email", "an\u200bn\u200d\u200b@exam\u00adple [dot] org"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot Seven"),
     ("card", "four one one one " + "one-one-one-one " * 2 + "1111"),
-    ("card", "𝟒𝟏𝟏𝟏 ١١١١ 1111‑1111"),
+    ("card", "𝟒𝟏𝟏𝟏 ١١١١ 1111\u20111111"),
     ("phone", "plus one two zero two five five five zero one four three"),
     ("phone", "+49 drei null fünf fünf fünf 01 23 45"),
 ]
@@ -68,7 +68,7 @@ def test_written_forms_are_found_exactly_in_random_fragments(spark):
 
 
 def test_disguised_forms_are_mapped_back_to_their_source_characters(spark):
-    texts = [f"😀​ two (dot) notes: {disguise}​; end" for _, disguise in DISGUISED]
+    texts = [f"😀\u200b two (dot) notes: {disguise}\u200b; end" for _, disguise in DISGUISED]
     found = by_id(find_personal_data(documents(spark, texts)), "findings")
     revealed = [
         [(one["kind"], text[one["start"] : one["end"]]) for one in row if not one["by_pattern"]]

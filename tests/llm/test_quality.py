@@ -28,7 +28,7 @@ def test_query_agrees_with_its_sql(spark, corpus_dir):
 
 
 def test_counts_worked_by_hand(spark):
-    texts = ["a b c x a b c", "a a a a", "a a a", "é😀 #\t<b>\n \n \nz\nz\nz\r\n", None]
+    texts = ["a b c x a b c", "a a a a", "a a a", "é😀\u00a0#\t<b>\n \n \nz\nz\nz\r\n", None]
     counted = by_id(
         assess_quality(documents(spark, texts)), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     )
@@ -51,6 +51,7 @@ def test_the_table_of_thresholds_can_be_replaced(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, large_dir):
-    labelled = queries.quality_verdicts(spark, large_dir).join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
-    kept = dict(rows_of(labelled.where("n_words >= 50").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
-    assert kept[1] > 0.95 and kept[0] < 0.25
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
+    labelled = queries.quality_verdicts(spark, large_dir).join(labels, "doc_id").where("n_words >= 50")
+    kept = dict(rows_of(labelled.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
+    assert kept[1] > 0.99 and kept[0] < 0.01

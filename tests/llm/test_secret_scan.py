@@ -34,7 +34,9 @@ def plain_spans(text):
 
 def random_findings(spark, texts):
     found = by_id(find_secrets(documents(spark, texts)), "findings")
-    return [[text[one["start"] : one["end"]] for one in row if one["kind"] == "random"] for text, row in zip(texts, found)]
+    return [
+        [text[one["start"] : one["end"]] for one in row if one["kind"] == "random"] for text, row in zip(texts, found)
+    ]
 
 
 def test_query_agrees_with_the_plain_patterns(spark, corpus_dir):
@@ -49,7 +51,7 @@ def test_query_agrees_with_the_plain_patterns(spark, corpus_dir):
 
 def test_known_forms_are_found_exactly_in_random_fragments(spark):
     rng = random.Random(2)
-    parts = ["Token", "api_KEY", "toKen", "=", ":", " ", '"', "AKIA", "ABCDEF7", "abcdef12", "0123", "é", "😀", "\n"]
+    parts = ["Token", "api_KEY", "to\u212aen", "=", ":", " ", '"', "AKIA", "ABCDEF7", "abcdef12", "0123", "😀", "\n"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(4000)]
     found = by_id(find_secrets(documents(spark, texts)), "findings")
     written = [[(one["kind"], one["start"], one["end"]) for one in row if one["by_pattern"]] for row in found]
@@ -64,6 +66,11 @@ def test_random_strings_are_exposed_by_their_short_tokens(spark):
     assert sum(row == [key] for row, key in zip(found, keys)) >= 495
 
 
+def test_huge_runs_are_judged_whole(spark):
+    noise = "aB" + "".join(random.Random(4).choices("qXzJkV", k=2_000_000))
+    assert random_findings(spark, [noise, "aB" + "information" * 200_000]) == [[noise], []]
+
+
 def test_digests_identifiers_and_words_are_not_random(spark):
     digests = [hashlib.new(name, b"x").hexdigest() for name in ("md5", "sha1", "sha256", "sha512")]
     integrity = "sha256-" + base64.b64encode(hashlib.sha256(b"x").digest()).decode()

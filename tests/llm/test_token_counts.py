@@ -27,7 +27,7 @@ def test_query_agrees_with_the_library(spark, corpus_dir):
 
 def test_contractions_white_space_and_special_tokens_in_any_order(spark):
     rng = random.Random(5)
-    parts = [*"''''    stmdrvleeS\n\t  \u0085\x1c\x001½!é中😀́", "<|endoftext|>", "<|", "the", "ll"]
+    parts = [*"''''    stmdrvleeS\n\t\u00a0\u2003\u0085\x1c\x001½!é中😀\u0301", "<|endoftext|>", "<|", "the", "ll"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(120))) for _ in range(5000)]
     assert by_id(count_tokens(documents(spark, texts)), "n_tokens") == library_counts(texts)
 

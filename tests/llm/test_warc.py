@@ -40,7 +40,7 @@ def test_round_trip_with_revisits_in_small_ranges(spark, tmp_path):
     assert write_warc(pages, folder, date=date) == len(rows)
 
     records = read_warc(spark, folder, split_bytes=9000)
-    expected = [(3, "u3", b"", 2), (2, "u2", shared.encode(), None), (2, "u2", shared.encode(), None), (None, "u", b"", 2)]
+    expected = [(3, "u3", b"", 2), *[(2, "u2", shared.encode(), None)] * 2, (None, "u", b"", 2)]
     expected += [(4, "about:blank", small.encode(), None), (5, "a%0D%0APage-ID: 9", small.encode(), None)]
     expected += [(page_id, url, (html or "").encode(), None) for page_id, url, html in rows[6:]]
     assert_same_rows(records.select("page_id", "url", "payload", "refers_to"), expected)
