@@ -79,7 +79,8 @@ def golden_records(staged: DataFrame) -> DataFrame:
     def commonest(field: str) -> Column:
         return F.min(F.when(F.col("field") == field, F.struct(-F.col("votes"), "value")))["value"]
 
-    spellings = votes.groupBy(KEY).agg(commonest("brands").alias("display_brand"), commonest("names").alias("display_name"))
+    shown = [commonest("brands").alias("display_brand"), commonest("names").alias("display_name")]
+    spellings = votes.groupBy(KEY).agg(*shown)
     mentions = lookup_join(votes.where(F.col("field") == "ingredients"), products.select(KEY, "listed_rows"), KEY)
     majority = _listed(mentions.where(2 * F.col("votes") > F.col("listed_rows")), "value", "ingredients")
     barcodes = _listed(rows.select(KEY, "barcode").distinct(), "barcode", "barcodes")

@@ -47,7 +47,9 @@ def embed_ingredients(staged: DataFrame, recipes: DataFrame, width: int = TERM_B
     )
 
 
-def substitutes_for_unmatched(staged: DataFrame, recipes: DataFrame, k: int = 3, width: int = TERM_BUCKETS) -> DataFrame:
+def substitutes_for_unmatched(
+    staged: DataFrame, recipes: DataFrame, k: int = 3, width: int = TERM_BUCKETS
+) -> DataFrame:
     """(ingredient, place, substitute, similarity): `k` product ingredients for each unmatched recipe ingredient."""
     return propose_substitutes(materialize(embed_ingredients(staged, recipes, width)), k)
 

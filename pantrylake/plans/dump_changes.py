@@ -28,7 +28,8 @@ def changed_codes(older: DataFrame, newer: DataFrame) -> DataFrame:
     """
     old, new = F.col("old_records"), F.col("new_records")
     counts = [F.sum(name).alias(name) for name in ("old_records", "new_records")]
-    records = materialize_table(_hashed(older, 1, 0).union(_hashed(newer, 0, 1)).groupBy("code", *_COMPARED).agg(*counts))
+    both = _hashed(older, is_new=False).union(_hashed(newer, is_new=True))
+    records = materialize_table(both.groupBy("code", *_COMPARED).agg(*counts))
     codes = records.groupBy("code").agg(*counts, F.bool_or(old != new).alias("differs"))
     codes = materialize_table(codes.where("differs"))
 
@@ -43,7 +44,8 @@ def changed_codes(older: DataFrame, newer: DataFrame) -> DataFrame:
     return described.select("code", change.alias("change"), old, new, listed)
 
 
-def _hashed(dump: DataFrame, old_records: int, new_records: int) -> DataFrame:
+def _hashed(dump: DataFrame, is_new: bool) -> DataFrame:
     """Spark's hashes pass over nulls. As JSON, a null, an empty list and a list of a null all differ."""
     hashes = [F.xxhash64(F.to_json(F.struct(name))).alias(name) for name in _COMPARED]
-    return dump.select("code", *hashes, F.lit(old_records).alias("old_records"), F.lit(new_records).alias("new_records"))
+    counts = {"old_records": F.lit(int(not is_new)), "new_records": F.lit(int(is_new))}
+    return dump.select("code", *hashes).withColumns(counts)

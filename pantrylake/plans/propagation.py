@@ -26,7 +26,8 @@ from pantrylake.sources.store import Store
 def follow_dump(store: Store, dump: DataFrame) -> None:
     """Note when each record of the loaded dump was last modified, which the raw layer does not say. Needed once."""
     if not store.is_built_from(tables.PRODUCT_VERSIONS, [tables.RAW_PRODUCTS]):
-        store.publish(tables.PRODUCT_VERSIONS, unedited(dump).select("code", *VERSION), built_from=[tables.RAW_PRODUCTS])
+        versions = unedited(dump).select("code", *VERSION)
+        store.publish(tables.PRODUCT_VERSIONS, versions, built_from=[tables.RAW_PRODUCTS])
 
 
 def propagate_edits(store: Store, edits: DataFrame) -> None:

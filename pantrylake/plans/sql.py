@@ -91,8 +91,8 @@ UNNUMBERED_PROPAGATED_RECORDS = f"""{WITH_CATALOG},
 restaged AS MATERIALIZED ({keyed_names(f"({MERGE_PRODUCT_EDITS})")}),
 matched AS (
     SELECT tags.row_no, count(*) AS matches
-    FROM (SELECT row_no, unnest(ingredient_list) AS item FROM restaged) tags JOIN curated ON item = normalized_ingredient
-    GROUP BY tags.row_no)
+    FROM (SELECT row_no, unnest(ingredient_list) AS item FROM restaged) tags
+    JOIN curated ON item = normalized_ingredient GROUP BY tags.row_no)
 SELECT barcode, logical_product_key, barcode_count, coalesce(len(ingredient_list), 0) AS ingredient_rows,
        coalesce(matches, 0) AS match_rows
 FROM restaged LEFT JOIN ({grouped("restaged")}) USING (logical_product_key) LEFT JOIN matched USING (row_no)"""

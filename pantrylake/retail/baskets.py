@@ -1,4 +1,4 @@
-"""Recipes as shopping lists. Products are reduced to one offer per ingredient and store before any recipe meets them."""
+"""Recipes as shopping lists. Products are reduced to one offer per ingredient and store before recipes meet them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -31,7 +31,8 @@ offers AS (
     SELECT normalized_ingredient, store, logical_product_key, price_cents
     FROM latest JOIN (SELECT logical_product_key, unnest(ingredient_set) AS normalized_ingredient FROM logical)
     USING (logical_product_key)
-    QUALIFY row_number() OVER (PARTITION BY normalized_ingredient, store ORDER BY price_cents, logical_product_key) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY normalized_ingredient, store ORDER BY price_cents, logical_product_key) = 1),
 wanted AS (
     SELECT DISTINCT recipe_id, normalized_ingredient FROM community
     WHERE recipe_id IS NOT NULL AND normalized_ingredient <> ''),

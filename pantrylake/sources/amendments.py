@@ -44,7 +44,8 @@ def amended_query(spark: SparkSession, folder: str, version: str, path: str, col
         WITH changes AS (SELECT * FROM {parquet_table(f"{folder}/{version}")} WHERE batch_no <= {batch_no}),
         newest AS (SELECT `{key}` AS amended_key, max(batch_no) AS newest_batch FROM changes GROUP BY `{key}`)
         SELECT {listed} FROM {parquet_table(path)} ANTI JOIN newest ON {same_key}
-        UNION ALL SELECT {listed} FROM changes SEMI JOIN newest ON {same_key} AND batch_no = newest_batch WHERE is_row"""
+        UNION ALL
+        SELECT {listed} FROM changes SEMI JOIN newest ON {same_key} AND batch_no = newest_batch WHERE is_row"""
 
 
 def parquet_table(path: str) -> str:

@@ -47,7 +47,8 @@ def read_recipe_csv(spark: SparkSession, path: str, infer_types: bool = False) -
     guesses = [narrowest_type(F.when(~F.col("is_header"), fields[name])) for name in unknown]
     fault, *inferred = records.agg(_first_fault(fields), *guesses).first()
     if fault:
-        raise InputError(f"{path} cannot be read as recipe CSV: {fault.what} in line {fault.line_no} of {fault.file_name}")
+        file_name, line_no, what = fault
+        raise InputError(f"{path} cannot be read as recipe CSV: {what} in line {line_no} of {file_name}")
     kinds = {**schemas.RECIPES, **dict(zip(unknown, inferred))}
     values = [parse_field(field, kinds.get(name, "string")) for name, field in fields.items()]
     return records.where(~F.col("is_header")).select(*values).toDF(*header)

@@ -43,7 +43,8 @@ def _counted_lines(spark: SparkSession, path: str, **conditions: Column) -> Data
     A window runs over one split only. What the file's earlier splits add comes from one row for each split.
     """
     require_path(spark, path)
-    lines = spark.read.text(path, lineSep="\n").select(*[f"_metadata.{name}" for name in [*_SPLIT, "file_name"]], "value")
+    origin = [f"_metadata.{name}" for name in [*_SPLIT, "file_name"]]
+    lines = spark.read.text(path, lineSep="\n").select(*origin, "value")
     totals = lines.groupBy(_SPLIT).agg(*[F.count_if(condition).alias(name) for name, condition in conditions.items()])
     before = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
     earlier = totals.withColumns({name: or_zero(F.sum(name).over(before)) for name in conditions})

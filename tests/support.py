@@ -82,10 +82,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
-    """Assert equal rows in any order, with doubles equal to nine digits, and equal columns and types if both have any."""
+    """Assert equal rows in any order, with doubles equal to nine digits, and equal names and types if both have any."""
     if isinstance(expected, DataFrame | pa.Table):
         schema = expected.schema if isinstance(expected, DataFrame) else from_arrow_schema(expected.schema)
-        assert actual.schema.simpleString() == schema.simpleString(), f"{actual.dtypes} instead of {schema.simpleString()}"
+        columns, wanted_columns = actual.schema.simpleString(), schema.simpleString()
+        assert columns == wanted_columns, f"{columns} instead of {wanted_columns}"
         expected = rows_of(expected)
     found, wanted = (sorted(rows, key=_sort_key) for rows in (rows_of(actual), expected))
     for one, other in zip(found, wanted):

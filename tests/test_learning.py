@@ -182,7 +182,7 @@ def test_no_accepted_pair_of_one_brand_and_name_ends_in_two_products(spark, samp
 
 def test_a_crowded_block_is_split_and_keeps_its_closest_pairs(spark, tmp_path):
     lists = [[f"item{item}" for item in random.Random(code // 2).sample(range(900), 12)] for code in range(1200)]
-    products = [record(code, "unknown", brands="Acme", ingredients_original_tags=tags) for code, tags in enumerate(lists)]
+    products = [record(code, "food", brands="Acme", ingredients_original_tags=tags) for code, tags in enumerate(lists)]
     described = describe_barcodes(read_table(spark, write_dataset(tmp_path, products=products), "products"))
     pairs = block_pairs(described, barcode_profiles(described, most_records=1), block_size=40)
     pairs = rows_of(pairs.selectExpr("bucket", "int(code_a)", "int(code_b)"))
@@ -242,10 +242,10 @@ def test_company_finds_substitutes_that_share_no_spelling_even_if_they_are_rare(
     lists = [dish(kind) + [stocked[kind]] * (turn <= 5 * kind) for kind in range(4) for turn in range(30)]
     products = [record(code, "food", ingredients_original_tags=tags) for code, tags in enumerate(lists)]
     products += [record(name, "decoy", ingredients_original_tags=[name + end]) for name in wanted for end in "sxy"]
-    recipes = [{"id": kind, "ingredients": ",".join([*dish(kind), wanted[kind]])} for kind in range(4) for _ in range(20)]
+    recipes = [{"id": kind, "ingredients": ",".join([*dish(kind), wanted[kind]])} for kind in [0, 1, 2, 3] * 20]
     data_dir = write_dataset(tmp_path, products=products, community_recipes=recipes)
-    learned = substitutes.embed_ingredients(read_staged(spark, data_dir), read_table(spark, data_dir, "community_recipes"))
-    learned = learned.where("normalized_ingredient NOT LIKE 'base%'")
+    inputs = read_staged(spark, data_dir), read_table(spark, data_dir, "community_recipes")
+    learned = substitutes.embed_ingredients(*inputs).where("normalized_ingredient NOT LIKE 'base%'")
 
     def first_choices(ingredients) -> set[tuple]:
         return {(row[0], row[2]) for row in rows_of(substitutes.propose_substitutes(ingredients, 1))}

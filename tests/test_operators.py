@@ -224,7 +224,8 @@ def test_frequent_itemsets_stop_at_their_size_despite_a_much_copied_long_basket(
 def test_all_pairs_of_long_baskets_are_counted_without_shuffling_a_list(spark, draw):
     baskets = [sorted(draw.sample(range(12), draw.randint(1, 6))) for _ in range(50)] + [list(range(5, 105))] * 2
     entries = [(basket, item) for basket, items in enumerate(baskets) for item in items]
-    singles, pairs = Counter(item for _, item in entries), Counter(p for items in baskets for p in combinations(items, 2))
+    singles = Counter(item for _, item in entries)
+    pairs = Counter(pair for items in baskets for pair in combinations(items, 2))
     found = frequent_pairs(table_of(spark, entries, "basket int, item int"), 2, items_per_tile=16)
     assert_same_rows(found, [(*pair, count, *map(singles.get, pair)) for pair, count in pairs.items() if count >= 2])
     assert "collect_list" not in plan_of(found)

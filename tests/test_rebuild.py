@@ -198,7 +198,8 @@ def test_command_line_lists_queries_and_writes_a_result(spark, inputs, tmp_path,
 def test_command_line_answers_sql_and_writes_whole_reports(spark, store, inputs, tmp_path, capsys):
     statement = "SELECT max(logical_product_id) * 111 FROM analytical_layer.logical_products"
     assert main(["sql", statement, "--store", store.root]) == 1
-    assert main(["rebuild", "--products", inputs[0], "--recipes", inputs[1], "--store", store.root, "--infer-types"]) == 0
+    paths = ["--products", inputs[0], "--recipes", inputs[1], "--store", store.root]
+    assert main(["rebuild", *paths, "--infer-types"]) == 0
     assert main(["sql", statement, "--store", store.root]) == 0
     assert "|555" in capsys.readouterr().out
     assert main(["analyze", "--store", store.root, "--output", str(tmp_path / "reports")]) == 0

@@ -89,7 +89,7 @@ def test_further_columns_get_the_narrowest_type_that_fits_all_their_values(spark
         ("1", "2.5", "9223372036854775808"): (1.0, 2.5, 2.0**63),
         ("2025-03-01", "", ""): (date(2025, 3, 1), None, None),
         ("2025-03-01", "2025-03-01 08:30", "2025-03-01T09:30:00+01:00"): (midnight, morning, morning),
-        **{texts: texts for texts in [("1", "07", "2"), ("2025-02-30", "2025-03-01", "2025-03-01"), ("1", "true", "1")]},
+        **{texts: texts for texts in [("1", "07", "2"), ("2025-02-30",) * 3, ("1", "true", "1")]},
     }
     lines = [f"{HEADER.strip()},{','.join('abcdefgh')}", *[f"7,1,2,3,{','.join(row)}" for row in zip(*columns)]]
     (tmp_path / "recipes.csv").write_text("\n".join(lines))

@@ -58,7 +58,8 @@ def test_edits_reach_all_layers_together_in_any_order_and_keep_the_other_ids(spa
     result = record_row_counts(store)
     assert_same_rows(result.drop("record_id"), run_sql(sql.UNNUMBERED_PROPAGATED_RECORDS, odd_dir))
     edited = {code for (code,) in rows_of(odd("product_edits").select("code"))}
-    assert {record for record in records if record[0] not in edited} < set(rows_of(result.select("barcode", "record_id")))
+    untouched = {record for record in records if record[0] not in edited}
+    assert untouched < set(rows_of(result.select("barcode", "record_id")))
     products = rows_of(spark.sql(f"SELECT logical_product_key, logical_product_id FROM {tables.LOGICAL_PRODUCTS}"))
     assert all(ids.get(key, number) == number for key, number in products)
     assert len({number for _, number in products}) == len(products) and dict(products).keys() != ids.keys()

@@ -13,8 +13,8 @@ DAYS = [START + timedelta(days=day) for day in range(5)]
 
 
 def record(code: str, brand: str | None, name: str, ingredients: str = "", **columns: object) -> dict:
-    tags = [f"en:{tag}" for tag in ingredients.split()]
-    return {"code": code, "brands": brand, "product_name": [("main", name)], "ingredients_original_tags": tags, **columns}
+    columns["ingredients_original_tags"] = [f"en:{tag}" for tag in ingredients.split()]
+    return {"code": code, "brands": brand, "product_name": [("main", name)], **columns}
 
 
 def sightings(*rows: tuple[str, str, int | None, int]) -> list[dict]:
