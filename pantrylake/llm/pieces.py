@@ -17,11 +17,11 @@ TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = 0
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _DIVIDER = " ~ "
-_PROBE = "A line,  then\tmore:\r\n\n it 's\x0b12 3\x0c. ! end "
+_PROBE = "A line,  etc., e.g. Two... Then\tmore:\r\n\n it 's\x0b12 3\x0c. ! end "
 
 
 def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer: str = TOKENIZER, end_id: int = END_OF_TEXT) -> DataFrame:
@@ -62,16 +62,17 @@ def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer: str = TOKENIZER,
 
 
 class _Encoder:
-    """A tokenizer that drops white space encodes each word on its own, so it need see only the words that are new."""
+    """Shows the tokenizer only the words that are new, if a probe finds that it ignores white space and case."""
 
     def __init__(self, settings: str):
         self.tokenizer = Tokenizer.from_str(settings)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.divider = self._encode_text(_DIVIDER)
-        word_by_word = [token for word in _PROBE.split() for token in self._encode_text(word)]
-        self.by_word = len(self.divider) == 1 and word_by_word == self._encode_text(_PROBE)
         self._forget()
+        probe = " ".join([_PROBE, *map(str, self.tokenizer.get_added_tokens_decoder().values())])
+        self.by_word = len(self.divider) == 1
+        self.by_word &= self.encode(pa.array([probe]))[0].tolist() == self._encode_text(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
@@ -80,7 +81,7 @@ class _Encoder:
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
         if len(self.words) > _REMEMBERED_WORDS:
             self._forget()
-        words, known = split_words(texts, WHITE_SPACE), len(self.words)
+        words, known = split_words(_respelled(texts), WHITE_SPACE), len(self.words)
         coded = pa.concat_arrays([self.words, words.spellings]).dictionary_encode()
         new = coded.dictionary[known:].cast(pa.string())
         calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
@@ -105,3 +106,14 @@ class _Encoder:
         if is_divider.sum() != len(words) - 1:
             return self._encode_each(words)
         return list_array(np.cumsum(is_divider)[~is_divider], pa.array(ids[~is_divider]), len(words))
+
+
+def _respelled(texts: pa.Array) -> pa.Array:
+    """The texts with ' Word,' written as ' word ,', which leaves a third fewer different words."""
+    data, offsets = bytes_of(texts)
+    is_small, is_capital = data - np.uint8(ord("a")) < 26, data - np.uint8(ord("A")) < 26
+    initials = np.flatnonzero((data[:-2] <= ord(" ")) & is_capital[1:-1] & is_small[2:]) + 1
+    marks = np.flatnonzero(is_small[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))) + 1
+    data = data.copy()
+    data[initials] += ord("a") - ord("A")
+    return binary_array(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))

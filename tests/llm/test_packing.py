@@ -1,5 +1,6 @@
 """Pieces hold the library's token ids, and are packed as a plain matching and best fit would pack them."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -72,9 +73,13 @@ def test_query_packs_the_ids_of_the_library(spark, corpus_dir):
 
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_are_right_whether_or_not_the_tokenizer_keeps_white_space(spark, name):
-    texts = ["It 's  it's\n\nΟΔΟΣ e ́é", "a<|endoftext|>b <|ENDOFTEXT|>", "x \x1cy   \x00z "]
-    pieces = by_id(cut_into_pieces(documents(spark, texts), 100, name, end_id=7), "ids")
-    expected = [[*library_tokenizer(name).encode(text, add_special_tokens=False).ids, 7] for text in texts]
+    texts = ["It 's  it's\n\nΟΔΟΣ e \u0301e\u0301", "a<|endoftext|>b <|ENDOFTEXT|>"]
+    texts += ["~ a~ ~~", "x\u00a0\x1cy \u2003 \x00z "]
+    rng, parts = random.Random(12), [*"    ..,,''sSJjeEIa1!\n\t\u0301\u030c\u00a0é", "<|endoftext|>", "<|Endoftext|>"]
+    texts += ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)]
+    pieces = by_id(cut_into_pieces(documents(spark, texts), 1000, name, end_id=7), "ids")
+    tokenizer = library_tokenizer(name)
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in pieces] == expected
 
 
