@@ -1,25 +1,26 @@
 """Results stay exact, and the work small, when much of the catalogue is alike."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
+from pantrylake.catalog.consolidation import golden_records
 from pantrylake.catalog.staging import read_staged
-from pantrylake.ingredients import sql
+from pantrylake.ingredients import similarity, sql
 from pantrylake.ingredients.flatten import product_sets
 from pantrylake.ingredients.similarity import healthier_alternatives
 from pantrylake.operators.ranking import top_per_group
-from pantrylake.operators.set_similarity import similar_sets
-from tests.support import assert_same_rows, run_sql, write_dataset
+from pantrylake.operators.set_similarity import FoldedSets, similar_sets
+from tests.support import assert_same_rows, plan_of, run_sql, session_settings, write_dataset
 
 NEAR_COPIES = 500
 
 
-@pytest.fixture(scope="module")
-def near_copies_dir(tmp_path_factory) -> str:
+def near_copies(count: int) -> list[dict]:
     """Products that all have most of one base recipe, and one or two extras that some others have as well."""
     draw = random.Random(5)
-    products = [
+    return [
         {
             "code": str(number),
             "brands": "Acme",
@@ -27,12 +28,16 @@ def near_copies_dir(tmp_path_factory) -> str:
             "nutriscore_score": draw.randrange(12),
             "ingredients_original_tags": [
                 *[f"base-{item}" for item in range(draw.choice([0, 0, 1]), 10)],
-                *[f"extra-{item}" for item in draw.sample(range(150), draw.choice([1, 2, 2]))],
+                *[f"extra-{item}" for item in draw.sample(range(count * 3 // 10), draw.choice([1, 2, 2]))],
             ],
         }
-        for number in range(NEAR_COPIES)
+        for number in range(count)
     ]
-    return write_dataset(tmp_path_factory.mktemp("near_copies"), products=products)
+
+
+@pytest.fixture(scope="module")
+def near_copies_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("near_copies"), products=near_copies(NEAR_COPIES))
 
 
 def test_alternatives_among_near_copies_are_exact(spark, near_copies_dir):
@@ -47,3 +52,32 @@ def test_a_shortlist_spares_most_pairs_of_near_copies(spark, near_copies_dir):
     sets = product_sets(read_staged(spark, near_copies_dir))
     similar = similar_sets(sets, 0.6, min_size=5, bucket_size=16, shortlist=first_of_each)
     assert similar.pairs.count() < 15 * NEAR_COPIES
+
+
+def test_candidates_for_alternatives_grow_no_faster_than_the_near_copies(spark, tmp_path):
+    def candidates(size: int, close_similarity: float = similarity.CLOSE_SIMILARITY) -> int:
+        data_dir = write_dataset(tmp_path / f"{size}-{close_similarity}", products=near_copies(size))
+        with (
+            patch.object(similarity, "CLOSE_SIMILARITY", close_similarity),
+            patch.object(FoldedSets, "candidates", autospec=True, side_effect=counted),
+        ):
+            counts.clear()
+            healthier_alternatives(read_staged(spark, data_dir))
+        return sum(counts)
+
+    def counted(*arguments, find=FoldedSets.candidates, **options):
+        pairs = find(*arguments, **options)
+        counts.append(pairs.count())
+        return pairs
+
+    counts = []
+    few, many, in_one_search = candidates(3000), candidates(12_000), candidates(3000, close_similarity=0.6)
+    assert many < 4.5 * few and few < 0.8 * in_one_search
+
+
+def test_votes_for_golden_records_are_joined_in_a_way_that_a_hot_key_can_be_split(spark, near_copies_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(golden_records(read_staged(spark, near_copies_dir)))
+    joins_of_votes = [line for line in plan.splitlines() if "Join" in line and "votes#" in line]
+    assert len(joins_of_votes) == 1 and "hash(logical_product_key" in joins_of_votes[0]
+    assert "partial_min" in plan
