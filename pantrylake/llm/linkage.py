@@ -4,9 +4,13 @@ Members are first compared with a few pivots of their group, which settles a mas
 time. Where several classes are left in a group, members that share too little with other classes are
 ruled out, which settles a crowd that only has a passage in common. The rest is compared in tiles of
 bounded size, outsiders against everyone, and a tile reports a spanning forest rather than its pairs.
+
+That last step is quadratic in the outsiders. So while there are many, they are first thinned out by linear
+passes, which compare random blocks within themselves and with the member that is most typical of the group.
 """
 
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,9 @@ _LEAST_LOAD = 128
 _FEATURES_PER_PRODUCT = 1024
 # Beyond this size a group has two random pivots besides its lightest member, in case that one is an outsider.
 _SMALL_GROUP = 16
+# Outsiders are thinned out down to this many blocks: at least so many times, and then while a tenth goes each time.
+_FEW_BLOCKS = 4
+_LEAST_PASSES = 3
 
 
 def link_similar(
@@ -44,16 +51,22 @@ def link_similar(
     members = materialize_table(lookup_join(members, groups.where("members > 1"), "group"))
     classes = connected_components(_links_to_pivots(members, sets, threshold))
 
-    classed = lookup_join(members.where("members > 2"), classes, "node", "left")
-    classed = classed.select("group", "node", "size", "least_size", F.coalesce("component", "node").alias("class"))
-    unsettled, remaining = materialize_counted(lookup_join(classed, _mixed_groups(classed), "group", "left_semi"))
+    unsettled, remaining = _unsettled(members.where("members > 2").drop("members", "pivots", "weight"), classes)
     if remaining:
         unsettled, remaining = materialize_counted(_within_reach(unsettled, sets, threshold))
-    if not remaining:
-        return classes
-    tiles = lookup_join(_tiled(unsettled, block_features), sets, "node").groupBy("group", "low", "high")
-    links = tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "node bigint, component bigint")
-    return connected_components(classes.unionByName(links))
+    outsiders = 0
+    for pass_no in count():
+        if not remaining:
+            return classes
+        shapes = materialize_table(_mixed_groups(unsettled))
+        before, outsiders = outsiders, shapes.agg(F.max(F.col("load") - F.col("main.load"))).first()[0] or 0
+        thins_out = outsiders > _FEW_BLOCKS * block_features and (pass_no < _LEAST_PASSES or outsiders < 0.9 * before)
+        placed = lookup_join(unsettled, shapes, "group")
+        tiles = _in_blocks(placed, block_features, pass_no) if thins_out else _tiled(placed, block_features)
+        tiles = lookup_join(tiles, sets, "node").groupBy("group", "low", "high")
+        links = tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), "node bigint, component bigint")
+        classes = connected_components(classes.unionByName(links))
+        unsettled, remaining = _unsettled(unsettled, classes) if thins_out else (unsettled, 0)
 
 
 def _is_similar(overlap, size_sum, threshold: Fraction):
@@ -72,6 +85,12 @@ def _links_to_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction) -
     return pairs.where(_is_similar(overlap, size_sum, threshold)).select("node_a", "node_b")
 
 
+def _unsettled(members: DataFrame, classes: DataFrame) -> tuple[DataFrame, int]:
+    """The members of groups with several classes, with their `class`, and their number."""
+    classed = lookup_join(members, classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    return materialize_counted(lookup_join(classed, _mixed_groups(classed), "group", "left_semi").drop("component"))
+
+
 def _mixed_groups(members: DataFrame) -> DataFrame:
     """The groups with several classes, their `load`, and the heaviest class with its own load as `main`."""
     classes = members.groupBy("group", "class").agg(F.sum(F.greatest("size", F.lit(_LEAST_LOAD))).alias("load"))
@@ -80,15 +99,30 @@ def _mixed_groups(members: DataFrame) -> DataFrame:
 
 
 def _within_reach(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members with enough features that some other class has too, to be similar to anything in one."""
+    """The members with enough features that some other class has too, to be similar to anything in one.
+
+    A member's `support` adds up how many sets have each of those features.
+    """
     nodes = members.select("node", "class").distinct()
     held = nodes.join(sets, "node").select("node", "class", F.explode("features").alias("feature"))
-    common = held.groupBy("feature").agg((F.min("class") < F.max("class")).alias("is_common")).where("is_common")
-    shared = lookup_join(held, common.select("feature"), "feature").groupBy("node").agg(F.count("*").alias("shared"))
+    holders = F.when(F.min("class") < F.max("class"), F.count("*")).alias("holders")
+    common = lookup_join(held, held.groupBy("feature").agg(holders).dropna(), "feature")
+    shared = common.groupBy("node").agg(F.count("*").alias("shared"), F.sum("holders").alias("support"))
     best_partner = F.greatest("shared", "least_size")
     return members.join(shared, "node").where(_is_similar(F.col("shared"), F.col("size") + best_partner, threshold))
 
 
+def _in_blocks(members: DataFrame, block_features: int, pass_no: int) -> DataFrame:
+    """Each member in one random tile of its group, and the member with the most support for its size in all."""
+    typical = F.struct(F.col("support") / (F.col("size") + F.col("least_size")), "node")
+    centres = members.groupBy("group").agg(F.max(typical)["node"].alias("centre"))
+    blocks = F.ceil(F.col("load") / block_features)
+    own = F.array(F.pmod(F.xxhash64("node", F.lit(pass_no)), blocks))
+    tiles = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)
+    placed = lookup_join(members, centres, "group").select("group", F.explode(tiles).alias("low"), "node", "class")
+    return placed.withColumn("high", F.lit(0))
+
+
 def _tiled(members: DataFrame, block_features: int) -> DataFrame:
     """Each member in the tiles (low, high) that pair its block with another. Two blocks of `main` never meet."""
     main_load = F.when(F.col("load") > block_features, F.col("main.load")).otherwise(0)
@@ -97,9 +131,7 @@ def _tiled(members: DataFrame, block_features: int) -> DataFrame:
     lot = F.xxhash64("node")
     block = F.when(is_main, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(is_main, outer).otherwise(outer + inner) - 1)
-    placed = lookup_join(members, _mixed_groups(members), "group").select(
-        "group", "node", "class", block.alias("block"), F.explode(partners).alias("partner")
-    )
+    placed = members.select("group", "node", "class", block.alias("block"), F.explode(partners).alias("partner"))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return placed.select("group", low, high, "node", "class")
 

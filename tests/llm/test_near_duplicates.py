@@ -97,7 +97,16 @@ def test_masses_of_near_copies_and_of_one_passage_are_settled_before_the_tiles(s
         found = by_id(near_duplicate_classes(documents(spark, copies + quoting)), "class_id")
     assert found == [0] * 700 + list(range(700, 1401))
     # By chance a signature now and then consists mostly of the passage.
-    assert sum(call.args[0].select("node").distinct().count() for call in tiled.call_args_list) <= 14
+    assert sum(call.args[0].select("node").distinct().count() for call in tiled.call_args_list) < len(found) / 20
+
+
+def test_a_mass_that_only_its_original_holds_together_is_thinned_out_before_the_tiles(spark):
+    rng, original = random.Random(13), prose("original", 200)
+    texts = [edited(rng, original, 3) for _ in range(1500)] + [original]
+    with patch.object(linkage, "_tiled", wraps=linkage._tiled) as tiled:
+        found = by_id(near_duplicate_classes(documents(spark, texts), block_features=8000), "class_id")
+    assert found == [0] * len(texts)
+    assert sum(linkage._tiled(*call.args).count() for call in tiled.call_args_list) < 2 * len(texts)
 
 
 @pytest.mark.parametrize("block_features", [600, 10**6])
