@@ -1,5 +1,6 @@
 """Questions about files, and small marker files, on whichever Hadoop file system a path belongs to."""
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -39,13 +40,16 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file with a short text. It is an error if the file exists."""
+    """Create a file with a short text, which appears whole or not at all. It is an error if the file exists."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    _, draft = _locate(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
