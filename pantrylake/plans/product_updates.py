@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake import schemas, tables
-from pantrylake.catalog.edits import is_upsert, latest_edits
+from pantrylake.catalog.edits import is_upsert, latest_edits, staged_edits
 from pantrylake.catalog.logical import PRODUCT_ID, group_products, logical_products
-from pantrylake.catalog.staging import KEY, staged_rows
+from pantrylake.catalog.staging import KEY, keyed, staged_rows
 from pantrylake.functions.measures import or_zero
-from pantrylake.operators.joins import lookup_join, stack
+from pantrylake.operators.joins import lookup_join, measured, stack
 from pantrylake.operators.lineage import materialize_table
 from pantrylake.operators.numbering import assign_dense_ids
 from pantrylake.operators.versions import newer_than_stored
@@ -68,14 +68,27 @@ def current_logical_products(store: Store, dump: DataFrame) -> KeyedTable:
     return table
 
 
-def refresh_logical_products(table: KeyedTable, records: DataFrame) -> DataFrame:
+def touched_keys(dump: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every key that an edited barcode has had, in the dump or in any of its edits."""
+    edited = lookup_join(dump, edits.select("code").distinct(), "code", "left_semi")
+    return stack(keyed(rows).select(KEY) for rows in (staged_rows(edited), staged_edits(edits))).distinct()
+
+
+def refresh_logical_products(table: KeyedTable, records: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Make the stored logical products those of the given records, and report on every key before or after.
 
     Only products that differ are written. A removed product stays behind as a deletion that holds
     its id, so the id goes to no other key and returns with its own. New keys get the next free ids.
+    If distinct `keys` name all products that can differ, only those are grouped again.
     """
-    stored = table.read_with_deleted()
-    compared = materialize_table(_compare(stored, group_products(staged_rows(records))))
+    stored = concerned = table.read_with_deleted()
+    staged, untouched = staged_rows(records), []
+    if keys is not None:
+        keys, count = measured(keys), F.col("barcode_count")
+        concerned, staged = (lookup_join(rows, keys, KEY, "left_semi") for rows in (stored, staged))
+        as_before = {"old_count": count, "new_count": count, "change": F.lit("unchanged")}
+        untouched = [lookup_join(table.read(), keys, KEY, "left_anti").withColumns(as_before).drop("barcode_count")]
+    compared = materialize_table(_compare(concerned, group_products(staged)))
     next_id = stored.agg(or_zero(F.max(PRODUCT_ID))).first()[0] + 1
     is_new = F.col(PRODUCT_ID).isNull()
     newcomers = assign_dense_ids(compared.where(is_new).drop(PRODUCT_ID), PRODUCT_ID, order=[KEY], first=next_id)
@@ -83,7 +96,7 @@ def refresh_logical_products(table: KeyedTable, records: DataFrame) -> DataFrame
 
     differing = report.where(F.col("change") != "unchanged").withColumnRenamed("new_count", "barcode_count")
     table.merge(differing.select(PRODUCT_ID, KEY, *_DESCRIPTION, (F.col("change") == "removed").alias(IS_DELETED)))
-    return report
+    return stack([report, *untouched])
 
 
 def unedited(dump: DataFrame) -> DataFrame:

@@ -77,10 +77,10 @@ def merge_product_edits(
 
 def refresh_logical_products(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Update the stored logical products from the change feed, with stable ids, and report what changed."""
-    dump = read_table(spark, data_dir, "products")
+    dump, edits = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "product_edits")
     table = product_updates.current_logical_products(Store(spark, store_root), dump)
-    records = product_updates.apply_edits(dump, read_table(spark, data_dir, "product_edits"))
-    return product_updates.refresh_logical_products(table, records)
+    records, keys = product_updates.apply_edits(dump, edits), product_updates.touched_keys(dump, edits)
+    return product_updates.refresh_logical_products(table, records, keys)
 
 
 def propagate_edits_through_layers(
