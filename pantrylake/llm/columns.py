@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,8 @@ from pyspark.sql.types import DataType
 from pantrylake.llm.arrays import bytes_of, slices
 
 DIGEST_BYTES = 16
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 4 * 10**6
 
 # What a row costs a batch besides its text, so that short texts do not come in unbounded numbers.
 _ROW_BYTES = 64
@@ -63,15 +65,22 @@ def in_batches(prepare: Callable[[], Callable[..., pa.Array]], kind: str, batch_
     @F.arrow_udf(result_type)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
-        for batch in batches:
+        for batch in _releasing(batches):
             function = function or prepare()
             costs = bytes_of(batch.field(0))[1] + _ROW_BYTES * np.arange(len(batch) + 1)
             for rows in slices(costs, batch_bytes):
                 yield function(*batch[rows].flatten()).cast(arrow_type)
 
+    _limit_transfers(SparkSession.active())
     return compute(F.struct(*inputs))
 
 
+def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts, with the same care for memory as `in_batches`."""
+    _limit_transfers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(_releasing(batches)), schema)
+
+
 def where_matching(texts: pa.Array, trigger: str, function: Callable[[str], object], kind: pa.DataType) -> pa.Array:
     """The function's result for the texts in which an RE2 pattern occurs; the others get null and skip Python."""
     rows = np.flatnonzero(pc.match_substring_regex(texts, trigger))
@@ -79,3 +88,16 @@ def where_matching(texts: pa.Array, trigger: str, function: Callable[[str], obje
     for row, text in zip(rows, texts.take(rows).to_pylist()):
         results[row] = function(text)
     return pa.array(results, kind)
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Spark's default batches of documents take tens of megabytes, several times over. An owner's setting stands."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
+def _releasing(batches: Iterator) -> Iterator:
+    """A worker outlives its task, and Arrow's pool would hold on to the most that any task has ever needed."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()

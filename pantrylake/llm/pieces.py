@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from pantrylake.llm.arrays import binary_array, bytes_of, list_array, numbered, offsets_of, ranges, slices
-from pantrylake.llm.columns import whole_text
+from pantrylake.llm.columns import map_batches, whole_text
 from pantrylake.llm.vocabularies import read_vocabulary
 from pantrylake.llm.words import WHITE_SPACE, split_words
 
@@ -58,7 +58,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer: str = TOKENIZER,
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary")
+    return map_batches(texts, cut, f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary")
 
 
 class _Encoder:
