@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pantrylake.session import scratch_path, shared_folder
+from pantrylake.session import scratch_path, shared_folder, unless_set
+
+# Otherwise a finished query's shuffle files stay on the executors' disks until its plan is garbage-collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,7 +22,8 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     next. A table has a measured size, so loops use this and Spark broadcasts only what is small.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    with unless_set(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
