@@ -164,10 +164,12 @@ def test_matcher_sees_every_record_brand_and_main_name(spark, matcher, tmp_path)
         record("reordered", "oat drink", **drink | {"brands": "Omega,Zeta"}),
         record("renamed", "", **drink) | {"product_name": [("main", "drink"), ("main", "oat")]},
     ]
+    products += [record("placeholder", name, **drink) for name in ["oat drink", *map(str, range(200))]]
     described = describe_barcodes(read_table(spark, write_dataset(tmp_path, products=products), "products"))
     pairs = table_of(spark, [("plain", product["code"]) for product in products], "code_a string, code_b string")
     found = dict(rows_of(compare_barcodes(pairs, described).select("code_b", matcher.probability())))
     assert found["copy"] == found["reordered"] == found["renamed"] > found["reused"] > 0.9
+    assert found["placeholder"] < 0.5
 
 
 def test_no_accepted_pair_of_one_brand_and_name_ends_in_two_products(spark, sample_dir, barcodes, matcher):
