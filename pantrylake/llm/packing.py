@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pantrylake.llm.columns import unused_name
 from pantrylake.llm.pieces import END_OF_TEXT, TOKENIZER, cut_into_pieces
 from pantrylake.operators.lineage import materialize_table
 from pantrylake.operators.numbering import assign_dense_ids
@@ -48,7 +49,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces of equal length are placed in the order of `doc_id` and `piece`, nulls first. Repeated rows each
     get a place. A length that is null or outside 1 to `capacity` is an error. No pieces give no rows.
     """
-    rows = materialize_table(pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row")))
+    row_id = unused_name()
+    rows = materialize_table(pieces.drop("sequence_id", "offset").withColumn(row_id, F.monotonically_increasing_id()))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
@@ -59,17 +61,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = runs["sequences"] * runs["each"]
     runs = pieces.sparkSession.createDataFrame(pa.table(runs | {"first_rank": np.cumsum(counts) - counts}))
 
-    ranked = assign_dense_ids(rows, "rank", ["length", "row.doc_id", "row.piece"], first=0)
+    # Only the keys are ranked. Whatever else the rows carry, such as their tokens, moves once, in the last join.
+    order = ["length", "doc_id", "piece", row_id]
+    offered = assign_dense_ids(rows.select(order), "rank", order, first=0).join(F.broadcast(runs), "length")
     place = F.col("rank") - F.col("first_rank")
-    return (
-        ranked.join(F.broadcast(runs), "length")
-        .where((place >= 0) & (place < F.col("sequences") * F.col("each")))
-        .select(
-            "row.*",
-            F.expr("first_sequence + (rank - first_rank) div each").alias("sequence_id"),
-            (F.col("offset") + place % F.col("each") * F.col("length")).alias("offset"),
-        )
+    places = offered.where((place >= 0) & (place < F.col("sequences") * F.col("each"))).select(
+        row_id,
+        F.expr("first_sequence + (rank - first_rank) div each").alias("sequence_id"),
+        (F.col("offset") + place % F.col("each") * F.col("length")).alias("offset"),
     )
+    return rows.join(places, row_id).drop(row_id)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
