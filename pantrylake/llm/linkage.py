@@ -34,24 +34,30 @@ _FEW_BLOCKS = 4
 _LEAST_PASSES = 3
 
 
-def link_similar(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, block_features: int = BLOCK_FEATURES
-) -> DataFrame:
-    """(node, component) of the graph that links nodes of one group if their Jaccard similarity reaches `threshold`.
+def shared_groups(members: DataFrame) -> DataFrame:
+    """The members of groups that have several, with their group's pivots, ready for `link_similar`.
 
-    `sets` has `node` and its distinct `features`. `members` has `group`, `node`, the `size` of its set and a
-    `weight`; the lightest member is a pivot, since it adds least to what a group has in common. A node may
-    be in several groups, and one without links is left out. `block_features` bounds a task's memory.
-    Neither that nor the choice of pivots affects the result.
+    `members` has `group`, `node`, the `size` of the node's set and a `weight`. A node may be in several groups.
+    The lightest member is a pivot, since it adds least to what a group has in common.
     """
     pivots = [F.min_by("node", order) for order in ("weight", F.hash("node"), F.xxhash64("node"))]
     groups = members.groupBy("group").agg(
         F.count("*").alias("members"), F.min("size").alias("least_size"), F.array(*pivots).alias("pivots")
     )
-    members = materialize_table(lookup_join(members, groups.where("members > 1"), "group"))
+    return materialize_table(lookup_join(members.drop("weight"), groups.where("members > 1"), "group"))
+
+
+def link_similar(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, block_features: int = BLOCK_FEATURES
+) -> DataFrame:
+    """(node, component) of the graph that links nodes of one group if their Jaccard similarity reaches `threshold`.
+
+    `members` are the `shared_groups`, and `sets` has each `node` with its distinct `features`. A node without
+    links is left out. `block_features` bounds a task's memory; neither that nor the pivots affect the result.
+    """
     classes = connected_components(_links_to_pivots(members, sets, threshold))
 
-    unsettled, remaining = _unsettled(members.where("members > 2").drop("members", "pivots", "weight"), classes)
+    unsettled, remaining = _unsettled(members.where("members > 2").drop("members", "pivots"), classes)
     if remaining:
         unsettled, remaining = materialize_counted(_within_reach(unsettled, sets, threshold))
     outsiders = 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pantrylake.llm.arrays import offsets_of, struct_array
 from pantrylake.llm.columns import digest, in_batches, unused_name, whole_text
 from pantrylake.llm.dart_minhash import signatures, weighted_shingles
-from pantrylake.llm.linkage import BLOCK_FEATURES, link_similar
+from pantrylake.llm.linkage import BLOCK_FEATURES, link_similar, shared_groups
 from pantrylake.operators.joins import lookup_join, measured
 from pantrylake.operators.lineage import materialize_table
 from pantrylake.operators.vectors import as_lists
@@ -80,16 +80,18 @@ def _classes(
 
     keys = [F.xxhash64(F.lit(start), F.slice("signature", start, band_rows)) for start in range(1, size + 1, band_rows)]
     bucket = F.explode(F.array(*keys)).alias("group")
-    buckets = texts.where("weight > 0").select(bucket, "node", "weight", F.lit(size).alias("size"))
+    buckets = shared_groups(texts.where("weight > 0").select(bucket, "node", "weight", F.lit(size).alias("size")))
+    # Most texts share no band, and their signatures go no further.
+    suspects = materialize_table(texts.join(measured(buckets.select("node").distinct()), "node", "left_semi"))
     darts = F.transform("signature", lambda dart, place: F.shiftleft(place.cast("long"), 32) + dart)
     agreeing = max(1, math.floor(size * threshold - _MARGIN * math.sqrt(size * threshold * (1 - threshold))))
     alike = Fraction(agreeing, 2 * size - agreeing)
-    families = link_similar(buckets, texts.select("node", darts.alias("features")), alike, block_features)
+    families = link_similar(buckets, suspects.select("node", darts.alias("features")), alike, block_features)
 
     related = measured(families.join(texts, "node").select("digest", "node", F.col("component").alias("group")))
     shingled = materialize_table(_shingled_texts(docs, related, shingle_words))
     members, sets = shingled.drop("features").withColumn("weight", F.col("size")), shingled.select("node", "features")
-    links = link_similar(members, sets, Fraction(threshold).limit_denominator(), block_features)
+    links = link_similar(shared_groups(members), sets, Fraction(threshold).limit_denominator(), block_features)
 
     texts = texts.drop("signature").join(links, "node", "left").where("component IS NOT NULL OR copies > 1")
     texts = texts.withColumn("component", F.coalesce("component", "node"))

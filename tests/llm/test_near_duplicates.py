@@ -117,7 +117,7 @@ def test_linkage_equals_all_pairs_within_each_group(spark, block_features):
     pairs = [pair for group in groups for pair in combinations(group, 2)]
     links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
     rows = [(group, node, len(sets[node]), node) for group, nodes in enumerate(groups) for node in nodes]
-    members = table_of(spark, rows, "group bigint, node bigint, size bigint, weight bigint")
+    members = linkage.shared_groups(table_of(spark, rows, "group bigint, node bigint, size bigint, weight bigint"))
     features = table_of(spark, enumerate(map(list, sets)), "node bigint, features array<bigint>")
     expected = [(node, min(nodes)) for node, nodes in enumerate(components(150, links)) if len(nodes) > 1]
     assert_same_rows(linkage.link_similar(members, features, Fraction(3, 5), block_features), expected)
