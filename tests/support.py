@@ -55,9 +55,8 @@ def write_dataset(data_dir: Path, **tables: Iterable[dict]) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the dataset's tables."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 
