@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
         spans, crowded = _search(materialize_table(segments), min_bytes, shard_bytes, can_split=anchor < min_bytes)
         found.append(spans)
         anchor = min_bytes - (min_bytes - anchor) // 6
-        segments = crowded and crowded.mapInArrow(partial(_cut_finer, min_bytes, anchor), _SEGMENTS)
+        segments = None if crowded is None else crowded.mapInArrow(partial(_cut_finer, min_bytes, anchor), _SEGMENTS)
 
     key, spans = unused_name(), unused_name()
     removals = measured(_merged(stack(found)).toDF(key, spans))

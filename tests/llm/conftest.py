@@ -5,11 +5,15 @@ import pytest
 from tests.llm.support import odd_documents, prose, write_corpus
 
 
-@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+@pytest.fixture(scope="session", params=["sample", "odd", "blank", "empty"])
 def corpus_dir(request, tmp_path_factory) -> str:
-    """A thousand sample documents, then a few awkward ones, then none."""
+    """A thousand sample documents, a few awkward ones, some without any text, and none."""
     if request.param == "sample":
         return request.getfixturevalue("sample_dir")
     items = [(1, None), (2, "..."), (None, prose("no id", 12)), (10, prose("twice", 30)), (9, prose("twice", 9))]
-    tables = (odd_documents(), [*items, (9, "ONE!"), (9, "ONE!")]) if request.param == "odd" else ([], [])
-    return write_corpus(tmp_path_factory.mktemp(request.param), *tables)
+    tables = {
+        "odd": (odd_documents(), [*items, (9, "ONE!"), (9, "ONE!")]),
+        "blank": ([(1, None), (1, None), (None, "")], items),
+        "empty": ([], []),
+    }
+    return write_corpus(tmp_path_factory.mktemp(request.param), *tables[request.param])

@@ -5,7 +5,6 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -76,14 +75,6 @@ def write_corpus(folder: Path, docs: Iterable[tuple], items: Iterable[tuple] = (
     return str(folder)
 
 
-def run_corpus_sql(statement: str, data_dir: str) -> pa.Table:
-    """The result of a DuckDB statement over the dataset's corpus tables."""
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{Path(data_dir, table)}.parquet'")
-        return connection.sql(statement).to_arrow_table()
-
-
 def library_tokenizer(name: str) -> Tokenizer:
     """A tokenizer as its own library loads it."""
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))

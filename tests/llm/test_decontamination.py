@@ -4,8 +4,8 @@ import random
 
 from pantrylake.llm import queries, sql
 from pantrylake.llm.decontamination import cut_contaminated, drop_contaminated, find_contamination
-from tests.llm.support import by_id, documents, run_corpus_sql, write_corpus
-from tests.support import assert_same_rows
+from tests.llm.support import by_id, documents, write_corpus
+from tests.support import assert_same_rows, run_sql
 
 
 def items(spark, texts):
@@ -13,7 +13,7 @@ def items(spark, texts):
 
 
 def test_query_agrees_with_its_sql(spark, corpus_dir):
-    assert_same_rows(queries.benchmark_overlap(spark, corpus_dir), run_corpus_sql(sql.BENCHMARK_OVERLAP, corpus_dir))
+    assert_same_rows(queries.benchmark_overlap(spark, corpus_dir), run_sql(sql.BENCHMARK_OVERLAP, corpus_dir))
 
 
 def test_texts_of_two_words_agree_with_the_sql_in_any_shards_and_blocks(spark, tmp_path):
@@ -21,7 +21,7 @@ def test_texts_of_two_words_agree_with_the_sql_in_any_shards_and_blocks(spark, t
     texts = [" ".join(rng.choices(["Ja,", "nö"], k=rng.randrange(60))) for _ in range(150)]
     phrases = [" ".join(rng.choices(["ja", "nö!"], k=rng.randrange(6, 14))) for _ in range(12)]
     data_dir = write_corpus(tmp_path, enumerate(texts), enumerate(phrases + phrases[:2]))
-    assert_same_rows(queries.benchmark_overlap(spark, data_dir), run_corpus_sql(sql.BENCHMARK_OVERLAP, data_dir))
+    assert_same_rows(queries.benchmark_overlap(spark, data_dir), run_sql(sql.BENCHMARK_OVERLAP, data_dir))
     docs, benchmark = documents(spark, texts), items(spark, phrases)
     in_pieces = find_contamination(docs, benchmark, shard_words=16, block_bytes=200)
     assert_same_rows(in_pieces, find_contamination(docs, benchmark))

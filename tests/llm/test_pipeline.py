@@ -41,5 +41,5 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_a_whole_run_fills_its_sequences(spark, corpus_dir):
     packed = corpus_pipeline.run(spark, corpus_dir)
     loads = [load for _, load in rows_of(packed.groupBy("sequence_id").sum("length"))]
-    assert bool(loads) == bool(stored_documents(corpus_dir))
+    assert bool(loads) == any(text for _, text in stored_documents(corpus_dir))
     assert max(loads, default=0) <= 2048 and len(loads) <= 1.02 * sum(loads) / 2048 + 1

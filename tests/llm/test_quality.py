@@ -4,8 +4,8 @@ import pytest
 
 from pantrylake.llm import queries, sql
 from pantrylake.llm.quality import Rule, assess_quality, drop_low_quality
-from tests.llm.support import by_id, documents, prose, run_corpus_sql
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import by_id, documents, prose
+from tests.support import assert_same_rows, rows_of, run_sql
 
 GOOD = prose("good", 100)
 JUNK = {
@@ -23,7 +23,7 @@ JUNK = {
 
 def test_query_agrees_with_its_sql(spark, corpus_dir):
     verdicts = queries.quality_verdicts(spark, corpus_dir)
-    assert_same_rows(verdicts.drop("kept", "failed_rules"), run_corpus_sql(sql.QUALITY_COUNTS, corpus_dir))
+    assert_same_rows(verdicts.drop("kept", "failed_rules"), run_sql(sql.QUALITY_COUNTS, corpus_dir))
     assert verdicts.where("kept != (failed_rules = '') OR kept AND base_failed").isEmpty()
 
 

@@ -6,14 +6,15 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pantrylake.errors import ForeignFolderError
 from pantrylake.llm import queries, sql
 from pantrylake.llm.warc import read_warc, write_warc
 from pantrylake.llm.warc_ranges import records_in_range
-from tests.llm.support import prose, run_corpus_sql
-from tests.support import assert_same_rows, rows_of, table_of
+from tests.llm.support import prose
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings, table_of
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -28,7 +29,7 @@ def read_in_ranges(archive: bytes, split_bytes: int) -> list[bytes]:
 
 
 def test_query_agrees_with_its_sql(spark, corpus_dir):
-    assert_same_rows(queries.archived_pages(spark, corpus_dir), run_corpus_sql(sql.ARCHIVED_PAGES, corpus_dir))
+    assert_same_rows(queries.archived_pages(spark, corpus_dir), run_sql(sql.ARCHIVED_PAGES, corpus_dir))
 
 
 def test_round_trip_with_revisits_in_small_ranges(spark, tmp_path):
@@ -53,6 +54,18 @@ def test_round_trip_with_revisits_in_small_ranges(spark, tmp_path):
         write_warc(pages, folder)
 
 
+def test_tasks_that_fail_midway_leave_every_record_exactly_once(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    pages = spark.range(0, 3000, numPartitions=3).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert write_warc(pages.mapInArrow(fail_once, PAGES), str(tmp_path)) == 3000
+    assert_same_rows(read_warc(spark, str(tmp_path)).select("page_id"), zip(range(3000)))
+
+
 @pytest.mark.parametrize("split_bytes", [1, 2, 7, 61, 10_000])
 def test_every_record_has_one_owner(split_bytes):
     payloads = [random.Random(number).randbytes(number * 5) for number in range(12)]
