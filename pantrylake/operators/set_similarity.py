@@ -101,14 +101,16 @@ def fold_sets(items: DataFrame, threshold: float, min_size: int) -> FoldedSets:
     """
     if not 0 < threshold <= 1 or min_size < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and min_size at least 1")
-    sets = materialize(_fingerprinted(materialize(items.toDF("owner", "item")), _exact(threshold), min_size))
+    items = materialize(items.toDF("owner", "item"))
+    owners = _comparable_owners(items, _exact(threshold), min_size)
+    sets = materialize(_fingerprinted(items, owners, _exact(threshold)))
     classes = materialize(
         sets.groupBy("fingerprint", "items", "size")
         .agg(F.count("*").alias("owners"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    members = lookup_join(sets, classes.select("fingerprint", "id"), "fingerprint").select("owner", "id")
-    return FoldedSets(classes, members.toDF("owner", "set_class"), min_size)
+    members = lookup_join(sets, classes.select("fingerprint", "id"), "fingerprint").join(owners, "owner_no")
+    return FoldedSets(classes, members.select("owner", F.col("id").alias("set_class")), min_size)
 
 
 def similar_sets(items: DataFrame, threshold: float, min_size: int, **options: object) -> SimilarSets:
@@ -129,29 +131,29 @@ def _with_a_seeker(members: DataFrame, seekers: DataFrame) -> DataFrame:
     return doubled.withColumn(BUCKET, F.xxhash64(BUCKET, "twin")).drop("seeks", "twin")
 
 
-def _fingerprinted(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:
+def _fingerprinted(items: DataFrame, owners: DataFrame, least: Fraction) -> DataFrame:
     """Each owner's size, its items that other owners have too, and the fingerprint of those two.
 
-    Items become their rank by rarity. Owners that cannot resemble anything are left out.
+    Owners become their number and items their rank by rarity. Owners that cannot resemble anything are left out.
     """
     shared = items.groupBy("item").count().where(F.col("count") > 1)
     ranks = materialize_table(assign_dense_ids(shared, "rank", order=["count", "item"]).drop("count"))
-    ranked = lookup_join(items, ranks, "item").drop("item")
     sets = (
-        lookup_join(ranked, _comparable_sizes(items, least, min_size), "owner")
-        .groupBy("owner", "size")
+        lookup_join(lookup_join(items, owners, "owner"), ranks, "item")
+        .groupBy("owner_no", "size")
         .agg(F.sort_array(F.collect_list("rank")).alias("items"))
         .where(_spare_items(least) >= 0)
     )
     return sets.withColumn("fingerprint", F.unhex(F.sha2(F.struct("size", "items").cast("string"), 256)))
 
 
-def _comparable_sizes(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:
-    """(owner, size) without the giants that dwarf every other set, so that such a set is never put together.
+def _comparable_owners(items: DataFrame, least: Fraction, min_size: int) -> DataFrame:
+    """(owner, size, owner_no) without the giants that dwarf every other set, so that those are never put together.
 
     N items make at most sqrt(2N) different sizes, so comparing each with the next needs no partitioning.
     """
-    sizes = materialize(items.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size))
+    sizes = items.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    sizes = materialize(sizes.withColumn("owner_no", F.monotonically_increasing_id()))
     next_smaller = F.when(F.col("count") > 1, F.col("size")).otherwise(F.lag("size").over(Window.orderBy("size")))
     matchable = F.when(next_smaller >= _at_least(least, F.col("size")), F.col("size")).alias("size")
     largest = sizes.groupBy("size").count().select(matchable).agg(F.max("size")).first()[0]
