@@ -60,6 +60,8 @@ REPEAT_WINDOW = 3
 _WORD = r"[^\x20\x09-\x0D]"
 _SPACE = r"[\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
+# Enough for any place in an array.
+_START_BITS = 31
 
 
 def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
@@ -135,17 +137,34 @@ def _counts(text: Column, stop_words: Iterable[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side, so a text of n words takes n log n steps rather than n²."""
+    """Sorting puts equal windows side by side, so a text of n words takes n log n steps rather than n².
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
+    Windows are first sorted as numbers, with a hash above their start. Only those that share a hash are
+    spelled out and sorted again, which keeps the count exact.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step if step else start) for step in range(REPEAT_WINDOW)]
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start)
+    suspects = _with_twins(hashed, lambda number: F.shiftright(number, _START_BITS))
+    starts = F.transform(suspects, lambda number: number.bitwiseAND(2**_START_BITS - 1).cast("int"))
+    starts = _with_twins(F.transform(starts, spelled), lambda one: one["words"])["start"]
+    places = F.transform(starts, lambda start: F.array(*[start + step for step in range(REPEAT_WINDOW)]))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of an array whose key another one has too. They must sort by that key first."""
 
-    def covered(windows: Column) -> Column:
+    def twins(ordered: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return one["words"].isin(F.get(windows, place - 1)["words"], F.get(windows, place + 1)["words"])
+            return (key(one) == key(F.get(ordered, place - 1))) | (key(one) == key(F.get(ordered, place + 1)))
 
-        starts = F.filter(windows, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.array(*[start + step for step in range(REPEAT_WINDOW)]))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    return _let(F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window)), covered)
+    return _let(F.sort_array(values), twins)

@@ -1,6 +1,7 @@
 """The quality rules count what they say, and tell prose from junk. The junk here is made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pantrylake.llm import queries, sql
 from pantrylake.llm.quality import Rule, assess_quality, drop_low_quality
@@ -35,6 +36,17 @@ def test_counts_worked_by_hand(spark):
     assert counted == [(7, 7, 0, 0, 6), (4, 4, 0, 0, 4), (3, 3, 0, 0, 0), (5, 10, 3, 1, 0), (0, 0, 0, 0, 0)]
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *words: F.length(words[0]).cast("long"))
+    docs = documents(spark, ["a b c d e f g", "a b c x a b c", "ab c d x a bc d"])
+    assert by_id(assess_quality(docs), "n_repeat_words") == [0, 6, 0]
+
+
+def test_a_repeat_is_found_across_half_a_million_words(spark):
+    text = " ".join(f"w{number}" for number in [*range(500_000), *range(4)])
+    assert by_id(assess_quality(documents(spark, [text])), "n_words", "n_repeat_words") == [(500_004, 8)]
+
+
 def test_each_rule_rejects_its_own_kind_of_junk(spark):
     docs = documents(spark, [*JUNK.values(), None, GOOD, prose("good", 50)])
     assert by_id(assess_quality(docs), "failed_rules") == [*[[name] for name in JUNK], ["words"], [], []]
