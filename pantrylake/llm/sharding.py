@@ -11,11 +11,11 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.llm.columns import digest, unused_name, whole_text
+from pantrylake.llm.runs import with_run
 from pantrylake.operators.joins import lookup_join
 from pantrylake.operators.numbering import assign_dense_ids
 
@@ -92,8 +92,5 @@ def _place_groups(keyed: DataFrame, shards: int) -> DataFrame:
     ranked = assign_dense_ids(groups, "rank", [F.desc("size"), "group"], first=0)
     histogram = ranked.groupBy("size").count().toArrow().sort_by([("size", "descending")])
     pairs = zip(*[map(int, column.to_numpy()) for column in histogram.columns])
-    sizes, owners, counts = np.fromiter(schedule(pairs, shards), np.dtype((np.int64, 3))).T
-    ends = np.cumsum(counts)
-    runs = pa.table({"size": sizes, "shard": owners.astype(np.int32), "first": ends - counts, "last": ends - 1})
-    offered = lookup_join(ranked, keyed.sparkSession.createDataFrame(runs), "size")
-    return offered.where(F.col("rank").between(F.col("first"), F.col("last"))).select("group", "rank", "shard")
+    _, owners, counts = np.fromiter(schedule(pairs, shards), np.dtype((np.int64, 3))).T
+    return with_run(ranked, counts, {"shard": owners.astype(np.int32)}).select("group", "rank", "shard")

@@ -53,6 +53,13 @@ def test_query_places_every_row(spark, corpus_dir):
     assert loads == heap_loads([(len(text) + 1) * copies for text, copies in groups.items()], queries.SHARDS)
 
 
+def test_a_thousand_shards_get_the_loads_of_a_plain_heap(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "1 + id * id % 7 AS tokens")
+    placed = assign_shards(docs, 1000, F.col("doc_id"), F.col("tokens"))
+    expected = heap_loads([1 + number * number % 7 for number in range(30_000)], 1000)
+    assert dict(rows_of(placed.groupBy("shard").sum("tokens"))) == expected
+
+
 def test_ties_do_not_depend_on_the_partitioning(spark):
     docs = documents(spark, [f"{number % 70:03d}" for number in range(300)])
     assert_same_rows(assign_shards(docs.repartition(7), 4), assign_shards(docs.coalesce(1), 4))
