@@ -14,12 +14,12 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.llm.columns import unused_name
 from pantrylake.llm.pieces import END_OF_TEXT, TOKENIZER, cut_into_pieces
+from pantrylake.llm.runs import with_run
 from pantrylake.operators.lineage import materialize_table
 from pantrylake.operators.numbering import assign_dense_ids
 
@@ -58,17 +58,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     plan = sorted(plan_runs(histogram, capacity))
     runs = dict(zip(Run._fields, np.array(plan, np.int64).reshape(-1, len(Run._fields)).T))
-    counts = runs["sequences"] * runs["each"]
-    runs = pieces.sparkSession.createDataFrame(pa.table(runs | {"first_rank": np.cumsum(counts) - counts}))
 
     # Only the keys are ranked. Whatever else the rows carry, such as their tokens, moves once, in the last join.
     order = ["length", "doc_id", "piece", row_id]
-    offered = assign_dense_ids(rows.select(order), "rank", order, first=0).join(F.broadcast(runs), "length")
-    place = F.col("rank") - F.col("first_rank")
-    places = offered.where((place >= 0) & (place < F.col("sequences") * F.col("each"))).select(
+    ranked = assign_dense_ids(rows.select(order), "rank", order, first=0).select(row_id, "rank")
+    places = with_run(ranked, runs["sequences"] * runs["each"], runs).select(
         row_id,
-        F.expr("first_sequence + (rank - first_rank) div each").alias("sequence_id"),
-        (F.col("offset") + place % F.col("each") * F.col("length")).alias("offset"),
+        F.expr("first_sequence + turn div each").alias("sequence_id"),
+        (F.col("offset") + F.col("turn") % F.col("each") * F.col("length")).alias("offset"),
     )
     return rows.join(places, row_id).drop(row_id)
 
