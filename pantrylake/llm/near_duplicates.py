@@ -113,11 +113,17 @@ def _signed_texts(docs: DataFrame, shingle_words: int, size: int) -> DataFrame:
 
     signed = in_batches(lambda: sign, "struct<weight:bigint,signature:array<int>>", _BATCH_BYTES, whole_text())
     rows = docs.select(digest(whole_text()).alias("digest"), "doc_id", signed.alias("signed"))
-    by_id = rows.groupBy("digest", "doc_id").agg(F.first("signed").alias("signed"), F.count("*").alias("rows"))
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", (F.col("rows") > 1).alias("is_tied"))).alias("first")
-    texts = by_id.groupBy("digest").agg(F.first("signed").alias("signed"), first, F.sum("rows").alias("copies"))
+    # The smallest id repeats if its earliest row is not its latest. One aggregate tells, so copies fold in each task.
+    earliest, latest = (F.min(F.struct(F.isnull("doc_id"), "doc_id", place)) for place in ("ahead", "back"))
+    placed = rows.withColumn("ahead", F.monotonically_increasing_id()).withColumn("back", -F.col("ahead"))
+    texts = placed.groupBy("digest").agg(
+        F.first("signed").alias("signed"),
+        earliest["doc_id"].alias("doc_id"),
+        (earliest["ahead"] != -latest["back"]).alias("is_tied"),
+        F.count("*").alias("copies"),
+    )
     node = F.monotonically_increasing_id().alias("node")
-    return texts.select(node, "digest", "signed.*", "first.doc_id", "first.is_tied", "copies")
+    return texts.select(node, "digest", "signed.*", "doc_id", "is_tied", "copies")
 
 
 def _shingled_texts(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
