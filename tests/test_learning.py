@@ -20,7 +20,7 @@ from pantrylake.learning.matcher import compare_barcodes, describe_barcodes, jud
 from pantrylake.learning.nutrient_clusters import PROFILE
 from pantrylake.learning.nutriscore import predict_scores
 from pantrylake.learning.recipe_completion import suggest_ingredients
-from pantrylake.learning.resolution import LINK_PROBABILITY, barcode_profiles, block_pairs, group_barcodes
+from pantrylake.learning.resolution import LINK_PROBABILITY, barcode_profiles, block_links, group_barcodes
 from pantrylake.nutrition.sql import NUTRIENT_FACTS
 from pantrylake.operators.neighbours import CELL_SIZE, nearest_neighbours
 from pantrylake.sources.datasets import read_table
@@ -186,7 +186,7 @@ def test_a_crowded_block_is_split_and_keeps_its_closest_pairs(spark, tmp_path):
     lists = [[f"item{item}" for item in random.Random(code // 2).sample(range(900), 12)] for code in range(1200)]
     products = [record(code, "food", brands="Acme", ingredients_original_tags=tags) for code, tags in enumerate(lists)]
     described = describe_barcodes(read_table(spark, write_dataset(tmp_path, products=products), "products"))
-    pairs = block_pairs(described, barcode_profiles(described, most_records=1), block_size=40)
+    pairs = block_links(described, barcode_profiles(described, most_records=1), lambda pairs: pairs, block_size=40)
     pairs = rows_of(pairs.selectExpr("bucket", "int(code_a)", "int(code_b)"))
     assert max(Counter(bucket for bucket, _, _ in pairs).values()) <= 40 * 41 // 2
     assert {(code, code + 1) for code in range(0, 1200, 2)} <= {pair[1:] for pair in pairs}
