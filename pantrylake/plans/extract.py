@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from pantrylake import tables
 from pantrylake.plans.audit import table_sizes
+from pantrylake.session import side_by_side
 from pantrylake.sources.datasets import read_product_dump
 from pantrylake.sources.recipe_csv import read_recipe_csv
 from pantrylake.sources.store import Store
@@ -34,8 +35,11 @@ def run_extract(store: Store, products_path: str, recipes_path: str, infer_types
 
 def publish_raw_layer(store: Store, products: DataFrame, recipes: DataFrame) -> None:
     """Replace both raw tables by rows from any source."""
-    store.publish(tables.RAW_RECIPES, recipes)
-    store.publish(tables.RAW_PRODUCTS, products)
+    side_by_side(
+        store.spark,
+        lambda: store.publish(tables.RAW_PRODUCTS, products),
+        lambda: store.publish(tables.RAW_RECIPES, recipes),
+    )
 
 
 def load_audit(store: Store) -> DataFrame:

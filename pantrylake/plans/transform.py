@@ -5,6 +5,7 @@ records the versions of its inputs, which tells after a stop which tables are st
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pantrylake.ingredients.flatten import product_ingredients, recipe_ingredien
 from pantrylake.ingredients.matching import ingredient_matches
 from pantrylake.plans.audit import row_count, table_sizes
 from pantrylake.plans.extract import RAW_TABLES
+from pantrylake.session import side_by_side
 from pantrylake.sources.store import Store
 
 
@@ -42,12 +44,19 @@ DERIVED_TABLES = tuple(step.table for step in STEPS)
 def run_transform(store: Store, resume: bool = False) -> DataFrame:
     """Replace the six derived tables from the stored raw layer and return `transform_audit`.
 
-    With `resume`, tables that an interrupted run has already built from the present raw layer are kept.
+    Tables that do not depend on each other are built at the same time. With `resume`, those that an
+    interrupted run has already built from the present raw layer are kept.
     """
-    store.require(*RAW_TABLES)
-    for table, build, inputs in STEPS:
+
+    def replace(table: str, build: Callable[..., DataFrame], inputs: tuple[str, ...]) -> None:
         if not (resume and store.is_built_from(table, inputs)):
             store.publish(table, build(*map(store.read, inputs)), built_from=inputs)
+
+    store.require(*RAW_TABLES)
+    built = set(RAW_TABLES)
+    while ready := [step for step in STEPS if step.table not in built and built.issuperset(step.inputs)]:
+        side_by_side(store.spark, *[partial(replace, *step) for step in ready])
+        built.update(step.table for step in ready)
     return transform_audit(store)
 
 

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,6 +49,16 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of independent jobs that are submitted together, so that one's last tasks leave no core idle.
+
+    The jobs keep the caller's job group and pool. All have ended before the first one's failure is raised.
+    """
+    with ThreadPoolExecutor() as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, with checkpointing into it switched on.
 
