@@ -1,7 +1,7 @@
 """Benchmark decontamination with an FM-index for each shard of the training text.
 
 Every task indexes its own documents, a shard at a time, searches all windows of the benchmark backwards
-through the index, locates their occurrences and merges those into spans. The corpus is never shuffled.
+through the index, locates their occurrences and merges those into spans. The search shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantrylake.llm.arrays import bytes_of, list_array, merge_spans, numbered, owner_of, ranges, struct_array
-from pantrylake.llm.columns import in_batches, unused_name, whole_text, with_text
+from pantrylake.llm.columns import digest, in_batches, unused_name, whole_text, with_text
 from pantrylake.llm.fm_index import END, FMIndex, suffix_array
 from pantrylake.llm.spans import cut_bytes
 from pantrylake.llm.words import plain_words
-from pantrylake.operators.lineage import materialize_table
+from pantrylake.operators.joins import lookup_join, measured
 
 WINDOW_WORDS = 10
 SHARD_WORDS = 2**18
@@ -58,7 +58,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     often it repeats. With an empty benchmark nothing is hit; no documents give no rows.
 
     The options `shard_words` and `block_bytes` bound memory and do not affect the result. The benchmark is
-    broadcast in blocks of that size, and each block takes one pass over the documents.
+    broadcast in blocks of that size, and each block takes one pass over the documents. Only the hits are
+    stored between passes.
     """
     hits = unused_name()
     found = _with_hits(docs, benchmark, hits, **options)
@@ -100,10 +101,17 @@ def _with_hits(
 
     found = docs.withColumn(name, F.lit(None).cast(_HITS))
     for block_no, block in enumerate(_blocks(benchmark, block_bytes)):
-        found = search(materialize_table(found) if block_no else found, _windows(block, window_words))
+        found = search(_with_stored_hits(docs, found, name) if block_no else found, _windows(block, window_words))
     return found
 
 
+def _with_stored_hits(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """The documents with the hits found so far, or null. These are stored once for each different text that has any."""
+    key, text_digest = unused_name(), digest(whole_text())
+    hits = found.where(F.col(name)["n_hit"] > 0).select(text_digest.alias(key), name).dropDuplicates([key])
+    return lookup_join(docs.withColumn(key, text_digest), measured(hits), key, "left").drop(key)
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
     """The items in at least one block. Only a single longer item makes a block larger than `block_bytes`."""
     block, size = [], 0

@@ -4,7 +4,7 @@ import random
 
 from pantrylake.llm import queries, sql
 from pantrylake.llm.decontamination import cut_contaminated, drop_contaminated, find_contamination
-from tests.llm.support import by_id, documents, write_corpus
+from tests.llm.support import by_id, documents, prose, write_corpus
 from tests.support import assert_same_rows, run_sql
 
 
@@ -40,3 +40,13 @@ def test_spans_are_merged_and_cut_at_their_bytes(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(documents(spark, ["two words"]), items(spark, []))
     assert by_id(found, "n_words", "n_hit", "item_ids", "spans") == [(2, 0, [], [])]
+
+
+def test_only_hits_are_stored_between_the_blocks_of_a_benchmark(spark):
+    passages = [prose(f"item{number}", 12) for number in range(3)]
+    quoting = " ".join(passages)
+    docs = documents(spark, [quoting, quoting, *[prose(number, 40) for number in range(50)]])
+    found = find_contamination(docs, items(spark, passages), block_bytes=1)
+    assert by_id(found, "item_ids") == [["0", "1", "2"]] * 2 + [[]] * 50
+    stored = spark.read.parquet(*found.inputFiles())
+    assert stored.count() == 1 and "text" not in stored.columns
