@@ -16,11 +16,18 @@ from pantrylake.ingredients.sql import MATCH_THROUGH_SYNONYMS
 from pantrylake.learning import queries, substitutes
 from pantrylake.learning.discovery import embed_catalog
 from pantrylake.learning.food_groups import classify_food_groups
-from pantrylake.learning.matcher import compare_barcodes, describe_barcodes, judge_reviews, train_matcher, with_split
+from pantrylake.learning.matcher import (
+    Matcher,
+    compare_barcodes,
+    describe_barcodes,
+    judge_reviews,
+    train_matcher,
+    with_split,
+)
 from pantrylake.learning.nutrient_clusters import PROFILE
 from pantrylake.learning.nutriscore import predict_scores
 from pantrylake.learning.recipe_completion import suggest_ingredients
-from pantrylake.learning.resolution import LINK_PROBABILITY, barcode_profiles, block_links, group_barcodes
+from pantrylake.learning.resolution import BLOCK_SIZE, LINK_PROBABILITY, barcode_profiles, block_links, group_barcodes
 from pantrylake.nutrition.sql import NUTRIENT_FACTS
 from pantrylake.operators.neighbours import CELL_SIZE, nearest_neighbours
 from pantrylake.sources.datasets import read_table
@@ -192,6 +199,20 @@ def test_a_crowded_block_is_split_and_keeps_its_closest_pairs(spark, tmp_path):
     assert {(code, code + 1) for code in range(0, 1200, 2)} <= {pair[1:] for pair in pairs}
 
 
+def test_a_crowded_block_gives_the_products_that_judging_all_its_pairs_would(spark, tmp_path):
+    # One large family and many couples. Main ingredients all differ, so only brand and name form a block.
+    families = [0] * BLOCK_SIZE + [1 + place // 2 for place in range(2 * BLOCK_SIZE)]
+    lists = {
+        f"{code:04d}": [f"own{code}", *[f"family{family}x{item}" for item in range(3)]]
+        for code, family in enumerate(families)
+    }
+    products = [record(code, "tea", brands="Ace", ingredients_original_tags=tags) for code, tags in lists.items()]
+    described = describe_barcodes(read_table(spark, write_dataset(tmp_path, products=products), "products"))
+    accepted = {one: [other for other in lists if len({*lists[one]} & {*lists[other]}) >= 3] for one in lists}
+    expected = [(code, min(partners), len(partners)) for code, partners in accepted.items()]
+    assert_same_rows(group_barcodes(described, Matcher(-5.0, {"ingredients": 10.0})), expected)
+
+
 def test_resolved_products_beat_the_key(spark, sample_dir):
     reviews, key_score = held_out_reviews(sample_dir)
     products = {row[0]: row[1] for row in rows_of(queries.resolve_products_with_matcher(spark, sample_dir))}
