@@ -7,7 +7,7 @@ texts without any candidate away from Python.
 
 import base64
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -35,18 +35,28 @@ _STRETCH = 4096
 _TRIGGER = r"""[A-Za-z0-9+/_-]{16}|[:=] *["']?[A-Za-z0-9+/_.=-]{12}"""
 
 # Strings that may tokenize badly but are public by nature.
-_HARMLESS = re.compile(
+_DIGEST = re.compile(
     r"""
     (?i: [0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64} | [0-9a-f]{96} | [0-9a-f]{128} )  # MD5 and SHA
     | sha(?:1|256|384|512)-.+                                   # integrity values of packages and scripts
     | Qm[1-9A-HJ-NP-Za-km-z]{44}                                # content identifiers
-    | (?: (?i: [0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12} )    # UUIDs, and names and paths made of them,
-        | (?: [A-Z]?[a-z]++ (?:[A-Z][a-z]{2,}+)*+ | [A-Z]++ ) [0-9]{0,4}+ (?![A-Za-z0-9])   # of words
-        | [0-9]++ (?![A-Za-z]) | [/_-]                          # and of numbers
-      )++
     """,
     re.VERBOSE,
 )
+_UUID = re.compile(r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+# The form of a name or path. A random key in one case has it too, so its words must also tokenize like words.
+_NAME = re.compile(
+    rf"""
+    (?: {_UUID.pattern}                                                                       # UUIDs,
+      | (?: [A-Z]?[a-z]++ (?:[A-Z][a-z]{{2,}}+)*+ | [A-Z]++ ) [0-9]{{0,4}}+ (?![A-Za-z0-9])   # words
+      | [0-9]++ (?![A-Za-z]) | [/_-]                                                          # and numbers
+    )++
+    """,
+    re.VERBOSE,
+)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_WORD = 12
+_LONG_TOKEN = 4
 # How the vocabulary's makers split a text before merging its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,7 +69,8 @@ def find_secrets(
     Of each of the `PATTERNS` the leftmost matches that do not overlap are taken. An assignment spans its
     name and its value, and is dropped if the value is short. A `random` finding is a run of 20 or more
     base64 characters that is no known digest or identifier and has fewer characters to a token than
-    `max_chars_per_token`, under the tiktoken rank file `vocabulary`.
+    `max_chars_per_token`, under the tiktoken rank file `vocabulary`. A run is an identifier only if its
+    letters, apart from those of UUIDs, tokenize like words.
 
     Null and empty texts have no findings. Every row is scanned alone and in full, however long it is or
     often it repeats, and no other column is read. No documents give no rows.
@@ -96,15 +107,36 @@ def _find(encoding: tiktoken.Encoding, max_chars_per_token: float, text: str) ->
         if kind != "assign" or len(match[1]) >= MIN_ASSIGNED_CHARS
     ]
     for match in _CANDIDATE.finditer(text):
-        run = match[0].rstrip("=")
-        if not _HARMLESS.fullmatch(run) and len(run) < max_chars_per_token * _token_count(encoding, run):
+        if _is_random(encoding, max_chars_per_token, match[0].rstrip("=")):
             findings.append(Finding("random", *match.span(), False))
     return sorted(findings, key=lambda found: (found.start, KINDS.index(found.kind)))
 
 
-def _token_count(encoding: tiktoken.Encoding, run: str) -> int:
-    """A long run is counted in stretches, as the encoder's pattern matcher runs out of stack on a huge one."""
-    return sum(len(encoding.encode_ordinary(run[at : at + _STRETCH])) for at in range(0, len(run), _STRETCH))
+def _is_random(encoding: tiktoken.Encoding, max_chars_per_token: float, run: str) -> bool:
+    if _DIGEST.fullmatch(run) or len(run) >= max_chars_per_token * sum(map(len, _encode(encoding, run))):
+        return False
+    if not _NAME.fullmatch(run):
+        return True
+    words = _WORD.findall(_UUID.sub("-", run))
+    # A long word is also judged alone, so that real words around a key do not hide it.
+    groups = [words, *([word] for word in words if len(word) >= _LONG_WORD)]
+    return not all(_tokenize_like_words(encoding, group) for group in groups)
+
+
+def _tokenize_like_words(encoding: tiktoken.Encoding, words: list[str]) -> bool:
+    """Whether, spelled as in prose, each word is one token or long tokens hold a third of the letters.
+
+    Characters to a token would not do here, since abbreviations have as few as noise has.
+    """
+    prose = "".join(f" {word}" for word in words).lower()
+    tokens = [token for stretch in _encode(encoding, prose) for token in encoding.decode_tokens_bytes(stretch)]
+    held = sum(len(token.lstrip()) for token in tokens if len(token) >= _LONG_TOKEN)
+    return len(tokens) == len(words) or 3 * held >= sum(map(len, words))
+
+
+def _encode(encoding: tiktoken.Encoding, run: str) -> Iterator[list[int]]:
+    """A long run is encoded in stretches, as the encoder's pattern matcher runs out of stack on a huge one."""
+    return (encoding.encode_ordinary(run[at : at + _STRETCH]) for at in range(0, len(run), _STRETCH))
 
 
 def _mask(encoding: tiktoken.Encoding, max_chars_per_token: float, text: str) -> str | None:

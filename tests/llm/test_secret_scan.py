@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import string
 import uuid
 
 import pytest
@@ -66,6 +67,21 @@ def test_random_strings_are_exposed_by_their_short_tokens(spark):
     assert sum(row == [key] for row, key in zip(found, keys)) >= 495
 
 
+def test_keys_in_the_form_of_names_are_random(spark):
+    # These keys are made up for the test.
+    keys = ["qzxkvjwpmfhtrbnglcdyqzxk", "QZXKVJWPMFHTRBNGLCDY", "xkqz-vjwp-mfht-rbng-lcdy", "XKQ_ZVJ_WPM_FHT_RBN_GLC"]
+    keys += ["Qzxkvjwpmfhtrbnglcdy2024", "xkqzvjwp/mfhtrbng/lcdy", "service_token_qzxkvjwpmfhtrbnglcdyqzxk".upper()]
+    assert random_findings(spark, [f"use {key} here" for key in keys]) == [[key] for key in keys]
+
+
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_random_keys_in_one_case_are_exposed(spark, letters):
+    # These keys are made up for the test.
+    rng = random.Random(5)
+    keys = ["-".join("".join(rng.choices(letters, k=size)) for _ in range(5)) for size in [4, 5, 6, 8, 12] * 100]
+    assert sum(row == [key] for row, key in zip(random_findings(spark, keys), keys)) >= 495
+
+
 def test_huge_runs_are_judged_whole(spark):
     noise = "aB" + "".join(random.Random(4).choices("qXzJkV", k=2_000_000))
     assert random_findings(spark, [noise, "aB" + "information" * 200_000]) == [[noise], []]
