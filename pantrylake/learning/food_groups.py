@@ -1,30 +1,42 @@
 """Filling in the broad food group from a record's names, ingredients and nutrients.
 
 Naive Bayes needs nothing but counts, so it learns in one pass and takes whatever a record lacks simply as
-no evidence. The model is a table of the groups and terms that occur together, and is applied by a join,
-so it has room for any number of either.
+no evidence. The model is a table of the groups and terms that occur together. Its commonest terms, up to a
+fixed size, are broadcast and scored where the rows lie. All others are looked up by a join, so it has room
+for any number of terms.
 """
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pantrylake.functions.tags import first_tag, ingredient_set
 from pantrylake.learning.features import is_training_row, nutrient_terms, split_of, text_terms
 from pantrylake.nutrition.facts import with_main_amounts
-from pantrylake.operators.joins import deal_out, lookup_join
+from pantrylake.operators.joins import BROADCAST_BYTES, lookup_join, stack
 from pantrylake.operators.lineage import materialize_table
+from pantrylake.operators.numbering import assign_dense_ids
+from pantrylake.operators.sieves import possibly_among, split_among
+from pantrylake.operators.vectors import ranges
 
 # Most terms never occur with most groups, so a whole count added to each would drown the real counts.
 SMOOTHING = 0.1
 
 # Log-likelihoods are added in whole millionths, so that their sum does not depend on the order of the rows.
 _UNITS = 10**6
+_SCORES_AT_A_TIME = 2**18
 
 
-def classify_food_groups(staged: DataFrame) -> DataFrame:
+def classify_food_groups(staged: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """(barcode, split, food_group, predicted) for every staged row. Without training rows, no prediction.
 
     A row gets the likeliest of the groups that it shares a term with, or else the commonest group.
+    `broadcast_bytes` affects only the cost.
     """
     food_group = first_tag("food_groups_tags")
     terms = F.concat(text_terms("product_name.text", ingredient_set("ingredients_original_tags")), nutrient_terms())
@@ -39,31 +51,69 @@ def classify_food_groups(staged: DataFrame) -> DataFrame:
     )
     training = rows.where(is_training_row())
     sizes = [F.count("*").alias("rows"), F.sum(F.array_size("terms")).alias("terms")]
-    groups = materialize_table(training.groupBy("food_group").agg(*sizes))
-    commonest = groups.agg(F.min_by("food_group", F.struct(-F.col("rows"), "food_group"))).scalar()
-
-    evidence = lookup_join(rows.select("row_id", F.explode("terms").alias("term")), _model(training, groups), "term")
-    candidates = deal_out(evidence, ["row_id"]).groupBy("row_id").agg(F.collect_list("groups").alias("by_term"))
-    likeliest = (
-        candidates.select("row_id", F.array_size("by_term").alias("known"), F.inline(F.flatten("by_term")))
-        .groupBy("row_id", "food_group")
-        .agg((F.max(F.col("prior") + F.col("known") * F.col("unseen")) + F.sum("gain")).alias("score"))
-        .groupBy("row_id")
-        .agg(F.min_by("food_group", F.struct(-F.col("score"), "food_group")).alias("predicted"))
-    )
-    predicted = F.coalesce("predicted", commonest).alias("predicted")
-    return rows.join(likeliest, "row_id", "left").select("barcode", "split", "food_group", predicted)
+    groups = assign_dense_ids(training.groupBy("food_group").agg(*sizes), "group", order=["food_group"], first=0)
+    model = materialize_table(_model(training, groups))
+    size = F.octet_length("term") + 16 + 16 * F.array_size("gains")
+    by_uses = sorted(model.groupBy("uses").agg(F.count("*"), F.sum(size)).collect(), reverse=True)
+    totals = accumulate(size for _, _, size in by_uses)
+    rare_uses = next((row["uses"] for row, total in zip(by_uses, totals) if total > broadcast_bytes), 0)
+    common, rare = model.where(F.col("uses") > rare_uses), model.where(F.col("uses") <= rare_uses)
+
+    unseen = SMOOTHING / (F.col("terms") + SMOOTHING * max(1, sum(count for _, count, _ in by_uses)))
+    groups = groups.withColumns({"prior": _log_units(F.col("rows")), "unseen": _log_units(unseen)})
+    shared = staged.sparkSession.sparkContext.broadcast((groups.toArrow().sort_by("group"), common.toArrow()))
+
+    def predict(terms: pa.Array, rare_gains: pa.Array) -> pa.Array:
+        return _likeliest(*shared.value, terms, rare_gains)
+
+    no_gains = F.lit(None).cast(ArrayType(model.schema["gains"].dataType))
+    rows = _with_rare_gains(rows, rare) if rare_uses else rows.withColumn("rare_gains", no_gains)
+    predicted = F.arrow_udf(predict, "string")("terms", "rare_gains").alias("predicted")
+    return rows.select("barcode", "split", "food_group", predicted)
 
 
 def _model(training: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each term's `groups`, with the log of their prior, of a term `unseen` there, and this term's `gain` on that."""
-    pairs = training.select("food_group", F.explode("terms").alias("term"))
-    counts = materialize_table(pairs.groupBy("food_group", "term").count())
-    vocabulary = counts.select("term").distinct().count()
-    odds = {
-        "prior": F.col("rows"),
-        "unseen": SMOOTHING / (F.col("terms") + SMOOTHING * vocabulary),
-        "gain": 1 + F.col("count") / SMOOTHING,
-    }
-    entry = F.struct("food_group", *[(F.log(value) * _UNITS).cast("long").alias(name) for name, value in odds.items()])
-    return lookup_join(counts, groups, "food_group").groupBy("term").agg(F.collect_list(entry).alias("groups"))
+    """Each term's `uses`, and for each group that has it the `gain` in log-likelihood on a term unseen there."""
+    counts = training.select("food_group", F.explode("terms").alias("term")).groupBy("food_group", "term").count()
+    entry = F.struct("group", _log_units(1 + F.col("count") / SMOOTHING).alias("gain"))
+    numbered = lookup_join(counts, groups, "food_group")
+    return numbered.groupBy("term").agg(F.sum("count").alias("uses"), F.collect_list(entry).alias("gains"))
+
+
+def _with_rare_gains(rows: DataFrame, rare: DataFrame) -> DataFrame:
+    """The rows with the gains of each of their rare terms. Most have none, and stay where they are."""
+    mentions = possibly_among(rows.select("row_id", F.explode("terms").alias("term")), rare.select("term"))
+    evidence = lookup_join(mentions, rare, "term").groupBy("row_id").agg(F.collect_list("gains").alias("rare_gains"))
+    evidence = materialize_table(evidence)
+    plain, others = split_among(rows, evidence.select("row_id"))
+    return stack([plain, others.join(evidence, "row_id", "left")])
+
+
+def _log_units(odds: Column) -> Column:
+    return (F.log(odds) * _UNITS).cast("long")
+
+
+def _likeliest(groups: pa.Table, common: pa.Table, terms: pa.Array, rare_gains: pa.Array) -> pa.Array:
+    """Each row's group, from its common terms and the gains of its rare ones. Ties go to the first group."""
+    if not groups.num_rows:
+        return pa.nulls(len(terms), pa.string())
+    prior, unseen, sizes = (groups[name].to_numpy() for name in ("prior", "unseen", "rows"))
+    lists = common["gains"].combine_chunks(), rare_gains.flatten()
+    lengths = np.concatenate([part.value_lengths().to_numpy() for part in lists])
+    starts = np.cumsum(lengths) - lengths
+    group, gain = (np.concatenate([part.flatten().field(at).to_numpy() for part in lists]) for at in ("group", "gain"))
+
+    numbers = pc.index_in(terms.flatten(), common["term"].combine_chunks()).fill_null(-1).to_numpy()
+    numbers = np.concatenate([numbers, np.arange(common.num_rows, len(lengths))])
+    rows = np.concatenate([part.value_parent_indices().to_numpy() for part in (terms, rare_gains)])
+    best, step = [], max(1, _SCORES_AT_A_TIME // groups.num_rows)
+    for start in range(0, len(terms), step):
+        count = min(step, len(terms) - start)
+        known = (numbers >= 0) & (rows >= start) & (rows < start + count)
+        row, number = rows[known] - start, numbers[known]
+        entries = ranges(starts[number], lengths[number])
+        cells = np.repeat(row * groups.num_rows, lengths[number]) + group[entries]
+        gains = np.bincount(cells, gain[entries], count * groups.num_rows).reshape(count, -1)
+        scores = np.where(gains > 0, prior + np.bincount(row, minlength=count)[:, None] * unseen + gains, -np.inf)
+        best.append(np.where(gains.any(axis=1), scores.argmax(axis=1), sizes.argmax()))
+    return groups["food_group"].combine_chunks().take(np.concatenate(best))
