@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from pantrylake.catalog.staging import KEY, keyed
 from pantrylake.functions import ColumnOrName
 from pantrylake.functions.tags import ingredient_set, recipe_tags, strip_prefix
+from pantrylake.operators.joins import deal_out
+from pantrylake.operators.lineage import materialize_summed
+from pantrylake.operators.sieves import split_frequent
 
 INGREDIENT = "normalized_ingredient"
 
+# The lists of a product with more rows than this are rid of repeats before they meet in one task.
+ROWS_PER_PRODUCT = 1000
+
 
 def recipe_ingredients(recipes: DataFrame) -> DataFrame:
     """One row per tag in a recipe's ingredient text, repeats included, as written and normalized."""
@@ -48,8 +54,18 @@ def ingredient_frequencies(occurrences: DataFrame) -> DataFrame:
 
 
 def product_sets(staged: DataFrame) -> DataFrame:
-    """Distinct (key, ingredient): the non-empty ingredients that any row of a logical product names."""
-    return ingredient_occurrences(keyed(staged), KEY).where(F.col(INGREDIENT) != "").distinct()
+    """Distinct (key, ingredient): the non-empty ingredients that any row of a logical product names.
+
+    A key is shuffled once per list, not once per ingredient. The result lies in partitions of bounded size
+    by key, so a plain join or an aggregate by the key needs no further shuffle.
+    """
+    lists = keyed(staged).where(F.array_size("ingredients_original_tags") > 0)
+    lists = lists.select(KEY, ingredient_set("ingredients_original_tags").alias("items"))
+    lists, count = materialize_summed(lists, F.array_size("items"))
+    ordinary, crowded = split_frequent(lists, [KEY], ROWS_PER_PRODUCT)
+    ingredient = F.explode("items").alias(INGREDIENT)
+    thinned = crowded.select(KEY, ingredient).distinct().select(KEY, F.array(INGREDIENT))
+    return deal_out(ordinary.union(thinned), [KEY], count).select(KEY, ingredient).distinct()
 
 
 def row_baskets(staged: DataFrame) -> DataFrame:

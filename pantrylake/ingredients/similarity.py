@@ -9,7 +9,7 @@ from pantrylake.catalog.logical import group_products, worst_score
 from pantrylake.catalog.staging import KEY
 from pantrylake.ingredients.flatten import product_sets
 from pantrylake.operators.joins import lookup_join, stack
-from pantrylake.operators.lineage import materialize, materialize_table
+from pantrylake.operators.lineage import materialize_table
 from pantrylake.operators.ranking import top_per_group
 from pantrylake.operators.set_similarity import BUCKET_SIZE, fold_sets, similar_sets
 
@@ -36,12 +36,12 @@ def healthier_alternatives(
     never meets the full list of copies. Close alternatives are sought first, and only products that do
     not have `k` of those go on to the wider search. `bucket_size` affects only the cost.
     """
-    scores = materialize(group_products(staged, worst_score()).select(KEY, "worst_score").dropna())
-    sets = fold_sets(lookup_join(product_sets(staged), scores, KEY, "left_semi"), threshold, MIN_INGREDIENTS)
+    scores = materialize_table(group_products(staged, worst_score()).select(KEY, "worst_score").dropna())
+    sets = fold_sets(product_sets(staged).join(scores, KEY, "left_semi"), threshold, MIN_INGREDIENTS)
     products = materialize_table(lookup_join(sets.members.toDF(KEY, "set_class"), scores, KEY))
     standing = ["set_class", "worst_score"]
     offers = top_per_group(products, standing, [KEY], k).select(KEY, *standing)
-    offers = offers.toDF("alternative_key", "other_class", "other_score")
+    offers = materialize_table(offers.toDF("alternative_key", "other_class", "other_score"))
 
     best_score = products.agg(F.min("worst_score")).first()[0]
     seeking, rankings = products.where(F.col("worst_score") > best_score).select(*standing).distinct(), []

@@ -3,6 +3,7 @@
 With the items of every set ordered rarest first, two similar sets meet their first common item early
 in both (prefix filtering; Xiao, Wang, Lin and Yu, 2008). Sets are filed under each item that could be
 that one, and a crowded bucket is split by the second common item, then the third and the fourth.
+A bucket that fits one task is split there, without further shuffles.
 Before any of this, sets that no other set can tell apart are folded into one class, so a mass of
 copies costs as much as a single set.
 """
@@ -17,12 +18,16 @@ from pyspark.sql import functions as F
 
 from pantrylake.functions.measures import whole_quotient
 from pantrylake.operators.buckets import BUCKET, IS_PROBE, Transform, candidate_pairs
-from pantrylake.operators.joins import TILES, lookup_join, tiled_join, with_suffix
-from pantrylake.operators.lineage import materialize, materialize_table
+from pantrylake.operators.joins import TILES, deal_out, lookup_join, measured, stack, tiled_join, with_suffix
+from pantrylake.operators.lineage import materialize_table
 from pantrylake.operators.numbering import assign_dense_ids
+from pantrylake.operators.prefix_splits import MEMBER, PAIR, split_in_tasks
 
 BUCKET_SIZE = 256
+MEMBERS_PER_TASK = 2**18
 _MAX_DEPTH = 4
+# About so many members of finer buckets come of one that is split.
+_SPLIT_GROWTH = 8
 
 
 class SimilarSets(NamedTuple):
@@ -43,7 +48,7 @@ class SimilarSets(NamedTuple):
 
     def owner_pairs(self, owners_per_tile: int = BUCKET_SIZE) -> DataFrame:
         """(owner_a, owner_b, similarity), the smaller owner first. A large class's pairs are written by many tasks."""
-        members = materialize(self.members)
+        members = self.members
         tiles = members.groupBy("set_class").agg(F.ceil(F.count("*") / owners_per_tile).alias(TILES))
         tiles = tiles.withColumnRenamed("set_class", "class_b")
         halves = lookup_join(self.pairs, tiles, "class_b").join(members.toDF("owner_a", "class_a"), "class_a")
@@ -70,16 +75,21 @@ class FoldedSets(NamedTuple):
         shortlist: Transform | None = None,
         seekers: DataFrame | None = None,
     ) -> DataFrame:
-        """The pairs that `similar` looks at: those that share a bucket, once for each."""
+        """The pairs that `similar` looks at: those that share a bucket and may be similar, once for each."""
         least = _exact(threshold)
-        members = _first_buckets(self.classes, least)
-        return candidate_pairs(
-            members if seekers is None else _with_a_seeker(members, seekers),
-            split=lambda crowd: _by_next_item(lookup_join(crowd, self.classes.select("id", "items"), "id")),
-            can_split=F.col("depth") < min(_MAX_DEPTH, ceil(_share_of_smaller(least) * self.min_size)),
+        classes = materialize_table(_sketched(self.classes, seekers))
+        members = _first_buckets(classes, least)
+        members = members if seekers is None else _with_a_seeker(members)
+        max_depth = min(_MAX_DEPTH, ceil(_share_of_smaller(least) * self.min_size))
+        paired, members = _split_where_they_fit(members, least, max_depth, bucket_size)
+        others = candidate_pairs(
+            members,
+            split=lambda crowd: _by_next_item(lookup_join(crowd, classes.select("id", "items"), "id")).drop("items"),
+            can_split=F.col("depth") < max_depth,
             bucket_size=bucket_size,
             leaders=partial(_leaders, self.classes, self.members.toDF("owner", "id"), shortlist) if shortlist else None,
         )
+        return paired.union(others.select(*PAIR))
 
     def similar(self, threshold: float, **options: object) -> SimilarSets:
         """The pairs whose similarity reaches a threshold, which is no lower than that given to `fold_sets`.
@@ -101,16 +111,16 @@ def fold_sets(items: DataFrame, threshold: float, min_size: int) -> FoldedSets:
     """
     if not 0 < threshold <= 1 or min_size < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and min_size at least 1")
-    items = materialize(items.toDF("owner", "item"))
+    items = materialize_table(items.toDF("owner", "item"))
     owners = _comparable_owners(items, _exact(threshold), min_size)
-    sets = materialize(_fingerprinted(items, owners, _exact(threshold)))
-    classes = materialize(
+    sets = materialize_table(_fingerprinted(items, owners, _exact(threshold)))
+    classes = materialize_table(
         sets.groupBy("fingerprint", "items", "size")
         .agg(F.count("*").alias("owners"))
         .withColumn("id", F.monotonically_increasing_id())
     )
     members = lookup_join(sets, classes.select("fingerprint", "id"), "fingerprint").join(owners, "owner_no")
-    return FoldedSets(classes, members.select("owner", F.col("id").alias("set_class")), min_size)
+    return FoldedSets(classes, materialize_table(members.select("owner", F.col("id").alias("set_class"))), min_size)
 
 
 def similar_sets(items: DataFrame, threshold: float, min_size: int, **options: object) -> SimilarSets:
@@ -122,12 +132,28 @@ def _exact(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
-def _with_a_seeker(members: DataFrame, seekers: DataFrame) -> DataFrame:
+def _split_where_they_fit(
+    members: DataFrame, least: Fraction, max_depth: int, bucket_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that come of the crowded buckets which one task can hold, and the members that are left to pair."""
+    sizes = members.groupBy(BUCKET).agg(F.count_if(~F.col(IS_PROBE)).alias("filed"), F.count("*").alias("members"))
+    fitting = measured(sizes.where((F.col("filed") > bucket_size) & (F.col("members") <= MEMBERS_PER_TASK)))
+    work = _SPLIT_GROWTH * (fitting.agg(F.sum("members")).first()[0] or 0)
+    reach = (F.col("spare") + max_depth - 1 - F.col("position")).cast("int")
+    later_items = F.slice("items", F.col("position") + 2, reach).alias("later_items")
+    crowd = lookup_join(members, fitting, BUCKET, "left_semi").select(*MEMBER, later_items).where(F.lit(work > 0))
+    found = split_in_tasks(deal_out(crowd, [BUCKET], work), max_depth, bucket_size, float(1 - _share_of_smaller(least)))
+    found = materialize_table(found.where(F.isnotnull(BUCKET) | _may_be_similar(least)))
+    others = lookup_join(members, fitting, BUCKET, "left_anti").drop("items")
+    still_crowded = found.dropna(subset=BUCKET).select(*[F.col(name).cast(kind) for name, kind in others.dtypes])
+    return found.where(F.isnull(BUCKET)).select(*PAIR), stack([others, still_crowded])
+
+
+def _with_a_seeker(members: DataFrame) -> DataFrame:
     """Each bucket as two: one in which seekers probe for anyone, and one in which the others probe for seekers."""
-    marked = lookup_join(members, seekers.toDF("id").withColumn("seeks", F.lit(True)), "id", "left")
     seeks = F.col("seeks").isNotNull()
     twins = F.when(F.col(IS_PROBE), F.array(seeks)).otherwise(F.array_distinct(F.array(F.lit(True), ~seeks)))
-    doubled = marked.withColumn("twin", F.explode(twins))
+    doubled = members.withColumn("twin", F.explode(twins))
     return doubled.withColumn(BUCKET, F.xxhash64(BUCKET, "twin")).drop("seeks", "twin")
 
 
@@ -137,7 +163,7 @@ def _fingerprinted(items: DataFrame, owners: DataFrame, least: Fraction) -> Data
     Owners become their number and items their rank by rarity. Owners that cannot resemble anything are left out.
     """
     shared = items.groupBy("item").count().where(F.col("count") > 1)
-    ranks = materialize_table(assign_dense_ids(shared, "rank", order=["count", "item"]).drop("count"))
+    ranks = measured(assign_dense_ids(shared, "rank", order=["count", "item"]).drop("count"))
     sets = (
         lookup_join(lookup_join(items, owners, "owner"), ranks, "item")
         .groupBy("owner_no", "size")
@@ -153,22 +179,29 @@ def _comparable_owners(items: DataFrame, least: Fraction, min_size: int) -> Data
     N items make at most sqrt(2N) different sizes, so comparing each with the next needs no partitioning.
     """
     sizes = items.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    sizes = materialize(sizes.withColumn("owner_no", F.monotonically_increasing_id()))
+    sizes = materialize_table(sizes.withColumn("owner_no", F.monotonically_increasing_id()))
     next_smaller = F.when(F.col("count") > 1, F.col("size")).otherwise(F.lag("size").over(Window.orderBy("size")))
     matchable = F.when(next_smaller >= _at_least(least, F.col("size")), F.col("size")).alias("size")
     largest = sizes.groupBy("size").count().select(matchable).agg(F.max("size")).first()[0]
     return sizes.where(F.col("size") <= (largest or 0))
 
 
-def _first_buckets(classes: DataFrame, least: Fraction) -> DataFrame:
-    """Each class filed as the smaller set of a pair, and probing as the larger, with a 64-bit sketch of its items."""
-    size = F.col("size")
+def _sketched(classes: DataFrame, seekers: DataFrame | None) -> DataFrame:
+    """The classes with a 64-bit sketch of their items, and with a mark on any seekers."""
     one_bit_per_item = F.aggregate(
         "items",
         F.lit(0).cast("long"),
         lambda bits, item: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(item))),
     )
     sketched = classes.select("id", "size", "items", one_bit_per_item.alias("bits"))
+    if seekers is None:
+        return sketched
+    return sketched.join(seekers.toDF("id").withColumn("seeks", F.lit(True)), "id", "left")
+
+
+def _first_buckets(sketched: DataFrame, least: Fraction) -> DataFrame:
+    """Each class filed as the smaller set of a pair, and probing as the larger."""
+    size = F.col("size")
     filed = sketched.withColumns(
         {BUCKET: _size_band(size), IS_PROBE: F.lit(False), "spare": _spare_items(_share_of_smaller(least))}
     )
@@ -186,7 +219,7 @@ def _by_next_item(members: DataFrame) -> DataFrame:
     advanced = members.withColumn("position", F.explode(F.when(first <= last, F.sequence(first, last))))
     return advanced.withColumns(
         {BUCKET: F.xxhash64(BUCKET, F.get("items", "position")), "depth": F.col("depth") + 1}
-    ).drop("items")
+    )
 
 
 def _leaders(classes: DataFrame, members: DataFrame, shortlist: Transform, crowd: DataFrame) -> DataFrame:
