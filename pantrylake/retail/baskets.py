@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pantrylake.catalog.staging import KEY
 from pantrylake.ingredients.flatten import INGREDIENT, product_sets, recipe_sets
-from pantrylake.operators.joins import lookup_join
+from pantrylake.operators.joins import deal_out, lookup_join
 from pantrylake.operators.lineage import materialize_table
 from pantrylake.retail.listings import store_prices
 
@@ -17,14 +17,22 @@ def shopping_baskets(recipes: DataFrame, staged: DataFrame, linked: DataFrame) -
     its ingredients; ties go to the cheaper basket and then to the smaller name.
     """
     offers = materialize_table(
-        lookup_join(product_sets(staged), store_prices(linked), KEY)
+        product_sets(staged)
+        .join(store_prices(linked), KEY)
         .groupBy(INGREDIENT, "store")
         .agg(F.min(F.struct("price_cents", KEY)).alias("offer"))
         .select(INGREDIENT, "store", "offer.*")
     )
     wanted = materialize_table(recipe_sets(recipes))
+    # An ingredient's prices travel to the recipe as one list, and are added up by store only there.
+    prices = offers.groupBy(INGREDIENT).agg(F.sort_array(F.collect_list(F.struct("store", "price_cents"))).alias("all"))
+    prices = materialize_table(prices.select(INGREDIENT, "all.store", "all.price_cents"))
+    supply = prices.select(INGREDIENT, F.array_size("store").alias("stores"))
+    demand = wanted.groupBy(INGREDIENT).count().join(supply, INGREDIENT)
+    quotes = demand.agg(F.sum(F.col("count") * F.col("stores"))).first()[0] or 0
     best_stores = (
-        lookup_join(wanted, offers, INGREDIENT)
+        deal_out(lookup_join(wanted, prices, INGREDIENT).drop(INGREDIENT), ["recipe_id"], quotes)
+        .select("recipe_id", F.inline(F.arrays_zip("store", "price_cents")))
         .groupBy("recipe_id", "store")
         .agg(F.count("*").alias("covered"), F.sum("price_cents").alias("basket_cents"))
         .groupBy("recipe_id")
