@@ -5,6 +5,8 @@ import re
 import pytest
 
 from pantrylake.operators import joins
+from pantrylake.plans.queries import query_layers_by_name
+from pantrylake.plans.sql import QUERY_LAYERS_BY_NAME
 from pantrylake.retail.queries import recipe_shopping_baskets
 from pantrylake.retail.sql import RECIPE_SHOPPING_BASKETS
 from tests.support import assert_same_rows, plan_of, run_sql
@@ -25,3 +27,9 @@ def test_baskets_are_added_up_without_shuffling_a_row_per_store(spark, sample_di
     assert tasks_by("recipe_id", baskets) >= 10
     assert not re.search(r"hashpartitioning\(recipe_id#\w+, store#", plan_of(baskets))
     assert_same_rows(baskets, run_sql(RECIPE_SHOPPING_BASKETS, sample_dir))
+
+
+def test_matches_are_condensed_in_as_many_tasks_as_they_need(spark, sample_dir):
+    reach = query_layers_by_name(spark, sample_dir)
+    assert tasks_by("record_id", reach) >= 10 and tasks_by("recipe_id", reach) >= 10
+    assert_same_rows(reach, run_sql(QUERY_LAYERS_BY_NAME, sample_dir))
