@@ -1,6 +1,6 @@
 """How far the rows of one logical product agree, and the single record that they add up to."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pantrylake.catalog.logical import PRODUCT_ID, duplicate_groups
@@ -8,9 +8,13 @@ from pantrylake.catalog.staging import KEY, keyed
 from pantrylake.functions.measures import or_zero
 from pantrylake.functions.tags import ingredient_set
 from pantrylake.functions.text import trim_spaces
-from pantrylake.operators.joins import lookup_join
-from pantrylake.operators.lineage import materialize, materialize_table
+from pantrylake.operators.joins import deal_out, lookup_join
+from pantrylake.operators.lineage import materialize, materialize_summed, materialize_table
 from pantrylake.operators.numbering import assign_dense_ids
+from pantrylake.operators.sieves import split_frequent
+
+# The rows of a product with more than this are shared between all tasks for counting its votes.
+ROWS_PER_VOTE = 1000
 
 
 def group_consistency(staged: DataFrame) -> DataFrame:
@@ -51,46 +55,52 @@ def group_consistency(staged: DataFrame) -> DataFrame:
 def golden_records(staged: DataFrame) -> DataFrame:
     """One record per logical product: commonest spellings, latest score, all barcodes, majority ingredients.
 
-    Each row votes for its brand, name and ingredients. The votes are counted by value, which spreads a huge
-    product over all tasks, and each task passes on only its winners. The parts are then joined, one row a key.
+    Each row votes for its brand, name and ingredients. The rows of an ordinary product meet in one of as many
+    tasks as the votes need. Those of a huge product are counted by value, which spreads it over all tasks.
+    The parts are then joined, one row a key.
     """
-    rows = materialize(
-        keyed(staged).select(
-            KEY,
-            "nutriscore",
-            "last_modified",
-            F.array(trim_spaces("brands")).alias("brands"),
-            F.array(trim_spaces("main_product_name")).alias("names"),
-            "barcode",
-            _ingredients(),
-        )
+    rows = keyed(staged).select(
+        KEY,
+        "nutriscore",
+        "last_modified",
+        F.array(trim_spaces("brands")).alias("brands"),
+        F.array(trim_spaces("main_product_name")).alias("names"),
+        "barcode",
+        _ingredients(),
     )
+    rows, count = materialize_summed(rows, F.array_size("ingredients") + 3)
     score = F.col("nutriscore")
     recency = F.when(score.isNotNull(), F.struct("last_modified", -score.cast("long")))
     products = rows.groupBy(KEY).agg(F.max_by(score, recency).alias("nutriscore"), _listed_rows())
     products = assign_dense_ids(products, PRODUCT_ID, order=[KEY])
-    votes = materialize_table(
-        rows.unpivot(KEY, ["brands", "names", "ingredients"], "field", "values")
-        .select(KEY, "field", F.explode("values").alias("value"))
-        .groupBy(KEY, "field", "value")
-        .agg(F.count("*").alias("votes"))
-    )
 
+    ordinary, huge = split_frequent(rows, [KEY], ROWS_PER_VOTE)
+    listing = F.count_if(F.array_size("ingredients") > 0).over(Window.partitionBy(KEY))
+    ordinary = _votes(deal_out(ordinary, [KEY], count).withColumn("listed_rows", listing), "listed_rows")
+    huge = lookup_join(materialize_table(_votes(huge)), huge.groupBy(KEY).agg(_listed_rows()), KEY)
+    records = deal_out(_winners(ordinary).union(_winners(huge)), [KEY], count).join(products, KEY)
+    return records.select(PRODUCT_ID, KEY, "display_brand", "display_name", "nutriscore", "barcodes", "ingredients")
+
+
+def _votes(rows: DataFrame, *carried: str) -> DataFrame:
+    """How often each value of each field is named. Unlike `unpivot`, exploding keeps the rows' partitioning."""
+    names = ("brands", "names", "barcodes", "ingredients")
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(name).alias("values")) for name in names])
+    lists = rows.withColumn("barcodes", F.array("barcode")).select(KEY, *carried, F.inline(fields))
+    values = lists.select(KEY, *carried, "field", F.explode("values").alias("value"))
+    return values.groupBy(values.columns).agg(F.count("*").alias("votes"))
+
+
+def _winners(votes: DataFrame) -> DataFrame:
     def commonest(field: str) -> Column:
         return F.min(F.when(F.col("field") == field, F.struct(-F.col("votes"), "value")))["value"]
 
-    shown = [commonest("brands").alias("display_brand"), commonest("names").alias("display_name")]
-    spellings = votes.groupBy(KEY).agg(*shown)
-    mentions = lookup_join(votes.where(F.col("field") == "ingredients"), products.select(KEY, "listed_rows"), KEY)
-    majority = _listed(mentions.where(2 * F.col("votes") > F.col("listed_rows")), "value", "ingredients")
-    barcodes = _listed(rows.select(KEY, "barcode").distinct(), "barcode", "barcodes")
-    records = products.join(spellings, KEY).join(barcodes, KEY).join(majority, KEY, "left")
-    ingredients = F.coalesce("ingredients", F.array()).alias("ingredients")
-    return records.select(PRODUCT_ID, KEY, "display_brand", "display_name", "nutriscore", "barcodes", ingredients)
+    def listed(field: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("field") == field, F.col("value")))).alias(field)
 
-
-def _listed(rows: DataFrame, column: str, name: str) -> DataFrame:
-    return rows.groupBy(KEY).agg(F.sort_array(F.collect_list(column)).alias(name))
+    standing = votes.where((F.col("field") != "ingredients") | (2 * F.col("votes") > F.col("listed_rows")))
+    shown = [commonest("brands").alias("display_brand"), commonest("names").alias("display_name")]
+    return standing.groupBy(KEY).agg(*shown, listed("barcodes"), listed("ingredients"))
 
 
 def _ingredients() -> Column:

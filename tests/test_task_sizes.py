@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from pantrylake.catalog import consolidation
+from pantrylake.catalog.sql import GOLDEN_PRODUCT_RECORDS
+from pantrylake.catalog.staging import KEY, read_staged
 from pantrylake.operators import joins
 from pantrylake.plans.queries import query_layers_by_name
 from pantrylake.plans.sql import QUERY_LAYERS_BY_NAME
@@ -33,3 +36,11 @@ def test_matches_are_condensed_in_as_many_tasks_as_they_need(spark, sample_dir):
     reach = query_layers_by_name(spark, sample_dir)
     assert tasks_by("record_id", reach) >= 10 and tasks_by("recipe_id", reach) >= 10
     assert_same_rows(reach, run_sql(QUERY_LAYERS_BY_NAME, sample_dir))
+
+
+@pytest.mark.parametrize("rows_per_vote", [1000, 2])
+def test_votes_are_counted_in_as_many_tasks_as_they_need(spark, sample_dir, monkeypatch, rows_per_vote):
+    monkeypatch.setattr(consolidation, "ROWS_PER_VOTE", rows_per_vote)
+    records = consolidation.golden_records(read_staged(spark, sample_dir))
+    assert tasks_by(KEY, records) >= 10
+    assert_same_rows(records, run_sql(GOLDEN_PRODUCT_RECORDS, sample_dir))
