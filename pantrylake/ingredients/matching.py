@@ -22,8 +22,8 @@ from pantrylake.ingredients.flatten import (
     recipe_vocabulary,
 )
 from pantrylake.operators.edit_distance import close_pairs_between
-from pantrylake.operators.joins import fan_out_join, lookup_join
-from pantrylake.operators.lineage import materialize, materialize_table
+from pantrylake.operators.joins import deal_out, fan_out_join, lookup_join, measured
+from pantrylake.operators.lineage import materialize, materialize_summed, materialize_table
 from pantrylake.operators.ranking import top_per_group, top_rows
 
 
@@ -91,17 +91,21 @@ def top_products_per_recipe(recipes: DataFrame, staged: DataFrame, k: int = 10)
 
     Every product that shares an ingredient with a recipe is scored, in the task that holds the
     product. That suits a curated collection, whose fixed vocabulary also bounds each product's list.
-    For an open-ended collection see `pantrylake.learning.discovery`.
+    The tasks are sized by the matches that they will count. For an open-ended collection
+    see `pantrylake.learning.discovery`.
     """
     wanted = recipe_sets(recipes)
     sizes = wanted.groupBy("recipe_id").agg(F.count("*").alias("recipe_size"))
     wanted = materialize_table(lookup_join(wanted, sizes, "recipe_id"))
-    vocabulary = wanted.select(INGREDIENT, F.col(INGREDIENT).alias("wanted")).distinct()
+    vocabulary = wanted.groupBy(INGREDIENT).agg(F.count("*").alias("recipes")).withColumn("wanted", F.col(INGREDIENT))
     products = (
-        lookup_join(product_sets(staged), vocabulary, INGREDIENT, "left")
+        lookup_join(product_sets(staged), measured(vocabulary), INGREDIENT, "left")
         .groupBy(KEY)
-        .agg(F.count("*").alias("product_size"), F.collect_list("wanted").alias("wanted"))
+        .agg(F.count("*"), F.collect_list("wanted"), F.sum("recipes"))
+        .toDF(KEY, "product_size", "wanted", "hits")
     )
+    products, hits = materialize_summed(products.where(F.col("hits") > 0), F.col("hits"))
+    products = deal_out(products, [KEY], hits)
     overlaps = (
         fan_out_join(products.select(KEY, "product_size", F.explode("wanted").alias(INGREDIENT)), wanted, INGREDIENT)
         .groupBy(KEY, "product_size", "recipe_id", "recipe_size")

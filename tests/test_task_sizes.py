@@ -7,6 +7,8 @@ import pytest
 from pantrylake.catalog import consolidation
 from pantrylake.catalog.sql import GOLDEN_PRODUCT_RECORDS
 from pantrylake.catalog.staging import KEY, read_staged
+from pantrylake.ingredients.queries import top_products_per_recipe
+from pantrylake.ingredients.sql import TOP_PRODUCTS_PER_RECIPE
 from pantrylake.operators import joins
 from pantrylake.plans.queries import query_layers_by_name
 from pantrylake.plans.sql import QUERY_LAYERS_BY_NAME
@@ -44,3 +46,9 @@ def test_votes_are_counted_in_as_many_tasks_as_they_need(spark, sample_dir, monk
     records = consolidation.golden_records(read_staged(spark, sample_dir))
     assert tasks_by(KEY, records) >= 10
     assert_same_rows(records, run_sql(GOLDEN_PRODUCT_RECORDS, sample_dir))
+
+
+def test_products_are_scored_in_as_many_tasks_as_their_matches_need(spark, sample_dir):
+    best = top_products_per_recipe(spark, sample_dir)
+    assert tasks_by(KEY, best) >= 10
+    assert_same_rows(best, run_sql(TOP_PRODUCTS_PER_RECIPE, sample_dir))
