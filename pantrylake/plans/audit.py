@@ -46,7 +46,7 @@ def record_row_counts(store: Store) -> DataFrame:
     """Every stored staged row with the logical product that it is mapped to, and its ingredient and match rows."""
     records = store.read(tables.BARCODES).select("record_id", "barcode")
     for name, table in {"ingredient_rows": tables.PRODUCT_INGREDIENTS, "match_rows": tables.INGREDIENT_MATCHES}.items():
-        counts = store.read(table).groupBy("record_id").agg(F.count("*").alias(name))
+        counts = store.read(table, count_by="record_id").withColumnRenamed("count", name)
         records = records.join(counts, "record_id", "left").withColumn(name, or_zero(name))
     mapped = records.join(store.read(tables.PRODUCT_BARCODES).drop("barcode"), "record_id", "left")
     described = lookup_join(mapped, store.read(tables.LOGICAL_PRODUCTS), PRODUCT_ID, "left")

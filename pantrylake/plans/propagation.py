@@ -4,7 +4,7 @@ A batch stages only its own records and regroups only the products that they lea
 all tables take effect together, so after a stop the tables are consistent and the batch can be run again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pantrylake import schemas, tables
@@ -41,10 +41,10 @@ def propagate_edits(store: Store, edits: DataFrame) -> None:
         return
     codes, records = measured(changes.select("code")), changes.where(~F.col(IS_DELETED)).select(*schemas.RAW_PRODUCTS)
     barcodes, stored = codes.toDF("barcode"), store.read(tables.BARCODES)
-    staged = _numbered_after(stored, staged_rows(records).select(*BARCODE_COLUMNS), "record_id")
+    leaving, last_id = _keys_and_last_id(stored, barcodes, "record_id")
+    staged = _numbered_after(last_id, staged_rows(records).select(*BARCODE_COLUMNS), "record_id")
     ingredients = product_ingredients(staged)
 
-    leaving = lookup_join(stored, barcodes, "barcode", "left_semi")
     keys = measured(stack([leaving, staged]).select(KEY).dropna().distinct())
     staying = lookup_join(lookup_join(stored, keys, KEY, "left_semi"), barcodes, "barcode", "left_anti")
     products = _with_stable_ids(store.read(tables.LOGICAL_PRODUCTS), group_products(stack([staying, staged])), keys)
@@ -63,12 +63,24 @@ def propagate_edits(store: Store, edits: DataFrame) -> None:
     )
 
 
-def _numbered_after(stored: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    return assign_dense_ids(rows, name, first=stored.agg(or_zero(F.max(name))).first()[0] + 1)
+def _keys_and_last_id(stored: DataFrame, touched: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The product keys of the `touched` rows, each with its highest id, and the highest id of all rows, or 0.
+
+    One pass gives both, as all other rows are folded into one group without a key.
+    """
+    marked = lookup_join(stored, touched.withColumn("is_touched", F.lit(True)), touched.columns, "left")
+    highest = marked.groupBy(F.when(F.col("is_touched"), F.col(KEY)).alias(KEY)).agg(F.max(name).alias(name))
+    seen = Observation()
+    table = materialize_table(highest.observe(seen, or_zero(F.max(name)).alias("last_id")))
+    return table.dropna(subset=KEY), seen.get["last_id"]
+
+
+def _numbered_after(last_id: int, rows: DataFrame, name: str) -> DataFrame:
+    return assign_dense_ids(rows, name, first=last_id + 1)
 
 
 def _with_stable_ids(stored: DataFrame, regrouped: DataFrame, keys: DataFrame) -> DataFrame:
-    known = lookup_join(stored.select(KEY, PRODUCT_ID), keys, KEY, "left_semi")
+    known, last_id = _keys_and_last_id(stored, keys, PRODUCT_ID)
     products = materialize_table(regrouped.join(known, KEY, "left"))
     newcomers = products.where(F.col(PRODUCT_ID).isNull()).drop(PRODUCT_ID)
-    return stack([products.dropna(subset=PRODUCT_ID), _numbered_after(stored, newcomers, PRODUCT_ID)])
+    return stack([products.dropna(subset=PRODUCT_ID), _numbered_after(last_id, newcomers, PRODUCT_ID)])

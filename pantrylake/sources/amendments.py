@@ -16,7 +16,7 @@ from pantrylake.sources import files
 
 
 class Amendment(NamedTuple):
-    """A column of `keys`, named as in the table, and the `rows` that replace all of theirs."""
+    """A column of `keys`, named as in the table, and the `rows` that replace all of theirs. No row has another key."""
 
     keys: DataFrame
     rows: DataFrame
@@ -32,20 +32,34 @@ def write_batch(spark: SparkSession, folder: str, by_version: Mapping[str, Amend
     files.write_note(spark, f"{folder}/batch-{batch_no + 1:09d}.json", json.dumps(amended))
 
 
-def amended_query(spark: SparkSession, folder: str, version: str, path: str, columns: Sequence[str]) -> str | None:
-    """SQL for the present rows of the table version at `path`, or None if it has not been amended."""
+def amended_query(
+    spark: SparkSession, folder: str, version: str, path: str, columns: Sequence[str], count_by: str | None = None
+) -> str | None:
+    """SQL for the present rows of the table version at `path`, or None if it has not been amended.
+
+    A key's rows are those of the last batch that names it; the published table is batch 0. With `count_by` the SQL
+    gives that column and a `count`. Rows are counted before they meet the keys, so only counts are shuffled.
+    """
     amended = _last_batch(spark, folder)[1]
     if version not in amended:
         return None
     (key, batch_no), listed = amended[version], ", ".join(f"`{name}`" for name in columns)
+    # A batch's keys and rows lie in different files, so each of the two scans of the changes skips the other's.
+    parts = f"""
+        WITH changes AS (SELECT * FROM {parquet_table(f"{folder}/{version}")} WHERE batch_no <= {batch_no}),
+        newest AS (
+            SELECT `{key}` AS amended_key, max(batch_no) AS newest_batch
+            FROM changes WHERE is_row IS NULL GROUP BY `{key}`),
+        stored AS (
+            SELECT {listed}, 0 AS batch_no FROM {parquet_table(path)}
+            UNION ALL SELECT {listed}, batch_no FROM changes WHERE is_row)"""
     # As in `lookup_join`, comparing the hashes too lets Spark split a hot key.
     same_key = f"`{key}` = amended_key AND hash(`{key}`) = hash(amended_key)"
-    return f"""
-        WITH changes AS (SELECT * FROM {parquet_table(f"{folder}/{version}")} WHERE batch_no <= {batch_no}),
-        newest AS (SELECT `{key}` AS amended_key, max(batch_no) AS newest_batch FROM changes GROUP BY `{key}`)
-        SELECT {listed} FROM {parquet_table(path)} ANTI JOIN newest ON {same_key}
-        UNION ALL
-        SELECT {listed} FROM changes SEMI JOIN newest ON {same_key} AND batch_no = newest_batch WHERE is_row"""
+    if_present = f"LEFT JOIN newest ON {same_key} WHERE batch_no = coalesce(newest_batch, 0)"
+    if count_by is None:
+        return f"{parts} SELECT {listed} FROM stored {if_present}"
+    counts = f"SELECT `{count_by}` AS counted, `{key}`, batch_no, count(*) AS count FROM stored GROUP BY ALL"
+    return f"{parts} SELECT counted AS `{count_by}`, sum(count) AS count FROM ({counts}) {if_present} GROUP BY ALL"
 
 
 def parquet_table(path: str) -> str:

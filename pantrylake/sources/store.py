@@ -82,13 +82,14 @@ class Store:
         if missing:
             raise MissingTableError(f"missing or incomplete in {self.root}: {', '.join(missing)}")
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of a published table, as amended."""
+    def read(self, table: str, count_by: str | None = None) -> DataFrame:
+        """The rows of a published table, as amended; with `count_by`, their `count` for each value of that column."""
         self.require(table)
         stamp = self._stamp(table)
-        if query := self._amended(table, stamp):
+        if query := self._amended(table, stamp, count_by):
             return self.spark.sql(query)
-        return self.spark.read.schema(StructType.fromJson(stamp["schema"])).parquet(self.path(table))
+        rows = self.spark.read.schema(StructType.fromJson(stamp["schema"])).parquet(self.path(table))
+        return rows if count_by is None else rows.groupBy(count_by).count()
 
     def register(self, table: str) -> str:
         """Enter a published table in the session's catalog under its own name, for SQL users, and return that.
@@ -116,9 +117,9 @@ class Store:
         catalog = self.spark.catalog
         return catalog.getTable(table).description or "" if catalog.tableExists(table) else default
 
-    def _amended(self, table: str, stamp: dict) -> str | None:
+    def _amended(self, table: str, stamp: dict, count_by: str | None = None) -> str | None:
         columns = [field["name"] for field in stamp["schema"]["fields"]]
-        return amended_query(self.spark, self._amendments, stamp["version"], self.path(table), columns)
+        return amended_query(self.spark, self._amendments, stamp["version"], self.path(table), columns, count_by)
 
     def _claim(self, table: str) -> None:
         """The claim lies beside the table's folder, so that it outlasts an interrupted replacement."""
