@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from pantrylake import tables
-from pantrylake.plans import propagation, queries, sql
+from pantrylake.plans import propagation, queries, sql, sql_access
 from pantrylake.sources.amendments import Amendment
 from pantrylake.sources.datasets import read_table
 from tests.support import assert_same_rows, plan_of, rows_of, run_sql, session_settings, table_of, write_dataset
@@ -26,7 +26,7 @@ def plans_run(spark, monkeypatch) -> Iterator[list[str]]:
 
     monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
     monkeypatch.setattr(frame, "collect", noting(frame.collect))
-    monkeypatch.setattr(frame, "count", noting(frame.count))
+    monkeypatch.setattr(frame, "count", lambda rows: rows.groupBy().count().collect()[0][0])
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         yield plans
 
@@ -84,3 +84,22 @@ def test_new_ids_follow_those_of_untouched_and_keyless_rows(spark, store, tmp_pa
     products = store.read(tables.LOGICAL_PRODUCTS).select("logical_product_key", "logical_product_id")
     expected = {"zest_tea": 2, "acme_oil": 3, "acme_rice": 4} if dump else {"acme_oil": 1, "acme_rice": 2}
     assert_same_rows(products, expected.items())
+
+
+def test_matches_are_counted_from_their_footers_to_size_the_tasks(spark, store, odd_dir, plans_run):
+    queries.transform_layers(spark, odd_dir, store.root)
+    plans_run.clear()
+    settings = spark.conf.getAll
+    reach = sql_access.recipe_reach(store)
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in plans_run] == [True]
+    assert spark.conf.getAll == settings
+    assert_same_rows(reach, run_sql(sql.QUERY_LAYERS_BY_NAME, odd_dir))
+
+
+def test_recipes_are_answered_without_matches_and_with_amended_ones(spark, store, tmp_path):
+    recipes = [{"id": number, "ingredients": "en:salt"} for number in (1, 1, None)]
+    edits = [edit(1, "upsert", record("1", "Acme", "Oil"))]
+    data_dir = write_dataset(tmp_path / "data", product_edits=edits, recipes=recipes)
+    assert_same_rows(queries.query_layers_by_name(spark, data_dir, store.root), [(1, 2, 0, 0, 0, 0, None)])
+    queries.propagate_edits_through_layers(spark, data_dir, store.root, batches=1)
+    assert_same_rows(sql_access.recipe_reach(store), [(1, 2, 2, 1, 1, 0, None)])
