recipe_shopping_baskets: hold less join output in each task

Symptom: On large catalogues tasks held more rows than fit in memory and spilled to disk.
Evidence: Two joins multiply their input, and their tasks kept all of the output. Every product, ingredient and store was sorted to find the cheapest offer, in the largest task of the job. Price lists were attached to recipes in tasks sized by the narrow input.
Fix: Leave out unpriced products first, and number the prices so that the cheapest is a running minimum without a sort. Attach price lists in as many tasks as their output needs, sharing a staple between several.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1018 -> 1015 s, shuffle 4.73 -> 3.61 GB, spill 0.98 -> 0.00 GB, read 1.80 -> 1.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 960 -> 390 MB; at 6 GB of input CPU 4354 -> 4480 s, shuffle 25.97 -> 23.71 GB, spill 3.23 -> 0.00 GB, read 12.77 -> 8.86 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 2148 -> 713 MB; with hot keys, at 1 GB of input CPU 1106 -> 1163 s, shuffle 4.79 -> 3.68 GB, spill 0.97 -> 0.00 GB, read 1.79 -> 1.30 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 965 -> 390 MB.

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from pantrylake.catalog.staging import KEY
 from pantrylake.ingredients.flatten import INGREDIENT, product_sets, recipe_sets
-from pantrylake.operators.joins import deal_out, lookup_join
-from pantrylake.operators.lineage import materialize_table
+from pantrylake.operators.joins import TILE, TILES, deal_out, in_every_tile, in_one_tile, lookup_join, measured
+from pantrylake.operators.lineage import materialize_summed, materialize_table
+from pantrylake.operators.numbering import assign_dense_ids
+from pantrylake.operators.sieves import possibly_among
 from pantrylake.retail.listings import store_prices
 
+# A quote is one store's price for one ingredient of one recipe. A task gets about ten tiles, which evens them out.
+QUOTES_PER_TILE = 100_000
+
 
 def shopping_baskets(recipes: DataFrame, staged: DataFrame, linked: DataFrame) -> DataFrame:
     """Every ingredient of every recipe with the recipe's store, that store's offer for it, and the basket's price.
@@ -16,22 +21,17 @@ def shopping_baskets(recipes: DataFrame, staged: DataFrame, linked: DataFrame) -
     A store offers its cheapest product that contains the ingredient. A recipe's store has offers for most of
     its ingredients; ties go to the cheaper basket and then to the smaller name.
     """
-    offers = materialize_table(
-        product_sets(staged)
-        .join(store_prices(linked), KEY)
-        .groupBy(INGREDIENT, "store")
-        .agg(F.min(F.struct("price_cents", KEY)).alias("offer"))
-        .select(INGREDIENT, "store", "offer.*")
-    )
+    offers = materialize_table(_cheapest_offers(staged, linked))
     wanted = materialize_table(recipe_sets(recipes))
     # An ingredient's prices travel to the recipe as one list, and are added up by store only there.
     prices = offers.groupBy(INGREDIENT).agg(F.sort_array(F.collect_list(F.struct("store", "price_cents"))).alias("all"))
-    prices = materialize_table(prices.select(INGREDIENT, "all.store", "all.price_cents"))
-    supply = prices.select(INGREDIENT, F.array_size("store").alias("stores"))
-    demand = wanted.groupBy(INGREDIENT).count().join(supply, INGREDIENT)
-    quotes = demand.agg(F.sum(F.col("count") * F.col("stores"))).first()[0] or 0
+    demand = wanted.groupBy(INGREDIENT).count().join(prices, INGREDIENT, "left")
+    # An ingredient without offers counts as having one, since its rows too are dealt to tasks.
+    work = (F.col("count") * F.coalesce(F.array_size("all"), F.lit(1))).alias("quotes")
+    prices = demand.select(INGREDIENT, "all.store", "all.price_cents", work)
+    prices, quotes = materialize_summed(prices, F.col("quotes"))
     best_stores = (
-        deal_out(lookup_join(wanted, prices, INGREDIENT).drop(INGREDIENT), ["recipe_id"], quotes)
+        deal_out(_price_lists(wanted, prices, quotes), ["recipe_id"], quotes)
         .select("recipe_id", F.inline(F.arrays_zip("store", "price_cents")))
         .groupBy("recipe_id", "store")
         .agg(F.count("*").alias("covered"), F.sum("price_cents").alias("basket_cents"))
@@ -41,3 +41,33 @@ def shopping_baskets(recipes: DataFrame, staged: DataFrame, linked: DataFrame) -
     )
     listed = lookup_join(lookup_join(wanted, best_stores, "recipe_id", "left"), offers, [INGREDIENT, "store"], "left")
     return listed.select("recipe_id", INGREDIENT, "store", KEY, "price_cents", "basket_cents")
+
+
+def _cheapest_offers(staged: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each store's cheapest product for each ingredient. Products that no store prices are left out early.
+
+    Prices are numbered from the cheapest, because Spark keeps the smallest number of a group as the rows pass by.
+    To find the smallest pair of price and key it would hold and sort them all.
+    """
+    prices = assign_dense_ids(store_prices(linked), "price_no", order=["price_cents", KEY])
+    cheapest = (
+        product_sets(possibly_among(staged, prices.select(KEY)))
+        .join(prices, KEY)
+        .groupBy(INGREDIENT, "store")
+        .agg(F.min("price_no").alias("price_no"))
+    )
+    return lookup_join(cheapest, prices.drop("store"), "price_no").select(INGREDIENT, "store", "price_cents", KEY)
+
+
+def _price_lists(wanted: DataFrame, prices: DataFrame, quotes: int) -> DataFrame:
+    """The recipe and the lists of stores and prices, for each wanted ingredient that is on offer.
+
+    The join turns narrow rows into wide ones, which its tasks hold until they are shuffled. So it has as many tasks
+    as its output needs, and the recipes that want a staple are shared between several tiles.
+    """
+    prices = prices.withColumn(TILES, F.ceil(F.col("quotes") / QUOTES_PER_TILE))
+    staples = measured(prices.where(F.col(TILES) > 1).select(INGREDIENT, TILES))
+    asking = in_one_tile(lookup_join(wanted, staples, INGREDIENT, "left").fillna({TILES: 1}))
+    offered, tile = in_every_tile(prices.where(F.col("store").isNotNull())), [INGREDIENT, TILE]
+    joined = deal_out(asking, tile, quotes).join(deal_out(offered, tile, quotes), tile)
+    return joined.select("recipe_id", "store", "price_cents")
